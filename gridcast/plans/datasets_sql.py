@@ -62,8 +62,12 @@ WHERE datetime_msc <= {RUN_INSTANT} GROUP BY ALL
 _VARIABLES = [*WEATHER_COLUMNS, "fact"]
 
 FEATURE_CORRELATION = f"""
-WITH firsts AS (
-    SELECT [{SERIES}, fact] AS v, unnest(range(1, len(v))) AS a FROM ({DATASETS}) WHERE fact <> 0
+WITH observed AS (
+    SELECT [{SERIES}, fact] AS v FROM ({DATASETS}) WHERE fact <> 0
+    -- A row of nulls counts for no pair, but makes every pair appear.
+    UNION ALL SELECT list_resize([]::DOUBLE[], {len(_VARIABLES)})
+), firsts AS (
+    SELECT v, unnest(range(1, len(v))) AS a FROM observed
 ), pairs AS (
     SELECT a, v[a] AS x, unnest(range(a + 1, len(v) + 1)) AS b, unnest(v[a + 1:]) AS y FROM firsts
 )

@@ -32,11 +32,14 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
-    """Write a whole folder of input tables; those that are not named stay empty."""
+def write_tables(folder: Path, streamed: Sequence[str] = (), **rows: Iterable[Sequence]) -> str:
+    """Write a whole folder of input tables. A ``streamed`` one becomes a folder without files."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.INPUTS.items():
-        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+        if name in streamed:
+            (folder / f"{name}.parquet").mkdir()
+        else:
+            pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
