@@ -1,8 +1,12 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side.
+
+Boosting is a long chain of short jobs, and one chain leaves most of a cluster idle. The threads
+here inherit the caller's job group, so cancelling it cancels their jobs too.
+"""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,14 +18,15 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = 4
 ) -> list[Result]:
-    """Apply ``work`` to each item, up to ``limit`` at a time, and give the results in order.
-
-    Boosting is a long chain of short jobs, and one chain leaves the cluster idle between them.
-    The threads inherit the caller's job group, so cancelling it cancels their jobs too.
-    """
+    """Apply ``work`` to each item, up to ``limit`` at a time, and give the results in order."""
     with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [job.result() for job in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Start all steps at once and give their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps, len(steps))

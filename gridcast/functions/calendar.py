@@ -35,7 +35,8 @@ def day_start(time: Column | str) -> Column:
 
 
 def hour_start(time: Column | str) -> Column:
-    return day_start(time) + hours(F.hour(time))
+    """The start of the calendar hour. Rows without a time drop out of the frame that uses it."""
+    return F.window(time, "1 hour")["start"]
 
 
 def month_start(time: Column | str) -> Column:

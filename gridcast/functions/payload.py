@@ -1,6 +1,8 @@
 """Reading and judging the JSON bodies that the weather service sends.
 
-A good body is ``{"data": [[time, value, ...], ...]}``, with one value per requested series.
+A good body is ``{"data": [[time, value, ...], ...]}``, with one value per requested series. Its
+rows are passed on as *lines* such as ``2024-05-01 05:00,-3.4,,0.7``: a line is cheap to shuffle,
+and its numbers are converted only if it ends up being stored.
 """
 
 from collections.abc import Sequence
@@ -12,10 +14,24 @@ HTTP_OK = 200
 ACCEPTED = "ok"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
 
 
+def lines_of_usual_body(body: Column, n_series: int) -> Column:
+    """The lines of a body that is written in the service's usual, compact way; otherwise null.
+
+    One pattern proves that such a body is valid JSON with rows of the right width and good values.
+    That takes a fraction of the time that ``parse_series_json`` needs, which gets all other bodies.
+    """
+    row = rf'\["[0-9: -]*+"(?:,(?:{_NUMBER}|null|"(?:{_NUMBER})?")){{{n_series}}}+\]'
+    headers = r'"headers":\["\w*+"(?:,"\w*+")*+\],'
+    is_usual = body.rlike(rf'\A\{{(?:{headers})?"data":\[{row}(?:,{row})*+\]\}}\z')
+    rows = F.substring_index(F.substring_index(body, "[[", -1), "]]", 1)
+    bare_rows = F.replace(F.replace(rows, F.lit('"')), F.lit("null"))
+    return F.when(is_usual, F.split(bare_rows, r"\],\["))
+
+
 def parse_series_json(body: Column) -> Column:
     """The ``data`` of a body as rows of text cells; null unless the body is one JSON object.
 
@@ -36,34 +52,51 @@ def parse_series_json(body: Column) -> Column:
     return F.transform(F.array(parsed), data_if_sealed)[0]
 
 
-def row_time(row: Column) -> Column:
-    """The time in the first cell of a row; null if it is no real time in the expected form."""
-    cell = F.get(row, 0)
-    return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
+def join_cells(cells: Column) -> Column:
+    """Parsed cells as a line."""
+    return F.array_join(cells, ",", "")
+
+
+def _first_cell(line: Column) -> Column:
+    return F.substring_index(line, ",", 1)
+
 
+def line_time(line: Column) -> Column:
+    """The time at the start of a line of an accepted reply."""
+    return _first_cell(line).cast("timestamp_ntz")
 
-def row_values(row: str, names: Sequence[str]) -> list[Column]:
-    """The cells after the time as doubles, named by position. Empty cells become null."""
-    return [
-        F.expr(f"try_cast(nullif(get(`{row}`, {position}), '') AS DOUBLE) AS `{name}`")
-        for position, name in enumerate(names, start=1)
-    ]
+
+def line_values(line: Column, series: Sequence[str]) -> Column:
+    """A struct of the line's cells, the values named by position. Empty cells become null."""
+    return F.from_csv(line, ", ".join(["time STRING", *(f"`{name}` DOUBLE" for name in series)]))
+
+
+def _is_real_time(cell: Column) -> Column:
+    return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz")).isNotNull()
 
 
 def _values_are_numeric(row: Column, n_series: int) -> Column:
     """Match all cells of a row at once. A cell that holds a comma makes one value too many."""
-    cells = F.array_join(F.slice(row, 2, n_series), ",", "")
-    return cells.rlike(rf"\A(?:{_NUMBER})?(?:,(?:{_NUMBER})?){{{n_series - 1}}}\z")
+    values = join_cells(F.slice(row, 2, n_series))
+    return values.rlike(rf"\A(?:{_NUMBER})?(?:,(?:{_NUMBER})?){{{n_series - 1}}}\z")
 
 
-def reply_verdict(status: Column, data: Column, n_series: int) -> Column:
-    """``ok``, or the first reason why a reply cannot be loaded."""
+def reply_verdict(status: Column, usual_lines: Column, parsed: Column, n_series: int) -> Column:
+    """``ok``, or the first reason why a reply cannot be loaded.
+
+    A readable body comes either as ``usual_lines``, of which only the times remain to be checked,
+    or as ``parsed`` rows of cells; the other of the two is null.
+    """
+    times = F.coalesce(
+        F.transform(usual_lines, _first_cell), F.transform(parsed, lambda row: F.get(row, 0))
+    )
     return (
         F.when(status.isNull(), "no_reply")
         .when(status != HTTP_OK, "http_error")
-        .when(data.isNull() | F.exists(data, lambda row: row.isNull()), "malformed")
-        .when(F.exists(data, lambda row: F.size(row) != n_series + 1), "wrong_width")
-        .when(F.exists(data, lambda row: row_time(row).isNull()), "bad_time")
-        .when(F.exists(data, lambda row: ~_values_are_numeric(row, n_series)), "bad_value")
+        .when(usual_lines.isNull() & parsed.isNull(), "malformed")
+        .when(F.exists(parsed, lambda row: row.isNull()), "malformed")
+        .when(F.exists(parsed, lambda row: F.size(row) != n_series + 1), "wrong_width")
+        .when(~F.forall(times, _is_real_time), "bad_time")
+        .when(F.exists(parsed, lambda row: ~_values_are_numeric(row, n_series)), "bad_value")
         .otherwise(ACCEPTED)
     )

@@ -1,13 +1,16 @@
 """The daily entry point: store today's weather, then publish tomorrow's forecast."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridcast.clock import RunClock
-from gridcast.jobs.forecast import forecast_day_ahead, report_forecast, train_ensemble
-from gridcast.jobs.ingest import WeatherLoad
-from gridcast.jobs.inputs import RunInputs
+from gridcast.concurrency import run_concurrently
+from gridcast.jobs.forecast import report_forecast, train_and_forecast
+from gridcast.jobs.ingest import ingest_weather
+from gridcast.jobs.inputs import RolledUpInputs, RunInputs
+from gridcast.jobs.maintenance import StoredActuals
 from gridcast.model.boosting import PRODUCTION, BoostingParams
 from gridcast.operators.constraints import UPLIFT
 from gridcast.operators.forecasts import FORECAST_KEY
@@ -24,8 +27,11 @@ class DailyRun:
 
     Its replies, forecast, reports and progress are kept under ``work_folder``, by run instant. A
     restart with the same instant does only what is left: it neither spends requests on weather that
-    has been fetched nor appends a row twice. Without a ``service`` it loads the replies that the
-    catalog's ``payloads`` table holds for the day.
+    has been fetched nor appends a row twice.
+
+    Without a ``service`` it loads the replies that the catalog's ``payloads`` table holds for the
+    day. With ``stored_actuals`` it refreshes that table and takes the meter history from there, so
+    that it reads only the lookback of the readings.
     """
 
     def __init__(
@@ -36,12 +42,14 @@ class DailyRun:
         service: WeatherService | None = None,
         params: BoostingParams = PRODUCTION,
         uplift: float = UPLIFT,
+        stored_actuals: StoredActuals | None = None,
     ):
         self._catalog = catalog
         self._clock = clock
         self._service = service
         self._params = params
         self._uplift = uplift
+        self._stored_actuals = stored_actuals
         folder = f"{work_folder}/{clock.as_of:%Y%m%dT%H%M%S.%f}"
         self._journal = Journal(catalog.spark, folder)
         self.report = Report(catalog.spark, f"{folder}/report-{uuid.uuid4().hex}")
@@ -55,17 +63,16 @@ class DailyRun:
         """Fetch the next three days for every site and append them to the weather table."""
         if self._journal.is_done("append-weather"):
             return
-        sites = self._catalog.read("sites")
+        sites, aliases = self._catalog.read("sites"), self._catalog.read("aliases")
         requests = plan_series_requests(sites, [self._clock.run_date])
         service = self._service or self._recorded_service()
         replies = self._journal.compute_once("replies", lambda: service.replies(requests))
-
-        load = WeatherLoad(replies, sites, self._catalog.read("aliases"))
-        self.report.add_findings("failed_requests", failed_requests(requests, replies))
-        self.report.add_findings("rejected_replies", load.rejected)
-        weather = self._catalog.table("weather")
-        self._journal.append_once("append-weather", weather, load.weather, WEATHER_KEY, "loadtime")
-        load.report_to(self.report)
+        sinks = self._append_weather, partial(self.report.add_findings, "rejected_replies")
+        run_concurrently(
+            self._catalog.spark,
+            lambda: ingest_weather(replies, sites, aliases, *sinks, self.report),
+            lambda: self.report.add_findings("failed_requests", failed_requests(requests, replies)),
+        )
 
     def publish_forecast(self) -> DataFrame:
         """Train on the stored tables and append tomorrow's hours to the forecast table.
@@ -82,8 +89,13 @@ class DailyRun:
         today = (self._clock.midnight(), self._clock.as_of)
         return RecordedService(self._catalog.table("payloads").read_between("fetched_at", *today))
 
+    def _append_weather(self, rows: DataFrame) -> None:
+        weather = self._catalog.table("weather")
+        self._journal.append_once("append-weather", weather, rows, WEATHER_KEY, "loadtime")
+
     def _forecast(self) -> DataFrame:
         inputs = RunInputs(self._catalog, self._clock)
-        inputs.report_repeated_registry_units(self.report)
-        inputs.report_unencodable_units(self.report)
-        return forecast_day_ahead(inputs, train_ensemble(inputs, self._params), self._uplift)
+        if stored := self._stored_actuals:
+            stored.refresh(inputs)
+            inputs = RolledUpInputs(self._catalog, self._clock, inputs.meters, stored.read())
+        return train_and_forecast(inputs, self.report, self._params, self._uplift)

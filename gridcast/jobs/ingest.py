@@ -1,52 +1,55 @@
 """Loading replies of the weather service into a weather table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from gridcast.concurrency import run_concurrently
+from gridcast.operators.aliases import weather_sources
+from gridcast.operators.lookup import Lookup
 from gridcast.operators.replies import (
-    data_rows,
-    decode_series_json,
-    distinct_replies,
+    hourly_lines,
+    judge_replies,
+    load_summary,
     rejected_replies,
-    run_summary,
+    reply_summary,
     weather_by_run,
 )
 from gridcast.reporting import Report
 from gridcast.sources.scratch import materialize
-from gridcast.sources.tables import Table
-
-
-def decode_once(payloads: DataFrame) -> DataFrame:
-    """Parse each distinct reply a single time and store the outcome for all who need it."""
-    return materialize(decode_series_json(distinct_replies(payloads)), "decoded-replies")
-
 
-class WeatherLoad:
-    """The ``weather`` that a set of replies gives each unit, and the replies that are ``rejected``."""
+Sink = Callable[[DataFrame], None]
 
-    def __init__(self, payloads: DataFrame, sites: DataFrame, aliases: DataFrame):
-        self._sites = sites
-        self._decoded = decode_once(payloads)
-        self.rejected = rejected_replies(self._decoded)
-        self.weather = weather_by_run(data_rows(self._decoded), sites, aliases)
 
-    def report_to(self, report: Report) -> None:
-        """Add one line of figures per run date."""
-        summaries = run_summary(self._decoded, self._sites, self.weather).collect()
-        for summary in sorted(summaries):
-            figures = summary.asDict()
-            report.add_figures(f"weather of {figures.pop('run_date')}", **figures)
+def judge_once(payloads: DataFrame) -> DataFrame:
+    """Parse each body a single time and store the outcome for all who need it."""
+    return materialize(judge_replies(payloads), "judged-replies")
 
 
 def ingest_weather(
     payloads: DataFrame,
     sites: DataFrame,
     aliases: DataFrame,
-    weather: Table,
-    quarantine: Table,
+    store_weather: Sink,
+    store_rejected: Sink,
     report: Report,
 ) -> None:
-    """Append the weather of each day's run. A bad reply goes to quarantine and stops nothing."""
-    load = WeatherLoad(payloads, sites, aliases)
-    quarantine.append(load.rejected)
-    weather.append(load.weather)
-    load.report_to(report)
+    """Store the weather of each day's run, and report one line of figures per run date.
+
+    A bad reply is set aside with its verdict and stops nothing.
+    """
+    spark = payloads.sparkSession
+    judged, sources = run_concurrently(
+        spark, lambda: judge_once(payloads), lambda: Lookup(weather_sources(sites, aliases))
+    )
+    weather = weather_by_run(hourly_lines(judged), sources.rows)
+    written = load_summary(weather, "run_date")
+    runs, *_ = run_concurrently(
+        spark,
+        reply_summary(judged, sites).join(written, "run_date", "left").fillna(0).collect,
+        lambda: store_weather(weather),
+        lambda: store_rejected(rejected_replies(judged)),
+    )
+    for run in sorted(runs):
+        figures = run.asDict()
+        report.add_figures(f"weather of {figures.pop('run_date')}", **figures)

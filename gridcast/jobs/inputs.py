@@ -1,5 +1,7 @@
 """What a run knows at its instant."""
 
+import threading
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
@@ -37,13 +39,18 @@ def all_actuals(catalog: Catalog) -> DataFrame:
 class RunInputs:
     """Lazy frames over a catalog, none of which sees a load or a reading after ``clock.as_of``."""
 
-    def __init__(self, catalog: Catalog, clock: RunClock):
+    def __init__(self, catalog: Catalog, clock: RunClock, meters: Meters | None = None):
         self.catalog = catalog
         self.clock = clock
+        self._meters = meters
+        self._opening = threading.Lock()
 
-    @cached_property
+    @property
     def meters(self) -> Meters:
-        return open_meters(self.catalog)
+        """The channels in use, looked up once by whichever step needs them first."""
+        with self._opening:
+            self._meters = self._meters or open_meters(self.catalog)
+        return self._meters
 
     @cached_property
     def capacity(self) -> DataFrame:
@@ -69,15 +76,19 @@ class RunInputs:
     def past_weather_hours(self) -> DataFrame:
         return self.weather_hours.where(within("datetime_msc", until=self.clock.as_of))
 
-    def actuals(self, since: datetime | None = None) -> DataFrame:
-        """Hourly actuals from the start of an hour, or from the beginning, up to the run instant."""
-        readings = self.catalog.table("readings").read_between("dt", since, self.clock.as_of)
+    def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
+        """Hourly actuals up to the run instant: all, or from an hour on, or of some months."""
+        table = self.catalog.table("readings")
+        readings = table.read_between("dt", since, self.clock.as_of)
+        if months:
+            readings = readings.where(F.month(table.day_of("dt")).isin(*months))
         return self.meters.hourly_actuals(readings)
 
     @cached_property
     def training(self) -> DataFrame:
         actuals = self.actuals(self.clock.lookback_start)
-        return training_set(self.vintages, actuals, self.capacity, self.clock.as_of).drop("loadtime")
+        labelled = training_set(self.vintages, actuals, self.capacity, self.clock.as_of)
+        return labelled.drop("loadtime")
 
     def training_hours(self, since: datetime) -> DataFrame:
         """The keys and facts of ``training`` from a given hour on, without the weather values."""
@@ -111,9 +122,10 @@ class RunInputs:
     def seasonal_envelope(self) -> DataFrame:
         return seasonal_envelope(self.actuals())
 
-    @cached_property
-    def limits(self) -> DataFrame:
-        return output_limits(self.recent_envelope, self.seasonal_envelope, self.capacity)
+    def limits(self, months: Collection[int] = ()) -> DataFrame:
+        """What bounds a forecast. Naming its months spares reading the others' history."""
+        seasonal = seasonal_envelope(self.actuals(months=months))
+        return output_limits(self.recent_envelope, seasonal, self.capacity)
 
     def report_repeated_registry_units(self, report: Report) -> None:
         report.add_findings("repeated_registry_units", self.capacity.where(F.col("n_entries") > 1))
@@ -130,8 +142,7 @@ class RolledUpInputs(RunInputs):
     """
 
     def __init__(self, catalog: Catalog, clock: RunClock, meters: Meters, rolled_up: DataFrame):
-        super().__init__(catalog, clock)
-        self.meters = meters
+        super().__init__(catalog, clock, meters)
         self.rolled_up = rolled_up
 
     @classmethod
@@ -145,9 +156,10 @@ class RolledUpInputs(RunInputs):
         """The inputs of another run, over the same roll-up."""
         return RolledUpInputs(self.catalog, clock, self.meters, self.rolled_up)
 
-    def actuals(self, since: datetime | None = None) -> DataFrame:
+    def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
         finished = self.rolled_up.where(F.col("hour_start") < instant(self._current_hour))
-        return finished.unionByName(self._unfinished).where(within("hour_start", since))
+        known = finished.unionByName(self._unfinished).where(within("hour_start", since))
+        return known.where(F.month("hour_start").isin(*months)) if months else known
 
     @property
     def _current_hour(self) -> datetime:
@@ -155,4 +167,4 @@ class RolledUpInputs(RunInputs):
 
     @cached_property
     def _unfinished(self) -> DataFrame:
-        return super().actuals(self._current_hour)
+        return super().actuals(self._current_hour).select(*self.rolled_up.columns)

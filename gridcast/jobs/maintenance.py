@@ -34,7 +34,7 @@ class CurrentWeather(UpsertTable):
 
 
 class StoredActuals(UpsertTable):
-    """Hourly actuals by unit and ``hour_start``, which stays put when a late reading moves ``dt``."""
+    """Hourly actuals by unit and ``hour_start``, which a late reading cannot move."""
 
     KEY = ("gtp", "hour_start")
 

@@ -127,7 +127,7 @@ class StoppedFit:
 def fit_early_stopping(
     split_vectors: DataFrame, params: BoostingParams = PRODUCTION, patience: int = PATIENCE
 ) -> StoppedFit:
-    """Boost on the ``is_train`` rows until the others' error has not fallen for ``patience`` rounds.
+    """Boost on the ``is_train`` rows until the others' error stalls for ``patience`` rounds.
 
     MLlib's own stopping rule has no patience, and a finished fit cannot be continued. So the fit
     starts with a small budget of rounds and is repeated with larger ones, up to ``params.rounds``,
@@ -146,7 +146,8 @@ def fit_early_stopping(
         best, stop = stopping_point(valid_rmse, patience)
         if stop or budget == params.rounds:
             best_model = first_rounds(split_vectors.sparkSession, model, best)
-            return StoppedFit(best_model, best, _rmse_by_round(model, train)[:stop], valid_rmse[:stop])
+            train_rmse = _rmse_by_round(model, train)
+            return StoppedFit(best_model, best, train_rmse[:stop], valid_rmse[:stop])
 
 
 def feature_importance(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:

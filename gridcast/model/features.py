@@ -1,5 +1,7 @@
 """The model's view of an hour: 50 numbers."""
 
+from math import ceil
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.units import encode_unit
 from gridcast.operators.vintages import WEATHER_KEY
 from gridcast.schemas import WEATHER_COLUMNS
-from gridcast.sources.scratch import checkpoint
+from gridcast.sources.scratch import checkpoint, checkpoint_and_measure
 
 FEATURE_NAMES = ("unit_code", *WEATHER_COLUMNS, "month", "hour", "def_power")
 LABEL = "fact"
@@ -17,6 +19,11 @@ VECTOR = "vector"
 # can set the missing ones apart.
 MISSING = -1e30
 
+# A fit runs one task per partition for every level of every tree, so a partition has to be worth a
+# task. MLlib also keeps it in memory, at about 300 bytes per row.
+MIN_PARTITION_ROWS = 20_000
+MAX_PARTITION_ROWS = 500_000
+
 
 def drop_zero_target(training: DataFrame) -> DataFrame:
     """Leave out the hours without output: nights and outages say nothing about the weather."""
@@ -46,13 +53,22 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VECTOR, array_to_vector(complete))
 
 
+def fit_partitions(n_rows: int, cores: int) -> int:
+    """One partition per core, unless that would make them too small or too large."""
+    worthwhile = min(cores, ceil(n_rows / MIN_PARTITION_ROWS))
+    return max(1, worthwhile, ceil(n_rows / MAX_PARTITION_ROWS))
+
+
 def training_vectors(fitting_rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lay the labelled rows out once for any number of fits; by default one partition per core.
+    """Lay the labelled rows out once for any number of fits.
 
     MLlib samples rows by their place in a partition. Hashing and sorting by key makes that place,
     and so the model, independent of how the input was stored. It also evens out the units.
     """
-    partitions = partitions or fitting_rows.sparkSession.sparkContext.defaultParallelism
     rows = fitting_rows.select(*WEATHER_KEY, "unit_code", "features", LABEL)
+    if partitions is None:
+        rows, counted = checkpoint_and_measure(rows, n_rows=F.count("*"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = fit_partitions(counted["n_rows"], cores)
     ordered = rows.repartition(partitions, *WEATHER_KEY).sortWithinPartitions(*WEATHER_KEY)
     return checkpoint(with_vector(ordered).drop("features"))

@@ -11,13 +11,13 @@ states are followed by pointer jumping, so a chain of n entries takes about log2
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.operators.series import as_of_join
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.schemas import WEATHER_COLUMNS
-from gridcast.sources.scratch import checkpoint
+from gridcast.sources.scratch import checkpoint_and_measure
 
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
@@ -78,9 +78,8 @@ def _jump(links: DataFrame, slots: Sequence[str]) -> DataFrame:
 
 def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     """Cut the lineage of the links, and count those that still end at a state."""
-    seen = Observation()
-    stored = checkpoint(links.observe(seen, F.count("target").alias("n_open")))
-    return stored, seen.get["n_open"]
+    stored, counted = checkpoint_and_measure(links, n_open=F.count("target"))
+    return stored, counted["n_open"]
 
 
 def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = ()) -> DataFrame:
@@ -120,14 +119,17 @@ def resolve_alias_chains(sites: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def units_served_by_sites(sites: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The units that a site's reply reaches when it is loaded alone, directly or as aliases."""
-    own = sites.select("site_id", "gtp").distinct()
-    return fan_out_aliases(own, aliases, ["site_id"]).select("site_id", "gtp")
+def weather_sources(sites: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The sites whose weather can reach each unit, directly or through aliases.
+
+    Where several of them have an hour, the unit ends up with that of the greatest ``route``.
+    """
+    own = sites.select("gtp", "site_id", F.col("gtp").alias("origin_gtp")).distinct()
+    return fan_out_aliases(own, aliases, ["site_id"]).select("site_id", "gtp", "route")
 
 
 def missing_alias_history(weather: DataFrame, origins: DataFrame) -> DataFrame:
-    """For every hour that an alias lacks and its origin has, a copy of the origin's latest vintage."""
+    """A copy of the origin's latest vintage for every hour that it has and its alias lacks."""
     takers = origins.where(F.col("gtp") != F.col("origin_gtp")).select("gtp", "origin_gtp")
     givers = takers.select(F.col("origin_gtp").alias("gtp")).distinct()
     history = latest_vintage(weather.join(givers, "gtp"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.concurrency import run_concurrently
 from gridcast.functions.calendar import instant
 from gridcast.functions.metrics import rmse
 from gridcast.functions.output import (
@@ -14,7 +15,8 @@ from gridcast.functions.output import (
     mask_suspect_zeros,
     scale_value,
 )
-from gridcast.operators.metering import known_facts
+from gridcast.operators.lookup import Lookup
+from gridcast.operators.metering import attach_facts
 from gridcast.operators.series import Series
 
 # This model's id in the shared forecast store, and the factor applied to its predictions.
@@ -49,21 +51,18 @@ def attach_limits(rows: DataFrame, limits: DataFrame, time: str) -> DataFrame:
     return joined.select(*rows.columns, ceiling.alias("ceiling"), "def_power")
 
 
-def constrain_forecast(predictions: Series, limits: DataFrame, uplift: float = UPLIFT) -> DataFrame:
-    """Make the ``raw`` values of each series of predictions publishable, as ``value``.
+def constrain_forecast(predictions: Series, uplift: float = UPLIFT) -> DataFrame:
+    """Make the ``raw`` predictions of series that have their limits attached publishable.
 
     Negative predictions become zero. A missing prediction, or a zero at an hour when the unit is
     known to produce, is a gap (``is_gap``) and is filled from its neighbours in the series. Only
-    then is the value held to ``cap``, the lesser of ``ceiling`` and capacity, so gaps are filled
-    from uncapped neighbours.
+    then is the ``value`` held to ``cap``, the lesser of ``ceiling`` and capacity, so gaps are
+    filled from uncapped neighbours.
     """
     ceiling, capacity = F.col("ceiling"), F.col("def_power")
-
-    def open_gaps(rows: DataFrame) -> DataFrame:
-        trusted = mask_suspect_zeros(clip_negative(scale_value(F.col("raw"), uplift)), ceiling)
-        return attach_limits(rows, limits, predictions.order).withColumn("trusted", trusted)
-
-    filled = predictions.transform(open_gaps).interpolate_linear("trusted", into="filled")
+    trusted = mask_suspect_zeros(clip_negative(scale_value(F.col("raw"), uplift)), ceiling)
+    with_gaps = predictions.transform(lambda rows: rows.withColumn("trusted", trusted))
+    filled = with_gaps.interpolate_linear("trusted", into="filled")
     return filled.withColumns(
         {
             "is_gap": F.col("trusted").isNull(),
@@ -73,10 +72,16 @@ def constrain_forecast(predictions: Series, limits: DataFrame, uplift: float = U
     ).drop("trusted", "filled", "def_power")
 
 
-def stored_runs(forecasts: DataFrame) -> Series:
-    """The forecast store as one series of ``raw`` predictions per unit, model and run."""
-    runs = Series.split(forecasts, ["gtp", "id_foreca", "load_time"], "dt")
-    return runs.collapse(F.max("value").alias("raw"))
+def constrain_stored_runs(forecasts: DataFrame, limits: DataFrame) -> DataFrame:
+    """Constrain every run in the forecast store, each unit's values in it being one series."""
+    raw = forecasts.withColumnRenamed("value", "raw")
+    runs, bounds = run_concurrently(
+        forecasts.sparkSession,
+        lambda: Series.split(raw, ["load_time", "gtp", "id_foreca"], "dt"),
+        lambda: Lookup(limits),
+    )
+    bounded = runs.transform(lambda rows: attach_limits(rows, bounds.rows, "dt"))
+    return constrain_forecast(bounded.keep_greatest("raw"))
 
 
 def format_forecast(rows: DataFrame, loaded_at: datetime, model_id: str = MODEL_ID) -> DataFrame:
@@ -85,10 +90,10 @@ def format_forecast(rows: DataFrame, loaded_at: datetime, model_id: str = MODEL_
 
 
 def constraint_effect(constrained: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Per model and hour of the day: how often the rules step in, and the error before and after."""
+    """Per model and hour of the day: how often the rules step in, and what they gain."""
     raw, value, fact = F.col("raw"), F.col("value"), F.col("fact")
     return (
-        constrained.join(known_facts(actuals), ["gtp", "dt"], "left")
+        attach_facts(constrained, actuals)
         .groupBy("id_foreca", F.hour("dt").alias("hour"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,85 +1,101 @@
 """A correlation matrix in which every pair of columns uses the rows where both are known.
 
 MLlib's matrix cannot skip nulls, and a thousand ``corr`` aggregates make a slow plan. Here each
-Arrow batch is reduced to its moments with a few matrix products, and Spark adds the batches up.
+task reduces its rows to one set of moments per pair with a few matrix products, and Spark combines
+the tasks' moments by pair (Chan, Golub and LeVeque, "Updating Formulae and a Pairwise Algorithm for
+Computing Sample Variances").
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.weather_audit import series_name
 
-_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_MOMENTS = (*_SUMS, "min_a", "min_b", "max_a", "max_b")
+_MOMENTS = ("n", "mean_a", "mean_b", "m_aa", "m_bb", "m_ab", "min_a", "min_b", "max_a", "max_b")
+_MOMENTS_SCHEMA = ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)])
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _batch_moments(centre: np.ndarray) -> Callable[[Batches], Batches]:
-    """A task that turns each batch into one row of moments about ``centre`` per pair of columns."""
-    a, b = np.triu_indices(len(centre), k=1)
-    names = ["a", "b", *_MOMENTS]
+def _moments_per_task(width: int) -> Callable[[Batches], Batches]:
+    """The task, as a closure so that executors can run it without having this package."""
 
     def reduce_batches(batches: Batches) -> Batches:
-        for batch in batches:
+        # Entry [i, j] of each matrix describes column i over the rows in which j is known too.
+        n, sums, squares, products = np.zeros((4, width, width))
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        # Summing about a value of the column keeps a large offset from costing precision.
+        centre = np.full(width, np.nan)
+        for batch in filter(len, batches):
             values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
             known = ~np.isnan(values)
-            weight = known.astype(float)
-            centred = np.where(known, values - centre, 0.0)
-            # Entry [i, j] describes column i over the rows in which column j is known.
-            sums, squares = centred.T @ weight, (centred * centred).T @ weight
-            low, high = np.empty_like(sums), np.empty_like(sums)
-            for j, present in enumerate(known.T):
-                shared = values[present]
-                low[:, j] = np.fmin.reduce(shared, initial=np.inf)
-                high[:, j] = np.fmax.reduce(shared, initial=-np.inf)
-            moments = [
-                (weight.T @ weight)[a, b],
-                *(sums[a, b], sums[b, a], squares[a, b], squares[b, a]),
-                (centred.T @ centred)[a, b],
-                *(low[a, b], low[b, a], high[a, b], high[b, a]),
-            ]
-            yield pa.record_batch([a.astype("int32"), b.astype("int32"), *moments], names)
+            first_known = values[known.argmax(axis=0), np.arange(width)]
+            centre = np.where(np.isnan(centre), first_known, centre)
+            weight, centred = known.astype(float), np.where(known, values - centre, 0.0)
+            n += weight.T @ weight
+            sums += centred.T @ weight
+            squares += (centred * centred).T @ weight
+            products += centred.T @ centred
+
+            is_complete = known.all(axis=1)
+            complete, gappy = values[is_complete], values[~is_complete]
+            for extremes, pick, start in ((low, np.fmin, np.inf), (high, np.fmax, -np.inf)):
+                of_complete = pick.reduce(complete, initial=start)
+                for j, present in enumerate(known[~is_complete].T):
+                    of_gappy = pick.reduce(gappy[present], initial=start)
+                    extremes[:, j] = pick.reduce([extremes[:, j], of_complete, of_gappy])
+
+        a, b = np.nonzero(np.triu(n, k=1))
+        shift = sums / np.maximum(n, 1)
+        means, variation = centre[:, None] + shift, squares - sums * shift
+        moments = [n, means, means.T, variation, variation.T, products - sums * shift.T]
+        columns = [matrix[a, b] for matrix in (*moments, low, low.T, high, high.T)]
+        yield pa.record_batch([np.int32(a), np.int32(b), *columns], ["a", "b", *_MOMENTS])
 
     return reduce_batches
 
 
+def _from_overall_mean(side: str) -> Column:
+    """How far a task's mean lies from that of all tasks."""
+    pair, n, mean = Window.partitionBy("a", "b"), F.col("n"), F.col(f"mean_{side}")
+    return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+
+
 def _co_moment(x: str, y: str) -> Column:
-    """The sum of products of two sides of a pair, about the means of the pair's own rows."""
-    return F.col(f"sum_{x}{y}") - F.try_divide(F.col(f"sum_{x}") * F.col(f"sum_{y}"), F.col("n"))
+    """The sum of products of two sides of a pair about their means: within and between tasks."""
+    return F.sum(F.col(f"m_{x}{y}") + F.col("n") * F.col(f"off_{x}") * F.col(f"off_{y}"))
 
 
 def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of columns; null where either is constant in their rows.
-
-    The rows are read twice: first for the column means, about which the moments are taken so that
-    a large offset, such as that of air pressure, costs no precision.
-    """
+    """Pearson's coefficient per pair of columns; null where either is constant in their rows."""
     values = rows.selectExpr(*(f"CAST(`{name}` AS DOUBLE) AS `{name}`" for name in columns))
-    means = values.selectExpr(*(f"coalesce(avg(`{name}`), 0D)" for name in columns)).first()
-    schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)])
-    moments = values.mapInArrow(_batch_moments(np.array(means)), schema)
+    moments = values.mapInArrow(_moments_per_task(len(columns)), _MOMENTS_SCHEMA)
 
-    # Listing the pairs keeps them in the result even if there is not a single batch.
+    # Listing the pairs keeps those in the result that have not a single row.
     last = len(columns) - 1
-    first_columns = rows.sparkSession.range(0, last, 1, 1).select(F.col("id").cast("int").alias("a"))
-    pairs = first_columns.withColumn("b", F.explode(F.sequence(F.col("a") + 1, F.lit(last))))
+    firsts = rows.sparkSession.range(0, last, 1, 1).select(F.col("id").cast("int").alias("a"))
+    pairs = firsts.withColumn("b", F.explode(F.sequence(F.col("a") + 1, F.lit(last))))
+
     both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
-    totals = (
-        moments.unionByName(pairs, allowMissingColumns=True)
-        .groupBy("a", "b")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS), both_vary.alias("both_vary"))
-    )
     spread = F.sqrt(_co_moment("a", "a") * _co_moment("b", "b"))
     coefficient = F.try_divide(_co_moment("a", "b"), spread)
     bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-    return totals.select(
-        series_name("a", columns).alias("series_a"),
-        series_name("b", columns).alias("series_b"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
-        F.when(F.col("both_vary"), bounded).alias("correlation"),
+    return (
+        moments.unionByName(pairs, allowMissingColumns=True)
+        .withColumns({f"off_{side}": _from_overall_mean(side) for side in "ab"})
+        .groupBy("a", "b")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+            F.when(both_vary, bounded).alias("correlation"),
+        )
+        .select(
+            series_name("a", columns).alias("series_a"),
+            series_name("b", columns).alias("series_b"),
+            "n_rows",
+            "correlation",
+        )
     )

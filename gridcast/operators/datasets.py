@@ -53,9 +53,13 @@ def describe_hours(weather: DataFrame, capacity: DataFrame) -> DataFrame:
 def training_set(
     vintages: DataFrame, actuals: DataFrame, capacity: DataFrame, until: datetime | None = None
 ) -> DataFrame:
-    """Past hours that have both weather and metered output, zero output included."""
+    """Past hours that have both weather and metered output, zero output included.
+
+    Capacity is joined to the narrow facts, so the wide weather rows are not shuffled again for it.
+    """
     history = vintages.where(within("datetime_msc", until=until))
-    return describe_hours(attach_actuals(history, actuals), capacity)
+    labels = attach_capacity(known_facts(actuals, "datetime_msc"), capacity)
+    return history.join(labels, list(WEATHER_KEY)).withColumns(calendar_features("datetime_msc"))
 
 
 def scoring_set(

@@ -1,4 +1,4 @@
-"""*Envelopes*: the most that a unit has produced at an hour of the day, which bounds its forecast."""
+"""*Envelopes*: the most that a unit has produced at an hour of the day. They bound forecasts."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,9 +39,9 @@ def rolling_ceilings(actuals: DataFrame, run_hour: int, recent_days: int) -> Dat
 
     def known_maximum(window: WindowSpec, first_day: int) -> Column:
         """The run has seen its own day only for the hours of the day before ``run_hour``."""
-        with_run_day = F.max("fact").over(window.rangeBetween(first_day, -1))
-        without = F.max("fact").over(window.rangeBetween(first_day, -2))
-        return F.when(F.col("hour") < run_hour, with_run_day).otherwise(without)
+        has_run_day = (F.col("hour") < run_hour) & (F.lag("day").over(window) == F.col("day") - 1)
+        on_run_day = F.when(has_run_day, F.lag("fact").over(window))
+        return F.greatest(F.max("fact").over(window.rangeBetween(first_day, -2)), on_run_day)
 
     same_hour = Window.partitionBy("gtp", "hour").orderBy("day")
     same_season = Window.partitionBy("gtp", "hour", "month").orderBy("day")

@@ -53,8 +53,8 @@ def meter_quality(readings: DataFrame, point_params: DataFrame) -> DataFrame:
 def interpolate_readings(readings: DataFrame) -> DataFrame:
     """One reading per channel and instant, with runs of nulls filled from their neighbours."""
     filled = (
-        Series.split(readings, ["id_pp"], "dt")
-        .collapse(F.max("val").alias("metered"))
+        Series.split(readings.withColumnRenamed("val", "metered"), ["id_pp"], "dt")
+        .keep_greatest("metered")
         .interpolate_linear("metered", into="val")
     )
     was_filled = F.col("metered").isNull() & F.col("val").isNotNull()

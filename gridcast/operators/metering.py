@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.arrays import array_literal
+from gridcast.functions.calendar import hour_start
 from gridcast.functions.output import round_actual
 from gridcast.functions.units import extract_unit_code, is_generation_point
+from gridcast.operators.lookup import MAX_BROADCAST_BYTES, Lookup
+from gridcast.schemas import STRING
 
 # The id under which the metering system files delivered energy.
 ENERGY_PARAM = 153
 
 MAX_INLINE_DENIED = 200
 
-# A channel is a number and an eight-character code, so this many take about 100 MB in memory.
-MAX_BROADCAST_CHANNELS = 2_000_000
-
 USED = "used"
 
 
@@ -28,8 +29,7 @@ def flag_denied_points(
     name = F.col("pointname")
     codes = [row.gtp for row in denied_units.limit(max_inline + 1).collect()]
     if len(codes) <= max_inline:
-        listed = F.lit(codes).cast("array<string>")
-        is_denied = F.exists(listed, lambda code: name.contains(code))
+        is_denied = F.exists(array_literal(codes, STRING), lambda code: name.contains(code))
         return points.withColumn("is_denied", is_denied.eqNullSafe(True))
 
     lengths = denied_units.agg(F.collect_set(F.length("gtp"))).first()[0]
@@ -97,14 +97,14 @@ class Meters:
         points: DataFrame,
         point_params: DataFrame,
         denied_units: DataFrame,
-        max_broadcast: int = MAX_BROADCAST_CHANNELS,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ):
         energy_channels = point_params.where(F.col("id_param") == ENERGY_PARAM)
         output_points = _describe_points(points, denied_units).where(
             F.col("is_generation") & ~F.col("is_denied")
         )
-        self.channels = energy_channels.join(output_points, "id_point").select("id_pp", "gtp")
-        self._fits_broadcast = energy_channels.count() <= max_broadcast
+        channels = energy_channels.join(output_points, "id_point").select("id_pp", "gtp")
+        self.channels = Lookup(channels, max_broadcast_bytes)
 
     def hourly_sums(self, readings: DataFrame) -> DataFrame:
         """Unrounded ``energy`` per unit and calendar hour, over all of the unit's channels.
@@ -118,14 +118,14 @@ class Meters:
         """
         parts = readings.select(
             "id_pp",
-            F.window("dt", "1 hour")["start"].alias("hour_start"),
+            hour_start("dt").alias("hour_start"),
             "dt",
             F.col("val").alias("energy"),
             F.lit(1).alias("n_readings"),
         )
-        if self._fits_broadcast:
-            return merge_hourly_sums(parts.join(F.broadcast(self.channels), "id_pp"))
-        return merge_hourly_sums(merge_hourly_sums(parts, "id_pp").join(self.channels, "id_pp"))
+        if not self.channels.is_broadcast:
+            parts = merge_hourly_sums(parts, "id_pp")
+        return merge_hourly_sums(parts.join(self.channels.rows, "id_pp"))
 
     def hourly_actuals(self, readings: DataFrame) -> DataFrame:
         """Rounded output per unit and calendar hour; ``fact`` is null if all its readings are."""
@@ -135,3 +135,18 @@ class Meters:
 def known_facts(actuals: DataFrame, time: str = "dt") -> DataFrame:
     """The actuals that have a value, with their time named for an exact join."""
     return actuals.where(F.col("fact").isNotNull()).select("gtp", F.col("dt").alias(time), "fact")
+
+
+def attach_facts(rows: DataFrame, actuals: DataFrame, how: str = "left") -> DataFrame:
+    """Add the ``fact`` metered for a row's unit at exactly its ``dt``, or null if there is none.
+
+    An ``inner`` join leaves out the rows without one. Actuals come partitioned by unit and hour, so
+    joining on just these two and comparing the exact times afterwards saves shuffling them again.
+    """
+    key = ["gtp", "hour_start"]
+    facts = actuals.where(F.col("fact").isNotNull()).select(*key, F.col("dt").alias("at"), "fact")
+    paired = rows.withColumn("hour_start", hour_start("dt")).join(facts, key, how)
+    is_exact = F.col("dt").between(F.col("at"), F.col("at"))
+    if how == "inner":
+        paired = paired.where(is_exact)
+    return paired.select(*rows.columns, F.when(is_exact, F.col("fact")).alias("fact"))

@@ -1,4 +1,4 @@
-"""A total order with row numbers, without moving the table into one partition."""
+"""Picking and numbering rows by their order, without moving a table or a key into one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,12 +6,26 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.arrays import array_literal
+from gridcast.schemas import LONG
 from gridcast.sources.scratch import checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above these bits and the row within them.
 _ROW_BITS = 33
 
 
+def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in ``order``, column by column with null lowest.
+
+    Spark cuts every key down to its best row within each task before the shuffle, so a key with
+    very many rows sends only one of them per task.
+    """
+    descending = ", ".join(f"`{name}` DESC" for name in order)
+    partitions = ", ".join(f"`{name}`" for name in keys)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {partitions} ORDER BY {descending})")
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def sort_series(rows: DataFrame, keys: Sequence[str], into: str = "row_no") -> DataFrame:
     """Sort rows across range partitions and number them from 1, without holes.
 
@@ -23,6 +37,6 @@ def sort_series(rows: DataFrame, keys: Sequence[str], into: str = "row_no") -> D
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     counts = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = F.from_json(F.lit(str(list(accumulate(counts, initial=0)))), "array<bigint>")
+    offsets = array_literal(accumulate(counts, initial=0), LONG)
     place = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.select((F.get(offsets, partition) + place + 1).alias(into), *rows.columns)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.clock import FETCHED_DAYS
+from gridcast.functions.arrays import array_literal
 from gridcast.functions.payload import HTTP_OK
-from gridcast.schemas import WEATHER_COLUMNS
+from gridcast.schemas import DATE, WEATHER_COLUMNS
 
 # How the service wants dates written, and its name for hourly values.
 SERVICE_DATE_FORMAT = "dd.MM.yyyy"
@@ -22,7 +23,7 @@ def plan_series_requests(
 ) -> DataFrame:
     """One request per run date, site and unit, for all series over the three days that follow."""
     names = ",".join(f"{name.upper()}_%1$s" for name in series)
-    runs = F.explode(F.lit([day.isoformat() for day in run_dates]).cast("array<date>"))
+    runs = F.explode(array_literal(map(date.isoformat, run_dates), DATE))
     pairs = sites.select("site_id", "gtp").distinct().withColumn("run_date", runs)
     return pairs.select(
         *_SITE_RUN,

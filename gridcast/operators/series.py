@@ -4,20 +4,29 @@ A window partitioned by key hands a whole series to one task. ``Series.split`` s
 find series that are too long for that and cuts them into blocks of about equal size. Windows then
 run per block, and what one block needs from its neighbours travels as one summary row per block.
 The sample only places the cuts: results are exact wherever they fall.
+
+Normally one shuffle and one sort serve all steps. But no cut can divide a *pile*, a mass of rows at
+one place of a series. If the sample shows one, copies are reduced before they are shuffled.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate, chain
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridcast.sources.scratch import checkpoint
+from gridcast.functions.arrays import array_literal
+from gridcast.operators.ordering import dedup_keep_last
+from gridcast.schemas import INT
 
 MIN_BLOCK_ROWS = 25_000
 
 # Blocks grow with the table so that there are about this many cuts at most. That bounds the cut
-# points and block summaries, which are broadcast, whatever the size of the data.
+# points and block summaries, which go to every executor, whatever the size of the data.
 MAX_CUTS = 50_000
 
 _SAMPLES_PER_BLOCK = 16
@@ -40,42 +49,52 @@ def _moved(point: str, rows: Column) -> Column:
     return F.col(point).withField("position", F.col(point)["position"] + rows)
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: str, block_rows: int
-) -> tuple[DataFrame, int]:
-    """The sorted cut points of every long series, and the most that any series has."""
+def _long_series(rows: DataFrame, keys: Sequence[str], order: str, block_rows: int) -> pa.Table:
+    """The keys of the series that exceed a block, and as text the ``_starts`` of their blocks.
+
+    The sample has a fixed number of rows per block, so ``MAX_CUTS`` bounds it and the result.
+    """
     step = min(_SAMPLES_PER_BLOCK, block_rows)
     sample = rows.select(*keys, order).sample(fraction=step / block_rows, seed=0)
-    long_series = (
+    starts = F.filter("_sample", lambda _, place: place % step == 0)
+    return (
         sample.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(order)).alias("_sample"))
         .where(F.size("_sample") > step)
+        .select(*keys, starts.cast("array<string>").alias("_starts"))
+        .toArrow()
     )
-    places = F.sequence(F.lit(step), F.size("_sample") - 1, F.lit(step))
-    points = F.array_distinct(F.transform(places, lambda place: F.get("_sample", place)))
-    found = Observation()
-    cuts = long_series.select(*keys, points.alias("_cuts"))
-    cuts = checkpoint(cuts.observe(found, F.max(F.size("_cuts")).alias("most")))
-    return cuts, found.get["most"] or 0
 
 
-def _assign_blocks(
-    rows: DataFrame, keys: Sequence[str], order: str, cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Number each row's block by a binary search in the cut points of its series."""
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(_BLOCK, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = F.col(_BLOCK) + (1 << bit)
-        reached = F.try_element_at("_cuts", probe) <= F.col(order)
-        rows = rows.withColumn(_BLOCK, F.when(reached, probe).otherwise(F.col(_BLOCK)))
-    return rows.withColumn(_IS_SPLIT, F.col("_cuts").isNotNull()).drop("_cuts")
+def _assign_blocks(rows: DataFrame, order: str, keys: pa.Table, cuts: list[list[str]]) -> DataFrame:
+    """Number the blocks of the series with these keys, by a binary search in their cut points.
+
+    The points of all series are laid end to end in one constant, so that no row carries them.
+    """
+    points = array_literal(chain.from_iterable(cuts), rows.schema[order].dataType)
+    bounds = pa.array(accumulate(map(len, cuts), initial=0), pa.int32())
+    spans = keys.append_column("_from", bounds[:-1]).append_column("_to", bounds[1:])
+    strides = [1 << bit for bit in reversed(range(max(map(len, cuts)).bit_length()))]
+
+    def advance(block: Column, stride: Column) -> Column:
+        probe = F.least(block + stride, F.col("_to"))
+        return F.when(F.element_at(points, probe) <= F.col(order), probe).otherwise(block)
+
+    is_split = F.col("_from").isNotNull()
+    block = F.aggregate(array_literal(strides, INT), "_from", advance)
+    return (
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(spans)), keys.column_names, "left")
+        .withColumns({_IS_SPLIT: is_split, _BLOCK: F.when(is_split, block).otherwise(0)})
+        .drop("_from", "_to")
+    )
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per ``keys``, ordered by ``order`` and then by ``ties``.
 
-    Construct it directly only if every series is known to be short; otherwise use ``split``.
+    ``order`` must not be null. Construct it directly only if every series is known to be short;
+    otherwise use ``split``.
     """
 
     rows: DataFrame
@@ -83,6 +102,7 @@ class Series:
     order: str
     ties: Sequence[str] = ()
     has_blocks: bool = False
+    has_piles: bool = False
 
     @classmethod
     def split(
@@ -96,22 +116,27 @@ class Series:
         """Cut the long series among the rows into blocks. Scans the key and order columns."""
         n_rows = rows.count()
         block_rows = max(min_block_rows, n_rows // MAX_CUTS + 1)
-        if n_rows > block_rows:
-            cuts, most_cuts = _find_cuts(rows, keys, order, block_rows)
-            if most_cuts:
-                blocks = _assign_blocks(rows, keys, order, cuts, most_cuts)
-                return cls(blocks, keys, order, ties, has_blocks=True)
-        return cls(rows, keys, order, ties)
+        if n_rows <= block_rows or not (found := _long_series(rows, keys, order, block_rows)):
+            return cls(rows, keys, order, ties)
+        starts = found["_starts"].to_pylist()
+        has_piles = any(len(set(points)) < len(points) for points in starts)
+        blocks = _assign_blocks(rows, order, found.select(keys), [points[1:] for points in starts])
+        return cls(blocks, keys, order, ties, has_blocks=True, has_piles=has_piles)
 
     def collapse(self, *aggregates: Column) -> "Series":
-        """Reduce the rows that share a place in their series to one.
-
-        Without long series, one shuffle by key serves this step and the windows after it. With
-        them, copies are combined before they are shuffled, since no cut can separate them.
-        """
-        rows = self.rows if self.has_blocks else self.rows.repartition(*self.keys)
-        places = rows.groupBy(*self._block_keys, self.order, *self.ties)
-        return replace(self, rows=places.agg(*aggregates))
+        """Aggregate the rows that share a place in their series into one."""
+        rows = self.rows if self.has_piles else self.rows.repartition(*self._block_keys)
+        return replace(self, rows=rows.groupBy(*self._block_keys, *self._place).agg(*aggregates))
+
+    def keep_greatest(self, *ranking: str) -> "Series":
+        """Of the rows that share a place, keep the greatest in ``ranking``; null is lowest."""
+        if self.has_piles:
+            places = [*self._block_keys, *self._place]
+            return replace(self, rows=dedup_keep_last(self.rows, places, ranking))
+        ranked = Window.partitionBy(*self._block_keys).orderBy(*self._place, *ranking)
+        same_as_next = (F.lead(name).over(ranked).eqNullSafe(F.col(name)) for name in self._place)
+        marked = self.rows.withColumn("_is_beaten", reduce(and_, same_as_next))
+        return replace(self, rows=marked.where(~F.col("_is_beaten")).drop("_is_beaten"))
 
     def transform(self, add_columns: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a step that keeps all the columns it is given."""
@@ -122,7 +147,7 @@ class Series:
         rows = self.rows.withColumn(into, _previous(value, self._within_block))
         if not self.has_blocks:
             return rows
-        place = F.struct(self.order, *self.ties) if self.ties else F.col(self.order)
+        place = F.struct(*self._place) if self.ties else F.col(self.order)
         last_known = F.max_by(value, F.when(F.col(value).isNotNull(), place))
         blocks = self._summarize(self.rows, last_known.alias("_last"))
         carried = blocks.select(
@@ -156,13 +181,17 @@ class Series:
         filled = rows.withColumn(into, F.coalesce(value, on_line, before["value"]))
         return filled.drop("_position", "_point", "_before", "_after")
 
+    @property
+    def _place(self) -> list[str]:
+        return [self.order, *self.ties]
+
     @property
     def _block_keys(self) -> list[str]:
         return [*self.keys, _IS_SPLIT, _BLOCK] if self.has_blocks else list(self.keys)
 
     @property
     def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self._block_keys).orderBy(self.order, *self.ties)
+        return Window.partitionBy(*self._block_keys).orderBy(*self._place)
 
     @property
     def _across_blocks(self) -> WindowSpec:
@@ -215,15 +244,16 @@ def as_of_join(
     right_on: str,
     inclusive: bool = True,
     min_block_rows: int = MIN_BLOCK_ROWS,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Give each distinct left row the right row of its key that was the latest at its time.
 
-    Right rows of equal time are settled by their other columns, larger first and null last. A left
-    row without a match gets nulls. Both sides are laid out on one timeline per key, so no pairs
-    are formed and the work is that of one sort.
+    Of right rows with equal times the greatest wins: first by the ``tie_break`` columns, which are
+    not returned, and then by the others. A left row without a match gets nulls. Both sides are laid
+    out on one timeline per key, so no pairs are formed and the work is that of one sort.
     """
     left_columns = [name for name in left.columns if name not in (*keys, left_on)]
-    right_columns = [name for name in right.columns if name not in (*keys, right_on)]
+    right_columns = [name for name in right.columns if name not in (*keys, right_on, *tie_break)]
     left_side = 1 if inclusive else -1
     asking = left.select(
         *keys, F.col(left_on).alias("_at"), F.lit(left_side).alias("_side"), *left_columns
@@ -232,12 +262,13 @@ def as_of_join(
         *keys,
         F.col(right_on).alias("_at"),
         F.lit(0).alias("_side"),
+        *tie_break,
         F.struct(right_on, *right_columns).alias("_offer"),
     )
     timeline = asking.unionByName(offered, allowMissingColumns=True)
     matched = (
         Series.split(timeline, keys, "_at", ["_side", *left_columns], min_block_rows)
-        .collapse(F.max("_offer").alias("_offer"))
+        .keep_greatest(*tie_break, "_offer")
         .with_previous("_offer", into="_match")
         .where(F.col("_side") == left_side)
     )

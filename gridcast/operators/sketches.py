@@ -26,7 +26,7 @@ def _percentiles(column: str, fractions: Mapping[str, float]) -> list[Column]:
 
 
 def reading_quantiles(readings: DataFrame) -> DataFrame:
-    """Typical and extreme readings per channel and hour of the day; a spike stands far above p99."""
+    """Typical and extreme readings per channel and hour of the day; spikes lie far above p99."""
     return (
         readings.where(F.col("val").isNotNull())
         .groupBy("id_pp", F.hour("dt").alias("hour"))

@@ -1,28 +1,17 @@
-"""Choosing among the *vintages* of an hour: the forecasts of it that were loaded at different times."""
+"""Choosing among the *vintages* of an hour: its weather forecasts loaded at different times."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators.ordering import dedup_keep_last
 from gridcast.operators.series import as_of_join
 from gridcast.schemas import WEATHER_COLUMNS
 
 WEATHER_KEY = ("gtp", "datetime_msc")
 
 
-def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in ``order``, column by column with null lowest.
-
-    Spark cuts every key down to its best row within each task before the shuffle, so a key with
-    very many rows sends only one of them per task.
-    """
-    descending = ", ".join(f"`{name}` DESC" for name in order)
-    partitions = ", ".join(f"`{name}`" for name in keys)
-    rank = F.expr(f"row_number() OVER (PARTITION BY {partitions} ORDER BY {descending})")
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-
-
 def latest_vintage(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
     """One row per unit and hour: the last one loaded, and among those the one with larger values.
 
@@ -31,16 +20,24 @@ def latest_vintage(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS)
     return dedup_keep_last(weather, WEATHER_KEY, ["loadtime", *series])
 
 
+def deciding_series(wanted: Sequence[str]) -> Sequence[str]:
+    """The series that have to be read to find the latest vintage's values of the wanted ones.
+
+    Those behind the last wanted one only settle ties between rows that agree on all the wanted.
+    """
+    return WEATHER_COLUMNS[: max(map(WEATHER_COLUMNS.index, wanted)) + 1]
+
+
 def weather_as_of(forecasts: DataFrame, weather: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Attach to each stored forecast some series of the vintage that was current when it was made."""
-    # Series behind the last wanted one can only settle ties between rows that agree on the wanted.
-    deciding = WEATHER_COLUMNS[: max(map(WEATHER_COLUMNS.index, series)) + 1]
+    """Give each stored forecast some series of the vintage that was current when it was made."""
     made = forecasts.select("id_foreca", "gtp", "dt", "load_time")
     vintages = weather.select(
         "gtp",
         F.col("datetime_msc").alias("dt"),
         F.col("loadtime").alias("weather_loadtime"),
-        *deciding,
+        *series,
+        F.array(*deciding_series(series)).alias("deciding"),
+    )
+    return as_of_join(
+        made, vintages, ["gtp", "dt"], "load_time", "weather_loadtime", tie_break=["deciding"]
     )
-    matched = as_of_join(made, vintages, ["gtp", "dt"], "load_time", "weather_loadtime")
-    return matched.select(*made.columns, "weather_loadtime", *series)

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.clock import FETCHED_DAYS, HOURS_PER_LOAD
-from gridcast.functions.calendar import dates_between, day_start, hour_start, hours
+from gridcast.functions.arrays import array_literal
+from gridcast.functions.calendar import dates_between, day_start, hour_number, hour_start, hours
 from gridcast.operators.series import Series
-from gridcast.schemas import WEATHER_COLUMNS
+from gridcast.schemas import STRING, WEATHER_COLUMNS
 
 
 def series_name(position: str, series: Sequence[str]) -> Column:
     """The name of the series at a position. Grouping by position is cheaper than by name."""
-    return F.get(F.split(F.lit(",".join(series)), ","), position).alias("series")
+    return F.get(array_literal(series, STRING), position).alias("series")
 
 
 def _lead_days() -> Column:
@@ -22,18 +23,23 @@ def _lead_days() -> Column:
 
 
 def weather_load_summary(weather: DataFrame) -> DataFrame:
-    """Per load day: rows, units and loads stored, and how many were short, repeated or late."""
-    n_rows = F.col("n_rows")
-    late_rows = F.when(F.col("loadtime") > F.col("datetime_msc"), n_rows).otherwise(0)
+    """Per load day: rows, units and loads stored, and how many were short, repeated or late.
+
+    A load's distinct times are counted as bits, 64 hours to a word, so it shuffles as a few rows.
+    """
+    n_rows, hour = F.col("n_rows"), hour_number("datetime_msc")
+    past_the_hour = F.col("datetime_msc") - hour_start("datetime_msc")
     loads = (
-        weather.groupBy("gtp", "loadtime", "datetime_msc")
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy("gtp", "loadtime")
+        weather.select("gtp", "loadtime", "datetime_msc", hour.alias("hour"))
+        .withColumns({"word": F.shiftright("hour", 6), "past_the_hour": past_the_hour})
+        .groupBy("gtp", "loadtime", "word", "past_the_hour")
         .agg(
-            F.sum(n_rows).alias("n_rows"),
-            F.count("*").alias("n_hours"),
-            F.sum(late_rows).alias("n_late"),
+            F.count("*").alias("n_rows"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(hour & 63))))").alias("n_hours"),
+            F.count_if(F.col("loadtime") > F.col("datetime_msc")).alias("n_late"),
         )
+        .groupBy("gtp", "loadtime")
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_hours", "n_late")))
     )
     return loads.groupBy(F.to_date("loadtime").alias("load_date")).agg(
         F.sum(n_rows).alias("n_rows"),
@@ -113,15 +119,15 @@ def weather_revisions(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMN
     vintages = weather.select("gtp", "datetime_msc", "loadtime", F.array(*series).alias("values"))
     successive = (
         Series.split(vintages, ["gtp", "datetime_msc"], "loadtime")
-        .collapse(F.max("values").alias("values"))
+        .keep_greatest("values")
         .with_previous("values", into="earlier")
         .where(F.col("earlier").isNotNull())
     )
-    changes = F.array(*(F.expr(f"abs(`values`[{i}] - earlier[{i}])") for i in range(len(series))))
     change = F.col("change")
     return (
-        successive.select(_lead_days().alias("lead_days"), changes.alias("changes"))
-        .select("lead_days", F.posexplode_outer("changes").alias("series", "change"))
+        successive.withColumn("lead_days", _lead_days())
+        .select("lead_days", "earlier", F.posexplode_outer("values").alias("series", "value"))
+        .withColumn("change", F.abs(F.col("value") - F.get("earlier", "series")))
         .where(change.isNotNull())
         .groupBy("series", "lead_days")
         .agg(

@@ -5,60 +5,60 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.clock import RunClock
 from gridcast.jobs.inputs import RolledUpInputs, RunInputs, all_actuals
 from gridcast.operators import constraints, forecasts, sketches
-from gridcast.plans.defaults import REPLAYED_RUN
-from gridcast.sources.catalog import Catalog
+from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
 
 
-def latest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def latest_forecasts(spark: SparkSession, tables: Tables) -> DataFrame:
     """One current value per model, unit and hour, with reruns and overlapping horizons resolved."""
-    return forecasts.latest_forecasts(Catalog(spark, folder).read("forecasts"))
+    return forecasts.latest_forecasts(open_catalog(spark, tables).read("forecasts"))
 
 
-def blend_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def blend_forecasts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The mean and spread of all models' current forecasts per unit and hour."""
-    return forecasts.blend_forecasts(Catalog(spark, folder).read("forecasts"))
+    return forecasts.blend_forecasts(open_catalog(spark, tables).read("forecasts"))
 
 
 def _constrained_store(inputs: RunInputs) -> DataFrame:
-    runs = constraints.stored_runs(inputs.catalog.read("forecasts"))
-    return constraints.constrain_forecast(runs, inputs.limits)
+    return constraints.constrain_stored_runs(inputs.catalog.read("forecasts"), inputs.limits())
 
 
 def constrain_forecast(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """Every stored forecast with negatives clipped, suspect zeros filled and peaks capped."""
-    constrained = _constrained_store(RunInputs(Catalog(spark, folder), clock))
+    constrained = _constrained_store(open_run(spark, tables, clock))
     return constrained.select("gtp", "id_foreca", "load_time", "dt", "ceiling", "value")
 
 
-def constraint_effect(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def constraint_effect(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """How often the constraints change each model's forecasts, and whether the error falls."""
-    inputs = RolledUpInputs.build(Catalog(spark, folder), clock)
+    inputs = RolledUpInputs.build(open_catalog(spark, tables), clock)
     return constraints.constraint_effect(_constrained_store(inputs), inputs.rolled_up)
 
 
-def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_errors(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each model's last day-ahead forecast of an hour beside the metered output."""
-    catalog = Catalog(spark, folder)
+    catalog = open_catalog(spark, tables)
     return forecasts.forecast_errors(catalog.read("forecasts"), all_actuals(catalog))
 
 
-def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """RMSE, MAE and R² of every stored model, per unit and over the fleet."""
-    return forecasts.regression_metrics(forecast_errors(spark, folder))
+    return forecasts.regression_metrics(forecast_errors(spark, tables))
 
 
-def calibrate_uplift(spark: SparkSession, folder: str) -> DataFrame:
+def calibrate_uplift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The uplift that would have fitted each model's forecasts best, per unit."""
-    return forecasts.calibrate_uplift(forecast_errors(spark, folder))
+    return forecasts.calibrate_uplift(forecast_errors(spark, tables))
 
 
-def fleet_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_imbalance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each model's over- and under-forecast energy for every hour, with the worst unit."""
-    return forecasts.fleet_imbalance(forecast_errors(spark, folder))
+    return forecasts.fleet_imbalance(forecast_errors(spark, tables))
 
 
-def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated error bands per model and hour of the day."""
-    return sketches.error_quantiles(forecast_errors(spark, folder))
+    return sketches.error_quantiles(forecast_errors(spark, tables))

@@ -35,7 +35,9 @@ SELECT *, least(coalesce(filled, 0), ceiling, def_power) AS value
 FROM ({interpolated(_WITH_GAPS, "trusted", "gtp, id_foreca, load_time")})
 """
 
-CONSTRAINED_FORECASTS = f"SELECT gtp, id_foreca, load_time, dt, ceiling, value FROM ({_CONSTRAINED})"
+CONSTRAINED_FORECASTS = f"""
+SELECT gtp, id_foreca, load_time, dt, ceiling, value FROM ({_CONSTRAINED})
+"""
 
 CONSTRAINT_EFFECT = f"""
 SELECT id_foreca, hour(dt)::INT AS hour, count(*) AS n_rows,

@@ -12,53 +12,57 @@ from gridcast.operators import dataset_audit
 from gridcast.operators.correlation import pairwise_correlation
 from gridcast.operators.datasets import stack_datasets
 from gridcast.operators.vintages import WEATHER_KEY
-from gridcast.plans.defaults import REPLAYED_RUN
+from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
 from gridcast.reporting import Report
-from gridcast.sources.catalog import Catalog
-from gridcast.sources.scratch import checkpoint
 
 
-def build_datasets(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def build_datasets(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """The run's training and scoring sets in one frame; ``RunInputs`` has them separately."""
-    inputs = RunInputs(Catalog(spark, folder), clock)
+    inputs = open_run(spark, tables, clock)
     inputs.report_repeated_registry_units(Report(spark))
     stacked = stack_datasets(inputs.training, inputs.scoring)
     return stacked.select("dataset", *schemas.TRAINING_ROWS.names)
 
 
-def feature_matrix(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """The 50 features and the label of every row that is fitted or scored."""
-    inputs = RunInputs(Catalog(spark, folder), clock)
+    inputs = open_run(spark, tables, clock)
     inputs.report_unencodable_units(Report(spark))
     stacked = stack_datasets(inputs.fitting_features, inputs.scoring_features)
     return stacked.select("dataset", *WEATHER_KEY, "unit_code", "features", LABEL)
 
 
 def split_train_validation(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """The side of the 80 to 20 split that each fitted row falls on."""
-    return sampling.split_train_validation(RunInputs(Catalog(spark, folder), clock).fitting_hours)
+    return sampling.split_train_validation(open_run(spark, tables, clock).fitting_hours)
 
 
 def bootstrap_resamples(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """How often each member of the ensemble draws each fitted row."""
-    hours = RunInputs(Catalog(spark, folder), clock).fitting_hours
+    hours = open_run(spark, tables, clock).fitting_hours
     return sampling.bootstrap_resamples(hours.select(*WEATHER_KEY))
 
 
-def fleet_coverage(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def fleet_coverage(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """What the run has for every unit, exposing those scored without training data or capacity."""
-    catalog = Catalog(spark, folder)
+    catalog = open_catalog(spark, tables)
     inputs = RunInputs(catalog, clock)
     return dataset_audit.fleet_coverage(
         sites=catalog.read("sites"),
         aliases=catalog.read("aliases"),
         denied_units=catalog.read("denied_units"),
         capacity=inputs.capacity,
-        channels=inputs.meters.channels,
+        channels=inputs.meters.channels.rows,
         weather=inputs.loads,
         training=inputs.training_hours(clock.lookback_start),
         scoring=inputs.weather_hours.where(within("datetime_msc", *clock.horizon)),
@@ -66,24 +70,26 @@ def fleet_coverage(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_
 
 
 def training_attrition(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """Per unit, how many past weather hours reach the fit and why the others do not."""
-    inputs = RunInputs(Catalog(spark, folder), clock)
+    inputs = open_run(spark, tables, clock)
     actuals = inputs.actuals(clock.lookback_start)
     return dataset_audit.training_attrition(inputs.past_weather_hours, actuals)
 
 
 def feature_correlation(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """The correlation of the weather series with each other and with non-zero output."""
     variables = [*schemas.WEATHER_COLUMNS, LABEL]
-    producing = drop_zero_target(RunInputs(Catalog(spark, folder), clock).training)
-    return pairwise_correlation(checkpoint(producing.select(*variables)), variables)
+    producing = drop_zero_target(open_run(spark, tables, clock).training)
+    return pairwise_correlation(producing, variables)
 
 
-def unit_power_curves(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def unit_power_curves(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """Each unit's straight line from forecast sunlight to output, a baseline for the model."""
-    training = RunInputs(Catalog(spark, folder), clock).training
+    training = open_run(spark, tables, clock).training
     return dataset_audit.unit_power_curves(drop_zero_target(training))

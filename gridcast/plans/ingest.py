@@ -7,53 +7,54 @@ from gridcast import schemas
 from gridcast.clock import RunClock
 from gridcast.jobs import ingest
 from gridcast.operators import aliases, replies, requests
-from gridcast.plans.defaults import REPLAYED_RUN
+from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog
 from gridcast.reporting import Report
 from gridcast.sources import weather_service
-from gridcast.sources.catalog import Catalog
 from gridcast.sources.scratch import materialize, scratch_path
 from gridcast.sources.tables import DailyTable, FileTable, JsonLinesTable, conform
 
 
 def plan_series_requests(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """The request that the run sends to the weather service for each site and unit."""
-    sites = Catalog(spark, folder).read("sites")
+    sites = open_catalog(spark, tables).read("sites")
     return requests.plan_series_requests(sites, [clock.run_date]).drop("run_date")
 
 
-def fetch_series(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_series(spark: SparkSession, tables: Tables) -> DataFrame:
     """How every request ended on each recorded day, with the body of those that succeeded.
 
     For live requests, pass an ``HttpService`` to ``weather_service.fetch_series`` instead.
     """
-    catalog = Catalog(spark, folder)
+    catalog = open_catalog(spark, tables)
     payloads = catalog.read("payloads")
     days = [day for (day,) in payloads.select(F.to_date("fetched_at")).distinct().collect()]
     planned = requests.plan_series_requests(catalog.read("sites"), days)
     return weather_service.fetch_series(planned, weather_service.RecordedService(payloads))
 
 
-def validate_payloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def validate_payloads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Judge each reply, and put those that cannot be loaded into ``<output>/quarantine``."""
     output = output or scratch_path(spark, "validate")
-    payloads = replies.distinct_replies(Catalog(spark, folder).read("payloads"))
-    judged = replies.judge_replies(payloads).withColumn("n_rows", F.array_size("data"))
-    verdicts = materialize(judged.drop("data"), "verdicts")
+    judged = replies.judge_replies(open_catalog(spark, tables).read("payloads"))
+    counted = judged.withColumn("n_rows", F.array_size("lines")).drop("lines")
+    verdicts = materialize(replies.distinct_replies(counted), "verdicts")
     quarantine = FileTable(spark, f"{output}/quarantine", schemas.QUARANTINE)
     quarantine.append(replies.rejected_replies(verdicts))
     return verdicts.select("reply_id", "site_id", "fetched_at", "verdict", "n_rows")
 
 
-def decode_payload_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def decode_payload_files(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Land the replies as JSON lines and read them into typed rows that show missing cells."""
     output = output or scratch_path(spark, "decode")
     landing = JsonLinesTable(spark, f"{output}/landing", schemas.PAYLOADS)
-    landing.append(Catalog(spark, folder).read("payloads"))
-    decoded = ingest.decode_once(landing.read())
-    Report(spark).add_figures("landed replies", n_rejected=replies.rejected_replies(decoded).count())
-    return replies.data_rows(decoded).select(
+    landing.append(open_catalog(spark, tables).read("payloads"))
+    judged = ingest.judge_once(replies.distinct_replies(landing.read()))
+    Report(spark).add_figures("landed replies", n_rejected=replies.rejected_replies(judged).count())
+    return replies.decode_lines(replies.hourly_lines(judged)).select(
         "reply_id",
         "row_no",
         "site_id",
@@ -64,30 +65,32 @@ def decode_payload_files(spark: SparkSession, folder: str, output: str | None =
     )
 
 
-def ingest_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def ingest_weather(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Load each day's replies into ``<output>/weather``, for every unit and its aliases."""
     output = output or scratch_path(spark, "ingest")
     weather = DailyTable(spark, f"{output}/weather", schemas.WEATHER_BY_RUN, "loadtime")
     quarantine = FileTable(spark, f"{output}/quarantine", schemas.QUARANTINE)
-    inputs = map(Catalog(spark, folder).read, ("payloads", "sites", "aliases"))
-    ingest.ingest_weather(*inputs, weather, quarantine, Report(spark))
+    inputs = map(open_catalog(spark, tables).read, ("payloads", "sites", "aliases"))
+    ingest.ingest_weather(*inputs, weather.append, quarantine.append, Report(spark))
     return conform(weather.read(), schemas.WEATHER_BY_RUN)
 
 
-def resolve_alias_chains(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_alias_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whose weather each unit ends up with once the alias list has been applied in order."""
-    catalog = Catalog(spark, folder)
+    catalog = open_catalog(spark, tables)
     return aliases.resolve_alias_chains(catalog.read("sites"), catalog.read("aliases"))
 
 
-def backfill_alias_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def backfill_alias_weather(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Give recent aliases the weather history of their origin, so that they can be trained on.
 
     The copies are appended to ``<output>/weather`` and returned.
     """
     output = output or scratch_path(spark, "backfill")
-    origins = materialize(resolve_alias_chains(spark, folder), "origins")
-    missing = aliases.missing_alias_history(Catalog(spark, folder).read("weather"), origins)
+    origins = materialize(resolve_alias_chains(spark, tables), "origins")
+    missing = aliases.missing_alias_history(open_catalog(spark, tables).read("weather"), origins)
     copies = materialize(missing, "alias-history")
     FileTable(spark, f"{output}/weather", schemas.WEATHER).append(copies)
     return copies

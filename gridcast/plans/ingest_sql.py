@@ -14,7 +14,8 @@ FROM sites
 FETCH_OUTCOMES = """
 WITH replies AS (
     SELECT *, fetched_at::DATE AS run_date,
-        row_number() OVER (PARTITION BY site_id, fetched_at::DATE ORDER BY fetched_at, reply_id) AS n
+        row_number() OVER (PARTITION BY site_id, fetched_at::DATE ORDER BY fetched_at, reply_id)
+            AS n
     FROM (SELECT DISTINCT * FROM payloads)
 ), last_replies AS (
     SELECT * FROM replies WINDOW request AS (PARTITION BY site_id, run_date)

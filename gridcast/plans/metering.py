@@ -3,84 +3,94 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.clock import RunClock
-from gridcast.jobs.inputs import RolledUpInputs, RunInputs, all_actuals
+from gridcast.jobs.inputs import RolledUpInputs, all_actuals
 from gridcast.operators import datasets, envelopes, meter_audit, metering, sketches
-from gridcast.plans.defaults import REPLAYED_RUN
-from gridcast.sources.catalog import Catalog
+from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
 
 
-def generation_channels(spark: SparkSession, folder: str) -> DataFrame:
+def generation_channels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Map meter channels to units, and say why each of the others is left out."""
-    tables = map(Catalog(spark, folder).read, ("points", "point_params", "denied_units"))
+    tables = map(open_catalog(spark, tables).read, ("points", "point_params", "denied_units"))
     return metering.classify_channels(*tables)
 
 
-def hourly_actuals(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_actuals(spark: SparkSession, tables: Tables) -> DataFrame:
     """What each unit generated in each hour, in kWh rounded to hundreds."""
-    return all_actuals(Catalog(spark, folder)).select("gtp", "dt", "fact")
+    return all_actuals(open_catalog(spark, tables)).select("gtp", "dt", "fact")
 
 
-def unit_capacity(spark: SparkSession, folder: str) -> DataFrame:
+def unit_capacity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Installed capacity in kW of the units that are forecast."""
-    return datasets.unit_capacity(Catalog(spark, folder).read("registry"))
+    return datasets.unit_capacity(open_catalog(spark, tables).read("registry"))
 
 
-def seasonal_envelope(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def seasonal_envelope(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """Each unit's highest output so far per month of the year and hour of the day."""
-    return RunInputs(Catalog(spark, folder), clock).seasonal_envelope
+    return open_run(spark, tables, clock).seasonal_envelope
 
 
-def recent_envelope(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def recent_envelope(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """Each unit's highest output per hour of the day in the last weeks of its training set."""
-    return RunInputs(Catalog(spark, folder), clock).recent_envelope
+    return open_run(spark, tables, clock).recent_envelope
 
 
-def rolling_ceilings(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def rolling_ceilings(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """For every metered hour in history, the ceiling that the run of the day before knew."""
-    actuals = all_actuals(Catalog(spark, folder))
+    actuals = all_actuals(open_catalog(spark, tables))
     return envelopes.rolling_ceilings(actuals, clock.as_of.hour, clock.recent_days)
 
 
-def ceiling_breaches(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def ceiling_breaches(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """Per unit and month, how much real output lay above the ceiling on its forecast."""
-    return envelopes.ceiling_breaches(rolling_ceilings(spark, folder, clock))
+    return envelopes.ceiling_breaches(rolling_ceilings(spark, tables, clock))
 
 
-def interpolate_readings(spark: SparkSession, folder: str) -> DataFrame:
+def interpolate_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every channel's readings with runs of nulls filled linearly."""
-    return meter_audit.interpolate_readings(Catalog(spark, folder).read("readings"))
+    return meter_audit.interpolate_readings(open_catalog(spark, tables).read("readings"))
 
 
-def meter_quality(spark: SparkSession, folder: str) -> DataFrame:
+def meter_quality(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each channel's nulls, repeats, conflicts and silences, which distort the hourly sums."""
-    catalog = Catalog(spark, folder)
+    catalog = open_catalog(spark, tables)
     return meter_audit.meter_quality(catalog.read("readings"), catalog.read("point_params"))
 
 
-def actuals_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def actuals_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stretches of hours for which a unit has no metered output."""
-    return meter_audit.actuals_gaps(all_actuals(Catalog(spark, folder)))
+    return meter_audit.actuals_gaps(all_actuals(open_catalog(spark, tables)))
 
 
-def suspected_outages(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def suspected_outages(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """The stretches in which a unit stood idle although its history says it could produce."""
-    inputs = RolledUpInputs.build(Catalog(spark, folder), clock)
+    inputs = RolledUpInputs.build(open_catalog(spark, tables), clock)
     return meter_audit.suspected_outages(inputs.rolled_up, inputs.seasonal_envelope)
 
 
-def monthly_output(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_output(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each unit's metered hours, energy, peak and capacity factor by month."""
-    actuals = all_actuals(Catalog(spark, folder))
-    return meter_audit.monthly_output(actuals, unit_capacity(spark, folder))
+    actuals = all_actuals(open_catalog(spark, tables))
+    return meter_audit.monthly_output(actuals, unit_capacity(spark, tables))
 
 
-def approx_reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_reading_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated median and high quantiles of the readings per channel and hour of the day."""
-    return sketches.reading_quantiles(Catalog(spark, folder).read("readings"))
+    return sketches.reading_quantiles(open_catalog(spark, tables).read("readings"))
 
 
 def approx_meter_coverage(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
     """Estimated numbers of channels that reported on each day and over its lookback."""
-    return sketches.meter_coverage(Catalog(spark, folder).read("readings"), clock.lookback_days)
+    readings = open_catalog(spark, tables).read("readings")
+    return sketches.meter_coverage(readings, clock.lookback_days)

@@ -86,8 +86,10 @@ def interpolated(rows: str, value: str, keys: str) -> str:
         SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY dt) AS p FROM ({rows})
     ), framed AS (
         SELECT *,
-            last({value} IGNORE NULLS) OVER up AS v0, max(if({value} IS NULL, NULL, p)) OVER up AS p0,
-            last({value} IGNORE NULLS) OVER dn AS v1, min(if({value} IS NULL, NULL, p)) OVER dn AS p1
+            last({value} IGNORE NULLS) OVER up AS v0,
+            max(if({value} IS NULL, NULL, p)) OVER up AS p0,
+            last({value} IGNORE NULLS) OVER dn AS v1,
+            min(if({value} IS NULL, NULL, p)) OVER dn AS p1
         FROM placed
         WINDOW up AS (PARTITION BY {keys} ORDER BY p), dn AS (PARTITION BY {keys} ORDER BY p DESC)
     )

@@ -7,7 +7,6 @@ from gridcast.clock import RunClock
 from gridcast.functions.output import scale_value
 from gridcast.jobs import tune
 from gridcast.jobs.forecast import train_ensemble
-from gridcast.jobs.inputs import RunInputs
 from gridcast.model import boosting
 from gridcast.model.boosting import BoostingParams
 from gridcast.model.ensemble import Ensemble
@@ -24,24 +23,25 @@ from gridcast.plans.defaults import (
     QUICK_SEARCH,
     QUICK_STOPPED_FIT,
     REPLAYED_RUN,
+    Tables,
+    open_run,
 )
 from gridcast.reporting import Report
-from gridcast.sources.catalog import Catalog
 from gridcast.sources.scratch import scratch_path
 
 
-def _vectors(spark: SparkSession, folder: str, clock: RunClock) -> DataFrame:
-    return training_vectors(RunInputs(Catalog(spark, folder), clock).fitting_features)
+def _vectors(spark: SparkSession, tables: Tables, clock: RunClock) -> DataFrame:
+    return training_vectors(open_run(spark, tables, clock).fitting_features)
 
 
 def fit_boosted_trees(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_FIT,
 ) -> DataFrame:
     """One fleet-wide model's raw predictions for the rows it was fitted on and for tomorrow."""
-    inputs = RunInputs(Catalog(spark, folder), clock)
+    inputs = open_run(spark, tables, clock)
     vectors = training_vectors(inputs.fitting_features)
     model = boosting.fit_boosted_trees(vectors, params)
     rows = stack_datasets(vectors, with_vector(inputs.scoring_features))
@@ -50,13 +50,13 @@ def fit_boosted_trees(
 
 def predict_ensemble(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_FIT,
     uplift: float = UPLIFT,
 ) -> DataFrame:
     """Each bagged member's raw prediction for tomorrow, and their mean times the uplift."""
-    inputs = RunInputs(Catalog(spark, folder), clock)
+    inputs = open_run(spark, tables, clock)
     features = inputs.scoring_features.select(*WEATHER_KEY, "features")
     scored = train_ensemble(inputs, params).predict(features).drop("features")
     return scored.withColumn("prediction", scale_value(F.col("prediction"), uplift))
@@ -64,14 +64,14 @@ def predict_ensemble(
 
 def score_saved_ensemble(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_FIT,
     output: str | None = None,
 ) -> DataFrame:
     """Save the ensemble to ``output``, load it, and score all three fetched days with both."""
     output = output or scratch_path(spark, "ensemble")
-    inputs = RunInputs(Catalog(spark, folder), clock)
+    inputs = open_run(spark, tables, clock)
     fresh = train_ensemble(inputs, params)
     fresh.save(spark, output)
 
@@ -86,43 +86,43 @@ def score_saved_ensemble(
 
 def fit_early_stopping(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_STOPPED_FIT,
     patience: int = QUICK_PATIENCE,
 ) -> DataFrame:
     """The learning curve of a fit that stops when the validation error no longer falls."""
-    split = split_train_validation(_vectors(spark, folder, clock))
+    split = split_train_validation(_vectors(spark, tables, clock))
     curve = boosting.fit_early_stopping(split, params, patience).learning_curve(spark)
     return curve.withColumns({"patience": F.lit(patience), "max_rounds": F.lit(params.rounds)})
 
 
 def feature_importance(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_FIT,
 ) -> DataFrame:
     """The 50 features ranked by how often the model's trees split on them."""
-    model = boosting.fit_boosted_trees(_vectors(spark, folder, clock), params)
+    model = boosting.fit_boosted_trees(_vectors(spark, tables, clock), params)
     return boosting.feature_importance(spark, model)
 
 
 def unseen_unit_validation(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_FIT,
 ) -> DataFrame:
     """Each unit's error under a model that never saw it, as is the case for all unmetered units."""
-    return unseen_unit_errors(_vectors(spark, folder, clock), params)
+    return unseen_unit_errors(_vectors(spark, tables, clock), params)
 
 
 def tune_model(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     budget: SearchBudget = QUICK_SEARCH,
 ) -> DataFrame:
     """The trials of a parameter search, with the best by training and by validation score."""
-    return tune.tune_model(RunInputs(Catalog(spark, folder), clock), budget, Report(spark))
+    return tune.tune_model(open_run(spark, tables, clock), budget, Report(spark))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import trials
-from gridcast.sources.catalog import Catalog
+from gridcast.plans.defaults import Tables, open_catalog
 
 
-def best_trial(spark: SparkSession, folder: str) -> DataFrame:
+def best_trial(spark: SparkSession, tables: Tables) -> DataFrame:
     """The best trial of each search by training and by validation score, with its parameters."""
-    return trials.best_trial(Catalog(spark, folder).read("trials"))
+    return trials.best_trial(open_catalog(spark, tables).read("trials"))
 
 
-def param_importance(spark: SparkSession, folder: str, criterion: str = "train_r2") -> DataFrame:
+def param_importance(spark: SparkSession, tables: Tables, criterion: str = "train_r2") -> DataFrame:
     """How much of the variation in score each parameter explains, per search."""
-    return trials.param_importance(Catalog(spark, folder).read("trials"), criterion)
+    return trials.param_importance(open_catalog(spark, tables).read("trials"), criterion)

@@ -18,7 +18,8 @@ QUALIFY row_number() OVER (
 
 def _decade(penalty: str) -> str:
     return f"""
-    CASE WHEN {penalty} < 0.01 THEN 0 WHEN {penalty} < 0.1 THEN 1 WHEN {penalty} < 1 THEN 2 ELSE 3 END
+    CASE WHEN {penalty} < 0.01 THEN 0 WHEN {penalty} < 0.1 THEN 1
+        WHEN {penalty} < 1 THEN 2 ELSE 3 END
     """
 
 

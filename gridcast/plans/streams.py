@@ -11,13 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.clock import RunClock
 from gridcast.functions.calendar import instant
 from gridcast.jobs.forecast import train_ensemble
-from gridcast.jobs.inputs import RunInputs, all_actuals, open_meters
+from gridcast.jobs.inputs import RunInputs, open_meters
 from gridcast.model.boosting import BoostingParams
 from gridcast.operators.datasets import unit_capacity
-from gridcast.operators.metering import known_facts
-from gridcast.plans.defaults import QUICK_FIT, REPLAYED_RUN
-from gridcast.sources.catalog import Catalog
-from gridcast.sources.scratch import materialize, scratch_path
+from gridcast.plans.defaults import QUICK_FIT, REPLAYED_RUN, Tables, open_catalog
+from gridcast.sources.scratch import scratch_path
 from gridcast.streaming.forecasts import ForecastMetricsStream, ScoringStream
 from gridcast.streaming.metering import HourlyActualsStream, SeasonalEnvelopeStream
 from gridcast.streaming.training import TrainingRowsStream
@@ -34,42 +32,54 @@ def _finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def stream_ingest_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_ingest_weather(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Validate, decode and store each reply as it arrives, for its units and their aliases."""
-    catalog, output = Catalog(spark, folder), output or scratch_path(spark, "ingest-stream")
+    catalog = open_catalog(spark, tables)
+    output = output or scratch_path(spark, "ingest-stream")
     job = WeatherIngestStream(spark, output, catalog.read("sites"), catalog.read("aliases"))
     _finish(job.start(catalog.stream("payloads")))
     return job.read()
 
 
-def stream_latest_vintage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_vintage(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Keep the newest weather per unit and hour current as loads arrive in any order."""
     job = LatestVintageStream(spark, output or scratch_path(spark, "vintage-stream"))
-    _finish(job.start(Catalog(spark, folder).stream("weather")))
+    _finish(job.start(open_catalog(spark, tables).stream("weather")))
     return job.read()
 
 
-def stream_hourly_actuals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_hourly_actuals(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Keep each unit's hourly output current as readings arrive, late ones included."""
-    catalog, output = Catalog(spark, folder), output or scratch_path(spark, "actuals-stream")
+    catalog = open_catalog(spark, tables)
+    output = output or scratch_path(spark, "actuals-stream")
     job = HourlyActualsStream(spark, output, open_meters(catalog))
     _finish(job.start(catalog.stream("readings")))
     return job.read()
 
 
 def stream_seasonal_envelope(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Keep the seasonal output maxima current from the stream of readings."""
-    catalog, output = Catalog(spark, folder), output or scratch_path(spark, "envelope-stream")
+    catalog = open_catalog(spark, tables)
+    output = output or scratch_path(spark, "envelope-stream")
     job = SeasonalEnvelopeStream(spark, output, open_meters(catalog))
     _finish(job.start(catalog.stream("readings")))
     return job.read()
 
 
-def stream_training_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_training_rows(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Keep a table of labelled training rows current from the weather and meter streams."""
-    catalog, output = Catalog(spark, folder), output or scratch_path(spark, "training-stream")
+    catalog = open_catalog(spark, tables)
+    output = output or scratch_path(spark, "training-stream")
     capacity = unit_capacity(catalog.read("registry"))
     job = TrainingRowsStream(spark, output, open_meters(catalog), capacity)
     _finish(*job.start(catalog.stream("weather"), catalog.stream("readings")))
@@ -77,25 +87,26 @@ def stream_training_rows(spark: SparkSession, folder: str, output: str | None =
 
 
 def stream_forecast_metrics(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Keep each model's daily error current as its forecasts and their reruns arrive."""
-    catalog, output = Catalog(spark, folder), output or scratch_path(spark, "metrics-stream")
-    actuals = materialize(known_facts(all_actuals(catalog)), "actuals")
-    job = ForecastMetricsStream(spark, output, actuals)
+    catalog = open_catalog(spark, tables)
+    output = output or scratch_path(spark, "metrics-stream")
+    job = ForecastMetricsStream(spark, output, open_meters(catalog), catalog.table("readings"))
     _finish(job.start(catalog.stream("forecasts")))
     return job.read()
 
 
 def stream_score_weather(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_FIT,
     output: str | None = None,
 ) -> DataFrame:
     """Predict output for each weather row loaded after the run, with the run's ensemble."""
-    catalog, output = Catalog(spark, folder), output or scratch_path(spark, "scoring-stream")
+    catalog = open_catalog(spark, tables)
+    output = output or scratch_path(spark, "scoring-stream")
     inputs = RunInputs(catalog, clock)
     job = ScoringStream(spark, output, inputs.capacity, lambda: train_ensemble(inputs, params))
     _finish(job.start(catalog.stream("weather").where(F.col("loadtime") > instant(clock.as_of))))

@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.clock import RunClock
-from gridcast.jobs.inputs import RunInputs
 from gridcast.operators import sketches, vintages, weather_audit
-from gridcast.plans.defaults import REPLAYED_RUN
+from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
 from gridcast.schemas import CLOUD_COVER, SUNLIGHT
-from gridcast.sources.catalog import Catalog
 
 
-def latest_vintage(spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN) -> DataFrame:
+def latest_vintage(
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+) -> DataFrame:
     """The newest weather per unit and hour among the loads of the lookback."""
-    return RunInputs(Catalog(spark, folder), clock).vintages
+    return open_run(spark, tables, clock).vintages
 
 
-def weather_as_of_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def weather_as_of_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every stored forecast with the sunlight and cloud that were expected when it was made."""
-    catalog = Catalog(spark, folder)
+    catalog = open_catalog(spark, tables)
     series = [SUNLIGHT, CLOUD_COVER]
     return vintages.weather_as_of(catalog.read("forecasts"), catalog.read("weather"), series)
 
 
-def weather_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+def weather_load_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per day, the weather rows, units and loads stored, and the short, repeated and late ones."""
-    return weather_audit.weather_load_summary(Catalog(spark, folder).read("weather"))
+    return weather_audit.weather_load_summary(open_catalog(spark, tables).read("weather"))
 
 
 def missing_weather_loads(
-    spark: SparkSession, folder: str, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
 ) -> DataFrame:
-    """The daily loads of the lookback that are missing or incomplete and should be fetched again."""
-    catalog = Catalog(spark, folder)
+    """The daily loads of the lookback that are missing or incomplete, to be fetched again."""
+    catalog = open_catalog(spark, tables)
     return weather_audit.missing_weather_loads(
         catalog.read("weather"), catalog.read("sites"), clock.lookback_start.date(), clock.run_date
     )
 
 
-def weather_profile(spark: SparkSession, folder: str) -> DataFrame:
+def weather_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Nulls, zeros and range of each weather series per load day."""
-    return weather_audit.weather_profile(Catalog(spark, folder).read("weather"))
+    return weather_audit.weather_profile(open_catalog(spark, tables).read("weather"))
 
 
-def weather_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def weather_revisions(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much each weather series changes between successive vintages, by lead time."""
-    return weather_audit.weather_revisions(Catalog(spark, folder).read("weather"))
+    return weather_audit.weather_revisions(open_catalog(spark, tables).read("weather"))
 
 
-def approx_weather_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_weather_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated monthly deciles of each weather series, which show the model's inputs drifting."""
-    return sketches.weather_deciles(Catalog(spark, folder).read("weather"))
+    return sketches.weather_deciles(open_catalog(spark, tables).read("weather"))

@@ -163,9 +163,14 @@ class SqlTable(Table):
         return self._scan(" AND ".join(bounds)) if bounds else self.read()
 
     def append(self, rows: DataFrame) -> None:
-        """Insert in batches. Each task is one transaction, so a task that fails leaves no rows."""
+        """Insert in batches. Each task is one transaction, so a task that fails leaves no rows.
+
+        If an executor is lost between a commit and its report, that task's rows are stored twice.
+        The jobs that read weather and forecasts resolve such copies.
+        """
         as_text = {name: F.col(name).cast("string") for name in _time_columns(self.schema)}
-        options = {"batchsize": str(BATCH_ROWS), "numPartitions": str(self.database.max_connections)}
+        connections = self.database.max_connections
+        options = {"batchsize": str(BATCH_ROWS), "numPartitions": str(connections)}
         if self._column_types:
             types = (f"{name} {kind}" for name, kind in self._column_types.items())
             options["createTableColumnTypes"] = ", ".join(types)

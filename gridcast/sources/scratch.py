@@ -1,9 +1,10 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
+"""Intermediate results, kept in the shared checkpoint folder so that they outlive executors."""
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +46,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which keeps their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_measure(
+    rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint of the rows, and aggregates over all of them that are taken in the same pass."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(seen, *named)), seen.get

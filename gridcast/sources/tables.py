@@ -6,7 +6,7 @@ from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +67,10 @@ class Table(ABC):
         """The rows whose ``time`` lies between two inclusive bounds."""
         return self.read().where(within(time, since, until))
 
+    def day_of(self, time: str) -> Column:
+        """The calendar day of a time column, in the form by which a filter skips the most data."""
+        return F.to_date(time)
+
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows as a stream, starting with those already stored."""
         raise NotImplementedError(f"a {type(self).__name__} cannot be read as a stream")
@@ -111,7 +115,11 @@ class JsonLinesTable(FileTable):
 
 
 class DailyTable(FileTable):
-    """Parquet in one folder per load day, so that a lookback opens no older folder."""
+    """Parquet in one folder per day of a time column, so that a lookback opens no older folder.
+
+    Large tables should be kept this way: within a Parquet file, Spark skips no row groups by a
+    zone-less time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, load_time: str):
         day = schemas.columns(**{LOAD_DATE: schemas.DATE})
@@ -122,12 +130,15 @@ class DailyTable(FileTable):
         self, time: str, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
         rows = super().read_between(time, since, until)
-        if time == self.load_time and since is not None:
-            rows = rows.where(F.col(LOAD_DATE) >= since.date())
-        if time == self.load_time and until is not None:
-            rows = rows.where(F.col(LOAD_DATE) <= until.date())
+        if since is not None:
+            rows = rows.where(self.day_of(time) >= since.date())
+        if until is not None:
+            rows = rows.where(self.day_of(time) <= until.date())
         return rows
 
+    def day_of(self, time: str) -> Column:
+        return F.col(LOAD_DATE) if time == self.load_time else super().day_of(time)
+
     def append(self, rows: DataFrame) -> None:
         """Rebalancing gives a small day one file and spreads a large day over many tasks."""
         dated = conform(rows.withColumn(LOAD_DATE, F.to_date(self.load_time)), self.schema)

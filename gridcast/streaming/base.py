@@ -17,7 +17,8 @@ from gridcast.sources.upsert import UpsertTable
 def stream_writer(source: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"1 minute"``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return source.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    writer = source.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger)
 
 
 class StreamJob(ABC):

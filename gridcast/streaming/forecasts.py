@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import schemas
@@ -10,7 +11,9 @@ from gridcast.model.ensemble import Ensemble
 from gridcast.model.features import select_features
 from gridcast.operators.datasets import describe_hours
 from gridcast.operators.forecasts import current_forecasts, daily_metrics, forecast_errors
-from gridcast.sources.tables import FileTable, conform
+from gridcast.operators.lookup import Lookup
+from gridcast.operators.metering import Meters
+from gridcast.sources.tables import FileTable, Table, conform
 from gridcast.sources.upsert import UpsertTable, by_period
 from gridcast.streaming.base import StreamJob, pending_changes, stream_writer
 
@@ -19,13 +22,20 @@ class ForecastMetricsStream(StreamJob):
     """Keeps each model's daily error current as its forecasts and their reruns arrive.
 
     The error of every forecast that counts is stored, so a rerun replaces its predecessor's share
-    of a day instead of adding to it. ``actuals`` is joined to each batch and should be a stored
-    table.
+    of a day instead of adding to it. Only the readings of the hours that a batch spans are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, actuals: DataFrame, period: str = "week"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        meters: Meters,
+        readings: Table,
+        period: str = "week",
+    ):
         super().__init__(folder)
-        self._actuals = actuals
+        self._meters = meters
+        self._readings = readings
         self._errors = UpsertTable(
             spark, f"{folder}/errors", schemas.FORECAST_ERRORS, by_period("dt", period)
         )
@@ -34,10 +44,7 @@ class ForecastMetricsStream(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._errors.merge(
-            forecast_errors(batch, self._actuals),
-            lambda stored, arrived: current_forecasts(stored.unionByName(arrived)),
-        )
+        self._errors.merge(batch, self._add_errors)
         changed, progress = pending_changes(self.table, {"errors": self._errors})
         if changed:
             self.table.replace(changed, daily_metrics(self._errors.read(changed)), progress)
@@ -45,6 +52,15 @@ class ForecastMetricsStream(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _add_errors(self, stored: DataFrame, forecasts: DataFrame) -> DataFrame:
+        first, last = forecasts.agg(F.min("dt"), F.max("dt")).first()
+        if first is None:
+            return stored
+        since = first.replace(minute=0, second=0, microsecond=0)
+        until = last.replace(minute=59, second=59, microsecond=999_999)
+        actuals = self._meters.hourly_actuals(self._readings.read_between("dt", since, until))
+        return current_forecasts(stored.unionByName(forecast_errors(forecasts, actuals)))
+
 
 class ScoringStream:
     """Appends a raw prediction for every weather row that arrives.
@@ -57,7 +73,7 @@ class ScoringStream:
         self, spark: SparkSession, folder: str, capacity: DataFrame, train: Callable[[], Ensemble]
     ):
         self.folder = folder
-        self._capacity = capacity
+        self._capacity = Lookup(capacity)
         self.table = FileTable(spark, f"{folder}/predictions", schemas.PREDICTIONS)
         model_folder = f"{folder}/model"
         if Ensemble.is_saved(spark, model_folder):
@@ -67,7 +83,7 @@ class ScoringStream:
             self.ensemble.save(spark, model_folder)
 
     def start(self, weather: DataFrame, every: str | None = None) -> StreamingQuery:
-        features = select_features(describe_hours(weather, self._capacity))
+        features = select_features(describe_hours(weather, self._capacity.rows))
         predictions = conform(self.ensemble.predict(features), self.table.schema)
         return stream_writer(predictions, self.folder, every).start(self.table.path, "parquet")
 

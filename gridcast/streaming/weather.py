@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast import schemas
 from gridcast.jobs.maintenance import CurrentWeather
-from gridcast.operators.aliases import units_served_by_sites
+from gridcast.operators.aliases import weather_sources
+from gridcast.operators.lookup import Lookup
 from gridcast.operators.replies import (
-    data_rows,
-    decode_series_json,
-    distinct_replies,
+    hourly_lines,
+    judge_replies,
     rejected_replies,
     weather_by_reply,
 )
 from gridcast.operators.vintages import WEATHER_KEY
 from gridcast.sources.journal import Journal, rows_not_in
-from gridcast.sources.scratch import materialize
 from gridcast.sources.tables import DailyTable, conform
 from gridcast.streaming.base import StreamJob
 
@@ -32,20 +31,21 @@ class WeatherIngestStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame, aliases: DataFrame):
         super().__init__(folder)
         self._spark = spark
-        self._served_units = materialize(units_served_by_sites(sites, aliases), "served-units")
+        self._sources = Lookup(weather_sources(sites, aliases))
         self._seen = DailyTable(spark, f"{folder}/seen", _SEEN_REPLIES, "fetched_at")
         self.weather = DailyTable(spark, f"{folder}/weather", schemas.WEATHER_BY_REPLY, "loadtime")
-        self.quarantine = DailyTable(spark, f"{folder}/quarantine", schemas.QUARANTINE, "fetched_at")
+        self.quarantine = DailyTable(
+            spark, f"{folder}/quarantine", schemas.QUARANTINE, "fetched_at"
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         journal = Journal(self._spark, f"{self.folder}/batches/{batch_id}")
-        replies = distinct_replies(batch)
         if self._seen.exists():
-            replies = rows_not_in(self._seen, replies, ["reply_id"], "fetched_at")
-        decoded = decode_series_json(replies).persist()
-        weather = weather_by_reply(data_rows(decoded), self._served_units)
-        seen = decoded.select(*_SEEN_REPLIES.names).distinct()
-        rejected = rejected_replies(decoded)
+            batch = rows_not_in(self._seen, batch, ["reply_id"], "fetched_at")
+        judged = judge_replies(batch).persist()
+        weather = weather_by_reply(hourly_lines(judged), self._sources.rows)
+        seen = judged.select(*_SEEN_REPLIES.names).distinct()
+        rejected = rejected_replies(judged)
         try:
             journal.append_once("quarantine", self.quarantine, rejected, ["reply_id"], "fetched_at")
             row_key = ["reply_id", *WEATHER_KEY]
@@ -53,7 +53,7 @@ class WeatherIngestStream(StreamJob):
             # Last, so that a batch that is delivered again does not take its replies for copies.
             journal.append_once("seen", self._seen, seen, ["reply_id"], "fetched_at")
         finally:
-            decoded.unpersist()
+            judged.unpersist()
 
     def read(self) -> DataFrame:
         return conform(self.weather.read(), schemas.WEATHER_BY_REPLY)

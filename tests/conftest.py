@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from gridcast.session import create_session
 from tests.odd_fleet import odd_fleet
 from tests.support import write_tables
 
@@ -18,16 +19,16 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, which must make no difference to any result."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Europe/Berlin")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = create_session("gridcast tests", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

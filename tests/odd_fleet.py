@@ -45,7 +45,8 @@ def _weather(chance: random.Random) -> list[tuple]:
     rows += [row(*stored[:3]) for stored in chance.sample(rows, 200)]
     rows += [row(unit, hour, hour + 30 * HOUR) for unit, hour, *_ in chance.sample(rows, 50)]
     past = [stored[:3] for stored in rows if stored[1] < at("2024-04-28")]
-    return rows + [row(unit, hour + HOUR / 2, load) for unit, hour, load in chance.sample(past, 200)]
+    rows += [row(unit, hour + HOUR / 2, load) for unit, hour, load in chance.sample(past, 200)]
+    return rows
 
 
 def _readings(chance: random.Random) -> list[tuple]:
@@ -86,7 +87,8 @@ def _payloads(chance: random.Random) -> list[tuple]:
     def body(first: datetime) -> str:
         hours = [first + lead * HOUR for lead in chance.choices(range(6), k=5)]
         cells = [None, "", "2.5e1", -3, 0.125]
-        return reply_body(*((f"{hour:%Y-%m-%d %H:%M}", *chance.choices(cells, k=3)) for hour in hours))
+        lines = [(f"{hour:%Y-%m-%d %H:%M}", *chance.choices(cells, k=3)) for hour in hours]
+        return reply_body(*lines)
 
     # Deliberately damaged bodies, made up for the test.
     damaged = [
@@ -137,8 +139,8 @@ def odd_fleet(seed: int = 7) -> dict[str, list[tuple]]:
     names = [f"Генерация СЭС {{{unit}}}" for _, unit, _ in METERED] + [
         "Генерация фидер {GVIE0002}  ",
         "Генерация {GVIE0002}.",
-        "Генерация {GVIE0002} ",
-        "Генерация {GVIE🌞￿",
+        "Генерация {GVIE0002}\N{NO-BREAK SPACE}",
+        "Генерация {GVIE🌞\uffff",
         "Генерация у GVIE0001 {GVIE0003}",
         "генерация {GVIE0003}",
         None,

@@ -86,7 +86,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     sortable = [column for column in actual.schema if not pa.types.is_list(column.type)]
-    order = [(column.name, "ascending") for column in sorted(sortable, key=lambda c: _is_inexact(c.type))]
+    sortable.sort(key=lambda column: _is_inexact(column.type))
+    order = [(column.name, "ascending") for column in sortable]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()

@@ -35,7 +35,7 @@ def fan_out(spark, own, entries):
 @given(ENTRIES)
 def test_pointer_jumping_equals_replaying_the_list(spark, entries):
     # Each slot is held by another subset of the units, so all 128 subsets are tried at once.
-    own = [(u, slot, u) for slot in range(128) for bit, u in enumerate("ABCDEFG") if slot >> bit & 1]
+    own = [(u, slot, u) for slot in range(128) for n, u in enumerate("ABCDEFG") if slot >> n & 1]
     assert fan_out(spark, own, entries) == replay(own, entries)
 
 

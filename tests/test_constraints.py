@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from gridcast.operators.constraints import constrain_forecast, output_limits
+from gridcast.operators.constraints import attach_limits, constrain_forecast, output_limits
 from gridcast.operators.series import Series
 from tests.support import frame, tuples
 
@@ -25,13 +25,15 @@ def constrained(spark, uplift=1.0):
     raw = [(unit, datetime(2024, 5, 1, hour), value) for unit, hour, value, *_ in CASES]
     recent = [(unit, hour, fact) for unit, hour, _, fact, _, _ in CASES if fact is not None]
     seasonal = [(unit, 5, hour, fact) for unit, hour, _, _, fact, _ in CASES if fact is not None]
+    seasonal.append(("A", 6, 3, 9999))
     limits = output_limits(
         frame(spark, recent, "gtp string, hour int, fact double"),
-        frame(spark, [*seasonal, ("A", 6, 3, 9999)], "gtp string, month int, hour int, fact double"),
+        frame(spark, seasonal, "gtp string, month int, hour int, fact double"),
         frame(spark, [("A", 1000)], "gtp string, def_power double"),
     )
-    series = Series(frame(spark, raw, "gtp string, dt timestamp_ntz, raw double"), ["gtp"], "dt")
-    rows = tuples(constrain_forecast(series, limits, uplift), "gtp", "dt", "value")
+    predictions = frame(spark, raw, "gtp string, dt timestamp_ntz, raw double")
+    series = Series(attach_limits(predictions, limits, "dt"), ["gtp"], "dt")
+    rows = tuples(constrain_forecast(series, uplift), "gtp", "dt", "value")
     return [value for _, _, value in rows]
 
 

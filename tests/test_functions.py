@@ -16,7 +16,8 @@ def evaluate(spark, function, schema, *rows):
 
 
 def test_actuals_round_to_even_hundreds(spark):
-    rounded = evaluate(spark, output.round_actual, "x double", 50, 150, 250, 250.25, -160, -20, None)
+    sums = [50, 150, 250, 250.25, -160, -20, None]
+    rounded = evaluate(spark, output.round_actual, "x double", *sums)
     assert rounded == [0, 200, 200, 300, -200, 0, None]
     assert math.copysign(1, rounded[5]) == 1
 
@@ -28,7 +29,8 @@ def test_floors_keep_nulls(spark):
 
 def test_only_a_positive_ceiling_makes_a_zero_suspect(spark):
     rows = [(0, 100), (0, 0), (0, None), (5, 100)]
-    assert evaluate(spark, output.mask_suspect_zeros, "x double, c double", *rows) == [None, 0, 0, 5]
+    masked = evaluate(spark, output.mask_suspect_zeros, "x double, c double", *rows)
+    assert masked == [None, 0, 0, 5]
 
 
 def test_unknown_limits_are_skipped(spark):
@@ -39,7 +41,7 @@ def test_unknown_limits_are_skipped(spark):
 
 
 def test_unit_codes_are_cut_by_position(spark):
-    names = ["A {GVIE0011}", "A {GVIE0011}  ", "A {GVIE1500}.", "A {GVIE1500} "]
+    names = ["A {GVIE0011}", "A {GVIE0011}  ", "A {GVIE1500}.", "A {GVIE1500}\N{NO-BREAK SPACE}"]
     codes = evaluate(spark, units.extract_unit_code, "name string", *names)
     assert codes == ["GVIE0011", "GVIE0011", "VIE1500}", "VIE1500}"]
 
@@ -53,7 +55,8 @@ def test_generation_points_match_exactly(spark):
 
 def test_unit_codes_become_numbers_or_null(spark):
     good = {"GVIE0011": 10011, "GKZ00001": 200001, "GROZ0002": 30002, "GKZGKZ7": 227, "42": 42}
-    bad = ["GKZV0001", "GVIE0011 ", "GVIE0011\n", "gvie0011", "-GVIE1", "GVIE123456789", "GVIE٣", ""]
+    bad = ["GKZV0001", "GVIE0011 ", "GVIE0011\n", "gvie0011", "-GVIE1"]
+    bad += ["GVIE123456789", "GVIE٣", ""]
     encoded = evaluate(spark, units.encode_unit, "gtp string", *good, *bad)
     assert encoded == [*good.values(), *[None] * len(bad)]
 

@@ -3,12 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from gridcast import Catalog, schemas
 from gridcast.jobs.inputs import RunInputs
 from gridcast.plans.defaults import REPLAYED_RUN
 from gridcast.sources.embedded import embedded_database, execute
-from gridcast.sources.jdbc import Database, SqlTable, scan_query
+from gridcast.sources.jdbc import BATCH_ROWS, Database, SqlTable, scan_query
 from gridcast.sources.meter_database import extract_energy_readings
 from tests.support import at, frame, tuples
 
@@ -37,17 +38,30 @@ def meter_tables(spark, database, odd_tables):
 def test_times_and_numbers_survive_in_an_existing_table(spark, database):
     execute(spark, database, 'CREATE TABLE r ("id_pp" INT, "dt" TIMESTAMP, "val" DECIMAL(9, 2))')
     execute(spark, database, "INSERT INTO r VALUES (1, '2024-07-01 12:00:00.000001', 2.25)")
+    execute(spark, database, "INSERT INTO r VALUES (4, NULL, 0)")
     table = SqlTable(spark, database, "r", schemas.READINGS, split_by="dt")
-    added = [(2, at("2024-01-01 00:00"), None), (3, at("2024-07-01 12:00:00.5"), -1), (4, None, 0)]
+    added = [(2, at("2024-01-01 00:00"), None), (3, at("2024-07-01 12:00:00.5"), -1)]
     table.append(frame(spark, added, schemas.READINGS))
 
-    assert tuples(table.read()) == [(1, at("2024-07-01 12:00:00.000001"), 2.25), *added]
+    stored = [(1, at("2024-07-01 12:00:00.000001"), 2.25), *added, (4, None, 0)]
+    assert tuples(table.read()) == stored
     assert tuples(table.read_between("dt", added[1][1], added[1][1])) == [added[1]]
     assert table.read_between("dt", at("2030-01-01")).isEmpty()
 
 
+def test_a_task_that_the_database_refuses_leaves_no_rows(spark, database):
+    # Derby takes no null time from Spark, which sends it as a null CLOB.
+    rows = [(n, at("2024-01-01"), 1.0) for n in range(BATCH_ROWS + 1)] + [(0, None, 1.0)]
+    table = SqlTable(spark, database, "r", schemas.READINGS)
+    with pytest.raises(Py4JJavaError, match="CLOB"):
+        table.append(frame(spark, rows, schemas.READINGS).coalesce(1))
+    assert table.read().isEmpty()
+
+
 @pytest.mark.parametrize("connections", [1, 2, 7])
-def test_extraction_loses_and_doubles_nothing(spark, database, meter_tables, odd_tables, connections):
+def test_extraction_loses_and_doubles_nothing(
+    spark, database, meter_tables, odd_tables, connections
+):
     points, channels, readings = map(Catalog(spark, odd_tables).read, METER_TABLES)
     wanted = readings.join(channels, "id_pp").join(points, "id_point")
     wanted = wanted.where("id_param = 153 AND dt >= TIMESTAMP_NTZ '2024-02-10 00:00:00'")
@@ -65,8 +79,9 @@ def test_a_run_reads_its_meters_from_a_database(spark, meter_tables, odd_tables)
 
 
 def test_a_result_of_the_wrong_type_is_refused(spark, database, meter_tables):
+    mistaken = schemas.columns(pointname=schemas.DOUBLE)
     with pytest.raises(ValueError, match="pointname is string, not double"):
-        scan_query(spark, database, "SELECT * FROM points", schemas.columns(pointname=schemas.DOUBLE))
+        scan_query(spark, database, "SELECT * FROM points", mistaken)
 
 
 def test_settings_choose_the_dialect_and_stay_out_of_logs():

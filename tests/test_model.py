@@ -50,13 +50,15 @@ def assert_beats_the_mean_tomorrow(spark, folder, predictions):
     metered = metering.hourly_actuals(spark, folder).withColumnRenamed("dt", "datetime_msc")
     held_out = predictions.join(metered.where("fact != 0"), ["gtp", "datetime_msc"]).toPandas()
     assert len(held_out) > 10
-    model, baseline = (np.std(guess - held_out.fact, mean=0) for guess in (held_out.prediction, mean))
+    guesses = (held_out.prediction, mean)
+    model, baseline = (np.sqrt(np.mean((guess - held_out.fact) ** 2)) for guess in guesses)
     assert model < 0.7 * baseline
 
 
 def test_split_is_even_repeatable_and_blind_to_layout(many_keys):
     split = sampling.split_train_validation(many_keys)
-    for _, chosen, n_rows in split.rollup("gtp").agg(F.count_if("is_train"), F.count("*")).collect():
+    shares = split.rollup("gtp").agg(F.count_if("is_train"), F.count("*"))
+    for _, chosen, n_rows in shares.collect():
         assert abs(chosen - 0.8 * n_rows) < 2.4 * math.sqrt(n_rows)
     assert split.exceptAll(sampling.split_train_validation(many_keys.repartition(3))).isEmpty()
     assert not split.exceptAll(sampling.split_train_validation(many_keys, seed=1)).isEmpty()

@@ -1,10 +1,13 @@
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast import schemas
+from gridcast.functions.payload import lines_of_usual_body
 from gridcast.jobs.ingest import ingest_weather
-from gridcast.operators.replies import count_missing, data_rows, decode_series_json, judge_replies
+from gridcast.operators.replies import count_missing, decode_lines, hourly_lines, judge_replies
 from gridcast.reporting import Report
 from gridcast.sources.tables import FileTable
 from tests.support import at, frame, reply_body, tuples
@@ -69,7 +72,7 @@ BODIES = {
     ],
     "bad_value": [
         row(TIME, value, None)
-        for value in ("NaN", "1,5", ",", " 1", "1\n", "+1", "01", "1.", ".5", "1d", "٣", True, [], {})
+        for value in [True, [], {}, " 1", "1\n", *"NaN null 1,5 , +1 01 1. .5 1d ٣".split()]
     ],
 }
 
@@ -79,11 +82,50 @@ def payloads(spark, bodies, status=200):
     return frame(spark, rows, schemas.PAYLOADS)
 
 
+def compact(body):
+    """A body as the service usually writes it, without spaces between the tokens."""
+    return body and body.replace(", ", ",").replace(": ", ":")
+
+
 @pytest.mark.parametrize("verdict", BODIES)
 def test_verdicts(spark, verdict):
-    judged = judge_replies(payloads(spark, BODIES[verdict]), ["a", "b"])
-    given = {BODIES[verdict][n]: found for n, found in tuples(judged, "reply_id", "verdict")}
-    assert given == dict.fromkeys(BODIES[verdict], verdict)
+    bodies = BODIES[verdict] + [compact(body) for body in BODIES[verdict]]
+    judged = judge_replies(payloads(spark, bodies), n_series=2)
+    given = {bodies[number]: found for number, found in tuples(judged, "reply_id", "verdict")}
+    assert given == dict.fromkeys(bodies, verdict)
+
+
+def test_the_short_cut_for_usual_bodies_agrees_with_the_json_parser(spark):
+    chance = random.Random(3)
+    data = [[TIME, -1.25, None], [f"{TIME}:30", "", "2e3"], [TIME, 0, 1e-7]]
+    usual = compact(json.dumps({"headers": ["Time", "A_1", "B_1"], "data": data}))
+
+    def damaged():
+        """The body with a character added, dropped or replaced; made up for the test."""
+        place, junk = chance.randrange(len(usual)), chance.choice(["", "null", *'[]{},:"-.0e9 '])
+        return usual[:place] + junk + usual[place + chance.randrange(2) :]
+
+    bodies = [usual, *(damaged() for _ in range(3000))]
+    quick = payloads(spark, bodies)
+    # A leading space changes nothing for JSON, but rules out the short cut.
+    slow = payloads(spark, [f" {body}" for body in bodies])
+    is_usual = lines_of_usual_body(F.col("body"), 2).isNotNull()
+    assert quick.where(is_usual).count() > 100
+    assert slow.where(is_usual).isEmpty()
+
+    def outcome(replies):
+        judged = judge_replies(replies, n_series=2)
+        rows = decode_lines(hourly_lines(judged), ["a", "b"])
+        return tuples(judged, "reply_id", "verdict"), tuples(rows)
+
+    assert outcome(quick) == outcome(slow)
+
+
+def test_a_body_of_several_megabytes_is_read_whole(spark):
+    body = reply_body(*[(TIME, 0.5, None, "")] * 20_000)
+    judged = judge_replies(payloads(spark, [body, compact(body), compact(body)[:-1]]))
+    lengths = tuples(judged, "reply_id", "verdict", F.array_size("lines"))
+    assert lengths == [(0, "ok", 20_000), (1, "ok", 20_000), (2, "malformed", None)]
 
 
 @pytest.mark.parametrize(("status", "verdict"), [(None, "no_reply"), (503, "http_error")])
@@ -93,9 +135,11 @@ def test_the_status_is_judged_before_the_body(spark, status, verdict):
 
 def test_cells_are_decoded_by_position(spark):
     series = list("abcd")
-    decoded = decode_series_json(payloads(spark, [row(TIME, 1.5, None, "", "2.5")]), series)
-    rows = data_rows(decoded).select("row_no", "datetime_msc", *series, count_missing(series))
-    assert tuples(rows) == [(1, at(TIME), 1.5, None, None, 2.5, 2)]
+    body = row(TIME, 1.5, None, "", "2.5")
+    judged = judge_replies(payloads(spark, [body, compact(body)]), len(series))
+    decoded = decode_lines(hourly_lines(judged), series)
+    rows = decoded.select("row_no", "datetime_msc", *series, count_missing(series))
+    assert tuples(rows) == [(1, at(TIME), 1.5, None, None, 2.5, 2)] * 2
 
 
 def test_ingest_keeps_the_last_row_fetched_and_sets_bad_replies_aside(spark, tmp_path):
@@ -114,8 +158,8 @@ def test_ingest_keeps_the_last_row_fetched_and_sets_bad_replies_aside(spark, tmp
         frame(spark, replies * 2, schemas.PAYLOADS),
         frame(spark, [(1, "A"), (2, "A")], schemas.SITES),
         frame(spark, [(1, "A", ["B"])], schemas.ALIASES),
-        weather,
-        quarantine,
+        weather.append,
+        quarantine.append,
         report,
     )
     hours = [(at(TIME), later, 4.0), (at("2024-05-01 06:00"), FETCHED, 0.0)]

@@ -7,9 +7,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridcast.operators.ordering import sort_series
+from gridcast.operators.ordering import dedup_keep_last, sort_series
 from gridcast.operators.series import Series, as_of_join
-from gridcast.operators.vintages import dedup_keep_last
 from tests.support import frame, tuples
 
 SCHEMA = "key string, t int, v double"
@@ -28,9 +27,8 @@ def by_series(rows):
         }
 
 
-def collapsed(spark, rows, block_rows):
-    series = Series.split(frame(spark, rows, SCHEMA), ["key"], "t", min_block_rows=block_rows)
-    return series.collapse(F.max("v").alias("v"))
+def split(spark, rows, block_rows):
+    return Series.split(frame(spark, rows, SCHEMA), ["key"], "t", min_block_rows=block_rows)
 
 
 def as_map(rows, value):
@@ -46,7 +44,7 @@ def test_interpolation_matches_pandas_wherever_the_series_is_cut(spark, rows, bl
         for key, values in by_series(rows)
         for t, v in pd.Series(values, dtype=float).interpolate().items()
     }
-    filled = collapsed(spark, rows, block_rows).interpolate_linear("v", into="filled")
+    filled = split(spark, rows, block_rows).keep_greatest("v").interpolate_linear("v", "filled")
     assert filled.columns == ["key", "t", "v", "filled"]
     assert as_map(filled, "filled") == pytest.approx(expected)
 
@@ -61,7 +59,8 @@ def test_previous_value_crosses_blocks(spark, rows, block_rows):
         for t, v in values.items():
             expected[key, t] = last
             last = last if v is None else v
-    carried = collapsed(spark, rows, block_rows).with_previous("v", into="previous")
+    collapsed = split(spark, rows, block_rows).collapse(F.max("v").alias("v"))
+    carried = collapsed.with_previous("v", into="previous")
     assert as_map(carried, "previous") == expected
 
 

@@ -103,7 +103,8 @@ def test_replies_that_arrive_again_add_nothing(spark, odd_tables, tmp_path, monk
 
     stored = streams.stream_ingest_weather(spark, feed.path, output)
     assert_same_table(stored.toArrow(), run_sql(odd_tables, streams_sql.WEATHER_BY_REPLY))
-    rejected = f"SELECT reply_id, verdict FROM ({ingest_sql.PAYLOAD_VERDICTS}) WHERE verdict <> 'ok'"
+    verdicts = ingest_sql.PAYLOAD_VERDICTS
+    rejected = f"SELECT reply_id, verdict FROM ({verdicts}) WHERE verdict <> 'ok'"
     quarantined = spark.read.parquet(f"{output}/quarantine").select("reply_id", "verdict")
     assert_same_table(quarantined.toArrow(), run_sql(odd_tables, rejected))
 
