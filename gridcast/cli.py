@@ -32,17 +32,15 @@ from gridcast.settings import Settings
 
 log = logging.getLogger(__name__)
 
-_PLAN_MODULES = (
-    *(ingest, weather, metering, datasets, models),
-    *(searches, forecasting, accuracy, storage, streams),
-)
+_DATA_PLANS = (ingest, weather, metering, datasets, storage, streams)
+_MODEL_PLANS = (models, searches, forecasting, accuracy)
 
 
 def find_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by its name."""
     return {
         name: plan
-        for module in _PLAN_MODULES
+        for module in _DATA_PLANS + _MODEL_PLANS
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }

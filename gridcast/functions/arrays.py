@@ -5,9 +5,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 
 def array_literal(values: Iterable[int | str], kind: DataType) -> Column:
     """An array of constants cast to ``kind``. ``lit`` would build one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>").cast(ArrayType(kind))
+
+
+def name_at(position: str, names: Iterable[str]) -> Column:
+    """The name at a position from 0. Grouping by the position is cheaper than by the name."""
+    return F.get(array_literal(names, StringType()), position)

@@ -10,9 +10,8 @@ from gridcast.operators.lookup import Lookup
 from gridcast.operators.replies import (
     hourly_lines,
     judge_replies,
-    load_summary,
     rejected_replies,
-    reply_summary,
+    run_summary,
     weather_by_run,
 )
 from gridcast.reporting import Report
@@ -43,10 +42,9 @@ def ingest_weather(
         spark, lambda: judge_once(payloads), lambda: Lookup(weather_sources(sites, aliases))
     )
     weather = weather_by_run(hourly_lines(judged), sources.rows)
-    written = load_summary(weather, "run_date")
     runs, *_ = run_concurrently(
         spark,
-        reply_summary(judged, sites).join(written, "run_date", "left").fillna(0).collect,
+        run_summary(judged, sites, weather).collect,
         lambda: store_weather(weather),
         lambda: store_rejected(rejected_replies(judged)),
     )

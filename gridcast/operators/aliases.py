@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators.lookup import Lookup
 from gridcast.operators.series import as_of_join
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.schemas import WEATHER_COLUMNS
@@ -130,10 +131,13 @@ def weather_sources(sites: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def missing_alias_history(weather: DataFrame, origins: DataFrame) -> DataFrame:
     """A copy of the origin's latest vintage for every hour that it has and its alias lacks."""
-    takers = origins.where(F.col("gtp") != F.col("origin_gtp")).select("gtp", "origin_gtp")
-    givers = takers.select(F.col("origin_gtp").alias("gtp")).distinct()
-    history = latest_vintage(weather.join(givers, "gtp"))
-    copies = history.withColumnRenamed("gtp", "origin_gtp").join(takers, "origin_gtp")
+    takers = Lookup(origins.where(F.col("gtp") != F.col("origin_gtp")).select("gtp", "origin_gtp"))
+    if takers.is_broadcast:
+        # Otherwise this shortcut would shuffle all the vintages of a unit to one place.
+        involved = takers.rows.select(F.explode(F.array("gtp", "origin_gtp")).alias("gtp"))
+        weather = weather.join(involved, "gtp", "left_semi")
+    history = latest_vintage(weather).withColumnRenamed("gtp", "origin_gtp")
+    copies = history.join(takers.rows, "origin_gtp")
     stored_hours = weather.select(*WEATHER_KEY).distinct()
     return copies.join(stored_hours, list(WEATHER_KEY), "left_anti").select(
         *WEATHER_KEY, "origin_gtp", "loadtime", *WEATHER_COLUMNS

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.operators.weather_audit import series_name
+from gridcast.functions.arrays import name_at
 
 _MOMENTS = ("n", "mean_a", "mean_b", "m_aa", "m_bb", "m_ab", "min_a", "min_b", "max_a", "max_b")
 _MOMENTS_SCHEMA = ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)])
@@ -93,8 +93,8 @@ def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.when(both_vary, bounded).alias("correlation"),
         )
         .select(
-            series_name("a", columns).alias("series_a"),
-            series_name("b", columns).alias("series_b"),
+            name_at("a", columns).alias("series_a"),
+            name_at("b", columns).alias("series_b"),
             "n_rows",
             "correlation",
         )

@@ -9,16 +9,18 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 class Lookup:
-    """Rows that describe channels or units, computed once for any number of joins.
+    """Rows that describe channels, sites or units, computed once for any number of joins.
 
     Spark cannot estimate the size of a join or an aggregate, and by the time it has measured one
     it has shuffled the large side as well. Such rows grow with the fleet, so they cannot simply be
     broadcast either. Here they are checkpointed and measured first: ``rows`` carries a broadcast
-    hint if they take at most ``max_bytes`` as JSON, and is left to a shuffled join otherwise.
+    hint if they take at most ``max_bytes`` as JSON. Otherwise it is left to a shuffled join,
+    in which adaptive execution can then split the other side's hot keys.
     """
 
-    def __init__(self, rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, rows: DataFrame, max_bytes: int | None = None):
+        limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
         row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
         stored, size = checkpoint_and_measure(rows, n_bytes=F.sum(row_bytes))
-        self.is_broadcast = (size["n_bytes"] or 0) <= max_bytes
+        self.is_broadcast = (size["n_bytes"] or 0) <= limit
         self.rows = F.broadcast(stored) if self.is_broadcast else stored

@@ -7,7 +7,7 @@ from gridcast.functions.arrays import array_literal
 from gridcast.functions.calendar import hour_start
 from gridcast.functions.output import round_actual
 from gridcast.functions.units import extract_unit_code, is_generation_point
-from gridcast.operators.lookup import MAX_BROADCAST_BYTES, Lookup
+from gridcast.operators.lookup import Lookup
 from gridcast.schemas import STRING
 
 # The id under which the metering system files delivered energy.
@@ -97,7 +97,7 @@ class Meters:
         points: DataFrame,
         point_params: DataFrame,
         denied_units: DataFrame,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        max_broadcast_bytes: int | None = None,
     ):
         energy_channels = point_params.where(F.col("id_param") == ENERGY_PARAM)
         output_points = _describe_points(points, denied_units).where(

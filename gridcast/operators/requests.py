@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.clock import FETCHED_DAYS
 from gridcast.functions.arrays import array_literal
 from gridcast.functions.payload import HTTP_OK
+from gridcast.operators.lookup import Lookup
 from gridcast.schemas import DATE, WEATHER_COLUMNS
 
 # How the service wants dates written, and its name for hourly values.
@@ -52,7 +53,7 @@ def _last_attempts(replies: DataFrame) -> DataFrame:
         F.coalesce(F.min(decisive), F.max("attempt")).alias("last")
     )
     return (
-        attempts.join(last, _SITE_RUN)
+        attempts.join(Lookup(last).rows, _SITE_RUN)
         .where(F.col("attempt") <= F.col("last"))
         .groupBy(*_SITE_RUN, "last.reply_id", "last.status")
         .agg(F.count("*").cast("int").alias("attempts"))

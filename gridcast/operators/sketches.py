@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.arrays import name_at
 from gridcast.functions.calendar import month_start
-from gridcast.operators.weather_audit import series_name
 from gridcast.schemas import WEATHER_COLUMNS
 
 # A rank error of at most one in this many rows.
@@ -56,7 +56,7 @@ def weather_deciles(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS)
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
         .select("*", F.posexplode(F.when(F.col("n_values") > 0, deciles)).alias("place", "value"))
         .select(
-            series_name("position", series).alias("series"),
+            name_at("position", series).alias("series"),
             "month_start",
             (F.col("place") + 1).alias("decile"),
             "n_values",

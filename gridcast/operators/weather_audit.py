@@ -7,15 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.clock import FETCHED_DAYS, HOURS_PER_LOAD
-from gridcast.functions.arrays import array_literal
+from gridcast.functions.arrays import name_at
 from gridcast.functions.calendar import dates_between, day_start, hour_number, hour_start, hours
 from gridcast.operators.series import Series
-from gridcast.schemas import STRING, WEATHER_COLUMNS
-
-
-def series_name(position: str, series: Sequence[str]) -> Column:
-    """The name of the series at a position. Grouping by position is cheaper than by name."""
-    return F.get(array_literal(series, STRING), position).alias("series")
+from gridcast.schemas import WEATHER_COLUMNS
 
 
 def _lead_days() -> Column:
@@ -110,7 +105,7 @@ def weather_profile(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS)
             F.max(value).alias("max_value"),
             F.avg(F.abs(value)).alias("mean_abs"),
         )
-        .withColumn("series", series_name("series", series))
+        .withColumn("series", name_at("series", series))
     )
 
 
@@ -136,5 +131,5 @@ def weather_revisions(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMN
             F.avg(change).alias("mean_abs_change"),
             F.max(change).alias("max_abs_change"),
         )
-        .withColumn("series", series_name("series", series))
+        .withColumn("series", name_at("series", series))
     )

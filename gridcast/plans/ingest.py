@@ -1,7 +1,6 @@
 """Getting weather in: requests, replies, aliases and the daily load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.clock import RunClock
@@ -22,24 +21,24 @@ def plan_series_requests(
     return requests.plan_series_requests(sites, [clock.run_date]).drop("run_date")
 
 
-def fetch_series(spark: SparkSession, tables: Tables) -> DataFrame:
-    """How every request ended on each recorded day, with the body of those that succeeded.
+def fetch_series(
+    spark: SparkSession, tables: Tables, service: weather_service.WeatherService | None = None
+) -> DataFrame:
+    """How every site's request ended on each day, with the body of those that succeeded.
 
-    For live requests, pass an ``HttpService`` to ``weather_service.fetch_series`` instead.
+    Without a live ``service``, the replies recorded in the ``payloads`` table are played back.
     """
     catalog = open_catalog(spark, tables)
-    payloads = catalog.read("payloads")
-    days = [day for (day,) in payloads.select(F.to_date("fetched_at")).distinct().collect()]
-    planned = requests.plan_series_requests(catalog.read("sites"), days)
-    return weather_service.fetch_series(planned, weather_service.RecordedService(payloads))
+    service = service or weather_service.RecordedService(catalog.read("payloads"))
+    planned = requests.plan_series_requests(catalog.read("sites"), service.run_dates())
+    return weather_service.fetch_series(planned, service)
 
 
 def validate_payloads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Judge each reply, and put those that cannot be loaded into ``<output>/quarantine``."""
     output = output or scratch_path(spark, "validate")
     judged = replies.judge_replies(open_catalog(spark, tables).read("payloads"))
-    counted = judged.withColumn("n_rows", F.array_size("lines")).drop("lines")
-    verdicts = materialize(replies.distinct_replies(counted), "verdicts")
+    verdicts = materialize(replies.distinct_replies(judged.drop("lines")), "verdicts")
     quarantine = FileTable(spark, f"{output}/quarantine", schemas.QUARANTINE)
     quarantine.append(replies.rejected_replies(verdicts))
     return verdicts.select("reply_id", "site_id", "fetched_at", "verdict", "n_rows")
@@ -86,11 +85,11 @@ def backfill_alias_weather(
 ) -> DataFrame:
     """Give recent aliases the weather history of their origin, so that they can be trained on.
 
-    The copies are appended to ``<output>/weather`` and returned.
+    The rows are appended to a copy of the weather table under ``output``, and returned.
     """
     output = output or scratch_path(spark, "backfill")
-    origins = materialize(resolve_alias_chains(spark, tables), "origins")
-    missing = aliases.missing_alias_history(open_catalog(spark, tables).read("weather"), origins)
-    copies = materialize(missing, "alias-history")
-    FileTable(spark, f"{output}/weather", schemas.WEATHER).append(copies)
-    return copies
+    catalog = open_catalog(spark, tables).with_copies(output, "weather")
+    origins = resolve_alias_chains(spark, catalog)
+    added = materialize(aliases.missing_alias_history(catalog.read("weather"), origins), "history")
+    catalog.table("weather").append(added)
+    return added

@@ -90,10 +90,16 @@ def fit_early_stopping(
     clock: RunClock = REPLAYED_RUN,
     params: BoostingParams = QUICK_STOPPED_FIT,
     patience: int = QUICK_PATIENCE,
+    output: str | None = None,
 ) -> DataFrame:
-    """The learning curve of a fit that stops when the validation error no longer falls."""
+    """The learning curve of a fit that stops when the validation error no longer falls.
+
+    The model as of its best round is saved to ``output``.
+    """
     split = split_train_validation(_vectors(spark, tables, clock))
-    curve = boosting.fit_early_stopping(split, params, patience).learning_curve(spark)
+    fit = boosting.fit_early_stopping(split, params, patience)
+    fit.model.save(output or scratch_path(spark, "stopped-model"))
+    curve = fit.learning_curve(spark)
     return curve.withColumns({"patience": F.lit(patience), "max_rounds": F.lit(params.rounds)})
 
 

@@ -16,11 +16,13 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# Features that the jobs do not use, and that slow down the planning of every query. They can be
-# switched off only before the session starts.
+# These can be set only before the session starts.
 STARTUP_SETTINGS = {
+    # Two features that the jobs do not use, and that slow down the planning of every query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A run generates more classes than the default of 100, and would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -7,7 +7,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from http.client import HTTPException
 from typing import Protocol
 
@@ -38,6 +38,9 @@ Reply = tuple[int | None, str | None]
 
 
 class WeatherService(Protocol):
+    def run_dates(self) -> list[date]:
+        """The days whose requests the service can answer."""
+
     def replies(self, requests: DataFrame) -> DataFrame:
         """Every reply to the requests, failed ones too: the payload columns and ``run_date``."""
 
@@ -48,6 +51,10 @@ class RecordedService:
 
     payloads: DataFrame
 
+    def run_dates(self) -> list[date]:
+        days = self.payloads.select(F.to_date("fetched_at")).distinct()
+        return sorted(day for (day,) in days.collect())
+
     def replies(self, requests: DataFrame) -> DataFrame:
         return self.payloads.withColumn("run_date", F.to_date("fetched_at"))
 
@@ -89,6 +96,9 @@ class HttpService:
         if not self.token:
             raise ValueError("the access token is empty")
 
+    def run_dates(self) -> list[date]:
+        return [self.fetched_at.date()]
+
     def replies(self, requests: DataFrame) -> DataFrame:
         """Fetch now and store the replies, so that no later action sends a request again."""
         exchanges = (

@@ -15,14 +15,23 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, which must make no difference to any result."""
+    """A session in a zone with daylight saving, which must make no difference to any result.
+
+    A failed task is tried a second time, as on a cluster.
+    """
     options = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler or from large pages.
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
+        "spark.buffer.pageSize": "2m",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.ui.enabled": "false",
