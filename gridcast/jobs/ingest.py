@@ -25,6 +25,18 @@ def judge_once(payloads: DataFrame) -> DataFrame:
     return materialize(judge_replies(payloads), "judged-replies")
 
 
+def prepare_load(
+    payloads: DataFrame, sites: DataFrame, aliases: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The judged replies, and the weather that they give each unit in each day's run."""
+    judged, sources = run_concurrently(
+        payloads.sparkSession,
+        lambda: judge_once(payloads),
+        lambda: Lookup(weather_sources(sites, aliases)),
+    )
+    return judged, weather_by_run(hourly_lines(judged), sources.rows)
+
+
 def ingest_weather(
     payloads: DataFrame,
     sites: DataFrame,
@@ -37,13 +49,9 @@ def ingest_weather(
 
     A bad reply is set aside with its verdict and stops nothing.
     """
-    spark = payloads.sparkSession
-    judged, sources = run_concurrently(
-        spark, lambda: judge_once(payloads), lambda: Lookup(weather_sources(sites, aliases))
-    )
-    weather = weather_by_run(hourly_lines(judged), sources.rows)
+    judged, weather = prepare_load(payloads, sites, aliases)
     runs, *_ = run_concurrently(
-        spark,
+        payloads.sparkSession,
         run_summary(judged, sites, weather).collect,
         lambda: store_weather(weather),
         lambda: store_rejected(rejected_replies(judged)),

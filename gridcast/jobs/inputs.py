@@ -76,6 +76,10 @@ class RunInputs:
     def past_weather_hours(self) -> DataFrame:
         return self.weather_hours.where(within("datetime_msc", until=self.clock.as_of))
 
+    @cached_property
+    def horizon_hours(self) -> DataFrame:
+        return self.weather_hours.where(within("datetime_msc", *self.clock.horizon))
+
     def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
         """Hourly actuals up to the run instant: all, or from an hour on, or of some months."""
         table = self.catalog.table("readings")
@@ -127,6 +131,10 @@ class RunInputs:
         seasonal = seasonal_envelope(self.actuals(months=months))
         return output_limits(self.recent_envelope, seasonal, self.capacity)
 
+    @cached_property
+    def horizon_limits(self) -> DataFrame:
+        return self.limits({moment.month for moment in self.clock.horizon})
+
     def report_repeated_registry_units(self, report: Report) -> None:
         report.add_findings("repeated_registry_units", self.capacity.where(F.col("n_entries") > 1))
 

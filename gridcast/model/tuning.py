@@ -49,7 +49,12 @@ class SearchBudget:
 
 
 def draw_parameters(seed: int, trial: int) -> dict[str, Any]:
-    """A trial's parameters. They depend on the seed and the trial's number alone."""
+    """A trial's parameters. They depend on the seed and the trial's number alone.
+
+    Trial 0 takes the production values, so a search shows what it gains and never ends up worse.
+    """
+    if trial == 0:
+        return {name: getattr(PRODUCTION, name) for name in SEARCH_SPACE}
     chance = random.Random(f"{seed}/{trial}")
     return {name: chance.choice(values) for name, values in SEARCH_SPACE.items()}
 

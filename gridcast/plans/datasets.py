@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast import schemas
 from gridcast.clock import RunClock
-from gridcast.functions.calendar import within
 from gridcast.jobs.inputs import RunInputs
 from gridcast.model import sampling
 from gridcast.model.features import LABEL, drop_zero_target
@@ -65,7 +64,7 @@ def fleet_coverage(
         channels=inputs.meters.channels.rows,
         weather=inputs.loads,
         training=inputs.training_hours(clock.lookback_start),
-        scoring=inputs.weather_hours.where(within("datetime_msc", *clock.horizon)),
+        scoring=inputs.horizon_hours,
     )
 
 

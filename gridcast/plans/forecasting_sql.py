@@ -1,8 +1,18 @@
-"""The rows that the replayed daily run adds to each table, as DuckDB SQL."""
+"""The limits of the replayed run and the rows that it adds to each table, as DuckDB SQL."""
 
 from gridcast.plans.ingest_sql import ingested
+from gridcast.plans.metering_sql import RECENT_ENVELOPE, SEASONAL_ENVELOPE, UNIT_CAPACITY
 from gridcast.plans.weather_sql import LATEST_VINTAGE, RUN_INSTANT
 
+FORECAST_LIMITS = f"""
+SELECT w.gtp, dt, greatest(r.fact, s.fact) AS ceiling, def_power
+FROM (SELECT gtp, datetime_msc AS dt FROM ({LATEST_VINTAGE})) w
+LEFT JOIN ({RECENT_ENVELOPE}) r ON r.gtp = w.gtp AND r.hour = hour(dt)
+LEFT JOIN ({SEASONAL_ENVELOPE}) s ON s.gtp = w.gtp AND s.hour = hour(dt) AND s.month = month(dt)
+LEFT JOIN ({UNIT_CAPACITY}) c ON c.gtp = w.gtp
+WHERE dt BETWEEN TIMESTAMP '2024-05-01' AND TIMESTAMP '2024-05-02'
+"""
+
 _TODAYS_WEATHER = ingested(
     "fetched_at::DATE", "run_date", f"fetched_at BETWEEN TIMESTAMP '2024-04-30' AND {RUN_INSTANT}"
 )

@@ -74,6 +74,14 @@ def ingest_weather(spark: SparkSession, tables: Tables, output: str | None = Non
     return conform(weather.read(), schemas.WEATHER_BY_RUN)
 
 
+def ingest_run_summary(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What each day's replies amount to, without storing them: sites, rejects, rows and units."""
+    catalog = open_catalog(spark, tables)
+    sites = catalog.read("sites")
+    judged, weather = ingest.prepare_load(catalog.read("payloads"), sites, catalog.read("aliases"))
+    return replies.run_summary(judged, sites, weather)
+
+
 def resolve_alias_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whose weather each unit ends up with once the alias list has been applied in order."""
     catalog = open_catalog(spark, tables)

@@ -137,3 +137,16 @@ def ingested(run: str, run_name: str, condition: str = "true") -> str:
 
 
 INGESTED_WEATHER = ingested("fetched_at::DATE", "run_date")
+
+RUN_SUMMARIES = f"""
+WITH stored AS (
+    SELECT run_date, count(*) AS n_stored, count(DISTINCT gtp) AS n_served
+    FROM ({INGESTED_WEATHER}) GROUP BY run_date
+)
+SELECT fetched_at::DATE AS run_date,
+    count(DISTINCT site_id) FILTER (n_rows > 0 AND site_id IN (SELECT site_id FROM sites))
+        AS n_sites,
+    count(*) FILTER (verdict <> 'ok') AS n_rejected,
+    coalesce(max(n_stored), 0) AS n_rows, coalesce(max(n_served), 0) AS n_units
+FROM ({PAYLOAD_VERDICTS}) LEFT JOIN stored ON stored.run_date = fetched_at::DATE GROUP BY 1
+"""

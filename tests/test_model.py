@@ -206,6 +206,12 @@ def test_a_search_repeats_its_draws_and_reports_the_best(spark, inputs):
     assert report.figures["parameter importance"].keys() == SEARCH_SPACE.keys()
 
 
+def test_the_first_trial_is_the_production_model_and_lies_in_the_space():
+    first = draw_parameters(seed=9, trial=0)
+    assert replace(boosting.PRODUCTION, **first) == boosting.PRODUCTION
+    assert all(first[name] in values for name, values in SEARCH_SPACE.items())
+
+
 def test_no_trial_starts_after_the_deadline(vectors):
     budget = SearchBudget(trials=1000, seconds=0.05, rounds=2, concurrent_trials=1)
     assert search_params(sampling.split_train_validation(vectors), budget).count() <= 1
