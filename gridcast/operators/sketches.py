@@ -65,23 +65,30 @@ def weather_deciles(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS)
     )
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, whatever their order and however often they came.
+
+    A sketch that was filled by a single task refines its estimate by the order of arrival. A union,
+    even with itself, forgets that order.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def meter_coverage(readings: DataFrame, lookback_days: int) -> DataFrame:
     """Per day: the channels and channel-hours that reported, and the channels of the lookback.
 
     The readings are scanned once. The lookback is a union of the daily sketches.
     """
-    channel_hour = F.xxhash64("id_pp", F.hour("dt"))
+    channel_hours = F.hll_sketch_agg(F.xxhash64("id_pp", F.hour("dt")), HLL_PRECISION)
     days = (
         readings.where(F.col("val").isNotNull())
         .groupBy(F.to_date("dt").alias("day"))
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("id_pp", HLL_PRECISION).alias("channels"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(channel_hour, HLL_PRECISION)).alias(
-                "n_channel_hours"
-            ),
+            _distinct_estimate(channel_hours).alias("n_channel_hours"),
         )
-        .withColumn("n_channels", F.hll_sketch_estimate("channels"))
+        .withColumn("n_channels", _distinct_estimate(F.col("channels")))
     )
     is_own_day = F.col("age") == 0
     own_figures = ("n_rows", "n_channels", "n_channel_hours")
@@ -90,7 +97,7 @@ def meter_coverage(readings: DataFrame, lookback_days: int) -> DataFrame:
         .groupBy(F.date_add("day", "age").alias("read_date"))
         .agg(
             *(F.max(F.when(is_own_day, F.col(name))).alias(name) for name in own_figures),
-            F.hll_sketch_estimate(F.hll_union_agg("channels")).alias("n_channels_lookback"),
+            _distinct_estimate(F.hll_union_agg("channels")).alias("n_channels_lookback"),
         )
         .where(F.col("n_rows").isNotNull())
     )

@@ -18,6 +18,10 @@ from gridcast.sources.tables import Table, conform
 
 BATCH_ROWS = 5000
 
+# A database may compare text without regard to case or trailing spaces, and unit codes must match
+# exactly. So Spark keeps its own filters, and only bounds on time are sent along.
+_READ_OPTIONS = {"fetchsize": str(BATCH_ROWS), "pushDownPredicate": "false"}
+
 _SPLIT_COLUMN = "split_time"
 
 
@@ -112,7 +116,7 @@ def scan_query(
         database.url,
         f"(SELECT {', '.join(wanted)} FROM ({sql}) matching) sent",
         predicates=split.predicates(database) if split else None,
-        properties={"fetchsize": str(BATCH_ROWS), **database.options},
+        properties={**_READ_OPTIONS, **database.options},
     ).select(*schema.names)
 
     def is_converted(sent: StructField, declared: StructField) -> bool:

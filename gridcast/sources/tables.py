@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from gridcast import schemas
 from gridcast.functions.calendar import within
-from gridcast.sources.records import is_file, path_exists
+from gridcast.sources.records import is_file, list_names, path_exists
 
 LOAD_DATE = "load_date"
 FILES_PER_BATCH = 10_000
@@ -55,7 +55,7 @@ class Table(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """All rows. Filters and column choices applied to the result reach the storage."""
+        """All rows. Only the columns that are used later are fetched."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
@@ -129,12 +129,17 @@ class DailyTable(FileTable):
     def read_between(
         self, time: str, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
-        rows = super().read_between(time, since, until)
-        if since is not None:
-            rows = rows.where(self.day_of(time) >= since.date())
-        if until is not None:
-            rows = rows.where(self.day_of(time) <= until.date())
-        return rows
+        """Naming the days' folders spares Spark listing the files of all the others."""
+        if time != self.load_time or not self.exists():
+            return super().read_between(time, since, until)
+        bounds = (since or datetime.min, until or datetime.max)
+        first, last = (f"{LOAD_DATE}={bound.date()}" for bound in bounds)
+        names = [name for name in list_names(self.spark, self.path) if first <= name <= last]
+        if not names:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        days = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return days.where(within(time, since, until))
 
     def day_of(self, time: str) -> Column:
         return F.col(LOAD_DATE) if time == self.load_time else super().day_of(time)

@@ -11,7 +11,7 @@ from gridcast.functions.calendar import hours, instant
 from gridcast.operators import sketches
 from gridcast.plans import accuracy, metering, weather
 from gridcast.schemas import WEATHER_COLUMNS
-from tests.support import at
+from tests.support import at, tuples
 
 
 def assert_near_rank(values, estimate, fraction, tolerance):
@@ -94,3 +94,10 @@ def test_meter_coverage(spark, odd_tables, many_readings):
     estimates = metering.approx_meter_coverage(spark, odd_tables).collect()
     check_coverage(estimates, pd.read_parquet(f"{odd_tables}/readings.parquet"), 80)
     check_coverage(sketches.meter_coverage(many_readings, 1).collect(), many_readings.toPandas(), 1)
+
+
+def test_coverage_ignores_copies_order_and_layout(many_readings):
+    once = many_readings.limit(20_000).coalesce(1)
+    again = once.union(once).orderBy(F.rand(1)).repartition(3)
+    first, second = (sketches.meter_coverage(rows, 1).drop("n_rows") for rows in (once, again))
+    assert tuples(first) == tuples(second)
