@@ -19,9 +19,7 @@ VECTOR = "vector"
 # can set the missing ones apart.
 MISSING = -1e30
 
-# A fit runs one task per partition for every level of every tree, so a partition has to be worth a
-# task. MLlib also keeps it in memory, at about 300 bytes per row.
-MIN_PARTITION_ROWS = 20_000
+# MLlib keeps a partition in memory during a fit, at about 300 bytes per row.
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -53,22 +51,19 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VECTOR, array_to_vector(complete))
 
 
-def fit_partitions(n_rows: int, cores: int) -> int:
-    """One partition per core, unless that would make them too small or too large."""
-    worthwhile = min(cores, ceil(n_rows / MIN_PARTITION_ROWS))
-    return max(1, worthwhile, ceil(n_rows / MAX_PARTITION_ROWS))
+def _laid_out(rows: DataFrame, partitions: int) -> DataFrame:
+    return rows.repartition(partitions, *WEATHER_KEY).sortWithinPartitions(*WEATHER_KEY)
 
 
 def training_vectors(fitting_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Lay the labelled rows out once for any number of fits.
 
-    MLlib samples rows by their place in a partition. Hashing and sorting by key makes that place,
-    and so the model, independent of how the input was stored. It also evens out the units.
+    They get ``partitions``, by default one per core, or more if these would be too large. MLlib
+    samples rows by their place in a partition. Hashing and sorting by key makes that place, and so
+    the model, independent of how the input was stored. It also evens out the units.
     """
-    rows = fitting_rows.select(*WEATHER_KEY, "unit_code", "features", LABEL)
-    if partitions is None:
-        rows, counted = checkpoint_and_measure(rows, n_rows=F.count("*"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = fit_partitions(counted["n_rows"], cores)
-    ordered = rows.repartition(partitions, *WEATHER_KEY).sortWithinPartitions(*WEATHER_KEY)
-    return checkpoint(with_vector(ordered).drop("features"))
+    partitions = partitions or fitting_rows.sparkSession.sparkContext.defaultParallelism
+    rows = _laid_out(fitting_rows.select(*WEATHER_KEY, "unit_code", "features", LABEL), partitions)
+    vectors, size = checkpoint_and_measure(with_vector(rows).drop("features"), n_rows=F.count("*"))
+    needed = ceil(size["n_rows"] / MAX_PARTITION_ROWS)
+    return vectors if needed <= partitions else checkpoint(_laid_out(vectors, needed))

@@ -31,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.buffer.pageSize": "2m",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
+        # The same fits on every machine, since MLlib samples rows by partition.
+        "spark.default.parallelism": "8",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",

@@ -10,7 +10,7 @@ from gridcast import Catalog
 from gridcast.functions.metrics import rmse
 from gridcast.jobs.inputs import RunInputs
 from gridcast.jobs.tune import tune_model
-from gridcast.model import boosting, sampling
+from gridcast.model import boosting, features, sampling
 from gridcast.model.ensemble import Ensemble
 from gridcast.model.features import FEATURE_NAMES, training_vectors
 from gridcast.model.tuning import SEARCH_SPACE, SearchBudget, draw_parameters, search_params
@@ -125,6 +125,13 @@ def test_a_fit_does_not_depend_on_how_its_input_was_stored(inputs, vectors):
     assert first == second
 
 
+def test_a_large_training_set_gets_more_partitions_than_cores(inputs, vectors, monkeypatch):
+    monkeypatch.setattr(features, "MAX_PARTITION_ROWS", 20)
+    spread = training_vectors(inputs.fitting_features)
+    assert spread.rdd.getNumPartitions() == math.ceil(vectors.count() / 20)
+    assert tuples(spread, "gtp", "datetime_msc") == tuples(vectors, "gtp", "datetime_msc")
+
+
 def test_an_empty_training_set_is_explained(vectors):
     with pytest.raises(ValueError, match="nothing to fit"):
         boosting.fit_boosted_trees(vectors.limit(0), TINY_FIT)
