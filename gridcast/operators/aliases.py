@@ -11,10 +11,11 @@ states are followed by pointer jumping, so a chain of n entries takes about log2
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.lookup import Lookup
+from gridcast.operators.ordering import dedup_keep_last
 from gridcast.operators.series import as_of_join
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.schemas import WEATHER_COLUMNS
@@ -32,49 +33,42 @@ def _state(unit: Column, since: Column) -> Column:
     return F.struct(unit.alias("unit"), since.cast("long").alias("since"))
 
 
-def _no_route() -> Column:
-    return F.array().cast("array<long>")
-
-
 def _state_links(aliases: DataFrame) -> DataFrame:
     """Link each state to the ``target`` states it draws on: its source's and its own previous one.
 
-    A link's ``route`` lists the entries it passes, latest first. Of two routes from one state, the
-    greater one is the copy that was made last, and so the one that stays.
+    Of a state's links the one with the higher ``rank`` prevails. ``hops`` counts the copies along
+    a link, and ``priority`` names the last of them.
     """
     pairs = alias_pairs(aliases)
-    choices = F.array(
-        F.struct(F.col("src").alias("unit"), F.array("priority").alias("route")),
-        F.struct(F.col("gtp").alias("unit"), _no_route().alias("route")),
-    )
-    asked = pairs.select("gtp", "priority", F.inline(choices))
+    choices = F.posexplode(F.array("gtp", "src")).alias("hops", "unit")
+    asked = pairs.select("gtp", "priority", choices)
     states = pairs.select(F.col("gtp").alias("unit"), F.col("priority").alias("since"))
     return as_of_join(asked, states, ["unit"], "priority", "since", inclusive=False).select(
         _state(F.col("gtp"), F.col("priority")).alias("state"),
         _state(F.col("unit"), F.col("since")).alias("target"),
-        "route",
+        F.col("hops").alias("rank"),
+        "hops",
+        F.when(F.col("hops") > 0, F.col("priority")).alias("priority"),
     )
 
 
-def _best_routes(links: DataFrame, *groups: Column | str) -> DataFrame:
-    best = F.max(F.struct("route", "holding")).alias("best")
-    return links.groupBy(*groups).agg(best).select("*", "best.*").drop("best")
-
-
 def _jump(links: DataFrame, slots: Sequence[str]) -> DataFrame:
     """Replace every link to a state by that state's own links, which doubles their reach."""
-    first_legs = links.where(F.col("target").isNotNull()).select(
-        F.col("state").alias("start"), F.col("target").alias("state"), F.col("route").alias("leg")
+    leg = F.struct("state", "rank", "hops", "priority").alias("leg")
+    first_legs = links.select(leg, F.col("target").alias("state"))
+    extended = first_legs.join(links, "state").withColumns(
+        {
+            "state": F.col("leg.state"),
+            "rank": F.array("leg.rank", "rank"),
+            "hops": F.col("leg.hops") + F.col("hops"),
+            "priority": F.coalesce("leg.priority", "priority"),
+        }
     )
-    extended = first_legs.join(links, "state").select(
-        F.col("start").alias("state"),
-        "target",
-        F.concat("leg", "route").alias("route"),
-        "holding",
-        *slots,
-    )
-    settled = links.where(F.col("target").isNull())
-    return _best_routes(settled.unionByName(extended), "state", "target", *slots)
+    settled = links.where(F.col("target").isNull()).withColumn("rank", F.array("rank"))
+    # Numbering the links anew keeps their rows short, however long the chain behind them is.
+    renumbered = F.dense_rank().over(Window.partitionBy("state").orderBy("rank"))
+    ranked = settled.unionByName(extended.drop("leg")).withColumn("rank", renumbered)
+    return dedup_keep_last(ranked, ["state", "target", *slots], ["rank"])
 
 
 def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -86,47 +80,40 @@ def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
 def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = ()) -> DataFrame:
     """What every unit holds once the alias list has been applied.
 
-    ``own`` has one row per ``gtp`` and combination of the ``slots`` columns, such as an hour. Each
-    slot is copied on its own, so a taker keeps the slots that its source lacks. The other columns
-    are passed along in every join: keep them to an id and join wide values afterwards.
+    ``own`` has one row per ``gtp`` and combination of the ``slots`` columns. Each slot is copied on
+    its own, so a taker keeps the slots that its source lacks. The other columns are passed along in
+    every join: keep them to an id and join wide values afterwards.
 
-    The result has the same columns and ``route``, the priorities of the entries that brought the
-    row to its unit, latest first.
+    The result adds ``hops``, the copies that brought a row to its unit, the ``priority`` of the
+    last of them, and a ``rank``: of two rows of a unit, the one that would overwrite the other if
+    they shared a slot has the higher one.
     """
-    passed = [name for name in own.columns if name not in ("gtp", *slots)]
-    holdings = own.select(
-        _state(F.col("gtp"), F.lit(None)).alias("state"),
-        _no_route().alias("route"),
-        F.struct(*passed).alias("holding"),
-        *slots,
+    holdings = own.withColumns(
+        {"state": _state(F.col("gtp"), F.lit(None)), "rank": F.lit(0), "hops": F.lit(0)}
     )
     links, n_open = _store_links(
-        _state_links(aliases).unionByName(holdings, allowMissingColumns=True)
+        _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
     )
     while n_open:
         links, n_open = _store_links(_jump(links, slots))
-    final = _best_routes(links, F.col("state.unit").alias("gtp"), *slots)
-    return final.select("gtp", *slots, "holding.*", "route")
+    held = links.withColumns({"gtp": F.col("state.unit"), "since": F.col("state.since")})
+    final = dedup_keep_last(held, ["gtp", *slots], ["since"])
+    return final.select(*own.columns, "hops", "priority", "rank")
 
 
 def resolve_alias_chains(sites: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Whose weather each unit ends up with when all sites answer.
-
-    ``hops`` counts the copies on the way and ``priority`` names the last of them.
-    """
+    """Whose weather each unit ends up with when all sites answer, and by how many copies."""
     own = sites.select("gtp", F.col("gtp").alias("origin_gtp")).distinct()
-    return fan_out_aliases(own, aliases).select(
-        "gtp", "origin_gtp", F.size("route").alias("hops"), F.get("route", 0).alias("priority")
-    )
+    return fan_out_aliases(own, aliases).drop("rank")
 
 
 def weather_sources(sites: DataFrame, aliases: DataFrame) -> DataFrame:
     """The sites whose weather can reach each unit, directly or through aliases.
 
-    Where several of them have an hour, the unit ends up with that of the greatest ``route``.
+    Where several of them have an hour, the unit ends up with that of the highest ``rank``.
     """
-    own = sites.select("gtp", "site_id", F.col("gtp").alias("origin_gtp")).distinct()
-    return fan_out_aliases(own, aliases, ["site_id"]).select("site_id", "gtp", "route")
+    own = sites.select("gtp", "site_id").distinct()
+    return fan_out_aliases(own, aliases, ["site_id"]).select("site_id", "gtp", "rank")
 
 
 def missing_alias_history(weather: DataFrame, origins: DataFrame) -> DataFrame:

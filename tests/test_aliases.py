@@ -1,9 +1,16 @@
+from itertools import pairwise
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridcast import schemas
 from gridcast.operators import aliases as operators
-from gridcast.operators.aliases import fan_out_aliases, missing_alias_history, resolve_alias_chains
+from gridcast.operators.aliases import (
+    fan_out_aliases,
+    missing_alias_history,
+    resolve_alias_chains,
+    weather_sources,
+)
 from tests.support import at, frame, tuples, weather_row
 
 UNITS = st.sampled_from("ABCDEFG")
@@ -36,7 +43,15 @@ def fan_out(spark, own, entries):
 def test_pointer_jumping_equals_replaying_the_list(spark, entries):
     # Each slot is held by another subset of the units, so all 128 subsets are tried at once.
     own = [(u, slot, u) for slot in range(128) for n, u in enumerate("ABCDEFG") if slot >> n & 1]
-    assert fan_out(spark, own, entries) == replay(own, entries)
+    found, expected = fan_out(spark, own, entries), replay(own, entries)
+    assert [row[:5] for row in found] == [
+        (unit, slot, value, len(route), route[0] if route else None)
+        for unit, slot, value, route in expected
+    ]
+    # Within a unit, ranks must order its rows exactly as their whole routes do.
+    ranks = {(got[0], got[-1], tuple(row[-1])) for got, row in zip(found, expected, strict=True)}
+    for lower, higher in pairwise(sorted(ranks)):
+        assert lower[0] != higher[0] or (lower[1] < higher[1] and lower[2] < higher[2])
 
 
 def test_a_later_copy_beats_an_earlier_one_and_the_own_row(spark):
@@ -56,6 +71,12 @@ def test_a_long_chain_takes_logarithmically_many_joins(spark, monkeypatch):
     assert len(jumps) <= 9
 
 
+def test_a_very_long_chain_gives_every_taker_one_source(spark):
+    chain = frame(spark, [(n, f"U{n - 1}", [f"U{n}"]) for n in range(1, 20_001)], schemas.ALIASES)
+    sources = weather_sources(frame(spark, [(7, "U0")], schemas.SITES), chain)
+    assert tuples(sources, "gtp", "site_id") == sorted((f"U{n}", 7) for n in range(20_001))
+
+
 def test_backfill_adds_only_the_hours_that_an_alias_lacks(spark):
     stored = [
         weather_row("A", "2024-04-02 10:00", "2024-03-31", 1.0),
