@@ -3,6 +3,8 @@
 Every merge here gives the same table when it is repeated, so after a failure just run it again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +44,18 @@ class StoredActuals(UpsertTable):
         super().__init__(spark, path, schemas.STORED_ACTUALS, by_period("hour_start", period))
 
     def refresh(self, inputs: RunInputs) -> None:
-        """Recompute the lookback, which picks up late readings. An empty table gets all history."""
-        if self.version().number == 0:
-            self.upsert(inputs.actuals(), self.KEY)
-        else:
-            self.upsert(checkpoint(inputs.actuals(inputs.clock.lookback_start)), self.KEY)
+        """Recompute the lookback, which picks up late readings.
+
+        An empty table gets all history, and one that has rested for longer than the lookback gets
+        all days since. A replay of an earlier day changes nothing.
+        """
+        today = inputs.clock.run_date.toordinal()
+        last_day = self.version().progress.get("day")
+        if last_day is None:
+            self.upsert(inputs.actuals(), self.KEY, {"day": today})
+        elif last_day <= today:
+            since = min(inputs.clock.lookback_start, datetime.fromordinal(last_day))
+            self.upsert(checkpoint(inputs.actuals(since)), self.KEY, {"day": today})
 
 
 class SeasonalMaxima(UpsertTable):

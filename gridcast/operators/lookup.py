@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridcast.sources.scratch import checkpoint_and_measure
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 class Lookup:

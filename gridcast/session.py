@@ -12,8 +12,6 @@ SQL_DEFAULTS = {
     # or it broadcasts millions of rows from a small file, and reads such a file in a single task.
     "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.openCostInBytes": "512k",
-    # Join without sorting where the run-time statistics show that every partition fits in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # These can be set only before the session starts.

@@ -95,13 +95,15 @@ class UpsertTable:
             touched = [str(row[_PART]) for row in parts.collect()]
         self._publish(base, touched, combine(self.read(touched, base), changes), progress)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], progress: Mapping[str, int] | None = None
+    ) -> None:
         """Insert rows with new keys and replace the stored rows of known ones."""
 
         def replace_by_key(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             return stored.join(fresh, list(keys), "left_anti").unionByName(fresh)
 
-        self.merge(conform(changes, self.schema), replace_by_key)
+        self.merge(conform(changes, self.schema), replace_by_key, progress)
 
     def replace(
         self,
