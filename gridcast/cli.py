@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -59,6 +60,7 @@ def _daily(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
         params=settings.boosting,
         uplift=settings.uplift,
         stored_actuals=StoredActuals(spark, actuals) if actuals else None,
+        keep_model=True,
     ).run()
 
 
@@ -111,15 +113,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
-        for name, plan in find_plans().items():
-            print(f"{name:26} {plan.__doc__.splitlines()[0]}")
+        purposes = {name: plan.__doc__.splitlines()[0] for name, plan in find_plans().items()}
+        sys.stdout.write("".join(f"{name:26} {purpose}\n" for name, purpose in purposes.items()))
         return
+    try:
+        settings = Settings.load(args.settings)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"cannot use {args.settings}: {error}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridcast").setLevel(logging.INFO)
-    settings = Settings.load(args.settings)
     result = args.job(create_session(f"gridcast {args.command}"), settings, args)
     if args.save:
         result.write.parquet(args.save)

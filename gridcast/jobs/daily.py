@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from gridcast.clock import RunClock
 from gridcast.concurrency import run_concurrently
-from gridcast.jobs.forecast import report_forecast, train_and_forecast
+from gridcast.jobs.forecast import forecast_and_audit, report_forecast, train_ensemble
 from gridcast.jobs.ingest import ingest_weather
 from gridcast.jobs.inputs import RolledUpInputs, RunInputs
 from gridcast.jobs.maintenance import StoredActuals
 from gridcast.model.boosting import PRODUCTION, BoostingParams
+from gridcast.model.ensemble import Ensemble
 from gridcast.operators.constraints import UPLIFT
 from gridcast.operators.forecasts import FORECAST_KEY
 from gridcast.operators.requests import failed_requests, plan_series_requests
@@ -31,7 +32,8 @@ class DailyRun:
 
     Without a ``service`` it loads the replies that the catalog's ``payloads`` table holds for the
     day. With ``stored_actuals`` it refreshes that table and takes the meter history from there, so
-    that it reads only the lookback of the readings.
+    that it reads only the lookback of the readings. With ``keep_model`` it saves its ensemble to
+    ``model_folder``, from where weather that arrives later can be scored.
     """
 
     def __init__(
@@ -43,6 +45,7 @@ class DailyRun:
         params: BoostingParams = PRODUCTION,
         uplift: float = UPLIFT,
         stored_actuals: StoredActuals | None = None,
+        keep_model: bool = False,
     ):
         self._catalog = catalog
         self._clock = clock
@@ -52,6 +55,7 @@ class DailyRun:
         self._stored_actuals = stored_actuals
         folder = f"{work_folder}/{clock.as_of:%Y%m%dT%H%M%S.%f}"
         self._journal = Journal(catalog.spark, folder)
+        self.model_folder = f"{folder}/model" if keep_model else None
         self.report = Report(catalog.spark, f"{folder}/report-{uuid.uuid4().hex}")
 
     def run(self) -> DataFrame:
@@ -98,4 +102,7 @@ class DailyRun:
         if stored := self._stored_actuals:
             stored.refresh(inputs)
             inputs = RolledUpInputs(self._catalog, self._clock, inputs.meters, stored.read())
-        return train_and_forecast(inputs, self.report, self._params, self._uplift)
+        train = partial(train_ensemble, inputs, self._params)
+        if self.model_folder:
+            train = partial(Ensemble.load_or_train, self._catalog.spark, self.model_folder, train)
+        return forecast_and_audit(inputs, train, self.report, self._uplift)

@@ -75,12 +75,7 @@ class ScoringStream:
         self.folder = folder
         self._capacity = Lookup(capacity)
         self.table = FileTable(spark, f"{folder}/predictions", schemas.PREDICTIONS)
-        model_folder = f"{folder}/model"
-        if Ensemble.is_saved(spark, model_folder):
-            self.ensemble = Ensemble.load(spark, model_folder)
-        else:
-            self.ensemble = train()
-            self.ensemble.save(spark, model_folder)
+        self.ensemble = Ensemble.load_or_train(spark, f"{folder}/model", train)
 
     def start(self, weather: DataFrame, every: str | None = None) -> StreamingQuery:
         features = select_features(describe_hours(weather, self._capacity.rows))
