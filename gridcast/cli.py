@@ -113,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

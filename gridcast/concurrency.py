@@ -27,6 +27,6 @@ def map_concurrently(
             pool.shutdown(cancel_futures=True)
 
 
-def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Start all steps at once and give their results in order."""
-    return map_concurrently(spark, lambda step: step(), steps, len(steps))
+    return tuple(map_concurrently(spark, lambda step: step(), steps, len(steps)))

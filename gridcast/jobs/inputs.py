@@ -28,6 +28,7 @@ from gridcast.sources.tables import LOAD_DATE
 
 
 def open_meters(catalog: Catalog) -> Meters:
+    """Look up which channels measure which unit's output."""
     return Meters(*map(catalog.read, ("points", "point_params", "denied_units")))
 
 
@@ -65,6 +66,7 @@ class RunInputs:
 
     @cached_property
     def vintages(self) -> DataFrame:
+        """The newest of the ``loads`` for each unit and hour."""
         return latest_vintage(self.loads)
 
     @cached_property
@@ -90,6 +92,7 @@ class RunInputs:
 
     @cached_property
     def training(self) -> DataFrame:
+        """The training set: the lookback's hours that have both weather and metered output."""
         actuals = self.actuals(self.clock.lookback_start)
         labelled = training_set(self.vintages, actuals, self.capacity, self.clock.as_of)
         return labelled.drop("loadtime")
@@ -102,6 +105,7 @@ class RunInputs:
 
     @cached_property
     def scoring(self) -> DataFrame:
+        """The scoring set: tomorrow's hours that have weather."""
         return scoring_set(self.vintages, self.capacity, *self.clock.horizon)
 
     @cached_property

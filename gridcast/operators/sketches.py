@@ -15,6 +15,9 @@ PERCENTILE_ACCURACY = 5000
 # KLL sketches of this size keep the rank error under 0.1% with 99% confidence.
 KLL_SIZE = 4096
 
+# The number of lanes in which the tasks' sketches of one month are merged first.
+MERGE_LANES = 256
+
 # HyperLogLog sketches with 2**14 registers have a standard error under 1%.
 HLL_PRECISION = 14
 
@@ -46,13 +49,20 @@ def error_quantiles(errors: DataFrame) -> DataFrame:
 
 
 def weather_deciles(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
-    """The deciles of every series per month. Sketches are unpivoted, not the rows behind them."""
+    """The deciles of every series per month. Sketches are unpivoted, not the rows behind them.
+
+    They are merged in two steps, since a single one would send the sketches of all tasks and all
+    series to one reducer per month.
+    """
     sketches = F.array(*(F.expr(f"kll_sketch_agg_double(`{name}`, {KLL_SIZE})") for name in series))
     deciles = F.kll_sketch_get_quantile_double("sketch", F.lit([n / 10 for n in range(1, 10)]))
     return (
-        weather.groupBy(month_start("datetime_msc").alias("month_start"))
+        weather.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(month_start("datetime_msc").alias("month_start"), "lane")
         .agg(sketches.alias("sketches"))
         .select("month_start", F.posexplode("sketches").alias("position", "sketch"))
+        .groupBy("month_start", "position")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
         .select("*", F.posexplode(F.when(F.col("n_values") > 0, deciles)).alias("place", "value"))
         .select(

@@ -34,4 +34,5 @@ def open_catalog(spark: SparkSession, tables: Tables) -> Catalog:
 
 
 def open_run(spark: SparkSession, tables: Tables, clock: RunClock) -> RunInputs:
+    """What the run at the clock's instant knows of the tables."""
     return RunInputs(open_catalog(spark, tables), clock)

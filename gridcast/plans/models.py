@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.clock import RunClock
+from gridcast.concurrency import run_concurrently
 from gridcast.functions.output import scale_value
 from gridcast.jobs import tune
 from gridcast.jobs.forecast import train_ensemble
+from gridcast.jobs.inputs import RunInputs
 from gridcast.model import boosting
 from gridcast.model.boosting import BoostingParams
 from gridcast.model.ensemble import Ensemble
@@ -27,13 +29,22 @@ from gridcast.plans.defaults import (
     open_run,
 )
 from gridcast.reporting import Report
-from gridcast.sources.scratch import scratch_path
+from gridcast.sources.scratch import checkpoint, scratch_path
 
 
 def _vectors(spark: SparkSession, tables: Tables, clock: RunClock) -> DataFrame:
     return training_vectors(open_run(spark, tables, clock).fitting_features)
 
 
+def _train_for(
+    hours: DataFrame, inputs: RunInputs, params: BoostingParams
+) -> tuple[Ensemble, DataFrame]:
+    """Train the ensemble, and meanwhile compute the hours that it is to score."""
+    return run_concurrently(
+        hours.sparkSession, lambda: train_ensemble(inputs, params), lambda: checkpoint(hours)
+    )
+
+
 def fit_boosted_trees(
     spark: SparkSession,
     tables: Tables,
@@ -43,8 +54,12 @@ def fit_boosted_trees(
     """One fleet-wide model's raw predictions for the rows it was fitted on and for tomorrow."""
     inputs = open_run(spark, tables, clock)
     vectors = training_vectors(inputs.fitting_features)
-    model = boosting.fit_boosted_trees(vectors, params)
-    rows = stack_datasets(vectors, with_vector(inputs.scoring_features))
+    model, scoring = run_concurrently(
+        spark,
+        lambda: boosting.fit_boosted_trees(vectors, params),
+        lambda: checkpoint(inputs.scoring_features),
+    )
+    rows = stack_datasets(vectors, with_vector(scoring))
     return boosting.predict(model, rows).select("dataset", *WEATHER_KEY, LABEL, "prediction")
 
 
@@ -57,8 +72,8 @@ def predict_ensemble(
 ) -> DataFrame:
     """Each bagged member's raw prediction for tomorrow, and their mean times the uplift."""
     inputs = open_run(spark, tables, clock)
-    features = inputs.scoring_features.select(*WEATHER_KEY, "features")
-    scored = train_ensemble(inputs, params).predict(features).drop("features")
+    ensemble, hours = _train_for(inputs.scoring_features, inputs, params)
+    scored = ensemble.predict(hours.select(*WEATHER_KEY, "features")).drop("features")
     return scored.withColumn("prediction", scale_value(F.col("prediction"), uplift))
 
 
@@ -72,11 +87,11 @@ def score_saved_ensemble(
     """Save the ensemble to ``output``, load it, and score all three fetched days with both."""
     output = output or scratch_path(spark, "ensemble")
     inputs = open_run(spark, tables, clock)
-    fresh = train_ensemble(inputs, params)
+    fetched_days = scoring_set(inputs.vintages, inputs.capacity, *clock.fetched_hours)
+    fresh, hours = _train_for(select_features(fetched_days), inputs, params)
     fresh.save(spark, output)
 
     identity = [*WEATHER_KEY, "loadtime"]
-    hours = select_features(scoring_set(inputs.vintages, inputs.capacity, *clock.fetched_hours))
     before = fresh.predict(hours).select(
         *identity, "features", F.col("prediction").alias("prediction_fresh")
     )

@@ -38,6 +38,8 @@ Reply = tuple[int | None, str | None]
 
 
 class WeatherService(Protocol):
+    """Whatever answers weather requests."""
+
     def run_dates(self) -> list[date]:
         """The days whose requests the service can answer."""
 

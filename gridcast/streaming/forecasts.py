@@ -22,7 +22,8 @@ class ForecastMetricsStream(StreamJob):
     """Keeps each model's daily error current as its forecasts and their reruns arrive.
 
     The error of every forecast that counts is stored, so a rerun replaces its predecessor's share
-    of a day instead of adding to it. Only the readings of the hours that a batch spans are read.
+    of a day instead of adding to it. Only the readings of the hours that a batch spans are read,
+    and a forecast whose hour has no metered output by then does not count.
     """
 
     def __init__(
