@@ -4,8 +4,9 @@ The alias list reads like a script. In ascending ``priority``, each entry copies
 ``src`` holds at that moment onto every unit in ``dst``. So an alias can feed a later entry, a copy
 replaces a unit's own weather, and a source that holds nothing changes nothing.
 
-The list is not replayed entry by entry. Every copy makes a new *state* of its taker, which holds
-what the source's state held or, failing that, what the taker held before. These links between
+The list is not replayed entry by entry. What a unit holds matters only when an entry reads it, and
+at the end. So the copies onto a unit between two reads make one *state* of it, which holds what the
+sources of these copies held or, failing that, what its previous state held. These links between
 states are followed by pointer jumping, so a chain of n entries takes about log2(n) joins.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.lookup import Lookup
 from gridcast.operators.ordering import dedup_keep_last
-from gridcast.operators.series import as_of_join
+from gridcast.operators.series import Series
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.schemas import WEATHER_COLUMNS
 from gridcast.sources.scratch import checkpoint_and_measure
@@ -29,27 +30,41 @@ def alias_pairs(aliases: DataFrame) -> DataFrame:
 
 
 def _state(unit: Column, since: Column) -> Column:
-    """A unit as it is after the entry with priority ``since``; null for before any entry."""
+    """A unit as it becomes after the entry ``since`` has read it; null for its first state."""
     return F.struct(unit.alias("unit"), since.cast("long").alias("since"))
 
 
+def _timelines(aliases: DataFrame) -> DataFrame:
+    """Every read of a unit and copy onto it, with the state that it ``finds`` and ``joins``."""
+    copies = alias_pairs(aliases).select("gtp", "priority")
+    reads = aliases.selectExpr("src AS gtp", "priority", "priority AS read")
+    events = Series.split(copies.unionByName(reads, allowMissingColumns=True), ["gtp"], "priority")
+    copied_since = F.when(F.col("read").isNull(), F.col("last_read"))
+    return (
+        events.carry_forward("read", into="last_read")
+        .transform(lambda rows: rows.withColumn("copied_since", copied_since))
+        .with_previous("copied_since", into="last_copied_since")
+        .withColumn("finds", _state(F.col("gtp"), F.col("last_copied_since")))
+        .withColumn("joins", _state(F.col("gtp"), F.col("last_read")))
+    )
+
+
 def _state_links(aliases: DataFrame) -> DataFrame:
-    """Link each state to the ``target`` states it draws on: its source's and its own previous one.
+    """Link each state to the ``target`` states it draws on: its sources' and its own previous one.
 
-    Of a state's links the one with the higher ``rank`` prevails. ``hops`` counts the copies along
-    a link, and ``priority`` names the last of them.
+    Of a state's links the one with the higher ``rank`` prevails, null being lowest. ``hops`` counts
+    the copies along a link, and ``priority`` names the last of them.
     """
-    pairs = alias_pairs(aliases)
-    choices = F.posexplode(F.array("gtp", "src")).alias("hops", "unit")
-    asked = pairs.select("gtp", "priority", choices)
-    states = pairs.select(F.col("gtp").alias("unit"), F.col("priority").alias("since"))
-    return as_of_join(asked, states, ["unit"], "priority", "since", inclusive=False).select(
-        _state(F.col("gtp"), F.col("priority")).alias("state"),
-        _state(F.col("unit"), F.col("since")).alias("target"),
-        F.col("hops").alias("rank"),
-        "hops",
-        F.when(F.col("hops") > 0, F.col("priority")).alias("priority"),
+    events = _timelines(aliases)
+    copies = events.where(F.col("read").isNull())
+    sources = events.where(F.col("read").isNotNull()).selectExpr("priority", "finds AS target")
+    to_sources = copies.join(sources, "priority").selectExpr(
+        "joins AS state", "target", "priority AS rank", "1 AS hops", "priority"
     )
+    to_previous = copies.where(F.col("joins") != F.col("finds")).selectExpr(
+        "joins AS state", "finds AS target", "0 AS hops"
+    )
+    return to_sources.unionByName(to_previous, allowMissingColumns=True)
 
 
 def _jump(links: DataFrame, slots: Sequence[str]) -> DataFrame:
@@ -88,9 +103,7 @@ def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = (
     last of them, and a ``rank``: of two rows of a unit, the one that would overwrite the other if
     they shared a slot has the higher one.
     """
-    holdings = own.withColumns(
-        {"state": _state(F.col("gtp"), F.lit(None)), "rank": F.lit(0), "hops": F.lit(0)}
-    )
+    holdings = own.withColumns({"state": _state(F.col("gtp"), F.lit(None)), "hops": F.lit(0)})
     links, n_open = _store_links(
         _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
     )

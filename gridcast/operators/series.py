@@ -142,18 +142,22 @@ class Series:
         """Apply a step that keeps all the columns it is given."""
         return replace(self, rows=add_columns(self.rows))
 
-    def with_previous(self, value: str, into: str) -> DataFrame:
+    def carry_forward(self, value: str, into: str) -> "Series":
         """Add the nearest non-null ``value`` of an earlier row in the series, or null."""
         rows = self.rows.withColumn(into, _previous(value, self._within_block))
         if not self.has_blocks:
-            return rows
+            return replace(self, rows=rows)
         place = F.struct(*self._place) if self.ties else F.col(self.order)
         last_known = F.max_by(value, F.when(F.col(value).isNotNull(), place))
         blocks = self._summarize(self.rows, last_known.alias("_last"))
         carried = blocks.select(
             *self._block_keys, _previous("_last", self._across_blocks).alias("_carried")
         )
-        return self._fill_from_neighbours(rows, carried, {into: "_carried"})
+        return replace(self, rows=self._fill_from_neighbours(rows, carried, {into: "_carried"}))
+
+    def with_previous(self, value: str, into: str) -> DataFrame:
+        """``carry_forward`` as the last step, which gives plain rows."""
+        return self.carry_forward(value, into).rows.drop(_IS_SPLIT, _BLOCK)
 
     def interpolate_linear(self, value: str, into: str) -> DataFrame:
         """Add ``value`` with its nulls filled on a straight line by row position, not by time.
@@ -179,7 +183,7 @@ class Series:
         rise = (after["value"] - before["value"]) * (position - before["position"])
         on_line = before["value"] + rise / (after["position"] - before["position"])
         filled = rows.withColumn(into, F.coalesce(value, on_line, before["value"]))
-        return filled.drop("_position", "_point", "_before", "_after")
+        return filled.drop(_IS_SPLIT, _BLOCK, "_position", "_point", "_before", "_after")
 
     @property
     def _place(self) -> list[str]:
@@ -233,7 +237,7 @@ class Series:
         filled = joined.withColumns(
             {name: F.coalesce(name, source) for name, source in sources.items()}
         )
-        return filled.drop(_IS_SPLIT, _BLOCK, *sources.values())
+        return filled.drop(*sources.values())
 
 
 def as_of_join(

@@ -77,6 +77,25 @@ def test_a_very_long_chain_gives_every_taker_one_source(spark):
     assert tuples(sources, "gtp", "site_id") == sorted((f"U{n}", 7) for n in range(20_001))
 
 
+def test_a_unit_in_most_entries_makes_no_more_links_than_entries(spark, monkeypatch):
+    sizes, jump = [], operators._jump
+    monkeypatch.setattr(
+        operators, "_jump", lambda links, slots: sizes.append(links.count()) or jump(links, slots)
+    )
+    n = 40_000
+    onto_one = [(2 * i, f"U{i}", ["taker"]) for i in range(n)]
+    from_one = [(2 * i + 1, "U0", [f"V{i}"]) for i in range(n)]
+    entries = frame(spark, [*onto_one, *from_one, (2 * n, "taker", ["last"])], schemas.ALIASES)
+    sites = frame(spark, [(i, f"U{i}") for i in range(n)], schemas.SITES)
+
+    sources = weather_sources(sites, entries)
+    assert sources.count() == 4 * n
+    ranked = tuples(sources.where("gtp = 'last'"), "rank", "site_id")
+    assert [site for _, site in ranked] == list(range(n))
+    assert len(sizes) == 2
+    assert max(sizes) <= 4 * n
+
+
 def test_backfill_adds_only_the_hours_that_an_alias_lacks(spark):
     stored = [
         weather_row("A", "2024-04-02 10:00", "2024-03-31", 1.0),
