@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 from hypothesis import given, settings
@@ -38,11 +39,7 @@ def fan_out(spark, own, entries):
     return tuples(fan_out_aliases(rows, frame(spark, entries, schemas.ALIASES), ["slot"]))
 
 
-@settings(max_examples=6)
-@given(ENTRIES)
-def test_pointer_jumping_equals_replaying_the_list(spark, entries):
-    # Each slot is held by another subset of the units, so all 128 subsets are tried at once.
-    own = [(u, slot, u) for slot in range(128) for n, u in enumerate("ABCDEFG") if slot >> n & 1]
+def assert_equals_replay(spark, own, entries):
     found, expected = fan_out(spark, own, entries), replay(own, entries)
     assert [row[:5] for row in found] == [
         (unit, slot, value, len(route), route[0] if route else None)
@@ -54,6 +51,25 @@ def test_pointer_jumping_equals_replaying_the_list(spark, entries):
         assert lower[0] != higher[0] or (lower[1] < higher[1] and lower[2] < higher[2])
 
 
+@settings(max_examples=6)
+@given(ENTRIES)
+def test_pointer_jumping_equals_replaying_the_list(spark, entries):
+    # Each slot is held by another subset of the units, so all 128 subsets are tried at once.
+    own = [(u, slot, u) for slot in range(128) for n, u in enumerate("ABCDEFG") if slot >> n & 1]
+    assert_equals_replay(spark, own, entries)
+
+
+def test_hundreds_of_tangled_lists_at_once(spark):
+    chance, own, entries = random.Random(5), [], []
+    for fleet in range(300):
+        units = [f"{fleet}{letter}" for letter in "ABCDEFGH"[: chance.randint(2, 8)]]
+        own += [(unit, slot, unit) for unit in units for slot in range(4) if chance.random() < 0.3]
+        for _ in range(chance.randrange(25)):
+            takers = chance.choices([*units, None], k=chance.randrange(4))
+            entries.append((len(entries) - 100, chance.choice(units), takers))
+    assert_equals_replay(spark, own, entries)
+
+
 def test_a_later_copy_beats_an_earlier_one_and_the_own_row(spark):
     own = [("A", 0, "1"), ("B", 0, "2"), ("B", 1, "own"), ("C", 0, "3")]
     entries = [(1, "A", ["B", "X"]), (2, "C", ["X"]), (3, "Z", ["Y"])]
