@@ -46,6 +46,11 @@ class RunClock:
         """The 25 hours that are forecast: tomorrow, with both of its midnights."""
         return self.midnight(1), self.midnight(2)
 
+    @property
+    def horizon_months(self) -> set[int]:
+        """The one or two months of the year that the horizon touches."""
+        return {moment.month for moment in self.horizon}
+
     @property
     def fetched_hours(self) -> tuple[datetime, datetime]:
         """The first and last hour for which the run requests weather."""

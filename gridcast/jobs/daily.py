@@ -101,7 +101,8 @@ class DailyRun:
         inputs = RunInputs(self._catalog, self._clock)
         if stored := self._stored_actuals:
             stored.refresh(inputs)
-            inputs = RolledUpInputs(self._catalog, self._clock, inputs.meters, stored.read())
+            actuals = stored.read_for_forecast(self._clock)
+            inputs = RolledUpInputs(self._catalog, self._clock, inputs.meters, actuals)
         train = partial(train_ensemble, inputs, self._params)
         if self.model_folder:
             train = partial(Ensemble.load_or_train, self._catalog.spark, self.model_folder, train)

@@ -137,7 +137,7 @@ class RunInputs:
 
     @cached_property
     def horizon_limits(self) -> DataFrame:
-        return self.limits({moment.month for moment in self.clock.horizon})
+        return self.limits(self.clock.horizon_months)
 
     def report_repeated_registry_units(self, report: Report) -> None:
         report.add_findings("repeated_registry_units", self.capacity.where(F.col("n_entries") > 1))

@@ -3,12 +3,13 @@
 Every merge here gives the same table when it is repeated, so after a failure just run it again.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import schemas
+from gridcast.clock import RunClock
 from gridcast.jobs.inputs import RunInputs
 from gridcast.operators.envelopes import SEASON_KEY, seasonal_envelope
 from gridcast.operators.ordering import sort_series
@@ -40,8 +41,8 @@ class StoredActuals(UpsertTable):
 
     KEY = ("gtp", "hour_start")
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        super().__init__(spark, path, schemas.STORED_ACTUALS, by_period("hour_start", period))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.STORED_ACTUALS, by_period("hour_start", "month"))
 
     def refresh(self, inputs: RunInputs) -> None:
         """Recompute the lookback, which picks up late readings.
@@ -57,6 +58,13 @@ class StoredActuals(UpsertTable):
             since = min(inputs.clock.lookback_start, datetime.fromordinal(last_day))
             self.upsert(checkpoint(inputs.actuals(since)), self.KEY, {"day": today})
 
+    def read_for_forecast(self, clock: RunClock) -> DataFrame:
+        """The months that a run's forecast needs: its lookback, and its season in earlier years."""
+        first_month = clock.lookback_start.date().replace(day=1)
+        stored = map(date.fromisoformat, self.version().folders)
+        needed = (day for day in stored if day >= first_month or day.month in clock.horizon_months)
+        return self.read({day.isoformat() for day in needed})
+
 
 class SeasonalMaxima(UpsertTable):
     """The seasonal envelope, partitioned by month of the year."""
