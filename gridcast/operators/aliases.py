@@ -35,7 +35,10 @@ def _state(unit: Column, since: Column) -> Column:
 
 
 def _timelines(aliases: DataFrame) -> DataFrame:
-    """Every read of a unit and copy onto it, with the state that it ``finds`` and ``joins``."""
+    """Every ``read`` of a unit and every copy onto it, in the order of their entries.
+
+    ``before`` is the state in which either finds the unit, ``after`` the one that a copy goes into.
+    """
     copies = alias_pairs(aliases).select("gtp", "priority")
     reads = aliases.selectExpr("src AS gtp", "priority", "priority AS read")
     events = Series.split(copies.unionByName(reads, allowMissingColumns=True), ["gtp"], "priority")
@@ -44,8 +47,8 @@ def _timelines(aliases: DataFrame) -> DataFrame:
         events.carry_forward("read", into="last_read")
         .transform(lambda rows: rows.withColumn("copied_since", copied_since))
         .with_previous("copied_since", into="last_copied_since")
-        .withColumn("finds", _state(F.col("gtp"), F.col("last_copied_since")))
-        .withColumn("joins", _state(F.col("gtp"), F.col("last_read")))
+        .withColumn("before", _state(F.col("gtp"), F.col("last_copied_since")))
+        .withColumn("after", _state(F.col("gtp"), F.col("last_read")))
     )
 
 
@@ -57,12 +60,12 @@ def _state_links(aliases: DataFrame) -> DataFrame:
     """
     events = _timelines(aliases)
     copies = events.where(F.col("read").isNull())
-    sources = events.where(F.col("read").isNotNull()).selectExpr("priority", "finds AS target")
+    sources = events.where(F.col("read").isNotNull()).selectExpr("priority", "before AS target")
     to_sources = copies.join(sources, "priority").selectExpr(
-        "joins AS state", "target", "priority AS rank", "1 AS hops", "priority"
+        "after AS state", "target", "priority AS rank", "1 AS hops", "priority"
     )
-    to_previous = copies.where(F.col("joins") != F.col("finds")).selectExpr(
-        "joins AS state", "finds AS target", "0 AS hops"
+    to_previous = copies.where(F.col("after") != F.col("before")).selectExpr(
+        "after AS state", "before AS target", "0 AS hops"
     )
     return to_sources.unionByName(to_previous, allowMissingColumns=True)
 
@@ -133,7 +136,7 @@ def missing_alias_history(weather: DataFrame, origins: DataFrame) -> DataFrame:
     """A copy of the origin's latest vintage for every hour that it has and its alias lacks."""
     takers = Lookup(origins.where(F.col("gtp") != F.col("origin_gtp")).select("gtp", "origin_gtp"))
     if takers.is_broadcast:
-        # Otherwise this shortcut would shuffle all the vintages of a unit to one place.
+        # Drop the other units early, unless that would mean shuffling every vintage by unit.
         involved = takers.rows.select(F.explode(F.array("gtp", "origin_gtp")).alias("gtp"))
         weather = weather.join(involved, "gtp", "left_semi")
     history = latest_vintage(weather).withColumnRenamed("gtp", "origin_gtp")

@@ -10,8 +10,8 @@ from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
 
 def generation_channels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Map meter channels to units, and say why each of the others is left out."""
-    tables = map(open_catalog(spark, tables).read, ("points", "point_params", "denied_units"))
-    return metering.classify_channels(*tables)
+    read = open_catalog(spark, tables).read
+    return metering.classify_channels(read("points"), read("point_params"), read("denied_units"))
 
 
 def hourly_actuals(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -94,6 +94,8 @@ class FileTable(Table):
         return self.spark.read.load(self.path, self.file_format, self.schema, **self.options)
 
     def append(self, rows: DataFrame) -> None:
+        if is_file(self.spark, self.path):
+            raise ValueError(f"{self.path} is a single file; only a folder of files takes appends")
         writer = conform(rows, self.schema).write.options(**self.options)
         writer.save(self.path, self.file_format, "append")
 

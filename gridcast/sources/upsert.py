@@ -17,17 +17,24 @@ from gridcast.sources.records import RecordFolder, list_names
 from gridcast.sources.tables import conform, empty_frame
 
 _PART = "part"
-_PERIODS = ("day", "week", "month")
 
 # Takes the stored rows of some partitions and the changes to them; gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def by_period(time: str, period: str) -> Column:
-    """A partitioning by the ``day``, ``week`` or ``month`` of a time, named by its first date."""
-    if period not in _PERIODS:
-        raise ValueError(f"period must be one of {_PERIODS}, not {period!r}")
-    return F.to_date(time) if period == "day" else F.trunc(F.to_date(time), period)
+    """A partitioning by the ``hour``, ``day``, ``week`` or ``month`` of a time, named by its start.
+
+    A merge rewrites whole partitions, so take the shortest period that still fills a file.
+    """
+    match period:
+        case "hour":
+            return F.concat_ws("T", F.to_date(time), F.format_string("%02d", F.hour(time)))
+        case "day":
+            return F.to_date(time)
+        case "week" | "month":
+            return F.trunc(F.to_date(time), period)
+    raise ValueError(f"period must be hour, day, week or month, not {period!r}")
 
 
 @dataclass(frozen=True)
@@ -46,7 +53,7 @@ class Version:
 class UpsertTable:
     """A table for one writer at a time, whose merges cost as much as the partitions they touch.
 
-    ``partition`` must depend on a row's key only, and give few values: dates or small integers.
+    ``partition`` must depend on a row's key only, and give few values: periods or small integers.
     Nothing is ever deleted; ``unused_folders`` tells a retention job what can go.
     """
 

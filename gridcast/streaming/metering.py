@@ -1,6 +1,6 @@
 """Hourly actuals and seasonal maxima from a stream of meter readings."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,10 @@ class SeasonalEnvelopeStream:
     months of the year that a batch touches are derived again from the stored hourly sums.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, meters: Meters):
-        self._hours = HourlyActualsStream(spark, folder, meters, period="month")
+    def __init__(self, spark: SparkSession, folder: str, meters: Meters, period: str = "month"):
+        if period == "week":
+            raise ValueError("a period must lie within one month")
+        self._hours = HourlyActualsStream(spark, folder, meters, period)
         self._hours.after_each_batch(self._refresh)
         self.table = UpsertTable(
             spark, f"{folder}/envelope", schemas.SEASONAL_ENVELOPE, F.col("month")
@@ -67,5 +69,5 @@ class SeasonalEnvelopeStream:
             self.table.replace(months, envelope, progress)
 
 
-def _month_of_year(first_day: str) -> str:
-    return str(date.fromisoformat(first_day).month)
+def _month_of_year(period_start: str) -> str:
+    return str(datetime.fromisoformat(period_start).month)

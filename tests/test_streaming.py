@@ -109,10 +109,11 @@ def test_replies_that_arrive_again_add_nothing(spark, odd_tables, tmp_path, monk
     assert_same_table(quarantined.toArrow(), run_sql(odd_tables, rejected))
 
 
-def test_a_late_negative_reading_lowers_a_maximum(spark, tmp_path):
+@pytest.mark.parametrize("period", ["month", "hour"])
+def test_a_late_negative_reading_lowers_a_maximum(spark, tmp_path, period):
     feed = Feed(tmp_path / "tables", ["readings"])
     catalog = Catalog(spark, feed.path)
-    job = SeasonalEnvelopeStream(spark, f"{tmp_path}/job", open_meters(catalog))
+    job = SeasonalEnvelopeStream(spark, f"{tmp_path}/job", open_meters(catalog), period)
     query = job.start(catalog.stream("readings"), every="100 milliseconds")
     try:
         for readings, maximum in (
