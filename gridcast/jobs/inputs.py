@@ -23,7 +23,7 @@ from gridcast.operators.metering import Meters
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.reporting import Report
 from gridcast.sources.catalog import Catalog
-from gridcast.sources.scratch import materialize
+from gridcast.sources.scratch import checkpoint, materialize
 from gridcast.sources.tables import LOAD_DATE
 
 
@@ -44,12 +44,12 @@ class RunInputs:
         self.catalog = catalog
         self.clock = clock
         self._meters = meters
-        self._opening = threading.Lock()
+        self._computing = threading.RLock()
 
     @property
     def meters(self) -> Meters:
         """The channels in use, looked up once by whichever step needs them first."""
-        with self._opening:
+        with self._computing:
             self._meters = self._meters or open_meters(self.catalog)
         return self._meters
 
@@ -156,6 +156,7 @@ class RolledUpInputs(RunInputs):
     def __init__(self, catalog: Catalog, clock: RunClock, meters: Meters, rolled_up: DataFrame):
         super().__init__(catalog, clock, meters)
         self.rolled_up = rolled_up
+        self._unfinished: DataFrame | None = None
 
     @classmethod
     def build(cls, catalog: Catalog, clock: RunClock) -> "RolledUpInputs":
@@ -170,13 +171,16 @@ class RolledUpInputs(RunInputs):
 
     def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
         finished = self.rolled_up.where(F.col("hour_start") < instant(self._current_hour))
-        known = finished.unionByName(self._unfinished).where(within("hour_start", since))
+        known = finished.unionByName(self._hour_so_far()).where(within("hour_start", since))
         return known.where(F.month("hour_start").isin(*months)) if months else known
 
     @property
     def _current_hour(self) -> datetime:
         return self.clock.as_of.replace(minute=0, second=0, microsecond=0)
 
-    @cached_property
-    def _unfinished(self) -> DataFrame:
-        return super().actuals(self._current_hour).select(*self.rolled_up.columns)
+    def _hour_so_far(self) -> DataFrame:
+        """Computed once, because finding even one hour may take a scan of all the readings."""
+        with self._computing:
+            if self._unfinished is None:
+                self._unfinished = checkpoint(super().actuals(self._current_hour))
+        return self._unfinished.select(*self.rolled_up.columns)

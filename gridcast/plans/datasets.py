@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast import schemas
 from gridcast.clock import RunClock
+from gridcast.concurrency import run_concurrently
 from gridcast.jobs.inputs import RunInputs
 from gridcast.model import sampling
 from gridcast.model.features import LABEL, drop_zero_target
@@ -20,8 +21,11 @@ def build_datasets(
 ) -> DataFrame:
     """The run's training and scoring sets in one frame; ``RunInputs`` has them separately."""
     inputs = open_run(spark, tables, clock)
-    inputs.report_repeated_registry_units(Report(spark))
-    stacked = stack_datasets(inputs.training, inputs.scoring)
+    stacked, _ = run_concurrently(
+        spark,
+        lambda: stack_datasets(inputs.training, inputs.scoring),
+        lambda: inputs.report_repeated_registry_units(Report(spark)),
+    )
     return stacked.select("dataset", *schemas.TRAINING_ROWS.names)
 
 
@@ -30,8 +34,11 @@ def feature_matrix(
 ) -> DataFrame:
     """The 50 features and the label of every row that is fitted or scored."""
     inputs = open_run(spark, tables, clock)
-    inputs.report_unencodable_units(Report(spark))
-    stacked = stack_datasets(inputs.fitting_features, inputs.scoring_features)
+    stacked, _ = run_concurrently(
+        spark,
+        lambda: stack_datasets(inputs.fitting_features, inputs.scoring_features),
+        lambda: inputs.report_unencodable_units(Report(spark)),
+    )
     return stacked.select("dataset", *WEATHER_KEY, "unit_code", "features", LABEL)
 
 
