@@ -3,8 +3,7 @@
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.sources.scratch import scratch_path
 
@@ -29,11 +28,12 @@ class Report:
 
     def add_findings(self, topic: str, rows: DataFrame) -> None:
         """Store rows that need someone's attention, and warn if there are any."""
-        written = Observation()
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{self.folder}/{topic}")
-        self.figures[topic] = written.get
-        if n_rows := self.figures[topic]["n_rows"]:
-            log.warning("%s: %d, listed in %s/%s", topic, n_rows, self.folder, topic)
+        path = f"{self.folder}/{topic}"
+        rows.write.parquet(path)
+        n_rows = self._spark.read.schema(rows.schema).parquet(path).count()
+        self.figures[topic] = {"n_rows": n_rows}
+        if n_rows:
+            log.warning("%s: %d, listed in %s", topic, n_rows, path)
 
     def findings(self, topic: str) -> DataFrame:
         return self._spark.read.parquet(f"{self.folder}/{topic}")

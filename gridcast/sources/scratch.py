@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive executors."""
 
+import queue
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -8,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 3
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -51,7 +55,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_and_measure(
     rows: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """A checkpoint of the rows, and aggregates over all of them that are taken in the same pass."""
-    seen = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpoint(rows.observe(seen, *named)), seen.get
+    """A checkpoint of the rows, and aggregates over all of them that are taken in the same pass.
+
+    Spark hands these over through its listener bus, which drops events when it is overloaded. If
+    they do not arrive in time, they are computed from the checkpoint instead.
+    """
+    seen, delivered = Observation(), queue.SimpleQueue()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = checkpoint(rows.observe(seen, *named))
+    threading.Thread(target=lambda: delivered.put(seen.get), daemon=True).start()
+    try:
+        return stored, delivered.get(timeout=_OBSERVATION_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*named).first().asDict()
