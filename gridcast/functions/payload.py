@@ -15,6 +15,8 @@ ACCEPTED = "ok"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# All that lies between one number outside a string and the next, and then that number.
+_BARE_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?!\s*+:)'
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
 
 
@@ -38,9 +40,13 @@ def parse_series_json(body: Column) -> Column:
     ``from_json`` stops after the first complete value and would accept anything behind it. So the
     body is parsed as the first element of a list whose second element holds the body's hash: the
     parser arrives at that seal only if nothing else follows the object.
+
+    Numbers are put in quotes first. They are so judged by their text, as in a usual body, and not
+    by whether the parser can hold them.
     """
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
     seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(
         sealed, "array<struct<data: array<array<string>>, seal: string>>", _STRICT_JSON
     )

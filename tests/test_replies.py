@@ -28,6 +28,8 @@ BODIES = {
         row(f"{TIME}:59", None, ""),
         row("2024-03-31 02:30", "-1.5e-3", "0"),
         row("2024-02-29 00:00", 10**30, 5e-324),
+        f'{{"data": [["{TIME}", 1e400, -1E-400]]}}',
+        f'{{"note": "a \\"1\\\\", "data": [["{TIME}", {"9" * 1201}, 1]]}}',
     ],
     "malformed": [
         None,
@@ -51,6 +53,7 @@ BODIES = {
         "{'data': []}",
         '{"data": [], "note": tru}',
         '{"data": [], "note": NaN}',
+        '{"data": [], 1: 2}',
         f'{{"data": [["{TIME}", NaN, 1]]}}',
         f'{{"data": [["{TIME}", 01, 1]]}}',
     ],
