@@ -1,29 +1,32 @@
-"""What a job has to tell its operators: figures in the log, findings in tables."""
+"""What a job has to tell its operators: figures and findings, stored and logged."""
 
 import logging
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.sources.records import RecordFolder
 from gridcast.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 
 class Report:
-    """Collects the figures and findings of one run.
+    """Collects the figures and findings of one run in ``folder``.
 
-    A list of findings can be as long as the fleet, so it is written out whole and the log gets its
-    length and location.
+    The figures of a topic become a JSON file under ``figures`` and a line in the log. A list of
+    findings can be as long as the fleet, so it becomes a table, and the log gets its length.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self._spark = spark
         self.folder = folder or scratch_path(spark, "report")
         self.figures: dict[str, dict[str, Any]] = {}
+        self._records = RecordFolder(spark, f"{self.folder}/figures")
 
     def add_figures(self, topic: str, **figures: Any) -> None:
-        self.figures[topic] = figures
+        self._store(topic, figures)
         log.info("%s: %s", topic, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
     def add_findings(self, topic: str, rows: DataFrame) -> None:
@@ -31,9 +34,23 @@ class Report:
         path = f"{self.folder}/{topic}"
         rows.write.parquet(path)
         n_rows = self._spark.read.schema(rows.schema).parquet(path).count()
-        self.figures[topic] = {"n_rows": n_rows}
+        self._store(topic, {"n_rows": n_rows})
         if n_rows:
             log.warning("%s: %d, listed in %s", topic, n_rows, path)
 
     def findings(self, topic: str) -> DataFrame:
         return self._spark.read.parquet(f"{self.folder}/{topic}")
+
+    def stored_figures(self) -> dict[str, dict[str, Any]]:
+        """The figures in the folder by topic, also those that another process has stored."""
+        records = map(self._records.get, self._records.names())
+        return {record["topic"]: record["figures"] for record in records}
+
+    def _store(self, topic: str, figures: dict[str, Any]) -> None:
+        self.figures[topic] = figures
+        self._records.put(uuid.uuid4().hex, {"topic": topic, "figures": figures})
+
+
+def report_under(spark: SparkSession, folder: str) -> Report:
+    """A new report beside the tables that a job keeps in a folder."""
+    return Report(spark, f"{folder}/report-{uuid.uuid4().hex}")

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ class Journal:
     def is_done(self, step: str) -> bool:
         return step in self._steps
 
+    def note_once(self, step: str, compute: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """The stored figures of a step. ``compute`` is called only if there are none yet."""
+        if not self.is_done(step):
+            self._steps.put(step, compute())
+        return self._steps.get(step)
+
     def compute_once(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a step. ``compute`` is called only if there is none yet."""
         if not self.is_done(step):

@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that is in it. Only for one that the caller has made itself."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
+
+
 class RecordFolder:
     """A folder of named records. A record appears whole or not at all, and never changes."""
 
@@ -59,7 +65,10 @@ class RecordFolder:
             stream.close()
 
     def put(self, name: str, record: dict[str, Any]) -> None:
-        """Store a record. Raises ``FileExistsError`` if another writer has taken the name."""
+        """Store a record. Raises ``FileExistsError`` if the name is taken.
+
+        This is no lock: where a rename overwrites, two writers at one moment can both succeed.
+        """
         files, target = _locate(self._spark, self._path(name))
         _, draft = _locate(self._spark, f"{self._folder}/_{uuid.uuid4().hex}.draft")
         stream = files.create(draft, False)
