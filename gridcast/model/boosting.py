@@ -1,7 +1,6 @@
 """One gradient-boosted tree model of hourly output for the whole fleet."""
 
 import math
-import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.model.features import FEATURE_NAMES, LABEL, VECTOR
+from gridcast.sources.scratch import scratch_path
 from gridcast.sources.tables import small_frame
 
 PATIENCE = 200
@@ -102,6 +102,18 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
+def next_budget(tried: Sequence[int], best: int, patience: int) -> int:
+    """The rounds for the next fit, after fits of the ``tried`` lengths ended before patience did.
+
+    If the error has stalled for a quarter of the patience, it most likely stays there, and the next
+    fit goes just far enough to tell. Should that fail, the budget is multiplied again, so that all
+    fits together cost a fixed multiple of the last.
+    """
+    has_stalled = 4 * (tried[-1] - best) >= patience
+    was_multiplied = len(tried) == 1 or tried[-1] == tried[-2] * _BUDGET_GROWTH
+    return best + patience if has_stalled and was_multiplied else tried[-1] * _BUDGET_GROWTH
+
+
 def _rmse_by_round(model: GBTRegressionModel, vectors: DataFrame) -> list[float]:
     return [math.sqrt(error) for error in model.evaluateEachIteration(vectors, "squared")]
 
@@ -138,9 +150,9 @@ def fit_early_stopping(
     train, valid = split_vectors.where(F.col("is_train")), split_vectors.where(~F.col("is_train"))
     if valid.isEmpty():
         raise ValueError("early stopping needs validation rows")
-    budget = patience
+    budgets = [patience * _BUDGET_GROWTH]
     while True:
-        budget = min(budget * _BUDGET_GROWTH, params.rounds)
+        budget = min(budgets[-1], params.rounds)
         model = fit_boosted_trees(train, replace(params, rounds=budget))
         valid_rmse = _rmse_by_round(model, valid)
         best, stop = stopping_point(valid_rmse, patience)
@@ -148,11 +160,20 @@ def fit_early_stopping(
             best_model = first_rounds(split_vectors.sparkSession, model, best)
             train_rmse = _rmse_by_round(model, train)
             return StoppedFit(best_model, best, train_rmse[:stop], valid_rmse[:stop])
+        budgets.append(next_budget(budgets, best, patience))
+
+
+def _count_splits(spark: SparkSession, model: GBTRegressionModel) -> Counter[int]:
+    """The splits by feature, from the table of nodes that MLlib saves. Leaves have feature -1."""
+    folder = scratch_path(spark, "trees")
+    model.save(folder)
+    by_feature = spark.read.parquet(f"{folder}/data").groupBy("nodeData.split.featureIndex")
+    return Counter(dict(by_feature.count().collect()))
 
 
 def feature_importance(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
     """The features ranked by how many of the model's nodes split on them."""
-    splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", model.toDebugString)))
+    splits = _count_splits(spark, model)
     ranking = sorted(range(len(FEATURE_NAMES)), key=lambda index: (-splits[index], index))
     n_trees = model.getNumTrees
     records = (

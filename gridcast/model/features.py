@@ -1,6 +1,6 @@
 """The model's view of an hour: 50 numbers."""
 
-from math import ceil
+from math import floor, sqrt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ MISSING = -1e30
 
 # MLlib keeps a partition in memory during a fit, at about 300 bytes per row.
 MAX_PARTITION_ROWS = 500_000
+# Starting a task and merging its histograms costs about as much as this many rows.
+_ROWS_PER_TASK_OVERHEAD = 1000
 
 
 def drop_zero_target(training: DataFrame) -> DataFrame:
@@ -51,19 +53,23 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VECTOR, array_to_vector(complete))
 
 
-def _laid_out(rows: DataFrame, partitions: int) -> DataFrame:
-    return rows.repartition(partitions, *WEATHER_KEY).sortWithinPartitions(*WEATHER_KEY)
+def partitions_for(n_rows: int) -> int:
+    """How many partitions a training set of this size gets, on any cluster.
+
+    The root balances the work of a task against the cost of having one more. The linear term keeps
+    partitions below ``MAX_PARTITION_ROWS``: 8 for fifty thousand rows, 3,001 for a billion.
+    """
+    return floor(sqrt(n_rows / _ROWS_PER_TASK_OVERHEAD) + n_rows / MAX_PARTITION_ROWS) + 1
 
 
-def training_vectors(fitting_rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lay the labelled rows out once for any number of fits.
+def training_vectors(fitting_rows: DataFrame) -> DataFrame:
+    """Count the labelled rows, and lay them out once for any number of fits.
 
-    They get ``partitions``, by default one per core, or more if these would be too large. MLlib
-    samples rows by their place in a partition. Hashing and sorting by key makes that place, and so
-    the model, independent of how the input was stored. It also evens out the units.
+    MLlib samples rows by their place in a partition. The number of partitions follows from the
+    count alone, and rows are hashed and sorted by key. So a model depends on the rows and its seed,
+    not on the cores at hand or on how the input was stored.
     """
-    partitions = partitions or fitting_rows.sparkSession.sparkContext.defaultParallelism
-    rows = _laid_out(fitting_rows.select(*WEATHER_KEY, "unit_code", "features", LABEL), partitions)
-    vectors, size = checkpoint_and_measure(with_vector(rows).drop("features"), n_rows=F.count("*"))
-    needed = ceil(size["n_rows"] / MAX_PARTITION_ROWS)
-    return vectors if needed <= partitions else checkpoint(_laid_out(vectors, needed))
+    needed = fitting_rows.select(*WEATHER_KEY, "unit_code", "features", LABEL)
+    rows, size = checkpoint_and_measure(needed, n_rows=F.count("*"))
+    dealt = rows.repartition(partitions_for(size["n_rows"]), *WEATHER_KEY)
+    return checkpoint(with_vector(dealt.sortWithinPartitions(*WEATHER_KEY)).drop("features"))
