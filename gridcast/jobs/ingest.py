@@ -5,13 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridcast.concurrency import run_concurrently
-from gridcast.operators.aliases import weather_sources
-from gridcast.operators.lookup import Lookup
 from gridcast.operators.replies import (
     hourly_lines,
     judge_replies,
     rejected_replies,
     run_summary,
+    supplying_sites,
     weather_by_run,
 )
 from gridcast.reporting import Report
@@ -28,13 +27,9 @@ def judge_once(payloads: DataFrame) -> DataFrame:
 def prepare_load(
     payloads: DataFrame, sites: DataFrame, aliases: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The judged replies, and the weather that they give each unit in each day's run."""
-    judged, sources = run_concurrently(
-        payloads.sparkSession,
-        lambda: judge_once(payloads),
-        lambda: Lookup(weather_sources(sites, aliases)),
-    )
-    return judged, weather_by_run(hourly_lines(judged), sources.rows)
+    """The judged replies, and the site that supplies each unit and hour of each day's run."""
+    judged = judge_once(payloads)
+    return judged, supplying_sites(hourly_lines(judged), sites, aliases)
 
 
 def ingest_weather(
@@ -44,18 +39,19 @@ def ingest_weather(
     store_weather: Sink,
     store_rejected: Sink,
     report: Report,
-) -> None:
+) -> DataFrame:
     """Store the weather of each day's run, and report one line of figures per run date.
 
-    A bad reply is set aside with its verdict and stops nothing.
+    A bad reply is set aside with its verdict and stops nothing. Gives the judged replies.
     """
-    judged, weather = prepare_load(payloads, sites, aliases)
+    judged, suppliers = prepare_load(payloads, sites, aliases)
     runs, *_ = run_concurrently(
         payloads.sparkSession,
-        run_summary(judged, sites, weather).collect,
-        lambda: store_weather(weather),
+        run_summary(judged, sites, suppliers).collect,
+        lambda: store_weather(weather_by_run(hourly_lines(judged), suppliers)),
         lambda: store_rejected(rejected_replies(judged)),
     )
     for run in sorted(runs):
         figures = run.asDict()
         report.add_figures(f"weather of {figures.pop('run_date')}", **figures)
+    return judged

@@ -20,7 +20,7 @@ from gridcast.operators.ordering import dedup_keep_last
 from gridcast.operators.series import Series
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.schemas import WEATHER_COLUMNS
-from gridcast.sources.scratch import checkpoint_and_measure
+from gridcast.sources.scratch import checkpoint, checkpoint_and_measure
 
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
@@ -83,10 +83,18 @@ def _jump(links: DataFrame, slots: Sequence[str]) -> DataFrame:
         }
     )
     settled = links.where(F.col("target").isNull()).withColumn("rank", F.array("rank"))
-    # Numbering the links anew keeps their rows short, however long the chain behind them is.
-    renumbered = F.dense_rank().over(Window.partitionBy("state").orderBy("rank"))
-    ranked = settled.unionByName(extended.drop("leg")).withColumn("rank", renumbered)
-    return dedup_keep_last(ranked, ["state", "target", *slots], ["rank"])
+    reachable = settled.unionByName(extended.drop("leg"))
+    return _renumbered(dedup_keep_last(reachable, ["state", "target", *slots], ["rank"]))
+
+
+def _renumbered(links: DataFrame) -> DataFrame:
+    """Make each ``rank`` one number again, so that rows stay short however long their chain is.
+
+    A sort over all states gives the order, and divides a state with very many links among tasks.
+    """
+    placed = links.orderBy("state", "rank").withColumn("place", F.monotonically_increasing_id())
+    first_place = F.min("place").over(Window.partitionBy("state", "rank"))
+    return placed.withColumn("rank", first_place).drop("place")
 
 
 def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -95,6 +103,17 @@ def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     return stored, counted["n_open"]
 
 
+def _held_in_states(own: DataFrame, aliases: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """The row of ``own`` that each ``state`` of a unit holds in each slot."""
+    holdings = own.withColumns({"state": _state(F.col("gtp"), F.lit(None)), "hops": F.lit(0)})
+    links, n_open = _store_links(
+        _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
+    )
+    while n_open:
+        links, n_open = _store_links(_jump(links, slots))
+    return links
+
+
 def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = ()) -> DataFrame:
     """What every unit holds once the alias list has been applied.
 
@@ -106,27 +125,78 @@ def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = (
     last of them, and a ``rank``: of two rows of a unit, the one that would overwrite the other if
     they shared a slot has the higher one.
     """
-    holdings = own.withColumns({"state": _state(F.col("gtp"), F.lit(None)), "hops": F.lit(0)})
-    links, n_open = _store_links(
-        _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
-    )
-    while n_open:
-        links, n_open = _store_links(_jump(links, slots))
+    links = _held_in_states(own, aliases, slots)
     held = links.withColumns({"gtp": F.col("state.unit"), "since": F.col("state.since")})
     final = dedup_keep_last(held, ["gtp", *slots], ["since"])
     return final.select(*own.columns, "hops", "priority", "rank")
 
 
+def _own_origins(sites: DataFrame) -> DataFrame:
+    return sites.select("gtp", F.col("gtp").alias("origin_gtp")).distinct()
+
+
 def resolve_alias_chains(sites: DataFrame, aliases: DataFrame) -> DataFrame:
     """Whose weather each unit ends up with when all sites answer, and by how many copies."""
-    own = sites.select("gtp", F.col("gtp").alias("origin_gtp")).distinct()
-    return fan_out_aliases(own, aliases).drop("rank")
+    return fan_out_aliases(_own_origins(sites), aliases).drop("rank")
+
+
+def _fates_of_copies(sites: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each copy that brings weather: its origin, and what later entries do with its taker."""
+    origins = _held_in_states(_own_origins(sites), aliases, ()).select("state", "origin_gtp")
+    reads = _timelines(aliases).where(F.col("read").isNotNull())
+    supplied = reads.selectExpr("priority", "before AS state").join(origins, "state")
+    copies = checkpoint(alias_pairs(aliases).join(supplied, "priority"))
+
+    given = copies.selectExpr("src AS gtp", "priority", "priority AS gives").distinct()
+    taken = copies.selectExpr("gtp", "priority", "priority AS takes", "origin_gtp")
+    events = taken.unionByName(given, allowMissingColumns=True)
+    backwards = Series.split(events.withColumn("back", F.bitwise_not("priority")), ["gtp"], "back")
+    followed = backwards.carry_forward("gives", "given_by").with_previous("takes", "overwritten_by")
+    given_by = F.col("given_by")
+    passed_on = F.coalesce(given_by < F.col("overwritten_by"), given_by.isNotNull())
+    return followed.where(F.col("takes").isNotNull()).select(
+        "priority", "gtp", "origin_gtp", passed_on.alias("passed_on"), "overwritten_by"
+    )
+
+
+def audit_aliases(sites: DataFrame, aliases: DataFrame) -> DataFrame:
+    """A ``verdict`` on every taker of every entry, at its place ``dst_no``; 0 for an empty list.
+
+    A taker can be missing (``no_taker``), ``repeated`` in its list, its own source (``self``), or
+    get ``no_weather`` because the source has none yet. Otherwise the copy is ``overwritten`` later
+    or stays ``effective``, and has an origin, a mark if it is ``passed_on``, and its overwriter.
+    """
+    unit = F.col("gtp")
+    places = aliases.select("priority", "src", F.posexplode_outer("dst").alias("place", "gtp"))
+    firsts = places.groupBy("priority", "gtp").agg(F.min("place").alias("place"))
+    fates = firsts.join(_fates_of_copies(sites, aliases), ["priority", "gtp"], "left")
+    verdict = (
+        F.when(unit.isNull(), "no_taker")
+        .when(F.col("first_taker").isNull(), "repeated")
+        .when(unit == F.col("src"), "self")
+        .when(F.col("origin_gtp").isNull(), "no_weather")
+        .when(F.col("overwritten_by").isNotNull(), "overwritten")
+        .otherwise("effective")
+    )
+    by_place = fates.withColumnRenamed("gtp", "first_taker")
+    judged = places.join(by_place, ["priority", "place"], "left")
+    return judged.select(
+        "priority",
+        F.coalesce(F.col("place") + 1, F.lit(0)).alias("dst_no"),
+        "src",
+        "gtp",
+        verdict.alias("verdict"),
+        "origin_gtp",
+        "passed_on",
+        "overwritten_by",
+    )
 
 
 def weather_sources(sites: DataFrame, aliases: DataFrame) -> DataFrame:
     """The sites whose weather can reach each unit, directly or through aliases.
 
-    Where several of them have an hour, the unit ends up with that of the highest ``rank``.
+    Along a chain of units that all have sites, these are all pairs. That is right only where every
+    reply is stored on its own; a daily load keeps one row per hour and uses ``fan_out_aliases``.
     """
     own = sites.select("gtp", "site_id").distinct()
     return fan_out_aliases(own, aliases, ["site_id"]).select("site_id", "gtp", "rank")

@@ -7,7 +7,7 @@ from gridcast.clock import RunClock
 from gridcast.jobs import ingest
 from gridcast.operators import aliases, replies, requests
 from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog
-from gridcast.reporting import Report
+from gridcast.reporting import Report, report_under
 from gridcast.sources import weather_service
 from gridcast.sources.scratch import materialize, scratch_path
 from gridcast.sources.tables import DailyTable, FileTable, JsonLinesTable, conform
@@ -45,14 +45,15 @@ def validate_payloads(spark: SparkSession, tables: Tables, output: str | None =
 
 
 def decode_payload_files(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None, report: Report | None = None
 ) -> DataFrame:
     """Land the replies as JSON lines and read them into typed rows that show missing cells."""
     output = output or scratch_path(spark, "decode")
     landing = JsonLinesTable(spark, f"{output}/landing", schemas.PAYLOADS)
     landing.append(open_catalog(spark, tables).read("payloads"))
     judged = ingest.judge_once(replies.distinct_replies(landing.read()))
-    Report(spark).add_figures("landed replies", n_rejected=replies.rejected_replies(judged).count())
+    report = report or report_under(spark, output)
+    report.add_figures("landed replies", n_rejected=replies.rejected_replies(judged).count())
     return replies.decode_lines(replies.hourly_lines(judged)).select(
         "reply_id",
         "row_no",
@@ -64,13 +65,16 @@ def decode_payload_files(
     )
 
 
-def ingest_weather(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def ingest_weather(
+    spark: SparkSession, tables: Tables, output: str | None = None, report: Report | None = None
+) -> DataFrame:
     """Load each day's replies into ``<output>/weather``, for every unit and its aliases."""
     output = output or scratch_path(spark, "ingest")
     weather = DailyTable(spark, f"{output}/weather", schemas.WEATHER_BY_RUN, "loadtime")
     quarantine = FileTable(spark, f"{output}/quarantine", schemas.QUARANTINE)
     inputs = map(open_catalog(spark, tables).read, ("payloads", "sites", "aliases"))
-    ingest.ingest_weather(*inputs, weather.append, quarantine.append, Report(spark))
+    report = report or report_under(spark, output)
+    ingest.ingest_weather(*inputs, weather.append, quarantine.append, report)
     return conform(weather.read(), schemas.WEATHER_BY_RUN)
 
 
@@ -78,8 +82,8 @@ def ingest_run_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """What each day's replies amount to, without storing them: sites, rejects, rows and units."""
     catalog = open_catalog(spark, tables)
     sites = catalog.read("sites")
-    judged, weather = ingest.prepare_load(catalog.read("payloads"), sites, catalog.read("aliases"))
-    return replies.run_summary(judged, sites, weather)
+    judged, hours = ingest.prepare_load(catalog.read("payloads"), sites, catalog.read("aliases"))
+    return replies.run_summary(judged, sites, hours)
 
 
 def resolve_alias_chains(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -88,6 +92,12 @@ def resolve_alias_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     return aliases.resolve_alias_chains(catalog.read("sites"), catalog.read("aliases"))
 
 
+def alias_list_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Whether each taker in the alias list gets weather, keeps it, or loses it to a later entry."""
+    catalog = open_catalog(spark, tables)
+    return aliases.audit_aliases(catalog.read("sites"), catalog.read("aliases"))
+
+
 def backfill_alias_weather(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
