@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.clock import RunClock
+from gridcast.concurrency import run_concurrently
 from gridcast.functions.calendar import instant, within
 from gridcast.model.features import (
     drop_zero_target,
@@ -23,8 +24,9 @@ from gridcast.operators.metering import Meters
 from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.reporting import Report
 from gridcast.sources.catalog import Catalog
+from gridcast.sources.meter_database import output_readings
 from gridcast.sources.scratch import checkpoint, materialize
-from gridcast.sources.tables import LOAD_DATE
+from gridcast.sources.tables import LOAD_DATE, Table
 
 
 def open_meters(catalog: Catalog) -> Meters:
@@ -34,7 +36,8 @@ def open_meters(catalog: Catalog) -> Meters:
 
 def all_actuals(catalog: Catalog) -> DataFrame:
     """Hourly actuals over every stored reading."""
-    return open_meters(catalog).hourly_actuals(catalog.read("readings"))
+    meters = open_meters(catalog)
+    return meters.hourly_actuals(output_readings(catalog, meters).read())
 
 
 class RunInputs:
@@ -53,6 +56,10 @@ class RunInputs:
             self._meters = self._meters or open_meters(self.catalog)
         return self._meters
 
+    @cached_property
+    def readings(self) -> Table:
+        return output_readings(self.catalog, self.meters)
+
     @cached_property
     def capacity(self) -> DataFrame:
         return unit_capacity(self.catalog.read("registry"))
@@ -84,10 +91,9 @@ class RunInputs:
 
     def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
         """Hourly actuals up to the run instant: all, or from an hour on, or of some months."""
-        table = self.catalog.table("readings")
-        readings = table.read_between("dt", since, self.clock.as_of)
+        readings = self.readings.read_between("dt", since, self.clock.as_of)
         if months:
-            readings = readings.where(F.month(table.day_of("dt")).isin(*months))
+            readings = readings.where(F.month(self.readings.day_of("dt")).isin(*months))
         return self.meters.hourly_actuals(readings)
 
     @cached_property
@@ -146,6 +152,40 @@ class RunInputs:
         report.add_findings("unencodable_units", unencodable_units(self.loads))
 
 
+def _some_hours(actuals: DataFrame, since: datetime | None, months: Collection[int]) -> DataFrame:
+    actuals = actuals.where(within("hour_start", since))
+    return actuals.where(F.month("hour_start").isin(*months)) if months else actuals
+
+
+class ForecastInputs(RunInputs):
+    """The inputs of one forecast, which scans and rolls up the readings a single time.
+
+    Its actuals are those of the lookback and, from earlier years, of the months being forecast.
+    The keys of the weather are stored once too, for all steps that need no weather value.
+    """
+
+    def __init__(self, catalog: Catalog, clock: RunClock):
+        super().__init__(catalog, clock)
+        hours = self.weather_hours
+        self._rolled_up, self.weather_hours = run_concurrently(
+            catalog.spark, self._roll_up, lambda: materialize(hours, "weather-hours")
+        )
+
+    def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
+        in_lookback = since is not None and since >= self.clock.lookback_start
+        if not (in_lookback or (months and self.clock.horizon_months.issuperset(months))):
+            raise ValueError("a forecast has only the actuals of its lookback and its season")
+        return _some_hours(self._rolled_up, since, months)
+
+    def report_unencodable_units(self, report: Report) -> None:
+        report.add_findings("unencodable_units", unencodable_units(self.weather_hours))
+
+    def _roll_up(self) -> DataFrame:
+        bounds = self.clock.lookback_start, self.clock.as_of
+        readings = self.readings.read_season("dt", *bounds, self.clock.horizon_months)
+        return materialize(self.meters.hourly_actuals(readings), "actuals")
+
+
 class RolledUpInputs(RunInputs):
     """Run inputs whose actuals come from a stored roll-up, for jobs that use them several times.
 
@@ -162,7 +202,7 @@ class RolledUpInputs(RunInputs):
     def build(cls, catalog: Catalog, clock: RunClock) -> "RolledUpInputs":
         """Scan the readings once and store their roll-up."""
         meters = open_meters(catalog)
-        actuals = meters.hourly_actuals(catalog.read("readings"))
+        actuals = meters.hourly_actuals(output_readings(catalog, meters).read())
         return cls(catalog, clock, meters, materialize(actuals, "actuals"))
 
     def at(self, clock: RunClock) -> "RolledUpInputs":
@@ -171,8 +211,7 @@ class RolledUpInputs(RunInputs):
 
     def actuals(self, since: datetime | None = None, months: Collection[int] = ()) -> DataFrame:
         finished = self.rolled_up.where(F.col("hour_start") < instant(self._current_hour))
-        known = finished.unionByName(self._hour_so_far()).where(within("hour_start", since))
-        return known.where(F.month("hour_start").isin(*months)) if months else known
+        return _some_hours(finished.unionByName(self._hour_so_far()), since, months)
 
     @property
     def _current_hour(self) -> datetime:

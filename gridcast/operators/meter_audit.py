@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from gridcast.functions.calendar import (
     calendar_features,
     hour_number,
+    hour_start,
     hours,
     month_start,
     seconds_between,
 )
 from gridcast.functions.metrics import varies
+from gridcast.functions.output import round_actual
 from gridcast.operators.datasets import attach_capacity
 from gridcast.operators.envelopes import SEASON_KEY
-from gridcast.operators.metering import known_facts
+from gridcast.operators.metering import Meters, known_facts
 from gridcast.operators.series import Series
 
 
@@ -61,6 +63,51 @@ def interpolate_readings(readings: DataFrame) -> DataFrame:
     return filled.select("id_pp", "dt", "val", was_filled.alias("was_filled"))
 
 
+def partial_hours(readings: DataFrame, meters: Meters) -> DataFrame:
+    """The hours with a ``fact`` to which a channel in service gave no value for a half-hour.
+
+    A channel is in service from its first half-hour with a value to its last. ``n_expected`` counts
+    the unit's pairs of channel and half-hour in service, ``n_missing`` those without a value, and
+    ``n_silent`` the channels that gave none in the whole hour. Channels are never paired with the
+    hours they miss: the number in service is a running sum of beginnings and ends.
+    """
+    values = readings.where(F.col("val").isNotNull()).withColumn("hour_start", hour_start("dt"))
+    if meters.channels.is_broadcast:
+        values = values.join(meters.channels.rows, "id_pp", "left_semi")
+    is_early = (F.minute("dt") < 30).cast("int")
+    covered = values.groupBy("id_pp", "hour_start").agg(
+        F.sum("val").alias("energy"),
+        F.max(is_early).alias("early"),
+        F.max(1 - is_early).alias("late"),
+    )
+    service = Window.partitionBy("id_pp").orderBy("hour_start")
+    marks = {"begins": F.lag("hour_start"), "ends": F.lead("hour_start")}
+    marked = covered.withColumns(
+        {name: neighbour.over(service).isNull().cast("int") for name, neighbour in marks.items()}
+    )
+    begins, ends, early, late = map(F.col, ("begins", "ends", "early", "late"))
+    by_unit = marked.join(meters.channels.rows, "id_pp").groupBy("gtp", "hour_start")
+    unit_hours = by_unit.agg(
+        round_actual(F.sum("energy")).alias("fact"),
+        F.count("*").alias("n_reporting"),
+        F.sum(early + late).alias("n_covered"),
+        F.sum(begins * (1 - early) + ends * (1 - late)).alias("n_out_of_service"),
+        F.sum(begins).alias("begins"),
+        F.sum(ends).alias("ends"),
+    )
+    n_channels = F.sum(begins - ends).over(Window.partitionBy("gtp").orderBy("hour_start")) + ends
+    n_expected = 2 * n_channels - F.col("n_out_of_service")
+    counted = unit_hours.select(
+        "gtp",
+        "hour_start",
+        "fact",
+        n_expected.alias("n_expected"),
+        (n_expected - F.col("n_covered")).alias("n_missing"),
+        (n_channels - F.col("n_reporting")).alias("n_silent"),
+    )
+    return counted.where(F.col("n_missing") > 0)
+
+
 def actuals_gaps(actuals: DataFrame) -> DataFrame:
     """The stretches of hours without a fact that lie between two metered hours of a unit."""
     timeline = Window.partitionBy("gtp").orderBy("hour_start")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.clock import RunClock
-from gridcast.jobs.inputs import RolledUpInputs, all_actuals
+from gridcast.jobs.inputs import RolledUpInputs, all_actuals, open_meters
 from gridcast.operators import datasets, envelopes, meter_audit, metering, sketches
 from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
+from gridcast.sources import meter_database
+from gridcast.sources.jdbc import Database
 
 
 def generation_channels(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -19,6 +21,21 @@ def hourly_actuals(spark: SparkSession, tables: Tables) -> DataFrame:
     return all_actuals(open_catalog(spark, tables)).select("gtp", "dt", "fact")
 
 
+def extract_meter_database(
+    spark: SparkSession,
+    tables: Tables,
+    clock: RunClock = REPLAYED_RUN,
+    database: Database | None = None,
+) -> DataFrame:
+    """The lookback's energy readings with their point names, as the metering database joins them.
+
+    The meter tables are those of ``database``, or else the SQL tables of the catalog.
+    """
+    catalog = meter_database.with_meter_database(open_catalog(spark, tables), database)
+    database, names = meter_database.locate_meters(catalog)
+    return meter_database.extract_energy_readings(spark, database, clock, names)
+
+
 def unit_capacity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Installed capacity in kW of the units that are forecast."""
     return datasets.unit_capacity(open_catalog(spark, tables).read("registry"))
@@ -64,6 +81,14 @@ def meter_quality(spark: SparkSession, tables: Tables) -> DataFrame:
     return meter_audit.meter_quality(catalog.read("readings"), catalog.read("point_params"))
 
 
+def partial_meter_hours(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The metered hours whose sum lacks some of the unit's channels or half-hours."""
+    catalog = open_catalog(spark, tables)
+    meters = open_meters(catalog)
+    readings = meter_database.output_readings(catalog, meters).read()
+    return meter_audit.partial_hours(readings, meters)
+
+
 def actuals_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stretches of hours for which a unit has no metered output."""
     return meter_audit.actuals_gaps(all_actuals(open_catalog(spark, tables)))

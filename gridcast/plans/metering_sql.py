@@ -149,3 +149,22 @@ SELECT gtp, date_trunc('month', dt)::DATE AS month_start, count(*) AS n_hours,
 FROM ({KNOWN_FACTS}) LEFT JOIN ({UNIT_CAPACITY}) USING (gtp)
 GROUP BY gtp, month_start, def_power
 """
+
+PARTIAL_METER_HOURS = f"""
+WITH covered AS (
+    SELECT DISTINCT gtp, id_pp, time_bucket(INTERVAL 30 MINUTE, dt) AS half, true AS has_value
+    FROM readings JOIN ({GENERATION_CHANNELS}) USING (id_pp)
+    WHERE verdict = 'used' AND val IS NOT NULL
+), expected AS (
+    SELECT gtp, id_pp, unnest(generate_series(min(half), max(half), INTERVAL 30 MINUTE)) AS half
+    FROM covered GROUP BY gtp, id_pp
+), channel_hours AS (
+    SELECT gtp, id_pp, date_trunc('hour', half) AS hour_start,
+        count(*) AS n_halves, count(has_value) AS n_covered
+    FROM expected LEFT JOIN covered USING (gtp, id_pp, half) GROUP BY ALL
+)
+SELECT gtp, hour_start, fact, sum(n_halves)::BIGINT AS n_expected,
+    sum(n_halves - n_covered)::BIGINT AS n_missing, count(*) FILTER (n_covered = 0) AS n_silent
+FROM channel_hours JOIN ({actuals()}) USING (gtp, hour_start)
+WHERE fact IS NOT NULL GROUP BY ALL HAVING n_missing > 0
+"""

@@ -34,10 +34,14 @@ class Catalog:
     def stream(self, name: str) -> DataFrame:
         return self.table(name).stream()
 
+    def with_tables(self, **locations: Table | str) -> "Catalog":
+        """A catalog that finds the named tables elsewhere."""
+        return Catalog(self.spark, self.folder, **(self._locations | locations))
+
     def with_copies(self, folder: str, *names: str) -> "Catalog":
         """A catalog in which appends to the named tables go to copies kept under ``folder``."""
         copies = {
             name: ShallowCopy(self.table(name), f"{folder}/{name}", schemas.INPUTS[name])
             for name in names
         }
-        return Catalog(self.spark, self.folder, **(self._locations | copies))
+        return self.with_tables(**copies)

@@ -4,7 +4,7 @@ Spark passes timestamps to JDBC through the JVM's time zone, which shifts wall-c
 they cross the connection as text, in both directions, and are converted at either end.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
@@ -27,16 +27,17 @@ _SPLIT_COLUMN = "split_time"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database quotes a column name, and how it writes a time as text."""
+    """How a database quotes a column name, how it writes a time as text, and a string."""
 
     identifier: str = '"{}"'
     time_as_text: str = "CAST({} AS VARCHAR(29))"
+    text: str = "'{}'"
 
 
 _DIALECTS = {
     "mysql": Dialect("`{}`", "CAST({} AS CHAR)"),
     "mariadb": Dialect("`{}`", "CAST({} AS CHAR)"),
-    "sqlserver": Dialect("[{}]", "CONVERT(VARCHAR(27), {}, 121)"),
+    "sqlserver": Dialect("[{}]", "CONVERT(VARCHAR(27), {}, 121)", "N'{}'"),
 }
 
 
@@ -166,6 +167,19 @@ class SqlTable(Table):
         ]
         return self._scan(" AND ".join(bounds)) if bounds else self.read()
 
+    def read_season(
+        self, time: str, since: datetime, until: datetime, months: Collection[int]
+    ) -> DataFrame:
+        """The months are sent as spans of time, one for each year since the earliest row."""
+        column, (earliest, _) = self.database.quote(time), self._span(time, f"FROM {self.name}")
+        spans = [f"{column} >= {time_literal(since)}"] + [
+            f"{column} >= {time_literal(datetime(year, month, 1))} AND "
+            f"{column} < {time_literal(datetime(year + month // 12, month % 12 + 1, 1))}"
+            for year in range((earliest or since).year, since.year + 1)
+            for month in sorted(months)
+        ]
+        return self._scan(f"{column} <= {time_literal(until)} AND ({' OR '.join(spans)})")
+
     def append(self, rows: DataFrame) -> None:
         """Insert in batches. Each task is one transaction, so a task that fails leaves no rows.
 
@@ -186,9 +200,12 @@ class SqlTable(Table):
         split = self._split(source) if self._split_by else None
         return scan_query(self.spark, self.database, f"SELECT * {source}", self.schema, split)
 
-    def _split(self, source: str) -> TimeSplit | None:
-        time, first, last = map(self.database.quote, (self._split_by, "earliest", "latest"))
+    def _span(self, column: str, source: str) -> tuple[datetime | None, datetime | None]:
+        time, first, last = map(self.database.quote, (column, "earliest", "latest"))
         sql = f"SELECT MIN({time}) AS {first}, MAX({time}) AS {last} {source}"
         span = schemas.columns(earliest=schemas.TIME, latest=schemas.TIME)
-        earliest, latest = scan_query(self.spark, self.database, sql, span).first()
+        return tuple(scan_query(self.spark, self.database, sql, span).first())
+
+    def _split(self, source: str) -> TimeSplit | None:
+        earliest, latest = self._span(self._split_by, source)
         return TimeSplit(self._split_by, earliest, latest) if earliest else None

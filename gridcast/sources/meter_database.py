@@ -5,9 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.clock import RunClock
-from gridcast.operators.metering import ENERGY_PARAM
-from gridcast.schemas import NAMED_READINGS
-from gridcast.sources.jdbc import Database, TimeSplit, scan_query, time_literal
+from gridcast.functions.units import GENERATION_POINT_PATTERN
+from gridcast.operators.metering import ENERGY_PARAM, MAX_INLINE_DENIED, Meters
+from gridcast.schemas import INPUTS, LONG, NAMED_READINGS, READINGS, columns
+from gridcast.sources.catalog import Catalog
+from gridcast.sources.jdbc import Database, SqlTable, TimeSplit, scan_query, time_literal
+from gridcast.sources.tables import Table
+
+METER_TABLES = ("points", "point_params", "readings")
 
 _ENERGY_READINGS = """
     SELECT p.{id_point}, p.{pointname}, r.{id_pp}, r.{dt}, r.{val}
@@ -17,6 +22,16 @@ _ENERGY_READINGS = """
     WHERE c.{id_param} = {energy} AND r.{dt} >= {since}
 """
 
+_OUTPUT_CHANNELS = """
+    SELECT c.{id_pp}
+    FROM {tables.point_params} c JOIN {tables.points} p ON p.{id_point} = c.{id_point}
+    WHERE c.{id_param} = {energy}
+"""
+
+_CHANNEL_READINGS = """(
+    SELECT r.{id_pp}, r.{dt}, r.{val} FROM {tables.readings} r WHERE r.{id_pp} IN ({channels})
+) output_readings"""
+
 
 @dataclass(frozen=True)
 class MeterTables:
@@ -27,6 +42,55 @@ class MeterTables:
     readings: str = "readings"
 
 
+def locate_meters(catalog: Catalog) -> tuple[Database, MeterTables] | None:
+    """The one database that holds all three meter tables of a catalog, if there is one."""
+    tables = list(map(catalog.table, METER_TABLES))
+    if all(isinstance(own, SqlTable) and own.database == tables[0].database for own in tables):
+        return tables[0].database, MeterTables(*(table.name for table in tables))
+    return None
+
+
+def with_meter_database(catalog: Catalog, database: Database | None) -> Catalog:
+    """A catalog whose meter tables are in a database: the given one, or the one it already has."""
+    if database:
+        tables = (SqlTable(catalog.spark, database, name, INPUTS[name]) for name in METER_TABLES)
+        return catalog.with_tables(**{table.name: table for table in tables})
+    if not locate_meters(catalog):
+        raise ValueError(f"name a database, or locate {', '.join(METER_TABLES)} in one")
+    return catalog
+
+
+def _quoted_columns(database: Database) -> dict[str, str]:
+    return {name: database.quote(name) for name in (*NAMED_READINGS.names, "id_param")}
+
+
+def output_readings(catalog: Catalog, meters: Meters) -> Table:
+    """The readings to roll up. A metering database sends only those of the output channels.
+
+    It joins the three tables and filters by parameter, point name and denied code. Its way of
+    comparing text may differ from ours: what it lets through is judged again by ``meters``, and a
+    filter is sent only after a look at the points has shown that it loses no channel in use.
+    """
+    if not (located := locate_meters(catalog)):
+        return catalog.table("readings")
+    database, tables = located
+    quoted, text = _quoted_columns(database), database.dialect.text.format
+    codes = [row.gtp for row in catalog.read("denied_units").take(MAX_INLINE_DENIED)]
+    name = f"p.{quoted['pointname']}"
+    by_name = f" AND {name} LIKE {text(GENERATION_POINT_PATTERN)}"
+    by_code = "".join(f" AND {name} NOT LIKE {text(f'%{c}%')}" for c in codes if c.isalnum())
+
+    def keeps_all_in_use(sql: str) -> bool:
+        passed = scan_query(catalog.spark, database, sql, columns(id_pp=LONG))
+        return meters.channels.rows.select("id_pp").subtract(passed).isEmpty()
+
+    channels = _OUTPUT_CHANNELS.format(tables=tables, energy=ENERGY_PARAM, **quoted)
+    narrower = (channels + by_name + by_code, channels + by_name)
+    channels = next(filter(keeps_all_in_use, narrower), channels)
+    view = _CHANNEL_READINGS.format(tables=tables, channels=channels, **quoted)
+    return SqlTable(catalog.spark, database, view, READINGS, split_by="dt")
+
+
 def extract_energy_readings(
     spark: SparkSession, database: Database, clock: RunClock, tables: MeterTables | None = None
 ) -> DataFrame:
@@ -35,12 +99,11 @@ def extract_energy_readings(
     The database joins and filters, so only matching rows cross the network. They arrive over
     several connections, each with its own span of time.
     """
-    columns = {name: database.quote(name) for name in (*NAMED_READINGS.names, "id_param")}
     sql = _ENERGY_READINGS.format(
         tables=tables or MeterTables(),
         energy=ENERGY_PARAM,
         since=time_literal(clock.lookback_start),
-        **columns,
+        **_quoted_columns(database),
     )
     split = TimeSplit("dt", clock.lookback_start, clock.as_of)
     return scan_query(spark, database, sql, NAMED_READINGS, split)

@@ -1,8 +1,8 @@
 """Append-only tables with declared schemas."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -67,6 +67,22 @@ class Table(ABC):
         """The rows whose ``time`` lies between two inclusive bounds."""
         return self.read().where(within(time, since, until))
 
+    def read_season(
+        self, time: str, since: datetime, until: datetime, months: Collection[int]
+    ) -> DataFrame:
+        """The rows between two inclusive bounds, and earlier ones of some months of the year."""
+        day = self.day_of(time)
+        is_recent = (day >= since.date()) & within(time, since)
+        return self.read_between(time, until=until).where(is_recent | F.month(day).isin(*months))
+
+    def read_days(self, time: str, days: Collection[date]) -> DataFrame:
+        """The rows whose ``time`` lies on one of the days, however far apart these are."""
+        if not days:
+            return empty_frame(self.spark, self.schema)
+        since = datetime.combine(min(days), datetime.min.time())
+        until = datetime.combine(max(days), datetime.max.time())
+        return self.read_between(time, since, until).where(self.day_of(time).isin(*days))
+
     def day_of(self, time: str) -> Column:
         """The calendar day of a time column, in the form by which a filter skips the most data."""
         return F.to_date(time)
