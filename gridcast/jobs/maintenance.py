@@ -3,7 +3,7 @@
 Every merge here gives the same table when it is repeated, so after a failure just run it again.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +13,32 @@ from gridcast.clock import RunClock
 from gridcast.jobs.inputs import RunInputs
 from gridcast.operators.envelopes import SEASON_KEY, seasonal_envelope
 from gridcast.operators.ordering import sort_series
-from gridcast.operators.vintages import latest_vintage
+from gridcast.operators.vintages import (
+    VINTAGE_KEY,
+    latest_vintage,
+    mark_superseded,
+    one_per_vintage,
+)
 from gridcast.sources.scratch import checkpoint
 from gridcast.sources.tables import FileTable, conform
-from gridcast.sources.upsert import UpsertTable, by_period
+from gridcast.sources.upsert import MONTH_PREFIX, UnitLayout, UpsertTable, by_period
 
 # Spark pads the partition number in a file name to five digits; beyond that, names sort wrongly.
 _MAX_ORDERED_FILES = 100_000
+# The first of these that is set gives the partitions of a sort.
+_PARTITION_COUNTS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 class CurrentWeather(UpsertTable):
-    """Only the latest vintage of each unit and hour, partitioned by the hour forecast."""
+    """Only the latest vintage of each unit and hour, partitioned by these two."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "week"):
-        super().__init__(spark, path, schemas.WEATHER, by_period("datetime_msc", period))
+    def __init__(self, spark: SparkSession, path: str, layout: UnitLayout = UnitLayout()):
+        partition = layout.partition("datetime_msc")
+        super().__init__(spark, path, schemas.WEATHER, partition, MONTH_PREFIX)
 
     def add_loads(self, weather: DataFrame) -> None:
         """Merge weather rows in, in any order: an older vintage replaces nothing."""
@@ -36,6 +48,32 @@ class CurrentWeather(UpsertTable):
         )
 
 
+class WeatherStore(UpsertTable):
+    """Weather loads by the week they were loaded in, from which useless rows can be deleted."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.WEATHER, by_period("loadtime", "week"))
+
+    def add_loads(self, weather: DataFrame) -> None:
+        self.merge(conform(weather, self.schema), DataFrame.unionByName)
+
+    def compact(self, keep_from: datetime) -> None:
+        """Keep one row per vintage, and no superseded vintage loaded before ``keep_from``.
+
+        Only weeks that lose a row are rewritten, and the keys alone tell which. The store changes
+        in one step at the end, so it stays readable if this stops, and can be compacted again.
+        """
+        stored = self.read()
+        vintages = mark_superseded(stored.groupBy(*VINTAGE_KEY).count(), keep_from)
+        losses = checkpoint(vintages.where("is_superseded OR count > 1"))
+        weeks = {week for (week,) in losses.select(self._partition).distinct().collect()}
+        if weeks:
+            gone = losses.where("is_superseded")
+            kept = one_per_vintage(self.read(weeks)).join(gone, list(VINTAGE_KEY), "left_anti")
+            self.replace(weeks, kept)
+        self.free_own_space()
+
+
 class StoredActuals(UpsertTable):
     """Hourly actuals by unit and ``hour_start``, which a late reading cannot move."""
 
@@ -48,15 +86,15 @@ class StoredActuals(UpsertTable):
         """Recompute the lookback, which picks up late readings.
 
         An empty table gets all history, and one that has rested for longer than the lookback gets
-        all days since. A replay of an earlier day changes nothing.
+        all days since. A replay of an earlier instant changes nothing, also within the same day.
         """
-        today = inputs.clock.run_date.toordinal()
-        last_day = self.version().progress.get("day")
-        if last_day is None:
-            self.upsert(inputs.actuals(), self.KEY, {"day": today})
-        elif last_day <= today:
-            since = min(inputs.clock.lookback_start, datetime.fromordinal(last_day))
-            self.upsert(checkpoint(inputs.actuals(since)), self.KEY, {"day": today})
+        now = inputs.clock.as_of
+        progress = {"as_of": (now - datetime.min) // _MICROSECOND}
+        if (ticks := self.version().progress.get("as_of")) is None:
+            self.upsert(inputs.actuals(), self.KEY, progress)
+        elif (last := RunClock(datetime.min + ticks * _MICROSECOND)).as_of <= now:
+            since = min(inputs.clock.lookback_start, last.midnight())
+            self.upsert(inputs.actuals(since), self.KEY, progress)
 
     def read_for_forecast(self, clock: RunClock) -> DataFrame:
         """The months that a run's forecast needs: its lookback, and its season in earlier years."""
@@ -78,7 +116,7 @@ class SeasonalMaxima(UpsertTable):
         def larger(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             return stored.unionByName(fresh).groupBy(*SEASON_KEY).agg(F.max("fact").alias("fact"))
 
-        self.merge(checkpoint(conform(seasonal_envelope(actuals), self.schema)), larger)
+        self.merge(conform(seasonal_envelope(actuals), self.schema), larger)
 
 
 def export_sorted_actuals(actuals: DataFrame, path: str) -> FileTable:
@@ -86,8 +124,8 @@ def export_sorted_actuals(actuals: DataFrame, path: str) -> FileTable:
     export = FileTable(actuals.sparkSession, path, schemas.NUMBERED_ACTUALS)
     if export.exists():
         raise FileExistsError(f"{path} exists; files added to it would break the order")
-    ordered = sort_series(actuals.select("gtp", "dt", "fact"), ["gtp", "dt"])
-    if ordered.rdd.getNumPartitions() > _MAX_ORDERED_FILES:
+    counts = (actuals.sparkSession.conf.get(name, None) for name in _PARTITION_COUNTS)
+    if int(next(filter(None, counts), 0)) > _MAX_ORDERED_FILES:
         raise ValueError(f"an ordered export needs at most {_MAX_ORDERED_FILES} shuffle partitions")
-    export.append(ordered)
+    export.append(sort_series(actuals.select("gtp", "dt", "fact"), ["gtp", "dt"]))
     return export

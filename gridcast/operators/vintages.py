@@ -1,15 +1,18 @@
 """Choosing among the *vintages* of an hour: its weather forecasts loaded at different times."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions.calendar import instant
 from gridcast.operators.ordering import dedup_keep_last
 from gridcast.operators.series import as_of_join
 from gridcast.schemas import WEATHER_COLUMNS
 
 WEATHER_KEY = ("gtp", "datetime_msc")
+VINTAGE_KEY = (*WEATHER_KEY, "loadtime")
 
 
 def latest_vintage(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
@@ -20,6 +23,21 @@ def latest_vintage(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS)
     return dedup_keep_last(weather, WEATHER_KEY, ["loadtime", *series])
 
 
+def one_per_vintage(weather: DataFrame, series: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
+    """One row per unit, hour and load: the one that ``latest_vintage`` would take."""
+    return dedup_keep_last(weather, VINTAGE_KEY, series)
+
+
+def mark_superseded(vintages: DataFrame, before: datetime) -> DataFrame:
+    """Add ``is_superseded``: whether a vintage was loaded before a moment and has a later one.
+
+    ``vintages`` has one row per key, so an hour's window holds one row per load.
+    """
+    newest = F.max("loadtime").over(Window.partitionBy(*WEATHER_KEY))
+    is_superseded = F.col("loadtime") < F.least(newest, instant(before))
+    return vintages.withColumn("is_superseded", is_superseded)
+
+
 def deciding_series(wanted: Sequence[str]) -> Sequence[str]:
     """The series that have to be read to find the latest vintage's values of the wanted ones.
 

@@ -15,6 +15,14 @@ SELECT loadtime::DATE AS load_date, gtp, datetime_msc, loadtime, {SUNLIGHT}, {CL
 FROM weather WHERE loadtime >= {LOOKBACK_START}
 """
 
+COMPACTED_WEATHER = f"""
+SELECT * FROM ({newest_weather(key="gtp, datetime_msc, loadtime")}) v
+WHERE loadtime >= {LOOKBACK_START} OR NOT EXISTS (
+    SELECT 1 FROM weather w
+    WHERE w.gtp = v.gtp AND w.datetime_msc = v.datetime_msc AND w.loadtime > v.loadtime
+)
+"""
+
 _STARTING_WEATHER = newest_weather("loadtime < TIMESTAMP '2024-04-29'")
 
 CURRENT_WEATHER = f"""

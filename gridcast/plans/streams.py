@@ -1,7 +1,8 @@
 """The streaming jobs, run until they have caught up with the tables.
 
 Each keeps its checkpoint and results under ``output``. Called again with the same ``output``, it
-resumes and reads only the files that have arrived since.
+resumes and reads only the files that have arrived since. A batch rewrites the partitions of the
+``layout`` that it touches: by default days, in 16 buckets of units.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from gridcast.clock import RunClock
 from gridcast.functions.calendar import instant
 from gridcast.jobs.forecast import train_ensemble
 from gridcast.jobs.inputs import RunInputs, open_meters
-from gridcast.model.boosting import BoostingParams
+from gridcast.model.boosting import PRODUCTION, BoostingParams
 from gridcast.operators.datasets import unit_capacity
-from gridcast.plans.defaults import QUICK_FIT, REPLAYED_RUN, Tables, open_catalog
+from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog
+from gridcast.sources.meter_database import output_readings
 from gridcast.sources.scratch import scratch_path
+from gridcast.sources.upsert import UnitLayout
 from gridcast.streaming.forecasts import ForecastMetricsStream, ScoringStream
 from gridcast.streaming.metering import HourlyActualsStream, SeasonalEnvelopeStream
 from gridcast.streaming.training import TrainingRowsStream
@@ -44,55 +47,71 @@ def stream_ingest_weather(
 
 
 def stream_latest_vintage(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    layout: UnitLayout = UnitLayout(),
 ) -> DataFrame:
     """Keep the newest weather per unit and hour current as loads arrive in any order."""
-    job = LatestVintageStream(spark, output or scratch_path(spark, "vintage-stream"))
+    job = LatestVintageStream(spark, output or scratch_path(spark, "vintage-stream"), layout)
     _finish(job.start(open_catalog(spark, tables).stream("weather")))
     return job.read()
 
 
 def stream_hourly_actuals(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    layout: UnitLayout = UnitLayout(),
 ) -> DataFrame:
     """Keep each unit's hourly output current as readings arrive, late ones included."""
     catalog = open_catalog(spark, tables)
     output = output or scratch_path(spark, "actuals-stream")
-    job = HourlyActualsStream(spark, output, open_meters(catalog))
+    job = HourlyActualsStream(spark, output, open_meters(catalog), layout)
     _finish(job.start(catalog.stream("readings")))
     return job.read()
 
 
 def stream_seasonal_envelope(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    layout: UnitLayout = UnitLayout(),
 ) -> DataFrame:
     """Keep the seasonal output maxima current from the stream of readings."""
     catalog = open_catalog(spark, tables)
     output = output or scratch_path(spark, "envelope-stream")
-    job = SeasonalEnvelopeStream(spark, output, open_meters(catalog))
+    job = SeasonalEnvelopeStream(spark, output, open_meters(catalog), layout)
     _finish(job.start(catalog.stream("readings")))
     return job.read()
 
 
 def stream_training_rows(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    layout: UnitLayout = UnitLayout(),
 ) -> DataFrame:
     """Keep a table of labelled training rows current from the weather and meter streams."""
     catalog = open_catalog(spark, tables)
     output = output or scratch_path(spark, "training-stream")
     capacity = unit_capacity(catalog.read("registry"))
-    job = TrainingRowsStream(spark, output, open_meters(catalog), capacity)
+    job = TrainingRowsStream(spark, output, open_meters(catalog), capacity, layout)
     _finish(*job.start(catalog.stream("weather"), catalog.stream("readings")))
     return job.read()
 
 
 def stream_forecast_metrics(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    layout: UnitLayout = UnitLayout(),
 ) -> DataFrame:
     """Keep each model's daily error current as its forecasts and their reruns arrive."""
     catalog = open_catalog(spark, tables)
     output = output or scratch_path(spark, "metrics-stream")
-    job = ForecastMetricsStream(spark, output, open_meters(catalog), catalog.table("readings"))
+    meters = open_meters(catalog)
+    job = ForecastMetricsStream(spark, output, meters, output_readings(catalog, meters), layout)
     _finish(job.start(catalog.stream("forecasts")))
     return job.read()
 
@@ -101,7 +120,7 @@ def stream_score_weather(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_FIT,
+    params: BoostingParams = PRODUCTION,
     output: str | None = None,
 ) -> DataFrame:
     """Predict output for each weather row loaded after the run, with the run's ensemble."""

@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcast.sources.records import RecordFolder, list_names
-from gridcast.sources.tables import conform, empty_frame
+from gridcast import schemas
+from gridcast.sources.records import RecordFolder, list_names, remove_folder
+from gridcast.sources.scratch import checkpoint_and_measure
+from gridcast.sources.tables import conform, empty_frame, small_frame
 
 _PART = "part"
+# Where partitions share files, each row names its partition and the folder it was written to.
+_ORIGIN = schemas.columns(_partition=schemas.STRING, _folder=schemas.STRING)
+MONTH_PREFIX = len("yyyy-mm")
 
 # Takes the stored rows of some partitions and the changes to them; gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -25,7 +30,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 def by_period(time: str, period: str) -> Column:
     """A partitioning by the ``hour``, ``day``, ``week`` or ``month`` of a time, named by its start.
 
-    A merge rewrites whole partitions, so take the shortest period that still fills a file.
+    Each partition gets files of its own, so take the shortest period that still fills one.
     """
     match period:
         case "hour":
@@ -37,6 +42,37 @@ def by_period(time: str, period: str) -> Column:
     raise ValueError(f"period must be hour, day, week or month, not {period!r}")
 
 
+@dataclass(frozen=True)
+class UnitLayout:
+    """Partitions by period and by a hash bucket of the unit, named like ``2024-04-09_3``.
+
+    One late row then costs one bucket of one period. So that a bulk load does not become thousands
+    of tiny files, the partitions of a month that are written together share theirs. A table keeps
+    its layout for life.
+    """
+
+    period: str = "day"
+    buckets: int = 16
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("gtp"), F.lit(self.buckets))
+
+    def table(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time: str,
+        bucket: Column | None = None,
+    ) -> "UpsertTable":
+        """A table in this layout. Rows without a ``gtp`` must bring their ``bucket``."""
+        return UpsertTable(spark, path, schema, self.partition(time, bucket), MONTH_PREFIX)
+
+    def partition(self, time: str, bucket: Column | None = None) -> Column:
+        bucket = self.bucket() if bucket is None else bucket
+        return F.concat_ws("_", by_period(time, self.period), bucket)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: each partition's folder, and how far each input has been applied."""
@@ -54,14 +90,26 @@ class UpsertTable:
     """A table for one writer at a time, whose merges cost as much as the partitions they touch.
 
     ``partition`` must depend on a row's key only, and give few values: periods or small integers.
-    Nothing is ever deleted; ``unused_folders`` tells a retention job what can go.
+    With a ``shared_prefix``, partitions whose names agree in so many characters share the files of
+    a write, in order, so that a reader skips to the ones it wants.
+
+    A merge deletes nothing; ``unused_folders`` tells a retention job what can go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column,
+        shared_prefix: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition
+        self._partition = partition.cast("string")
+        self._shared_prefix = shared_prefix
+        self._own_folders: set[str] = set()
         self._versions = RecordFolder(spark, f"{path}/versions")
         self._newest = max(map(int, self._versions.names()), default=0)
 
@@ -78,14 +126,20 @@ class UpsertTable:
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The table, or some of its partitions. Later changes do not affect the returned frame."""
-        paths = [
-            self._partition_path(folder, part)
-            for part, folder in (version or self.version()).folders.items()
-            if partitions is None or part in partitions
-        ]
-        if not paths:
+        folders = (version or self.version()).folders
+        chosen = folders.keys() if partitions is None else folders.keys() & partitions
+        wanted = {part: folders[part] for part in chosen}
+        if not wanted:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = sorted({self._partition_path(folder, part) for part, folder in wanted.items()})
+        if not self._shared_prefix:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(StructType([*self.schema, *_ORIGIN])).parquet(*paths)
+        rows = rows.where(F.col("_partition").between(min(wanted), max(wanted)))
+        # One row per partition, like the version record itself.
+        origins = (dict(zip(_ORIGIN.names, origin, strict=True)) for origin in wanted.items())
+        live = F.broadcast(small_frame(self.spark, origins, _ORIGIN))
+        return rows.join(live, _ORIGIN.names, "left_semi").drop(*_ORIGIN.names)
 
     def merge(
         self, changes: DataFrame, combine: Combine, progress: Mapping[str, int] | None = None
@@ -93,13 +147,14 @@ class UpsertTable:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
 
         ``progress`` is published together with the rows, so a caller can tell after a stop whether
-        its changes are in. ``changes`` is evaluated twice, the first time for its partitions only.
+        its changes are in. ``changes`` is evaluated once.
         """
         base = self.version()
-        touched = []
+        touched = set()
         if base.folders:
-            parts = changes.select(self._partition.alias(_PART)).distinct()
-            touched = [str(row[_PART]) for row in parts.collect()]
+            names = F.array_join(F.collect_set(self._partition), " ")
+            changes, seen = checkpoint_and_measure(changes, names=names)
+            touched = set(seen["names"].split())
         self._publish(base, touched, combine(self.read(touched, base), changes), progress)
 
     def upsert(
@@ -123,21 +178,44 @@ class UpsertTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read: superseded, or never published."""
+        return self._unused_in(list_names(self.spark, f"{self.path}/data"))
+
+    def free_own_space(self) -> None:
+        """Delete the unused folders that this very object wrote. Frames read earlier may break."""
+        for path in self._unused_in(self._own_folders):
+            remove_folder(self.spark, path)
+
+    def _unused_in(self, folders: Collection[str]) -> list[str]:
         live = {self._partition_path(name, part) for part, name in self.version().folders.items()}
         written = (
             self._partition_path(folder, part)
-            for folder in list_names(self.spark, f"{self.path}/data")
+            for folder in folders
             for part in self._partitions_in(folder)
         )
         return [path for path in written if path not in live]
 
     def _partition_path(self, folder: str, part: str) -> str:
-        return f"{self.path}/data/{folder}/{_PART}={part}"
+        return f"{self.path}/data/{folder}/{_PART}={part[: self._shared_prefix]}"
 
     def _partitions_in(self, folder: str) -> list[str]:
         names = list_names(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
 
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows into a new folder, and give the partitions that they fell into."""
+        path = f"{self.path}/data/{folder}"
+        self._own_folders.add(folder)
+        if not self._shared_prefix:
+            parted = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            parted.write.partitionBy(_PART).parquet(path)
+            return self._partitions_in(folder)
+        marked = rows.withColumns({"_partition": self._partition, "_folder": F.lit(folder)})
+        parted = marked.withColumn(_PART, F.substring("_partition", 1, self._shared_prefix))
+        ordered = parted.hint("rebalance", _PART).sortWithinPartitions(_PART, "_partition")
+        ordered.write.partitionBy(_PART).parquet(path)
+        written = self.spark.read.schema(_ORIGIN).parquet(path).select("_partition").distinct()
+        return written.toArrow()["_partition"].to_pylist()
+
     def _publish(
         self,
         base: Version,
@@ -146,11 +224,7 @@ class UpsertTable:
         progress: Mapping[str, int] | None,
     ) -> None:
         folder = uuid.uuid4().hex
-        parted = conform(rows, self.schema).withColumn(_PART, self._partition)
-        parted.hint("rebalance", _PART).write.partitionBy(_PART).parquet(
-            f"{self.path}/data/{folder}"
-        )
-        written = dict.fromkeys(self._partitions_in(folder), folder)
+        written = dict.fromkeys(self._write(conform(rows, self.schema), folder), folder)
         kept = {part: name for part, name in base.folders.items() if part not in replaced}
         if stray := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows fall into stored partitions that were not rewritten: {stray}")

@@ -3,7 +3,7 @@
 Readings and weather loads can arrive months late and still count, so no watermark applies and
 Spark's state store would grow for ever. The jobs keep their state in their result tables instead:
 a micro-batch rewrites the partitions that it touches and leaves the others alone. A job's
-``period`` sets their size, and must stay the same for the life of its folder.
+``layout`` sets their size, and must stay the same for the life of its folder.
 """
 
 from abc import ABC, abstractmethod

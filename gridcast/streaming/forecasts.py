@@ -5,25 +5,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridcast import schemas
 from gridcast.model.ensemble import Ensemble
 from gridcast.model.features import select_features
 from gridcast.operators.datasets import describe_hours
-from gridcast.operators.forecasts import current_forecasts, daily_metrics, forecast_errors
+from gridcast.operators.forecasts import (
+    current_forecasts,
+    daily_metrics,
+    forecast_errors,
+    merge_daily_metrics,
+)
 from gridcast.operators.lookup import Lookup
 from gridcast.operators.metering import Meters
 from gridcast.sources.tables import FileTable, Table, conform
-from gridcast.sources.upsert import UpsertTable, by_period
+from gridcast.sources.upsert import UnitLayout
 from gridcast.streaming.base import StreamJob, pending_changes, stream_writer
 
+_BUCKET_METRICS = StructType([*schemas.DAILY_METRICS, *schemas.columns(bucket=schemas.LONG)])
+
 
 class ForecastMetricsStream(StreamJob):
     """Keeps each model's daily error current as its forecasts and their reruns arrive.
 
     The error of every forecast that counts is stored, so a rerun replaces its predecessor's share
-    of a day instead of adding to it. Only the readings of the hours that a batch spans are read,
-    and a forecast whose hour has no metered output by then does not count.
+    of a day instead of adding to it. Metrics are kept by bucket of units and combined when read.
+    Only the readings of the days in a batch are read, and a forecast whose hour has no metered
+    output by then does not count.
     """
 
     def __init__(
@@ -32,34 +41,30 @@ class ForecastMetricsStream(StreamJob):
         folder: str,
         meters: Meters,
         readings: Table,
-        period: str = "week",
+        layout: UnitLayout = UnitLayout(),
     ):
         super().__init__(folder)
         self._meters = meters
         self._readings = readings
-        self._errors = UpsertTable(
-            spark, f"{folder}/errors", schemas.FORECAST_ERRORS, by_period("dt", period)
-        )
-        self.table = UpsertTable(
-            spark, f"{folder}/metrics", schemas.DAILY_METRICS, by_period("target_date", period)
+        self._bucket = layout.bucket().alias("bucket")
+        self._errors = layout.table(spark, f"{folder}/errors", schemas.FORECAST_ERRORS, "dt")
+        self.table = layout.table(
+            spark, f"{folder}/metrics", _BUCKET_METRICS, "target_date", F.col("bucket")
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._errors.merge(batch, self._add_errors)
         changed, progress = pending_changes(self.table, {"errors": self._errors})
         if changed:
-            self.table.replace(changed, daily_metrics(self._errors.read(changed)), progress)
+            metrics = daily_metrics(self._errors.read(changed), self._bucket)
+            self.table.replace(changed, metrics, progress)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return merge_daily_metrics(self.table.read())
 
     def _add_errors(self, stored: DataFrame, forecasts: DataFrame) -> DataFrame:
-        first, last = forecasts.agg(F.min("dt"), F.max("dt")).first()
-        if first is None:
-            return stored
-        since = first.replace(minute=0, second=0, microsecond=0)
-        until = last.replace(minute=59, second=59, microsecond=999_999)
-        actuals = self._meters.hourly_actuals(self._readings.read_between("dt", since, until))
+        days = [day for (day,) in forecasts.select(F.to_date("dt")).distinct().collect()]
+        actuals = self._meters.hourly_actuals(self._readings.read_days("dt", days))
         return current_forecasts(stored.unionByName(forecast_errors(forecasts, actuals)))
 
 

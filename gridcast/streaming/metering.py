@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast import schemas
 from gridcast.operators.envelopes import seasonal_envelope
 from gridcast.operators.metering import Meters, merge_hourly_sums, round_hourly_sums
-from gridcast.sources.upsert import UpsertTable, by_period
+from gridcast.sources.upsert import UnitLayout, UpsertTable
 from gridcast.streaming.base import StreamJob, pending_changes
 
 
@@ -20,11 +20,12 @@ class HourlyActualsStream(StreamJob):
     repeatable, so the id of the last batch added is published together with the sums.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, meters: Meters, period: str = "week"):
+    def __init__(
+        self, spark: SparkSession, folder: str, meters: Meters, layout: UnitLayout = UnitLayout()
+    ):
         super().__init__(folder)
         self._meters = meters
-        partition = by_period("hour_start", period)
-        self.sums = UpsertTable(spark, f"{folder}/hourly_sums", schemas.HOURLY_SUMS, partition)
+        self.sums = layout.table(spark, f"{folder}/hourly_sums", schemas.HOURLY_SUMS, "hour_start")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.sums.version().progress.get("batch", -1):
@@ -41,17 +42,21 @@ class HourlyActualsStream(StreamJob):
 class SeasonalEnvelopeStream:
     """Keeps the seasonal maxima current.
 
-    A late negative reading can lower the hour that set a maximum, so maxima are not merged. The
-    months of the year that a batch touches are derived again from the stored hourly sums.
+    A late negative reading can lower the hour that set a maximum, so maxima are not merged. A month
+    of the year is derived again from the stored hourly sums, for the buckets of units in which a
+    batch has touched it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, meters: Meters, period: str = "month"):
-        if period == "week":
+    def __init__(
+        self, spark: SparkSession, folder: str, meters: Meters, layout: UnitLayout = UnitLayout()
+    ):
+        if layout.period == "week":
             raise ValueError("a period must lie within one month")
-        self._hours = HourlyActualsStream(spark, folder, meters, period)
+        self._hours = HourlyActualsStream(spark, folder, meters, layout)
         self._hours.after_each_batch(self._refresh)
+        season = F.format_string("%02d_%d", "month", layout.bucket())
         self.table = UpsertTable(
-            spark, f"{folder}/envelope", schemas.SEASONAL_ENVELOPE, F.col("month")
+            spark, f"{folder}/envelope", schemas.SEASONAL_ENVELOPE, season, shared_prefix=len("mm")
         )
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,11 +68,13 @@ class SeasonalEnvelopeStream:
     def _refresh(self) -> None:
         sums = self._hours.sums
         changed, progress = pending_changes(self.table, {"sums": sums})
-        if months := set(map(_month_of_year, changed)):
-            all_years = [part for part in sums.version().folders if _month_of_year(part) in months]
+        if seasons := set(map(_season_of, changed)):
+            all_years = {part for part in sums.version().folders if _season_of(part) in seasons}
             envelope = seasonal_envelope(round_hourly_sums(sums.read(all_years)))
-            self.table.replace(months, envelope, progress)
+            self.table.replace(seasons, envelope, progress)
 
 
-def _month_of_year(period_start: str) -> str:
-    return str(datetime.fromisoformat(period_start).month)
+def _season_of(partition: str) -> str:
+    """The month of the year and the bucket of a partition of the hourly sums."""
+    period_start, bucket = partition.split("_")
+    return f"{datetime.fromisoformat(period_start):%m}_{bucket}"

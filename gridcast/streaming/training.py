@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast import schemas
 from gridcast.operators.datasets import training_set
 from gridcast.operators.metering import Meters, round_hourly_sums
-from gridcast.sources.upsert import UpsertTable, by_period
+from gridcast.sources.upsert import UnitLayout
 from gridcast.streaming.base import pending_changes
 from gridcast.streaming.metering import HourlyActualsStream
 from gridcast.streaming.weather import LatestVintageStream
@@ -18,7 +18,7 @@ class TrainingRowsStream:
     """Pairs each hour's latest weather with its metered output, whichever of them comes first.
 
     Both sides keep being revised, which a stream-stream join cannot take back. So each stream keeps
-    a table of its own, and the periods that changed in either are joined again.
+    a table of its own, and the partitions that changed in either are joined again.
     """
 
     def __init__(
@@ -27,16 +27,16 @@ class TrainingRowsStream:
         folder: str,
         meters: Meters,
         capacity: DataFrame,
-        period: str = "week",
+        layout: UnitLayout = UnitLayout(),
     ):
         self._capacity = capacity
-        self._weather = LatestVintageStream(spark, f"{folder}/weather", period)
-        self._actuals = HourlyActualsStream(spark, f"{folder}/actuals", meters, period)
+        self._weather = LatestVintageStream(spark, f"{folder}/weather", layout)
+        self._actuals = HourlyActualsStream(spark, f"{folder}/actuals", meters, layout)
         self._weather.after_each_batch(self._refresh)
         self._actuals.after_each_batch(self._refresh)
         self._one_writer = threading.Lock()
-        partition = by_period("datetime_msc", period)
-        self.table = UpsertTable(spark, f"{folder}/training", schemas.TRAINING_ROWS, partition)
+        path = f"{folder}/training"
+        self.table = layout.table(spark, path, schemas.TRAINING_ROWS, "datetime_msc")
 
     def start(
         self, weather: DataFrame, readings: DataFrame, every: str | None = None
@@ -50,9 +50,9 @@ class TrainingRowsStream:
         vintages, sums = self._weather.table, self._actuals.sums
         with self._one_writer:
             changed, progress = pending_changes(self.table, {"weather": vintages, "sums": sums})
-            # Neither side ever loses a period, so one that a side still lacks has no rows here.
-            periods = changed & vintages.version().folders.keys() & sums.version().folders.keys()
-            if periods:
-                actuals = round_hourly_sums(sums.read(periods))
-                rows = training_set(vintages.read(periods), actuals, self._capacity)
-                self.table.replace(periods, rows, progress)
+            # Neither side ever loses a partition, so one that a side still lacks has no rows.
+            parts = changed & vintages.version().folders.keys() & sums.version().folders.keys()
+            if parts:
+                actuals = round_hourly_sums(sums.read(parts))
+                rows = training_set(vintages.read(parts), actuals, self._capacity)
+                self.table.replace(parts, rows, progress)

@@ -15,6 +15,7 @@ from gridcast.operators.replies import (
 from gridcast.operators.vintages import WEATHER_KEY
 from gridcast.sources.journal import Journal, rows_not_in
 from gridcast.sources.tables import DailyTable, conform
+from gridcast.sources.upsert import UnitLayout
 from gridcast.streaming.base import StreamJob
 
 _SEEN_REPLIES = schemas.columns(reply_id=schemas.LONG, fetched_at=schemas.TIME)
@@ -62,9 +63,9 @@ class WeatherIngestStream(StreamJob):
 class LatestVintageStream(StreamJob):
     """Keeps the newest weather per unit and hour. Merging a batch twice changes nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "week"):
+    def __init__(self, spark: SparkSession, folder: str, layout: UnitLayout = UnitLayout()):
         super().__init__(folder)
-        self.table = CurrentWeather(spark, f"{folder}/current_weather", period)
+        self.table = CurrentWeather(spark, f"{folder}/current_weather", layout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.add_loads(batch)
