@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from gridcast.plans import (
     streams,
     weather,
 )
-from gridcast.reporting import Report
+from gridcast.reporting import Report, report_under
 from gridcast.session import create_session
 from gridcast.settings import Settings
 
@@ -57,29 +58,51 @@ def _daily(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
         clock,
         settings.work_folder,
         service=settings.service(clock),
-        params=settings.boosting,
+        params=settings.current_params(spark),
         uplift=settings.uplift,
         stored_actuals=StoredActuals(spark, actuals) if actuals else None,
         keep_model=True,
     ).run()
 
 
+def _budget(settings: Settings, args: argparse.Namespace) -> SearchBudget:
+    given = {name: getattr(args, name) for name in ("trials", "seconds", "patience")}
+    return replace(settings.budget, **{name: n for name, n in given.items() if n is not None})
+
+
 def _tune(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     inputs = RunInputs(settings.catalog(spark), RunClock(args.as_of))
-    budget = SearchBudget(args.trials, args.seconds, settings.boosting.rounds)
-    return tune_model(inputs, budget, Report(spark))
+    report = report_under(spark, settings.work_folder) if settings.work_folder else Report(spark)
+    return tune_model(inputs, _budget(settings, args), report)
 
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
-    plan = find_plans()[args.plan]
+    """Give a plan every setting that it takes, and refuse an option that it would ignore."""
+    plan, clock, budget = find_plans()[args.plan], RunClock(args.as_of), _budget(settings, args)
+    taken = inspect.signature(plan).parameters.keys()
+    for option in {"output", "database"} - taken:
+        if getattr(args, option):
+            raise ValueError(f"{args.plan} takes no --{option}")
+    if plan is storage.append_forecasts_database and not args.database:
+        raise ValueError(f"{args.plan} needs the --database to publish to")
+    output = args.output
+    if plan is models.promote_tuned_settings:
+        output = output or settings.promoted_settings
+    reports = args.output or settings.work_folder
     offered = {
-        "clock": RunClock(args.as_of),
-        "params": settings.boosting,
-        "uplift": settings.uplift,
-        "output": args.output,
+        "clock": lambda: clock,
+        "params": lambda: settings.current_params(spark),
+        "uplift": lambda: settings.uplift,
+        "budget": lambda: budget,
+        "patience": lambda: budget.patience,
+        "layout": lambda: settings.layout,
+        "service": lambda: settings.service(clock),
+        "database": lambda: args.database and settings.database(args.database),
+        "output": lambda: output,
+        "report": lambda: reports and report_under(spark, reports),
     }
-    taken = offered.keys() & inspect.signature(plan).parameters.keys()
-    return plan(spark, settings.catalog(spark), **{name: offered[name] for name in taken})
+    arguments = {name: offered[name]() for name in offered.keys() & taken}
+    return plan(spark, settings.catalog(spark), **arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
         help="the run instant, on the same wall clock as the stored times (default: now)",
     )
     job.add_argument("--save", help="write the result to this new Parquet folder")
+    search = argparse.ArgumentParser(add_help=False, parents=[job])
+    search.add_argument("--trials", type=int, help="most trials of a search")
+    search.add_argument("--seconds", type=float, help="time budget of a search")
+    search.add_argument("--patience", type=int, help="rounds without gain that end a fit")
 
     parser = argparse.ArgumentParser(prog="gridcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -100,14 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", parents=[job], help="load weather, train and publish")
     daily.set_defaults(job=_daily)
 
-    tune = commands.add_parser("tune", parents=[job], help="search the boosting parameters")
-    tune.add_argument("--trials", type=int, default=SearchBudget.trials, help="most trials")
-    tune.add_argument("--seconds", type=float, default=SearchBudget.seconds, help="time budget")
+    tune = commands.add_parser("tune", parents=[search], help="search the boosting parameters")
     tune.set_defaults(job=_tune)
 
-    run = commands.add_parser("run", parents=[job], help="run one of the plans")
+    run = commands.add_parser("run", parents=[search], help="run one of the plans")
     run.add_argument("plan", choices=find_plans(), metavar="PLAN", help="a name from the list")
     run.add_argument("--output", help="folder for the tables that the plan itself keeps")
+    run.add_argument("--database", help="which of the settings' databases the plan is to use")
     run.set_defaults(job=_run)
     return parser
 

@@ -1,34 +1,42 @@
 """The daily entry point: store today's weather, then publish tomorrow's forecast."""
 
-import uuid
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.clock import RunClock
 from gridcast.concurrency import run_concurrently
 from gridcast.jobs.forecast import forecast_and_audit, report_forecast, train_ensemble
 from gridcast.jobs.ingest import ingest_weather
-from gridcast.jobs.inputs import RolledUpInputs, RunInputs
+from gridcast.jobs.inputs import ForecastInputs, RolledUpInputs, RunInputs
 from gridcast.jobs.maintenance import StoredActuals
 from gridcast.model.boosting import PRODUCTION, BoostingParams
 from gridcast.model.ensemble import Ensemble
+from gridcast.model.features import unencodable_units
 from gridcast.operators.constraints import UPLIFT
 from gridcast.operators.forecasts import FORECAST_KEY
+from gridcast.operators.replies import site_outcomes
 from gridcast.operators.requests import failed_requests, plan_series_requests
 from gridcast.operators.vintages import WEATHER_KEY
-from gridcast.reporting import Report
+from gridcast.reporting import report_under
+from gridcast.schemas import RUN_LOG
 from gridcast.sources.catalog import Catalog
 from gridcast.sources.journal import Journal
+from gridcast.sources.tables import FileTable, small_frame
 from gridcast.sources.weather_service import RecordedService, WeatherService
 
 
+def run_log(spark: SparkSession, work_folder: str) -> FileTable:
+    """One row for each finished run: what it loaded, rejected, trained on and published."""
+    return FileTable(spark, f"{work_folder}/log", RUN_LOG)
+
+
 class DailyRun:
     """One run over the tables of a catalog, which can be stopped and started again at any point.
 
     Its replies, forecast, reports and progress are kept under ``work_folder``, by run instant. A
     restart with the same instant does only what is left: it neither spends requests on weather that
-    has been fetched nor appends a row twice.
+    has been fetched nor appends a row twice. At the end it adds its figures to the ``run_log``.
 
     Without a ``service`` it loads the replies that the catalog's ``payloads`` table holds for the
     day. With ``stored_actuals`` it refreshes that table and takes the meter history from there, so
@@ -56,27 +64,23 @@ class DailyRun:
         folder = f"{work_folder}/{clock.as_of:%Y%m%dT%H%M%S.%f}"
         self._journal = Journal(catalog.spark, folder)
         self.model_folder = f"{folder}/model" if keep_model else None
-        self.report = Report(catalog.spark, f"{folder}/report-{uuid.uuid4().hex}")
+        self._log = run_log(catalog.spark, work_folder)
+        self.report = report_under(catalog.spark, folder)
 
     def run(self) -> DataFrame:
         """Do all remaining steps and give the published forecast."""
-        self.store_weather()
-        return self.publish_forecast()
+        loaded = self.store_weather()
+        forecast = self.publish_forecast()
+        published = self.report.figures["forecasts"]
+        figures = loaded | self._dataset_figures() | {"run_instant": self._clock.as_of}
+        figures |= {"forecast_rows": published["n_rows"], "forecast_units": published["n_units"]}
+        entry = small_frame(self._catalog.spark, [figures], RUN_LOG)
+        self._journal.append_once("append-log", self._log, entry, [], "run_instant")
+        return forecast
 
-    def store_weather(self) -> None:
-        """Fetch the next three days for every site and append them to the weather table."""
-        if self._journal.is_done("append-weather"):
-            return
-        sites, aliases = self._catalog.read("sites"), self._catalog.read("aliases")
-        requests = plan_series_requests(sites, [self._clock.run_date])
-        service = self._service or self._recorded_service()
-        replies = self._journal.compute_once("replies", lambda: service.replies(requests))
-        sinks = self._append_weather, partial(self.report.add_findings, "rejected_replies")
-        run_concurrently(
-            self._catalog.spark,
-            lambda: ingest_weather(replies, sites, aliases, *sinks, self.report),
-            lambda: self.report.add_findings("failed_requests", failed_requests(requests, replies)),
-        )
+    def store_weather(self) -> dict[str, int]:
+        """Fetch the next three days for every site, append them, and say how that went."""
+        return self._journal.note_once("weather-figures", self._load_weather)
 
     def publish_forecast(self) -> DataFrame:
         """Train on the stored tables and append tomorrow's hours to the forecast table.
@@ -97,13 +101,45 @@ class DailyRun:
         weather = self._catalog.table("weather")
         self._journal.append_once("append-weather", weather, rows, WEATHER_KEY, "loadtime")
 
-    def _forecast(self) -> DataFrame:
+    def _load_weather(self) -> dict[str, int]:
+        sites, aliases = self._catalog.read("sites"), self._catalog.read("aliases")
+        requests = plan_series_requests(sites, [self._clock.run_date])
+        service = self._service or self._recorded_service()
+        replies = self._journal.compute_once("replies", lambda: service.replies(requests))
+        sinks = self._append_weather, partial(self.report.add_findings, "rejected_replies")
+        judged, _ = run_concurrently(
+            self._catalog.spark,
+            lambda: ingest_weather(replies, sites, aliases, *sinks, self.report),
+            lambda: self.report.add_findings("failed_requests", failed_requests(requests, replies)),
+        )
+        stored = self.report.figures.get(f"weather of {self._clock.run_date}", {})
+        return site_outcomes(judged, sites).first().asDict() | {
+            "n_rejected": stored.get("n_rejected", 0),
+            "weather_rows": stored.get("n_rows", 0),
+            "weather_units": stored.get("n_units", 0),
+        }
+
+    @cached_property
+    def _inputs(self) -> RunInputs:
+        """The tables as they are once the day's weather is stored."""
+        if not (stored := self._stored_actuals):
+            return ForecastInputs(self._catalog, self._clock)
         inputs = RunInputs(self._catalog, self._clock)
-        if stored := self._stored_actuals:
-            stored.refresh(inputs)
-            actuals = stored.read_for_forecast(self._clock)
-            inputs = RolledUpInputs(self._catalog, self._clock, inputs.meters, actuals)
-        train = partial(train_ensemble, inputs, self._params)
+        stored.refresh(inputs)
+        actuals = stored.read_for_forecast(self._clock)
+        return RolledUpInputs(self._catalog, self._clock, inputs.meters, actuals)
+
+    def _dataset_figures(self) -> dict[str, int]:
+        def count() -> dict[str, int]:
+            unencoded = unencodable_units(self._inputs.horizon_hours)
+            fitted = self._inputs.fitting_hours
+            return {"fit_rows": fitted.count(), "n_unencoded": unencoded.count()}
+
+        return self._journal.note_once("dataset-figures", count)
+
+    def _forecast(self) -> DataFrame:
+        spark, train = self._catalog.spark, partial(train_ensemble, self._inputs, self._params)
         if self.model_folder:
-            train = partial(Ensemble.load_or_train, self._catalog.spark, self.model_folder, train)
-        return forecast_and_audit(inputs, train, self.report, self._uplift)
+            train = partial(Ensemble.load_or_train, spark, self.model_folder, train)
+        forecast = partial(forecast_and_audit, self._inputs, train, self.report, self._uplift)
+        return run_concurrently(spark, forecast, self._dataset_figures)[0]

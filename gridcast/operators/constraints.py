@@ -72,7 +72,9 @@ def constrain_forecast(predictions: Series, uplift: float = UPLIFT) -> DataFrame
     ).drop("trusted", "filled", "def_power")
 
 
-def constrain_stored_runs(forecasts: DataFrame, limits: DataFrame) -> DataFrame:
+def constrain_stored_runs(
+    forecasts: DataFrame, limits: DataFrame, uplift: float = UPLIFT
+) -> DataFrame:
     """Constrain every run in the forecast store, each unit's values in it being one series."""
     raw = forecasts.withColumnRenamed("value", "raw")
     runs, bounds = run_concurrently(
@@ -81,7 +83,7 @@ def constrain_stored_runs(forecasts: DataFrame, limits: DataFrame) -> DataFrame:
         lambda: Lookup(limits),
     )
     bounded = runs.transform(lambda rows: attach_limits(rows, bounds.rows, "dt"))
-    return constrain_forecast(bounded.keep_greatest("raw"))
+    return constrain_forecast(bounded.keep_greatest("raw"), uplift)
 
 
 def format_forecast(rows: DataFrame, loaded_at: datetime, model_id: str = MODEL_ID) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.clock import RunClock
 from gridcast.jobs.inputs import RolledUpInputs, RunInputs, all_actuals
 from gridcast.operators import constraints, forecasts, sketches
+from gridcast.operators.constraints import UPLIFT
 from gridcast.plans.defaults import REPLAYED_RUN, Tables, open_catalog, open_run
 
 
@@ -18,24 +19,25 @@ def blend_forecasts(spark: SparkSession, tables: Tables) -> DataFrame:
     return forecasts.blend_forecasts(open_catalog(spark, tables).read("forecasts"))
 
 
-def _constrained_store(inputs: RunInputs) -> DataFrame:
-    return constraints.constrain_stored_runs(inputs.catalog.read("forecasts"), inputs.limits())
+def _constrained_store(inputs: RunInputs, uplift: float) -> DataFrame:
+    stored = inputs.catalog.read("forecasts")
+    return constraints.constrain_stored_runs(stored, inputs.limits(), uplift)
 
 
 def constrain_forecast(
-    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN, uplift: float = UPLIFT
 ) -> DataFrame:
     """Every stored forecast with negatives clipped, suspect zeros filled and peaks capped."""
-    constrained = _constrained_store(open_run(spark, tables, clock))
+    constrained = _constrained_store(open_run(spark, tables, clock), uplift)
     return constrained.select("gtp", "id_foreca", "load_time", "dt", "ceiling", "value")
 
 
 def constraint_effect(
-    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN, uplift: float = UPLIFT
 ) -> DataFrame:
     """How often the constraints change each model's forecasts, and whether the error falls."""
     inputs = RolledUpInputs.build(open_catalog(spark, tables), clock)
-    return constraints.constraint_effect(_constrained_store(inputs), inputs.rolled_up)
+    return constraints.constraint_effect(_constrained_store(inputs, uplift), inputs.rolled_up)
 
 
 def forecast_errors(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -17,27 +17,33 @@ from gridcast.reporting import Report
 
 
 def build_datasets(
-    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession,
+    tables: Tables,
+    clock: RunClock = REPLAYED_RUN,
+    report: Report | None = None,
 ) -> DataFrame:
     """The run's training and scoring sets in one frame; ``RunInputs`` has them separately."""
     inputs = open_run(spark, tables, clock)
     stacked, _ = run_concurrently(
         spark,
         lambda: stack_datasets(inputs.training, inputs.scoring),
-        lambda: inputs.report_repeated_registry_units(Report(spark)),
+        lambda: inputs.report_repeated_registry_units(report or Report(spark)),
     )
     return stacked.select("dataset", *schemas.TRAINING_ROWS.names)
 
 
 def feature_matrix(
-    spark: SparkSession, tables: Tables, clock: RunClock = REPLAYED_RUN
+    spark: SparkSession,
+    tables: Tables,
+    clock: RunClock = REPLAYED_RUN,
+    report: Report | None = None,
 ) -> DataFrame:
     """The 50 features and the label of every row that is fitted or scored."""
     inputs = open_run(spark, tables, clock)
     stacked, _ = run_concurrently(
         spark,
         lambda: stack_datasets(inputs.fitting_features, inputs.scoring_features),
-        lambda: inputs.report_unencodable_units(Report(spark)),
+        lambda: inputs.report_unencodable_units(report or Report(spark)),
     )
     return stacked.select("dataset", *WEATHER_KEY, "unit_code", "features", LABEL)
 

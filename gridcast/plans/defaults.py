@@ -1,35 +1,24 @@
 """What a plan uses when its caller names only the folder of tables."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from gridcast.clock import RunClock
 from gridcast.jobs.inputs import RunInputs
-from gridcast.model.boosting import PRODUCTION
-from gridcast.model.tuning import SearchBudget
-from gridcast.session import apply_defaults
 from gridcast.sources.catalog import Catalog
 
 # The run that plans replay unless they are given another clock.
 REPLAYED_RUN = RunClock(datetime(2024, 4, 30, 12))
 
-# The production trees, but few of them at a high rate: a fit in seconds instead of hours.
-QUICK_FIT = replace(PRODUCTION, rounds=10, learning_rate=0.4)
-QUICK_STOPPED_FIT = replace(QUICK_FIT, rounds=16)
-QUICK_PATIENCE = 4
-QUICK_SEARCH = SearchBudget(trials=4, rounds=5)
-
 BACKTEST_DAYS = 3
+HOLD_OUT_DAYS = 7
 
 # A folder that holds every table as ``<name>.parquet``, or a catalog of tables kept anywhere.
 Tables = str | Catalog
 
 
 def open_catalog(spark: SparkSession, tables: Tables) -> Catalog:
-    """The catalog that a plan reads. The session gets the SQL defaults that it has not set."""
-    apply_defaults(spark)
     return tables if isinstance(tables, Catalog) else Catalog(spark, tables)
 
 

@@ -4,9 +4,11 @@ from gridcast.plans.ingest_sql import ingested
 from gridcast.plans.metering_sql import RECENT_ENVELOPE, SEASONAL_ENVELOPE, UNIT_CAPACITY
 from gridcast.plans.weather_sql import LATEST_VINTAGE, RUN_INSTANT
 
+_IS_ENCODABLE = "regexp_full_match(gtp, '(GVIE|GKZ|GROZ|[0-9]){1,9}')"
+
 FORECAST_LIMITS = f"""
 SELECT w.gtp, dt, greatest(r.fact, s.fact) AS ceiling, def_power
-FROM (SELECT gtp, datetime_msc AS dt FROM ({LATEST_VINTAGE})) w
+FROM (SELECT gtp, datetime_msc AS dt FROM ({LATEST_VINTAGE}) WHERE {_IS_ENCODABLE}) w
 LEFT JOIN ({RECENT_ENVELOPE}) r ON r.gtp = w.gtp AND r.hour = hour(dt)
 LEFT JOIN ({SEASONAL_ENVELOPE}) s ON s.gtp = w.gtp AND s.hour = hour(dt) AND s.month = month(dt)
 LEFT JOIN ({UNIT_CAPACITY}) c ON c.gtp = w.gtp
@@ -23,7 +25,7 @@ WITH loaded AS ({_TODAYS_WEATHER}), scored AS (
         SELECT gtp, datetime_msc FROM loaded UNION SELECT gtp, datetime_msc FROM ({LATEST_VINTAGE})
     )
     WHERE datetime_msc BETWEEN TIMESTAMP '2024-05-01' AND TIMESTAMP '2024-05-02'
-        AND regexp_full_match(gtp, '(GVIE|GKZ|GROZ|[0-9]){{1,9}}')
+        AND {_IS_ENCODABLE}
 ), stored AS (
     SELECT 'weather' AS target, gtp, false AS added FROM weather
     UNION ALL SELECT 'weather', gtp, true FROM loaded

@@ -1,4 +1,6 @@
-"""Fitting, inspecting and tuning the model. Pass ``boosting.PRODUCTION`` for a full-size fit."""
+"""Fitting, inspecting and tuning the model. A fit with the production settings takes hours."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +12,17 @@ from gridcast.jobs import tune
 from gridcast.jobs.forecast import train_ensemble
 from gridcast.jobs.inputs import RunInputs
 from gridcast.model import boosting
-from gridcast.model.boosting import BoostingParams
+from gridcast.model.boosting import PATIENCE, PRODUCTION, BoostingParams
 from gridcast.model.ensemble import Ensemble
 from gridcast.model.features import LABEL, select_features, training_vectors, with_vector
+from gridcast.model.promotion import PromotedSettings, promote_best_settings
 from gridcast.model.sampling import split_train_validation
 from gridcast.model.tuning import SearchBudget
 from gridcast.model.validation import unseen_unit_errors
 from gridcast.operators.constraints import UPLIFT
 from gridcast.operators.datasets import scoring_set, stack_datasets
 from gridcast.operators.vintages import WEATHER_KEY
-from gridcast.plans.defaults import (
-    QUICK_FIT,
-    QUICK_PATIENCE,
-    QUICK_SEARCH,
-    QUICK_STOPPED_FIT,
-    REPLAYED_RUN,
-    Tables,
-    open_run,
-)
+from gridcast.plans.defaults import HOLD_OUT_DAYS, REPLAYED_RUN, Tables, open_run
 from gridcast.reporting import Report
 from gridcast.sources.scratch import checkpoint, scratch_path
 
@@ -49,7 +44,7 @@ def fit_boosted_trees(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_FIT,
+    params: BoostingParams = PRODUCTION,
 ) -> DataFrame:
     """One fleet-wide model's raw predictions for the rows it was fitted on and for tomorrow."""
     inputs = open_run(spark, tables, clock)
@@ -67,7 +62,7 @@ def predict_ensemble(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_FIT,
+    params: BoostingParams = PRODUCTION,
     uplift: float = UPLIFT,
 ) -> DataFrame:
     """Each bagged member's raw prediction for tomorrow, and their mean times the uplift."""
@@ -81,7 +76,7 @@ def score_saved_ensemble(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_FIT,
+    params: BoostingParams = PRODUCTION,
     output: str | None = None,
 ) -> DataFrame:
     """Save the ensemble to ``output``, load it, and score all three fetched days with both."""
@@ -103,8 +98,8 @@ def fit_early_stopping(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_STOPPED_FIT,
-    patience: int = QUICK_PATIENCE,
+    params: BoostingParams = PRODUCTION,
+    patience: int = PATIENCE,
     output: str | None = None,
 ) -> DataFrame:
     """The learning curve of a fit that stops when the validation error no longer falls.
@@ -122,7 +117,7 @@ def feature_importance(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_FIT,
+    params: BoostingParams = PRODUCTION,
 ) -> DataFrame:
     """The 50 features ranked by how often the model's trees split on them."""
     model = boosting.fit_boosted_trees(_vectors(spark, tables, clock), params)
@@ -133,7 +128,7 @@ def unseen_unit_validation(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    params: BoostingParams = QUICK_FIT,
+    params: BoostingParams = PRODUCTION,
 ) -> DataFrame:
     """Each unit's error under a model that never saw it, as is the case for all unmetered units."""
     return unseen_unit_errors(_vectors(spark, tables, clock), params)
@@ -143,7 +138,28 @@ def tune_model(
     spark: SparkSession,
     tables: Tables,
     clock: RunClock = REPLAYED_RUN,
-    budget: SearchBudget = QUICK_SEARCH,
+    budget: SearchBudget = SearchBudget(),
+    report: Report | None = None,
 ) -> DataFrame:
     """The trials of a parameter search, with the best by training and by validation score."""
-    return tune.tune_model(open_run(spark, tables, clock), budget, Report(spark))
+    return tune.tune_model(open_run(spark, tables, clock), budget, report or Report(spark))
+
+
+def promote_tuned_settings(
+    spark: SparkSession,
+    tables: Tables,
+    clock: RunClock = REPLAYED_RUN,
+    params: BoostingParams = PRODUCTION,
+    budget: SearchBudget = SearchBudget(),
+    hold_out_from: datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Try freshly tuned settings against ``params`` on the newest days, and store the winner.
+
+    By default the last week is held out. Name ``output`` as ``promoted_settings`` in the settings
+    file, and the next runs train with the winner.
+    """
+    rows = open_run(spark, tables, clock).fitting_features
+    store = PromotedSettings(spark, output or scratch_path(spark, "promoted-settings"))
+    hold_out_from = hold_out_from or clock.midnight(-HOLD_OUT_DAYS)
+    return promote_best_settings(rows, hold_out_from, params, budget, store)

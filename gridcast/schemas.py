@@ -106,3 +106,15 @@ FORECAST_ERRORS = columns(
 DAILY_METRICS = columns(
     id_foreca=STRING, target_date=DATE, n_rows=LONG, n_units=LONG, rmse=DOUBLE, mae=DOUBLE
 )
+RUN_LOG = columns(
+    run_instant=TIME,
+    n_loaded=LONG,
+    n_failed=LONG,
+    n_rejected=LONG,
+    weather_rows=LONG,
+    weather_units=LONG,
+    fit_rows=LONG,
+    n_unencoded=LONG,
+    forecast_rows=LONG,
+    forecast_units=LONG,
+)

@@ -17,10 +17,13 @@ from pyspark.sql import SparkSession
 from gridcast import schemas
 from gridcast.clock import RunClock
 from gridcast.model.boosting import PRODUCTION, BoostingParams
+from gridcast.model.promotion import PromotedSettings
+from gridcast.model.tuning import SearchBudget
 from gridcast.operators.constraints import UPLIFT
 from gridcast.sources.catalog import Catalog
 from gridcast.sources.jdbc import Database, SqlTable
 from gridcast.sources.tables import DailyTable, FileTable, Table
+from gridcast.sources.upsert import UnitLayout
 from gridcast.sources.weather_service import HttpService
 
 
@@ -38,8 +41,11 @@ class Settings:
     folder: str
     work_folder: str | None = None
     stored_actuals: str | None = None
+    promoted_settings: str | None = None
     uplift: float = UPLIFT
     model: Mapping[str, Any] = field(default_factory=dict)
+    search: Mapping[str, Any] = field(default_factory=dict)
+    streams: Mapping[str, Any] = field(default_factory=dict)
     tables: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     databases: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
     weather_service: Mapping[str, Any] = field(default_factory=dict, repr=False)
@@ -52,6 +58,20 @@ class Settings:
     def boosting(self) -> BoostingParams:
         return replace(PRODUCTION, **self.model)
 
+    @property
+    def budget(self) -> SearchBudget:
+        return replace(SearchBudget(rounds=self.boosting.rounds), **self.search)
+
+    @property
+    def layout(self) -> UnitLayout:
+        return UnitLayout(**self.streams)
+
+    def current_params(self, spark: SparkSession) -> BoostingParams:
+        """The settings that were promoted last, or else those of the file."""
+        if not self.promoted_settings:
+            return self.boosting
+        return PromotedSettings(spark, self.promoted_settings).newest(self.boosting)
+
     def catalog(self, spark: SparkSession) -> Catalog:
         located = {name: self._table(spark, name) for name in self.tables}
         return Catalog(spark, self.folder, **located)
@@ -67,14 +87,16 @@ class Settings:
         schema = schemas.INPUTS[name]
         match self.tables[name]:
             case {"database": database, "name": sql_name, **options}:
-                return SqlTable(spark, self._database(database), sql_name, schema, **options)
+                return SqlTable(spark, self.database(database), sql_name, schema, **options)
             case {"path": path, "by_day": time, **rest} if not rest:
                 return DailyTable(spark, path, schema, time)
             case {"path": path, **rest} if not rest:
                 return FileTable(spark, path, schema)
         raise ValueError(f"table {name} needs a path, optionally by_day, or a database and a name")
 
-    def _database(self, name: str) -> Database:
+    def database(self, name: str) -> Database:
+        if name not in self.databases:
+            raise ValueError(f"the settings have no database {name}")
         given = self.databases[name]
         options = {key: _with_secrets(str(text)) for key, text in given.get("options", {}).items()}
         return Database(**{**given, "url": _with_secrets(given["url"]), "options": options})
