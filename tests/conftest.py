@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from gridcast.session import create_session
-from tests.odd_fleet import odd_fleet
+from tests.odd_fleet import odd_fleet, sound_readings
 from tests.support import write_tables
 
 settings.register_profile(
@@ -31,8 +31,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.buffer.pageSize": "2m",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
-        # The same fits on every machine, since MLlib samples rows by partition.
-        "spark.default.parallelism": "8",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
@@ -47,6 +45,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -55,6 +55,13 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_fleet())
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd fleet with meters that work, so that nearly all of a model's error is its own."""
+    tables = odd_fleet() | {"readings": sound_readings()}
+    return write_tables(tmp_path_factory.mktemp("learnable"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -18,6 +18,8 @@ DAY = timedelta(days=1)
 METERED = [(1, "GVIE0002", 5000), (2, "GVIE0003", 12000), (3, "GVIE0004", 8000)]
 UNMETERED = ["GKZ00001", "GROZ0001", "GKZV0001", "GVIE0002 ", "gvie0002"]
 LOAD_DAYS = ["02-09", "02-10", "03-29", "04-01", *(f"04-{day}" for day in range(22, 31)), "05-01"]
+METERED_DAYS = [at(day) for day in ("2023-04-02", "2023-05-01", "2024-02-09", "2024-02-10")]
+METERED_DAYS += [at("2024-03-30") + n * DAY for n in (*range(4), *range(23, 35))]
 SUNLIGHT_POSITION = schemas.WEATHER_COLUMNS.index(schemas.SUNLIGHT)
 
 
@@ -49,18 +51,23 @@ def _weather(chance: random.Random) -> list[tuple]:
     return rows
 
 
+def sound_readings() -> list[tuple]:
+    """What the metered plants produced in each half-hour."""
+    return [
+        (channel, moment, round(capacity * sunlight(moment) / 2000 / 25) * 25.0)
+        for channel, _, capacity in METERED
+        for moment in (day + n * HOUR / 2 for day in METERED_DAYS for n in range(48))
+    ]
+
+
 def _readings(chance: random.Random) -> list[tuple]:
-    days = [at(day) for day in ("2023-04-02", "2023-05-01", "2024-02-09", "2024-02-10")]
-    days += [at("2024-03-30") + n * DAY for n in (*range(4), *range(23, 35))]
     rows = []
-    for channel, _, capacity in METERED:
-        for moment in (day + n * HOUR / 2 for day in days for n in range(48)):
-            energy = round(capacity * sunlight(moment) / 2000 / 25) * 25.0
-            value = chance.choices([energy, None, 0.0, -75.0], [88, 6, 4, 2])[0]
-            if chance.random() > 0.06:
-                rows.append((channel, moment, value))
+    for channel, moment, energy in sound_readings():
+        value = chance.choices([energy, None, 0.0, -75.0], [88, 6, 4, 2])[0]
+        if chance.random() > 0.06:
+            rows.append((channel, moment, value))
     for _ in range(400):
-        moment = chance.choice(days) + timedelta(seconds=chance.uniform(0, 86400))
+        moment = chance.choice(METERED_DAYS) + timedelta(seconds=chance.uniform(0, 86400))
         rows.append((chance.randint(4, 14), moment, chance.choice([None, 25.0, 50.0, -150.0])))
     rows += chance.sample(rows, 40)
     rows += [(channel, moment, 12.5) for channel, moment, _ in chance.sample(rows, 40)]

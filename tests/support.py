@@ -14,9 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridcast import schemas
+from gridcast.model.boosting import BoostingParams
 
 N_SERIES = len(schemas.WEATHER_COLUMNS)
 
+# Enough rounds to learn a fleet's output, and just enough to have a model at all.
+QUICK_FIT = BoostingParams(rounds=10, learning_rate=0.4)
+TINY_FIT = BoostingParams(rounds=2, learning_rate=0.4, max_depth=3)
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)

@@ -7,12 +7,14 @@ from hypothesis import strategies as st
 from gridcast import schemas
 from gridcast.operators import aliases as operators
 from gridcast.operators.aliases import (
+    audit_aliases,
     fan_out_aliases,
     missing_alias_history,
     resolve_alias_chains,
     weather_sources,
 )
-from tests.support import at, frame, tuples, weather_row
+from gridcast.plans import ingest
+from tests.support import at, frame, physical_plan, reply_body, tuples, weather_row, write_tables
 
 UNITS = st.sampled_from("ABCDEFG")
 ENTRIES = st.lists(
@@ -112,6 +114,84 @@ def test_a_unit_in_most_entries_makes_no_more_links_than_entries(spark, monkeypa
     assert max(sizes) <= 4 * n
 
 
+def test_loading_a_chain_of_units_with_sites_stays_linear(spark, tmp_path, monkeypatch):
+    n, chance, hours = 2000, random.Random(2), [f"2024-05-01 0{hour}:00" for hour in range(4)]
+    # Some replies are short and some fail, so hours come from different places in the chain.
+    sent = {u: [h for h in hours if chance.random() < 0.7] for u in range(n) if u % 5}
+    bodies = {unit: reply_body(*((hour, unit) for hour in own)) for unit, own in sent.items()}
+    chain = [(unit, f"U{unit - 1}", [f"U{unit}"]) for unit in range(1, n)]
+    folder = write_tables(
+        tmp_path,
+        sites=[(unit, f"U{unit}") for unit in range(n)],
+        aliases=chain,
+        payloads=[(u, u, at("2024-04-30"), 200 if u % 5 else 503, bodies.get(u)) for u in range(n)],
+    )
+    sizes, dedup = [], operators.dedup_keep_last
+    monkeypatch.setattr(
+        operators, "dedup_keep_last", lambda *args: sizes.append(args[0].count()) or dedup(*args)
+    )
+    weather = ingest.ingest_weather(spark, folder)
+    stored = tuples(weather, "gtp", "datetime_msc", schemas.WEATHER_COLUMNS[0])
+    own = [(f"U{unit}", at(hour), unit) for unit in sent for hour in sent[unit]]
+    assert stored == [row[:3] for row in replay(own, chain)]
+    assert max(sizes) < 2.5 * len(stored)
+
+
+def test_no_state_is_ranked_in_one_task(spark):
+    routes = [("hot", [2, 1]), ("hot", [1]), ("hot", [1])]
+    links = frame(spark, routes, "state string, rank array<long>")
+    renumbered = operators._renumbered(links)
+    assert "hashpartitioning" not in physical_plan(renumbered)
+    first, second, third = tuples(renumbered, "rank")
+    assert first == second < third
+
+
+def audit_by_replay(with_sites, entries):
+    held, rows, current = {unit: unit for unit in with_sites}, [], {}
+    for priority, source, takers in sorted(entries):
+        for place, taker in enumerate(takers, 1) if takers else [(0, None)]:
+            flaws = {
+                "no_taker": taker is None,
+                "repeated": taker in takers[: place - 1],
+                "self": taker == source,
+                "no_weather": source not in held,
+            }
+            verdict = next((name for name, applies in flaws.items() if applies), "effective")
+            rows.append([priority, place, source, taker, verdict, None, None, None])
+            if verdict == "effective":
+                if source in current:
+                    current[source][6] = True
+                if taker in current:
+                    current[taker][4], current[taker][7] = "overwritten", priority
+                held[taker], current[taker] = held[source], rows[-1]
+                rows[-1][5:7] = held[source], False
+    return list(map(tuple, rows))
+
+
+def test_the_audit_of_a_hand_worked_list_and_of_tangled_ones(spark):
+    entries = [(1, "B", ["C"]), (2, "A", ["B", "B", "A", None]), (3, "B", ["C"]), (4, "A", ["B"])]
+    by_hand = [
+        (1, 1, "B", "C", "no_weather", None, None, None),
+        (2, 1, "A", "B", "overwritten", "A", True, 4),
+        (2, 2, "A", "B", "repeated", None, None, None),
+        (2, 3, "A", "A", "self", None, None, None),
+        (2, 4, "A", None, "no_taker", None, None, None),
+        (3, 1, "B", "C", "effective", "A", False, None),
+        (4, 1, "A", "B", "effective", "A", False, None),
+    ]
+    chance, with_sites = random.Random(8), ["A"]
+    for fleet in range(200):
+        units = [f"{fleet}{letter}" for letter in "ABCDE"]
+        with_sites += chance.choices(units, k=chance.randrange(3))
+        for _ in range(chance.randrange(15)):
+            takers = chance.choices([*units, None], k=chance.randrange(4))
+            entries.append((len(entries) + 1, chance.choice(units), takers))
+    sites = frame(spark, enumerate(with_sites), schemas.SITES)
+    audit = tuples(audit_aliases(sites, frame(spark, entries, schemas.ALIASES)))
+    assert audit[:7] == by_hand
+    assert audit == audit_by_replay(with_sites, entries)
+
+
 def test_backfill_adds_only_the_hours_that_an_alias_lacks(spark):
     stored = [
         weather_row("A", "2024-04-02 10:00", "2024-03-31", 1.0),

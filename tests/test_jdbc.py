@@ -7,13 +7,14 @@ from py4j.protocol import Py4JJavaError
 
 from gridcast import Catalog, schemas
 from gridcast.jobs.inputs import RunInputs
+from gridcast.plans import datasets_sql, forecasting, forecasting_sql, metering
 from gridcast.plans.defaults import REPLAYED_RUN
+from gridcast.sources import meter_database
 from gridcast.sources.embedded import embedded_database, execute
 from gridcast.sources.jdbc import BATCH_ROWS, Database, SqlTable, scan_query
-from gridcast.sources.meter_database import extract_energy_readings
-from tests.support import at, frame, tuples
-
-METER_TABLES = ("points", "point_params", "readings")
+from gridcast.sources.meter_database import METER_TABLES, extract_energy_readings
+from tests.odd_fleet import odd_fleet
+from tests.support import TINY_FIT, assert_same_table, at, frame, run_sql, tuples, write_tables
 
 
 @pytest.fixture
@@ -78,6 +79,39 @@ def test_a_run_reads_its_meters_from_a_database(spark, meter_tables, odd_tables)
     assert tuples(from_database.actuals(since)) == tuples(from_files.actuals(since))
 
 
+def test_the_database_sends_only_the_readings_that_a_forecast_uses(spark, meter_tables, odd_tables):
+    files = RunInputs(Catalog(spark, odd_tables), REPLAYED_RUN)
+    season = ("dt", REPLAYED_RUN.lookback_start, REPLAYED_RUN.as_of, {5, 12})
+    used = files.readings.read_season(*season).join(files.meters.channels.rows, "id_pp", "semi")
+    sent = RunInputs(Catalog(spark, odd_tables, **meter_tables), REPLAYED_RUN).readings
+    assert tuples(sent.read_season(*season)) == tuples(used)
+
+
+def test_a_filter_that_the_database_reads_differently_is_not_sent(
+    spark, meter_tables, odd_tables, monkeypatch
+):
+    monkeypatch.setattr(meter_database, "GENERATION_POINT_PATTERN", "%{GVIE0003}")
+    from_database = metering.hourly_actuals(spark, Catalog(spark, odd_tables, **meter_tables))
+    assert tuples(from_database) == tuples(metering.hourly_actuals(spark, odd_tables))
+
+
+def test_a_forecast_needs_no_meter_table_outside_the_database(
+    spark, database, meter_tables, odd_tables, tmp_path
+):
+    without_meters = write_tables(tmp_path, **odd_fleet() | dict.fromkeys(METER_TABLES, []))
+    with pytest.raises(ValueError, match="name a database"):
+        forecasting.forecast_from_meter_database(spark, without_meters)
+    options = {"database": database, "params": TINY_FIT}
+    forecast = forecasting.forecast_from_meter_database(spark, without_meters, **options)
+    expected = f"""
+        SELECT f.*, count(d.fact) AS n_train, coalesce(sum(d.fact), 0) AS train_energy, ceiling
+        FROM from_files f JOIN ({forecasting_sql.FORECAST_LIMITS}) USING (gtp, dt)
+        LEFT JOIN ({datasets_sql.DATASETS}) d ON d.gtp = f.gtp AND dataset = 'train' GROUP BY ALL
+    """
+    from_files = forecasting.day_ahead_forecast(spark, odd_tables, params=TINY_FIT).toArrow()
+    assert_same_table(forecast.toArrow(), run_sql(odd_tables, expected, from_files=from_files))
+
+
 def test_a_result_of_the_wrong_type_is_refused(spark, database, meter_tables):
     mistaken = schemas.columns(pointname=schemas.DOUBLE)
     with pytest.raises(ValueError, match="pointname is string, not double"):

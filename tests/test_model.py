@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from gridcast import Catalog
@@ -13,15 +14,14 @@ from gridcast.jobs.tune import tune_model
 from gridcast.model import boosting, features, sampling
 from gridcast.model.ensemble import Ensemble
 from gridcast.model.features import FEATURE_NAMES, training_vectors
+from gridcast.model.promotion import PromotedSettings, promote_best_settings
 from gridcast.model.tuning import SEARCH_SPACE, SearchBudget, draw_parameters, search_params
 from gridcast.model.validation import unseen_unit_errors
-from gridcast.plans import datasets, metering, models
-from gridcast.plans.defaults import QUICK_FIT, REPLAYED_RUN
+from gridcast.plans import datasets, metering, models, streams
+from gridcast.plans.defaults import REPLAYED_RUN
 from gridcast.reporting import Report
 from gridcast.schemas import SUNLIGHT, WEATHER_COLUMNS
-from tests.support import tuples
-
-TINY_FIT = replace(QUICK_FIT, rounds=2, max_depth=3)
+from tests.support import QUICK_FIT, TINY_FIT, at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def inputs(spark, odd_tables):
 
 @pytest.fixture(scope="module")
 def vectors(inputs):
-    return training_vectors(inputs.fitting_features, partitions=2)
+    return training_vectors(inputs.fitting_features)
 
 
 @pytest.fixture(scope="module")
@@ -83,10 +83,10 @@ def test_split_and_resamples_cover_exactly_the_fitted_rows(spark, odd_tables, ve
     assert resampled == [(unit, hour, member) for unit, hour, _ in fitted for member in (1, 2, 3)]
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "sample_tables"])
+@pytest.mark.parametrize("tables", ["learnable_tables", "sample_tables"])
 def test_one_model_learns_the_whole_fleet(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    scored = models.fit_boosted_trees(spark, folder)
+    scored = models.fit_boosted_trees(spark, folder, params=QUICK_FIT)
     identity = ["dataset", "gtp", "datetime_msc", "fact"]
     assert tuples(scored, *identity) == tuples(datasets.feature_matrix(spark, folder), *identity)
     assert_beats_the_mean_tomorrow(spark, folder, scored.where("dataset = 'score'").drop("fact"))
@@ -101,10 +101,11 @@ def test_the_ensemble_is_the_lifted_mean_of_different_members(spark, odd_tables)
     assert set(scored.gtp) == {"GVIE0002", "GVIE0003", "GVIE0004", "GKZ00001", "GROZ0001"}
 
 
-def test_a_saved_ensemble_scores_like_the_fresh_one(spark, odd_tables, tmp_path):
-    scored = models.score_saved_ensemble(spark, odd_tables, output=str(tmp_path))
+def test_a_saved_ensemble_scores_like_the_fresh_one(spark, learnable_tables, tmp_path):
+    options = {"params": QUICK_FIT, "output": str(tmp_path)}
+    scored = models.score_saved_ensemble(spark, learnable_tables, **options)
     assert scored.where("NOT prediction <=> prediction_fresh").isEmpty()
-    assert_beats_the_mean_tomorrow(spark, odd_tables, scored)
+    assert_beats_the_mean_tomorrow(spark, learnable_tables, scored)
     with pytest.raises(FileExistsError):
         Ensemble([]).save(spark, str(tmp_path))
 
@@ -117,7 +118,7 @@ def test_an_ensemble_of_other_features_is_refused(spark, tmp_path):
 
 
 def test_a_fit_does_not_depend_on_how_its_input_was_stored(inputs, vectors):
-    shuffled = training_vectors(inputs.fitting_features.orderBy(F.rand(1)).repartition(5), 2)
+    shuffled = training_vectors(inputs.fitting_features.orderBy(F.rand(1)).repartition(5))
     first, second = (
         tuples(boosting.predict(boosting.fit_boosted_trees(rows, TINY_FIT), vectors), "prediction")
         for rows in (vectors, shuffled)
@@ -125,10 +126,24 @@ def test_a_fit_does_not_depend_on_how_its_input_was_stored(inputs, vectors):
     assert first == second
 
 
-def test_a_large_training_set_gets_more_partitions_than_cores(inputs, vectors, monkeypatch):
+def test_a_fit_does_not_depend_on_the_cores_at_hand(spark, odd_tables, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        for setting in ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"):
+            session.conf.set(setting, cores)
+        return tuples(models.fit_boosted_trees(session, odd_tables, params=TINY_FIT))
+
+    monkeypatch.setattr(features, "MAX_PARTITION_ROWS", 100)
+    assert predictions(2) == predictions(13)
+
+
+def test_partitions_follow_from_the_rows_and_stay_bounded(inputs, vectors, monkeypatch):
+    assert [features.partitions_for(n) for n in (0, 50_000, 10**9)] == [1, 8, 3001]
+    assert all(10**n / features.partitions_for(10**n) < 500_000 for n in range(14))
     monkeypatch.setattr(features, "MAX_PARTITION_ROWS", 20)
     spread = training_vectors(inputs.fitting_features)
-    assert spread.rdd.getNumPartitions() == math.ceil(vectors.count() / 20)
+    assert spread.rdd.getNumPartitions() == features.partitions_for(vectors.count()) > 8
     assert tuples(spread, "gtp", "datetime_msc") == tuples(vectors, "gtp", "datetime_msc")
 
 
@@ -145,6 +160,27 @@ def test_patience_counts_from_the_earliest_best_round(errors, expected):
     assert boosting.stopping_point(errors, patience=2) == expected
 
 
+@pytest.mark.parametrize(
+    ("tried", "best", "expected"),
+    [([800], 799, 3200), ([800], 700, 900), ([800, 900], 810, 3600), ([800, 3200], 3100, 3300)],
+)
+def test_a_stalled_fit_is_extended_just_far_enough_once(tried, best, expected):
+    assert boosting.next_budget(tried, best, patience=200) == expected
+
+
+def test_the_best_round_beats_the_mean_on_the_validation_side(spark, learnable_tables):
+    curve = models.fit_early_stopping(spark, learnable_tables, params=QUICK_FIT, patience=2)
+    split = datasets.split_train_validation(spark, learnable_tables)
+    mean = split.where("is_train").agg(F.avg("fact")).first()[0]
+    baseline = error_of(split.where("NOT is_train").withColumn("prediction", F.lit(mean)))
+    assert curve.where("is_best").first().valid_rmse < 0.7 * baseline
+
+
+def test_streamed_predictions_beat_the_mean(spark, learnable_tables):
+    scored = streams.stream_score_weather(spark, learnable_tables, params=QUICK_FIT)
+    assert_beats_the_mean_tomorrow(spark, learnable_tables, scored)
+
+
 def test_early_stopping_keeps_the_model_of_its_best_round(vectors):
     split = sampling.split_train_validation(vectors)
     overeager = replace(TINY_FIT, rounds=60, learning_rate=1.0)
@@ -171,7 +207,8 @@ def test_the_learning_curve_marks_its_best_round(spark, odd_tables):
 
 
 def test_sunlight_is_the_most_used_feature(spark, odd_tables):
-    ranked = models.feature_importance(spark, odd_tables).toPandas().set_index("feature")
+    ranked = models.feature_importance(spark, odd_tables, params=QUICK_FIT).toPandas()
+    ranked = ranked.set_index("feature")
     assert tuple(ranked.sort_values("feature_no").index) == FEATURE_NAMES
     assert ranked.split_rank[SUNLIGHT] == 1
     assert ranked.n_splits[list(WEATHER_COLUMNS[3:5])].tolist() == [0, 0]
@@ -213,10 +250,52 @@ def test_a_search_repeats_its_draws_and_reports_the_best(spark, inputs):
     assert report.figures["parameter importance"].keys() == SEARCH_SPACE.keys()
 
 
-def test_the_first_trial_is_the_production_model_and_lies_in_the_space():
-    first = draw_parameters(seed=9, trial=0)
-    assert replace(boosting.PRODUCTION, **first) == boosting.PRODUCTION
-    assert all(first[name] in values for name, values in SEARCH_SPACE.items())
+def test_every_trial_is_drawn_from_the_space_the_first_too():
+    draws = [draw_parameters(seed, trial=0) for seed in range(5)]
+    assert len({tuple(drawn.values()) for drawn in draws}) == 5
+    assert all(drawn[name] in values for drawn in draws for name, values in SEARCH_SPACE.items())
+
+
+def test_a_trial_stops_when_its_validation_error_rises(vectors, monkeypatch):
+    fitted, fit = [], boosting.fit_boosted_trees
+    monkeypatch.setattr(
+        boosting, "fit_boosted_trees", lambda rows, p: fitted.append(p.rounds) or fit(rows, p)
+    )
+    split = sampling.split_train_validation(vectors)
+    seed = next(n for n in range(99) if draw_parameters(n, 0)["min_child_weight"] < 20)
+    # Validation labels that the first tree meets exactly, so that no later round can gain.
+    one_round = replace(QUICK_FIT, rounds=1, **draw_parameters(seed, 0))
+    first_tree = fit(split.where("is_train"), one_round)
+    rigged = boosting.predict(first_tree, split, "guess")
+    rigged = rigged.withColumn("fact", F.expr("if(is_train, fact, guess)"))
+    (trial,) = search_params(rigged, SearchBudget(trials=1, patience=2), seed).collect()
+    assert (trial.n_rounds, fitted) == (1, [8])
+
+
+def test_what_predicts_unseen_days_best_is_promoted(spark, odd_tables, inputs, tmp_path):
+    budget, start = SearchBudget(trials=2, rounds=2), at("2024-04-28")
+    options = dict(params=TINY_FIT, budget=budget, hold_out_from=start, output=str(tmp_path))
+    table = models.promote_tuned_settings(spark, odd_tables, **options).toPandas()
+    assert table.candidate.tolist() == ["current", "best_train", "best_valid"]
+    assert table.index[table.is_chosen].tolist() == [table.rmse.idxmin()]
+    (winner,) = table[table.is_chosen][list(SEARCH_SPACE)].to_dict("records")
+    assert PromotedSettings(spark, str(tmp_path)).newest(None) == replace(TINY_FIT, **winner)
+
+    is_late = F.expr(f"datetime_msc >= TIMESTAMP_NTZ '{start}'")
+    earlier, later = inputs.fitting_features.where(~is_late), inputs.fitting_features.where(is_late)
+    model = boosting.fit_boosted_trees(training_vectors(earlier), TINY_FIT)
+    scored = boosting.predict(model, features.with_vector(later))
+    scored = scored.withColumn("mean", F.lit(earlier.agg(F.avg("fact")).first()[0]))
+    expected = [earlier.count(), later.count(), error_of(scored, "mean"), error_of(scored)]
+    current = table.loc[0, ["n_fit", "n_test", "baseline_rmse", "rmse"]]
+    assert current.tolist() == pytest.approx(expected)
+
+
+def test_nothing_is_promoted_without_held_out_hours(spark, inputs, tmp_path):
+    store = PromotedSettings(spark, str(tmp_path))
+    rows, never = inputs.fitting_features, at("2030-01-01")
+    assert promote_best_settings(rows, never, TINY_FIT, SearchBudget(), store).isEmpty()
+    assert store.newest(QUICK_FIT) == QUICK_FIT
 
 
 def test_no_trial_starts_after_the_deadline(vectors):

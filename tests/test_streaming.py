@@ -1,7 +1,6 @@
 """Each stream gets its rows in shuffled pieces, is broken off, and must still end up right."""
 
 import random
-from dataclasses import replace
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -12,12 +11,15 @@ from gridcast import Catalog, schemas
 from gridcast.jobs.inputs import open_meters
 from gridcast.operators.datasets import unit_capacity
 from gridcast.plans import ingest_sql, streams, streams_sql
-from gridcast.plans.defaults import QUICK_FIT, REPLAYED_RUN
+from gridcast.plans.defaults import REPLAYED_RUN
 from gridcast.sources.records import RecordFolder
+from gridcast.sources.tables import DailyTable
+from gridcast.sources.upsert import UnitLayout
 from gridcast.streaming.metering import SeasonalEnvelopeStream
 from gridcast.streaming.training import TrainingRowsStream
 from tests.odd_fleet import odd_fleet
 from tests.support import (
+    TINY_FIT,
     arrow_table,
     assert_same_table,
     at,
@@ -113,7 +115,7 @@ def test_replies_that_arrive_again_add_nothing(spark, odd_tables, tmp_path, monk
 def test_a_late_negative_reading_lowers_a_maximum(spark, tmp_path, period):
     feed = Feed(tmp_path / "tables", ["readings"])
     catalog = Catalog(spark, feed.path)
-    job = SeasonalEnvelopeStream(spark, f"{tmp_path}/job", open_meters(catalog), period)
+    job = SeasonalEnvelopeStream(spark, f"{tmp_path}/job", open_meters(catalog), UnitLayout(period))
     query = job.start(catalog.stream("readings"), every="100 milliseconds")
     try:
         for readings, maximum in (
@@ -128,6 +130,38 @@ def test_a_late_negative_reading_lowers_a_maximum(spark, tmp_path, period):
         query.stop()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rewritten"),
+    [
+        (streams.stream_hourly_actuals, "hourly_sums", "to_date(hour_start) = '2024-04-25'"),
+        (streams.stream_seasonal_envelope, "envelope", "month = 4"),
+        (streams.stream_training_rows, "training", "to_date(datetime_msc) = '2024-04-25'"),
+    ],
+)
+def test_one_late_reading_rewrites_one_bucket_of_one_period(spark, tmp_path, job, table, rewritten):
+    feed, output = Feed(tmp_path / "tables", ["readings"]), tmp_path / "job"
+    feed.deliver("readings", feed.tables["readings"])
+    job(spark, feed.path, str(output))
+    before = set(output.glob(f"{table}/**/*.parquet"))
+    feed.deliver("readings", [(2, at("2024-04-25 12:10"), 70)])
+    after = job(spark, feed.path, str(output)).withColumn("bucket", UnitLayout().bucket())
+
+    (file,) = set(output.glob(f"{table}/**/*.parquet")) - before
+    bucket = after.where("gtp = 'GVIE0003'").first().bucket
+    expected = after.where(rewritten).where(f"bucket = {bucket}").drop("bucket", "fact")
+    assert tuples(spark.read.parquet(str(file)), *expected.columns) == tuples(expected)
+    assert 0 < expected.count() < after.where(rewritten).count()
+
+
+def test_forecast_metrics_read_no_day_between_those_of_a_batch(spark, odd_tables, tmp_path):
+    by_day = DailyTable(spark, f"{tmp_path}/readings", schemas.READINGS, "dt")
+    by_day.append(Catalog(spark, odd_tables).read("readings"))
+    (between,) = tmp_path.glob("readings/load_date=2024-04-23/*.parquet")
+    between.write_text("deliberately damaged for the test")
+    metrics = streams.stream_forecast_metrics(spark, Catalog(spark, odd_tables, readings=by_day))
+    assert_same_table(metrics.toArrow(), run_sql(odd_tables, streams_sql.DAILY_METRICS))
+
+
 def test_a_late_reading_can_take_a_training_row_away(spark, tmp_path):
     feed = Feed(tmp_path / "tables", ["weather", "readings"])
     catalog = Catalog(spark, feed.path)
@@ -146,7 +180,7 @@ def test_a_late_reading_can_take_a_training_row_away(spark, tmp_path):
 
 def test_scoring_resumes_with_the_same_model(spark, tmp_path, monkeypatch):
     feed = Feed(tmp_path / "tables", ["weather"])
-    options = {"params": replace(QUICK_FIT, rounds=2, max_depth=3), "output": f"{tmp_path}/job"}
+    options = {"params": TINY_FIT, "output": f"{tmp_path}/job"}
     feed.deliver("weather", feed.tables["weather"])
     first = tuples(streams.stream_score_weather(spark, feed.path, **options))
     late = [row for row in feed.tables["weather"] if row[2] > REPLAYED_RUN.as_of]
