@@ -5,8 +5,11 @@ weights from them. Nothing is pruned. The models are class-based: a language's f
 for themselves, and any other word for its shape. So they measure whether a text is built like the
 language's prose, not whether its topic is common.
 
-An n-gram is one long: the number of its language above twelve bits for each symbol. Its context is
-the same long with the last symbol zeroed.
+Rows name a ``half``, 0 or 1, and each half of a language has a model of its own. Scoring a text
+with the other half's keeps it from looking familiar merely because it was counted.
+
+An n-gram is one long: the number of its model above twelve bits for each symbol. Its context is the
+same long with the last symbol zeroed.
 """
 
 from dataclasses import dataclass
@@ -27,7 +30,7 @@ MAX_LANGUAGES = 255
 MAX_BROADCAST_ENTRIES = 5_000_000
 
 _SYMBOL_BITS = 12
-_LANGUAGE_SHIFT = 48
+_MODEL_SHIFT = 48
 _BEGIN, _END, _FIRST_SHAPE = 1, 2, 3
 
 # A word's shape is the kind of its first and of its last byte, and its length in steps of three.
@@ -66,7 +69,7 @@ class Vocabulary:
         padded[padded_offsets[1:] - 1] = _END
         sizes = words.counts + 1
         places = arrays.ranges(padded_offsets[:-1] + order - 1, sizes)
-        grams = np.repeat(languages << _LANGUAGE_SHIFT, sizes)
+        grams = np.repeat((2 * languages + batch["half"].to_numpy()) << _MODEL_SHIFT, sizes)
         for back in range(order):
             grams |= padded[places - back] << (_SYMBOL_BITS * back)
         return grams, sizes
@@ -110,8 +113,8 @@ def _find_vocabulary(rows: DataFrame, min_share: float, min_documents: int) -> V
 
 
 def _suffix_mask(length: int) -> int:
-    """The bits of an n-gram that hold its language and its last ``length`` symbols."""
-    return -1 << _LANGUAGE_SHIFT | (1 << _SYMBOL_BITS * length) - 1
+    """The bits of an n-gram that hold its model and its last ``length`` symbols."""
+    return -1 << _MODEL_SHIFT | (1 << _SYMBOL_BITS * length) - 1
 
 
 _CONTEXT_MASK = -1 << _SYMBOL_BITS
@@ -120,10 +123,10 @@ _CONTEXT_MASK = -1 << _SYMBOL_BITS
 def _discounted(counts: DataFrame) -> DataFrame:
     """Each n-gram's discounted ``share`` of its context, and the mass that this leaves over.
 
-    Discounts for counts of 1, 2 and more come from the counts of counts of the language and order.
+    Discounts for counts of 1, 2 and more come from the counts of counts of the model and order.
     Where there are too few n-grams for that, they are half the count.
     """
-    counts = counts.withColumn("language", F.shiftright("gram", _LANGUAGE_SHIFT))
+    counts = counts.withColumn("model", F.shiftright("gram", _MODEL_SHIFT))
     n = {count: F.count_if(F.col("n") == count) for count in range(1, 5)}
 
     def discount(count: int) -> Column:
@@ -131,13 +134,13 @@ def _discounted(counts: DataFrame) -> DataFrame:
         estimate = count - (count + 1) * scale * F.try_divide(n[count + 1], n[count])
         return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
-    discounts = counts.groupBy("language", "length").agg(
+    discounts = counts.groupBy("model", "length").agg(
         F.array(*map(discount, (1, 2, 3))).alias("discounts")
     )
     taken = F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))
     # A context has at most one row for each symbol.
     context = Window.partitionBy(F.col("gram").bitwiseAND(_CONTEXT_MASK))
-    return counts.join(F.broadcast(discounts), ["language", "length"]).select(
+    return counts.join(F.broadcast(discounts), ["model", "length"]).select(
         "gram",
         "length",
         ((F.col("n") - taken) / F.sum("n").over(context)).alias("share"),
@@ -167,17 +170,17 @@ class KneserNey:
         min_share: float = 1e-3,
         min_documents: int = 20,
     ) -> "KneserNey":
-        """Count all of ``text`` by ``lang``. The model lasts as long as the workspace.
+        """Count all of ``text`` by ``lang`` and ``half``. The model lasts as long as the workspace.
 
         A word is frequent if it makes up ``min_share`` of its language and occurs ``min_documents``
         times. Languages with fewer documents than that, those beyond the ``MAX_LANGUAGES`` largest,
         and a null ``lang`` share one model.
         """
-        if not 1 <= order <= _LANGUAGE_SHIFT // _SYMBOL_BITS:
-            raise ValueError(f"the order lies between 1 and {_LANGUAGE_SHIFT // _SYMBOL_BITS}")
+        if not 1 <= order <= _MODEL_SHIFT // _SYMBOL_BITS:
+            raise ValueError(f"the order lies between 1 and {_MODEL_SHIFT // _SYMBOL_BITS}")
         if min_share * (2**_SYMBOL_BITS - _FIRST_WORD) < 1:
             raise ValueError(f"min_share is at least 1/{2**_SYMBOL_BITS - _FIRST_WORD}")
-        rows = rows.select("text", "lang")
+        rows = rows.select("text", "lang", "half")
         vocabulary = _find_vocabulary(rows, min_share, min_documents)
 
         def count_ngrams(batch: pa.RecordBatch) -> Columns:
@@ -194,8 +197,8 @@ class KneserNey:
         tagged = (table.withColumn("length", F.lit(length)) for length, table in counts.items())
         shares = workspace.store(_discounted(reduce(DataFrame.union, tagged)))
 
-        languages = np.arange(len(vocabulary.n_symbols)) << _LANGUAGE_SHIFT
-        uniform = pa.table({"suffix": languages, "lower": 1 / vocabulary.n_symbols})
+        models = np.arange(2 * len(vocabulary.n_symbols)) << _MODEL_SHIFT
+        uniform = pa.table({"suffix": models, "lower": 1 / vocabulary.n_symbols.repeat(2)})
         lower, weights = rows.sparkSession.createDataFrame(uniform), []
         for length in range(1, order + 1):
             level = shares.where(F.col("length") == length).withColumn("suffix", suffix(length - 1))
@@ -239,7 +242,7 @@ class KneserNey:
             own = {"content": batch["content"], "language": languages, "n": sizes, "total": totals}
             return {**describe(batch), **own}
 
-        content = F.to_binary(F.md5(F.to_json(F.struct("lang", "text"))), F.lit("hex"))
+        content = F.to_binary(F.md5(F.to_json(F.struct("lang", "half", "text"))), F.lit("hex"))
         rows = rows.withColumn("content", F.lit(None).cast("binary") if fits else content)
         schema = f"{described}, content binary, language long, n long, total double"
         scored = map_texts(rows, work, schema)
@@ -267,7 +270,7 @@ class KneserNey:
             contents = batch["content"].take(uses["text"])
             return {"content": contents, "key": uses["key"], "n": uses["count_all"]}
 
-        distinct = rows.select("content", "lang", "text").distinct()
+        distinct = rows.select("content", "lang", "half", "text").distinct()
         uses = map_texts(distinct, count_keys, "content binary, key long, n long", 2**19)
         by_content = uses.join(self.weights, "key").groupBy("content")
         total = F.sum(F.col("n") * F.col("weight").cast("double"))

@@ -35,17 +35,19 @@ def apply_quality_rules(
     The others are kept if their ``perplexity`` under a Kneser-Ney model of their ``lang`` lies
     between ``lower_band`` and ``upper_band``. Lists and boilerplate fall below, garbled text above.
     The bands lie ``spreads`` interquartile ranges of the logarithm from the language's median, and
-    at least a factor of ``min_factor``: a clean corpus loses nothing. Model and bands cover all
-    documents. Rare languages and a null ``lang`` share one model and one pair of bands.
+    at least a factor of ``min_factor``: a clean corpus loses nothing. Counts and bands cover all
+    documents, each being scored by the half of them that holds no copy of it. Rare languages and a
+    null ``lang`` share one model and one pair of bands.
 
     Null and empty texts have no words and fail. Repeated rows are each counted and judged. Rows
     without a ``doc_id`` are left out.
     """
-    rows = documents(docs, "lang")
+    rows, half = documents(docs, "lang"), F.pmod(F.xxhash64("text"), F.lit(2))
     measures = ", ".join(f"{name} long" for name in ["doc_id", *_MEASURES])
     with Workspace(docs.sparkSession, "kneser-ney") as workspace:
-        model = KneserNey.fit(rows, workspace, order)
-        scored = keep(model.score(rows, _measure, measures), "perplexities")
+        model = KneserNey.fit(rows.withColumn("half", half), workspace, order)
+        crossed = rows.withColumn("half", 1 - half)
+        scored = keep(model.score(crossed, _measure, measures), "perplexities")
 
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     scored = scored.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
