@@ -11,6 +11,9 @@ DOCUMENT_COLUMNS = {
     "n_chars": "long",
 }
 
+# A broadcast table of ids takes several times the room of the ids themselves.
+MAX_BROADCAST_ID_BYTES = 16 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

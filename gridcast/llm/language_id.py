@@ -62,7 +62,7 @@ def _count_ngrams(codes: np.ndarray, groups: np.ndarray, longest: int) -> tuple[
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language, the sorted hashes of its ``size`` most frequent n-grams and their ranks."""
+    """By language: the sorted hashes of its ``size`` most frequent n-grams, and their ranks."""
 
     profiles: dict[str, tuple[np.ndarray, np.ndarray]]
     size: int
@@ -93,7 +93,8 @@ class LanguageProfiles:
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         profiles = {
-            lang: (np.array(hashes, np.uint64), np.array(ranks) - 1) for lang, hashes, ranks in found
+            lang: (np.array(hashes, np.uint64), np.array(ranks) - 1)
+            for lang, hashes, ranks in found
         }
         return cls(profiles, size, longest)
 

@@ -156,5 +156,6 @@ class Lattice:
             for edge in reversed(range(entering[node], entering[node + 1])):
                 start, total = starts[edge], gained + weights[edge]
                 promise = total + forward[start] + before[place]
-                heappush(queue, (-promise, next(ages), place, start, total, (place, ids[edge], tail)))
+                longer = (place, ids[edge], tail)
+                heappush(queue, (-promise, next(ages), place, start, total, longer))
         return paths

@@ -10,8 +10,8 @@ Training visits every token once. The documents are dealt over a few steps; in e
 train a copy of the network side by side, and Spark averages the copies.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,7 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class _Symbols:
-    """The frequent words as sorted hashes, and the smoothed count of all that each symbol covers."""
+    """The frequent words as sorted hashes, and the smoothed count of what each symbol covers."""
 
     frequent: np.ndarray
     n_endings: int
@@ -118,7 +118,8 @@ def score_documents(
 def _tokens(texts: arrays.ArrowColumn, n_endings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of each token and the symbol of its ending; the number of tokens of each text."""
     words = Words(texts, lower=True)
-    tails = span_hashes(words.data, np.maximum(words.ends - _ENDING_BYTES, words.starts), words.ends)
+    tail_starts = np.maximum(words.ends - _ENDING_BYTES, words.starts)
+    tails = span_hashes(words.data, tail_starts, words.ends)
     endings = 1 + (tails % np.uint64(n_endings)).astype(np.int64)
     ends = words.offsets[1:]
     return np.insert(words.hashes, ends, _END), np.insert(endings, ends, _END), words.counts + 1
@@ -156,28 +157,25 @@ def _train(
     training: DataFrame, symbols: _Symbols, settings: NetworkSettings, n_shards: int
 ) -> LogBilinear:
     noise = symbols.masses / symbols.masses.sum()
+
+    def train_copy(start: LogBilinear, rate: float, shard: pa.Table) -> Columns:
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        hashes, endings, sizes = _tokens(shard["text"], settings.endings)
+        targets = symbols.of(*np.unique(hashes, return_inverse=True), endings)
+        random = np.random.default_rng([settings.seed, shard["shard"][0].as_py()])
+        contexts = _contexts(targets, sizes, settings.context)
+        parameters = start.trained(contexts, targets, noise, rate, random).parameters
+        multiples = np.rint(parameters / _RESOLUTION).astype(np.int64)
+        return {"place": np.arange(len(multiples)), "multiple": multiples}
+
     network = LogBilinear.initial(noise, settings.context, settings.width, settings.seed)
-    for step, rows in enumerate(_deal(training, settings.steps, n_shards)):
-        rate = settings.learning_rate * (1 - step / settings.steps)
-
-        def train_copy(shard: pa.Table, start: LogBilinear = network, rate: float = rate) -> Columns:
-            shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            hashes, endings, sizes = _tokens(shard["text"], settings.endings)
-            targets = symbols.of(*np.unique(hashes, return_inverse=True), endings)
-            random = np.random.default_rng([settings.seed, shard["shard"][0].as_py()])
-            contexts = _contexts(targets, sizes, settings.context)
-            parameters = start.trained(contexts, targets, noise, rate, random).parameters
-            multiples = np.rint(parameters / _RESOLUTION).astype(np.int64)
-            return {"place": np.arange(len(multiples)), "multiple": multiples}
-
-        copies = map_groups(rows, ["shard"], train_copy, "place int, multiple long")
-        mean = (F.sum("multiple") / F.count("*") * _RESOLUTION).cast("float").alias("mean")
+    per_step = -(-n_shards // settings.steps)
+    dealt = training.withColumn("shard", shard_number(per_step * settings.steps, "doc_id"))
+    mean = (F.sum("multiple") / F.count("*") * _RESOLUTION).cast("float").alias("mean")
+    for step in range(settings.steps):
+        train = partial(train_copy, network, settings.learning_rate * (1 - step / settings.steps))
+        rows = dealt.where(F.col("shard") % settings.steps == step)
+        copies = map_groups(rows, ["shard"], train, "place int, multiple long")
         if len(means := copies.groupBy("place").agg(mean).toArrow()):
             network = replace(network, parameters=means.sort_by("place")["mean"].to_numpy())
     return network
-
-
-def _deal(rows: DataFrame, n_steps: int, n_shards: int) -> Iterator[DataFrame]:
-    """The rows of each step, in shards."""
-    numbered = rows.withColumn("shard", shard_number(-(-n_shards // n_steps) * n_steps, "doc_id"))
-    return (numbered.where(F.col("shard") % n_steps == step) for step in range(n_steps))

@@ -80,7 +80,11 @@ class LogBilinear:
         return model
 
     def gradient(
-        self, contexts: np.ndarray, targets: np.ndarray, decoys: np.ndarray, noise_logits: np.ndarray
+        self,
+        contexts: np.ndarray,
+        targets: np.ndarray,
+        decoys: np.ndarray,
+        noise_logits: np.ndarray,
     ) -> np.ndarray:
         """The slope of the log-likelihood of telling the targets from decoys drawn from noise.
 

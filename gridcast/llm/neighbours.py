@@ -30,7 +30,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows with an id and a finite vector other than zero."""
     rows = pick(vectors, vec_id="long", embedding="array<double>")
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    has_direction = F.exists("embedding", lambda x: x != 0)
+    return rows.where(F.col("vec_id").isNotNull() & finite & has_direction)
 
 
 def _matrix(column: arrays.ArrowColumn, width: int) -> np.ndarray:
@@ -182,7 +183,8 @@ class MultiIndex:
             "query_id long, vec_id long, score double",
         )
         pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 

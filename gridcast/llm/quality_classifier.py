@@ -93,7 +93,8 @@ def classify_quality(
     value of its own. Repeated rows are each scored, and rows without a ``doc_id`` left out.
     """
     rows = documents(docs, "lang", "source", "n_chars")
-    described = keep(map_texts(rows, _describe, "doc_id long, content binary, page binary"), "views")
+    both_views = map_texts(rows, _describe, "doc_id long, content binary, page binary")
+    described = keep(both_views, "views")
     marked = described.join(binary_labels(labels, "quality"), "doc_id", "left")
     with Workspace(docs.sparkSession, "co-training") as workspace:
         views, blend = _co_train(workspace.store(marked), settings)

@@ -85,7 +85,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
 
 
-def best_segmentations(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def best_segmentations(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """The three best SentencePiece encodings of every document, each decoded again as a check."""
     model = tokenizer_path("piece_bpe_32k.model", tokenizers)
     return encode_n_best(read_table(spark, folder, "documents"), model, n=3)

@@ -61,13 +61,15 @@ def _spell(id_lists: pa.Array, pieces: Pieces) -> pa.Array:
     data, piece_offsets = arrays.unpack(spellings.take(np.minimum(ids, len(pieces.spellings))))
     n_ids = pc.list_value_length(id_lists).fill_null(0).to_numpy()
     spelled = arrays.pack(data, piece_offsets[arrays.offsets_of(n_ids)])
-    return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
+    without_first = pc.binary_replace_slice(spelled, 0, 1, "")
+    return pc.if_else(pc.starts_with(spelled, " "), without_first, spelled)
 
 
 def _encode(batch: pa.RecordBatch, pieces: Pieces, n: int) -> Columns:
     data, bounds = arrays.unpack(batch["text"])
     filled = np.diff(bounds) > 0
-    data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + arrays.offsets_of(filled)
+    data = np.insert(data, bounds[:-1][filled], ord(" "))
+    bounds = bounds + arrays.offsets_of(filled)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~pieces.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[bounds] = True

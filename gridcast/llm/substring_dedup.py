@@ -141,7 +141,7 @@ def _extend_repeats(candidates: Shards, length: int, longer: int) -> DataFrame:
 def _earliest(
     hashes: np.ndarray, more_hashes: np.ndarray, doc_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Group windows by both hashes: a member and the least id of each group, and who is in which."""
+    """Group windows by both hashes: a member and the least id of each group; who is in which."""
     order = np.lexsort((more_hashes, hashes))
     offsets = arrays.run_offsets(hashes[order], more_hashes[order])
     groups = np.empty(len(order), np.int64)

@@ -43,7 +43,7 @@ def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Tab
             values = values.view(np.int64)
         return pa.array(values, kind)
 
-    return lambda columns: pa.table([convert(columns[f.name], f.type) for f in fields], fields.names)
+    return lambda columns: pa.table({f.name: convert(columns[f.name], f.type) for f in fields})
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.sources.records import remove_folder
 from gridcast.sources.scratch import scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,6 +47,4 @@ class Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
-        context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(self._spark, self._folder)
