@@ -7,7 +7,7 @@ the documents that the one before has kept, and its result is stored before the
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.corpus import DOCUMENT_COLUMNS, pick, read_table
+from gridcast.llm.corpus import DOCUMENT_COLUMNS, MAX_BROADCAST_ID_BYTES, pick, read_table
 from gridcast.llm.jaccard_join import similar_groups
 from gridcast.llm.quality_classifier import classify_quality
 from gridcast.llm.quality_rules import apply_quality_rules
@@ -16,13 +16,10 @@ from gridcast.llm.substring_dedup import remove_repeated_passages
 from gridcast.llm.workspace import Workspace, keep
 from gridcast.operators.lookup import Lookup
 
-# A broadcast table of ids takes several times the room of the ids themselves.
-_MAX_BROADCAST_BYTES = 16 * 2**20
-
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents that have a ``doc_id`` of which no row was rejected."""
-    ids = Lookup(rejected.select("doc_id"), _MAX_BROADCAST_BYTES).rows
+    ids = Lookup(rejected.select("doc_id"), MAX_BROADCAST_ID_BYTES).rows
     return pick(docs, **DOCUMENT_COLUMNS).dropna(subset="doc_id").join(ids, "doc_id", "anti")
 
 
