@@ -72,9 +72,9 @@ class Lexicon:
 
         A word or stem is a term if toxic texts use it ``min_ratio`` times as often as others, and
         that has a log-likelihood ratio of ``min_evidence``. The ``max_terms`` best attested stay. A
-        weight is the logarithm of the ratio, as a share of that of 100. Copies of a text count
-        once. Null, contradictory and dangling labels are ignored; without both classes the lexicon
-        is empty and nothing is toxic.
+        weight is the ratio's logarithm to base 100. Copies of a text count once. Null,
+        contradictory and dangling labels are ignored; without both classes the lexicon is empty
+        and nothing is toxic.
         """
         marks = Lookup(binary_labels(labels, "toxic")).rows
         texts = documents(docs).join(marks, "doc_id").select("text", "label").distinct()
@@ -186,4 +186,4 @@ def _select_terms(
     )
     terms = counts.where((ratio >= min_ratio) & (evidence >= min_evidence))
     best = terms.orderBy(evidence.desc(), "term").limit(max_terms)
-    return dict(best.select("term", F.least(F.log(100.0, ratio), F.lit(1.0))).collect())
+    return dict(best.select("term", F.log(100.0, ratio)).collect())
