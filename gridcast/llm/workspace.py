@@ -1,5 +1,9 @@
 """Intermediate tables in the shared folder, and giving back the disk that they no longer need."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +12,34 @@ from gridcast.sources.records import remove_folder
 from gridcast.sources.scratch import scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows, and let Spark drop the shuffle files that led to them as soon as it is done."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES, None)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, and not at some later collection.
+
+    The session gets the setting only while a thread is writing, and only if it has none.
+    """
+    with _writers_lock:
+        is_ours = _writers[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            _writers[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
-        if before is None:
-            spark.conf.unset(_RELEASE_SHUFFLES)
-        else:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _writers_lock:
+            _writers[spark] -= is_ours
+            if is_ours and not _writers[spark]:
+                spark.conf.unset(_RELEASE_SHUFFLES)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def keep(rows: DataFrame, name: str) -> DataFrame:
