@@ -57,7 +57,8 @@ def pack_pieces(
     ).first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
-    cell = shard_number(-(-n_pieces // search.cell_size), "doc_id", "piece")
+    n_cells = n_pieces // search.cell_size + 1
+    cell = shard_number(n_cells, "doc_id", "piece")
 
     def found_islands(group: pa.Table) -> Columns:
         lengths = np.sort(group["length"].to_numpy())[::-1].astype(np.int32)
@@ -67,10 +68,13 @@ def pack_pieces(
     islands = map_groups(sizes, ["cell"], found_islands, _ISLANDS)
     for epoch in range(search.epochs):
         live = partial(_live_epoch, capacity=capacity, search=search, epoch=epoch)
-        islands = map_groups(islands, ["cell", "island"], live, _ISLANDS)
+        # Islands are little data and much work, so Spark would merge them into too few tasks.
+        spread = islands.repartition(n_cells, "cell", "island")
+        islands = map_groups(spread, ["cell", "island"], live, _ISLANDS)
 
     def place(group: pa.Table, populations: pa.Table) -> Columns:
-        group = group.sort_by([("length", "descending"), *((name, "ascending") for name in columns)])
+        ties = [(name, "ascending") for name in columns]
+        group = group.sort_by([("length", "descending"), *ties])
         lengths, packings = _read_island(populations)
         bins = min(packings, key=partial(_cost, lengths))
         order = np.argsort(bins, kind="stable")

@@ -1,10 +1,11 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import codecs
 import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,20 @@ from tokenizers import Tokenizer
 
 from gridcast.llm import arrays
 from gridcast.llm.corpus import documents
-from gridcast.llm.tasks import Columns, map_partitions, text_slices
+from gridcast.llm.tasks import BATCH_BYTES, Columns, map_partitions, text_slices
 
-_REMEMBERED_CHUNKS = 800_000
-_BATCH_BYTES = 2**18
+_REMEMBERED_WORDS = 800_000
+
+# How a byte-level tokenizer splits a text into words, and the character that it writes for each
+# byte: a visible Latin-1 character stands for itself, and the others are numbered from 256.
+_WORD_PATTERN = (
+    " ?[{letters}]+|'(?:[stmd]|re|ve|ll)| ?[{digits}]+| ?[{others}]+"
+    "|[{white}]+(?![^{white}])|[{white}]+"
+)
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,56 +35,65 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a space after a visible character always starts a token, whatever comes before."""
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether the tokenizer does nothing to a text but split it by the byte-level pattern."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition["added_tokens"]
-        )
     )
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, where that gives the same ids.
+class _WordIds(dict):
+    """The ids of the words of a byte-level tokenizer, each asked of its model only once.
 
-    Most of a corpus is words seen before, and looking one up costs a fraction of encoding it.
+    Most of a corpus is words seen before, and a look-up costs a fraction of encoding. Which
+    characters are letters, digits and white space is asked of the tokenizer too, as they turn up.
     """
 
-    _SPACE_AFTER_WHITE = re.compile(r" (?<=\s )")
-    _SPACE_AFTER_VISIBLE = re.compile(r"(?<!\s) ")
-
-    def __init__(self, definition: str, by_words: bool):
-        self._tokenizer, self._by_words = Tokenizer.from_str(definition), by_words
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._after_space: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as unsigned 32-bit numbers."""
-        if not self._by_words:
-            return self._encode_whole(texts)
-        known = self._after_space
-        if len(known) > _REMEMBERED_CHUNKS:
-            known.clear()
-        chunks = list(map(self._split, texts))
-        heads = self._encode_whole([own.pop(0) for own in chunks])
-        new = list(set().union(*chunks).difference(known))
-        known.update(zip(new, self._encode_whole([" " + chunk for chunk in new])))
-        return [head + b"".join(map(known.__getitem__, own)) for head, own in zip(heads, chunks)]
-
-    def _split(self, text: str) -> list[str]:
-        has_runs = self._SPACE_AFTER_WHITE.search(text)
-        return self._SPACE_AFTER_VISIBLE.split(text) if has_runs else text.split(" ")
-
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encoded]
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenize = tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._classes = {"letters": "a", "digits": "1", "white": "\t", "others": "."}
+        self._learn({" "})
+
+    def __missing__(self, word: str) -> bytes:
+        spelled = codecs.charmap_decode(word.encode(), "strict", _BYTE_CHARACTERS)[0]
+        ids = self[word] = array("I", [token.id for token in self._tokenize(spelled)]).tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        if not self._known.fullmatch(text):
+            self._learn(set(text).difference(*self._classes.values()))
+        return b"".join(map(self.__getitem__, self._words.findall(text)))
+
+    def _learn(self, characters: set[str]) -> None:
+        for new in characters:
+            n_words = {name: len(self._split(old[0] + new)) for name, old in self._classes.items()}
+            self._classes[min(n_words, key=n_words.get)] += new
+        escaped = {name: re.escape(members) for name, members in self._classes.items()}
+        self._words = re.compile(_WORD_PATTERN.format(**escaped))
+        self._known = re.compile(f"[{''.join(escaped.values())}]*")
+
+
+def _encoder(definition: str, by_words: bool) -> Callable[[str], bytes]:
+    """A function from a text to its ids, as unsigned 32-bit numbers."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    word_ids = _WordIds(tokenizer) if by_words else None
+
+    def encode(text: str) -> bytes:
+        if by_words and not any(token in text for token in added):
+            return word_ids.encode(text)
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return encode
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -87,16 +107,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    by_words = _splits_at_spaces(json.loads(definition))
+    by_words = _is_plain_byte_level(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = array("I", [end_id]).tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # A task owns one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(shared.value, by_words)
-        for batch in text_slices(batches, _BATCH_BYTES):
-            encoded = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
+        encode = _encoder(shared.value, by_words)
+        for batch in text_slices(batches, BATCH_BYTES):
+            encoded = [encode(text) + end for text in batch["text"].to_pylist()]
             ids, offsets = arrays.unpack(pa.array(encoded, pa.large_binary()), np.uint32)
             sizes = np.diff(offsets)
             n_pieces = -(-sizes // capacity)
