@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
-from gridcast.llm.corpus import binary_labels, documents
+from gridcast.llm.corpus import MAX_BROADCAST_ID_BYTES, binary_labels, documents
 from gridcast.llm.folding import fold, fold_texts
 from gridcast.llm.logistic import Logistic
 from gridcast.llm.tasks import BATCH_BYTES, Columns, map_partitions, tally, text_slices
@@ -76,7 +76,7 @@ class Lexicon:
         contradictory and dangling labels are ignored; without both classes the lexicon is empty
         and nothing is toxic.
         """
-        marks = Lookup(binary_labels(labels, "toxic")).rows
+        marks = Lookup(binary_labels(labels, "toxic"), MAX_BROADCAST_ID_BYTES).rows
         texts = documents(docs).join(marks, "doc_id").select("text", "label").distinct()
         with Workspace(docs.sparkSession, "lexicon") as workspace:
             texts = workspace.store(texts)
