@@ -10,7 +10,7 @@ one place of a series. If the sample shows one, copies are reduced before they a
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import accumulate, chain
 from operator import and_
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.arrays import array_literal
 from gridcast.operators.ordering import dedup_keep_last
-from gridcast.schemas import INT
+from gridcast.schemas import INT, LONG, STRING
 
 MIN_BLOCK_ROWS = 25_000
 
@@ -30,6 +30,7 @@ MIN_BLOCK_ROWS = 25_000
 MAX_CUTS = 50_000
 
 _SAMPLES_PER_BLOCK = 16
+_MAX_LISTED_KEYS = 100
 _BLOCK = "_block"
 _IS_SPLIT = "_is_split"
 
@@ -89,6 +90,13 @@ def _assign_blocks(rows: DataFrame, order: str, keys: pa.Table, cuts: list[list[
     )
 
 
+def _is_listed(rows: DataFrame, keys: pa.Table) -> Column:
+    """Literal filters that the few listed series pass, by which a scan can skip the others."""
+    plain = (name for name in keys.column_names if rows.schema[name].dataType in (LONG, STRING))
+    filters = (F.col(name).isin(keys[name].to_pylist()) for name in plain)
+    return reduce(and_, filters if len(keys) <= _MAX_LISTED_KEYS else (), F.lit(True))
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per ``keys``, ordered by ``order`` and then by ``ties``.
@@ -103,6 +111,7 @@ class Series:
     ties: Sequence[str] = ()
     has_blocks: bool = False
     has_piles: bool = False
+    may_be_split: Column | None = field(default=None, compare=False)
 
     @classmethod
     def split(
@@ -121,7 +130,8 @@ class Series:
         starts = found["_starts"].to_pylist()
         has_piles = any(len(set(points)) < len(points) for points in starts)
         blocks = _assign_blocks(rows, order, found.select(keys), [points[1:] for points in starts])
-        return cls(blocks, keys, order, ties, has_blocks=True, has_piles=has_piles)
+        listed = _is_listed(rows, found.select(keys))
+        return cls(blocks, keys, order, ties, True, has_piles, may_be_split=listed)
 
     def collapse(self, *aggregates: Column) -> "Series":
         """Aggregate the rows that share a place in their series into one."""
@@ -203,6 +213,8 @@ class Series:
 
     def _summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per block of a split series. Other series are dropped right after the scan."""
+        if self.may_be_split is not None:
+            rows = rows.where(self.may_be_split)
         return rows.where(F.col(_IS_SPLIT)).groupBy(*self._block_keys).agg(*aggregates)
 
     def _points_around_blocks(self, placed: DataFrame) -> DataFrame:
