@@ -1,6 +1,6 @@
 """Packing pieces into few sequences with a grouping genetic algorithm (Falkenauer, 1996).
 
-Pieces are hashed into *cells* of a few thousand. Each cell is a sample of the whole corpus, so it
+Pieces are hashed into *cells* of a fixed size. Each cell is a sample of the whole corpus, so it
 packs about as tightly, and cells are solved side by side. A cell is searched by several *islands*:
 populations that evolve in separate tasks and send their best packing to the next island between
 epochs. A packing is an array with the bin of each piece, the pieces in order of falling length.
@@ -29,7 +29,7 @@ _ISLANDS = "cell long, island long, lengths binary, packings binary"
 class Evolution:
     """How hard each cell is searched. An island rests once it has met the cell's lower bound."""
 
-    cell_size: int = 8192
+    cell_size: int = 65_536
     islands: int = 3
     epochs: int = 3
     population: int = 4
@@ -69,7 +69,7 @@ def pack_pieces(
     for epoch in range(search.epochs):
         live = partial(_live_epoch, capacity=capacity, search=search, epoch=epoch)
         # Islands are little data and much work, so Spark would merge them into too few tasks.
-        spread = islands.repartition(n_cells, "cell", "island")
+        spread = islands.repartition(n_cells * search.islands, "cell", "island")
         islands = map_groups(spread, ["cell", "island"], live, _ISLANDS)
 
     def place(group: pa.Table, populations: pa.Table) -> Columns:
