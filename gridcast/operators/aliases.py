@@ -22,6 +22,8 @@ from gridcast.operators.vintages import WEATHER_KEY, latest_vintage
 from gridcast.schemas import WEATHER_COLUMNS
 from gridcast.sources.scratch import checkpoint, checkpoint_and_measure
 
+_JUMPS_PER_SORT = 4
+
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
     """One row per entry and taker ``gtp``, without null takers and copies of a unit onto itself."""
@@ -71,20 +73,23 @@ def _state_links(aliases: DataFrame) -> DataFrame:
 
 
 def _jump(links: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """Replace every link to a state by that state's own links, which doubles their reach."""
+    """Replace every link to a state by that state's own links, which doubles their reach.
+
+    A link's ``rank`` is the list of the ranks along its way, and so doubles in length too.
+    """
     leg = F.struct("state", "rank", "hops", "priority").alias("leg")
     first_legs = links.select(leg, F.col("target").alias("state"))
     extended = first_legs.join(links, "state").withColumns(
         {
             "state": F.col("leg.state"),
-            "rank": F.array("leg.rank", "rank"),
+            "rank": F.concat("leg.rank", "rank"),
             "hops": F.col("leg.hops") + F.col("hops"),
             "priority": F.coalesce("leg.priority", "priority"),
         }
     )
-    settled = links.where(F.col("target").isNull()).withColumn("rank", F.array("rank"))
+    settled = links.where(F.col("target").isNull())
     reachable = settled.unionByName(extended.drop("leg"))
-    return _renumbered(dedup_keep_last(reachable, ["state", "target", *slots], ["rank"]))
+    return dedup_keep_last(reachable, ["state", "target", *slots], ["rank"])
 
 
 def _renumbered(links: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def _renumbered(links: DataFrame) -> DataFrame:
     """
     placed = links.orderBy("state", "rank").withColumn("place", F.monotonically_increasing_id())
     first_place = F.min("place").over(Window.partitionBy("state", "rank"))
-    return placed.withColumn("rank", first_place).drop("place")
+    return placed.withColumn("rank", F.array(first_place)).drop("place")
 
 
 def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -106,11 +111,12 @@ def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
 def _held_in_states(own: DataFrame, aliases: DataFrame, slots: Sequence[str]) -> DataFrame:
     """The row of ``own`` that each ``state`` of a unit holds in each slot."""
     holdings = own.withColumns({"state": _state(F.col("gtp"), F.lit(None)), "hops": F.lit(0)})
-    links, n_open = _store_links(
-        _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
-    )
+    direct = _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
+    links, n_open = _store_links(direct.withColumn("rank", F.array("rank")))
+    n_jumps = 0
     while n_open:
-        links, n_open = _store_links(_jump(links, slots))
+        links, n_jumps = _jump(links, slots), n_jumps + 1
+        links, n_open = _store_links(links if n_jumps % _JUMPS_PER_SORT else _renumbered(links))
     return links
 
 

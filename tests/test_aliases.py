@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import pairwise
 
@@ -41,6 +42,11 @@ def fan_out(spark, own, entries):
     return tuples(fan_out_aliases(rows, frame(spark, entries, schemas.ALIASES), ["slot"]))
 
 
+def as_key(rank):
+    """A rank as Spark orders it, with null lowest."""
+    return tuple(-math.inf if step is None else step for step in rank)
+
+
 def assert_equals_replay(spark, own, entries):
     found, expected = fan_out(spark, own, entries), replay(own, entries)
     assert [row[:5] for row in found] == [
@@ -48,7 +54,8 @@ def assert_equals_replay(spark, own, entries):
         for unit, slot, value, route in expected
     ]
     # Within a unit, ranks must order its rows exactly as their whole routes do.
-    ranks = {(got[0], got[-1], tuple(row[-1])) for got, row in zip(found, expected, strict=True)}
+    pairs = zip(found, expected, strict=True)
+    ranks = {(got[0], as_key(got[-1]), tuple(row[-1])) for got, row in pairs}
     for lower, higher in pairwise(sorted(ranks)):
         assert lower[0] != higher[0] or (lower[1] < higher[1] and lower[2] < higher[2])
 
