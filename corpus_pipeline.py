@@ -47,8 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     nothing and stay.
     """
     groups = similar_groups(docs, shingle_words=5, threshold=0.8)
-    by_id = groups.groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    leaders = _without(docs, by_id.where(F.col("component_id") != F.col("doc_id")))
+    ids = groups.groupBy("doc_id").agg(
+        F.max("component_id").alias("leader"), F.count("*").alias("n")
+    )
+    leaders = _without(docs, ids.where(F.col("leader") != F.col("doc_id")))
+    if ids.where(F.col("n") > 1).isEmpty():
+        return leaders
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*DOCUMENT_COLUMNS))
     return leaders.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
