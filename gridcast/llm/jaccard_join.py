@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridcast.llm import arrays
 from gridcast.llm.components import connected_components
 from gridcast.llm.corpus import documents
-from gridcast.llm.shards import SHARD_BYTES, Shards, total_by_key
+from gridcast.llm.shards import Shards, total_by_key
 from gridcast.llm.tasks import Columns, map_partitions
 from gridcast.llm.words import Words, window_hashes
 from gridcast.llm.workspace import Workspace, keep
@@ -43,7 +43,7 @@ def similar_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     tile: int = 256,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Link documents whose Jaccard similarity is ``threshold`` or more, and name their groups.
 

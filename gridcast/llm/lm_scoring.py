@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridcast.llm import arrays
 from gridcast.llm.corpus import documents
 from gridcast.llm.log_bilinear import LogBilinear
-from gridcast.llm.shards import SHARD_BYTES, Shards, shard_number, total_by_key
+from gridcast.llm.shards import Shards, shard_number, total_by_key
 from gridcast.llm.tasks import Columns, map_groups, tally
 from gridcast.llm.words import Words, span_hashes
 from gridcast.llm.workspace import Workspace
@@ -65,7 +65,7 @@ def score_documents(
     docs: DataFrame,
     held_out: Column,
     settings: NetworkSettings = NetworkSettings(),
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Learn from the documents for whose ``doc_id`` ``held_out`` is not true, and score all.
 

@@ -2,11 +2,12 @@
 
 With a row for each, that would be a ``groupBy`` on the key and a join back, at some fifty bytes a
 row. These are the same two shuffles on packed arrays. Documents are hashed into *shards* and keys
-into *buckets*, both of a fixed size, so that their number grows with the corpus. A shard sends each
-of its distinct keys once: however frequent a key is, its bucket gets one entry per shard.
+into *buckets*, whose numbers grow with the corpus. A shard sends each of its distinct keys once:
+however frequent a key is, its bucket gets one entry per shard.
 """
 
 from collections.abc import Callable
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,26 @@ from pyspark.sql import functions as F
 from gridcast.llm.arrays import pack, run_offsets, unpack
 from gridcast.llm.tasks import Columns, map_cogroups, map_groups
 
-SHARD_BYTES = 2 * 2**20
-
+_MIN_SHARD_BYTES = 2 * 2**20
+_BYTES_PER_OTHER_SHARD = 10
 _ROW_BYTES = 32
 _SHARDS_PER_BUCKET = 2
 _BLOCKS = "bucket long, shard long, entries binary"
 
 
-def count_shards(rows: DataFrame, shard_bytes: int) -> int:
+def usual_shard_bytes(n_bytes: int) -> int:
+    """2 MB for up to 400 GB of text, and then growing with its root, to 32 MB for 100 TB.
+
+    A shard so always has more words than there are shards. Blocks then hold several entries each,
+    and a key that is in every shard still makes up less than a third of its bucket.
+    """
+    return max(_MIN_SHARD_BYTES, isqrt(n_bytes * _BYTES_PER_OTHER_SHARD))
+
+
+def count_shards(rows: DataFrame, shard_bytes: int | None) -> int:
     """How many shards the ``text`` of the rows fills; none if there are no rows."""
-    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
-    return -(-(n_bytes or 0) // shard_bytes)
+    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+    return -(-n_bytes // (shard_bytes or usual_shard_bytes(n_bytes)))
 
 
 def shard_number(n_shards: int, *identity: str) -> Column:
@@ -36,7 +46,7 @@ def shard_number(n_shards: int, *identity: str) -> Column:
 class Shards:
     """Rows with a ``text``, dealt by the hash of their ``identity`` into shards of equal size."""
 
-    def __init__(self, rows: DataFrame, identity: list[str], shard_bytes: int = SHARD_BYTES):
+    def __init__(self, rows: DataFrame, identity: list[str], shard_bytes: int | None = None):
         self.n_shards = count_shards(rows, shard_bytes)
         numbered = rows.withColumn("shard", shard_number(self.n_shards, *identity))
         self._rows = numbered.repartition("shard")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
 from gridcast.llm.corpus import documents
-from gridcast.llm.shards import SHARD_BYTES, Shards
+from gridcast.llm.shards import Shards
 from gridcast.llm.tasks import Columns, map_texts
 from gridcast.llm.words import Words, window_hashes
 from gridcast.llm.workspace import Workspace, keep
@@ -38,7 +38,7 @@ def remove_repeated_passages(
     window: int = 50,
     shortest: int = 12,
     carry: tuple[str, ...] = (),
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each word covered by ``window`` words that also stand in a document of smaller id.
 
@@ -82,7 +82,7 @@ def doubling_lengths(window: int, shortest: int) -> list[int]:
 
 
 def candidate_levels(
-    passages: DataFrame, lengths: Iterable[int], workspace: Workspace, shard_bytes: int
+    passages: DataFrame, lengths: Iterable[int], workspace: Workspace, shard_bytes: int | None
 ) -> Iterator[tuple[int, Shards]]:
     """Each length with the passages that may hold repeats of it, until no candidates survive."""
     lengths = iter(lengths)
