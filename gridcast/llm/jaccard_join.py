@@ -10,9 +10,10 @@ are joined in waves: first with one member per shingle, then with ever more, and
 components. Once a shingle's documents are connected, nothing more is done for it.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from operator import add
+from operator import add, ne, sub
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,22 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
 from gridcast.llm.components import connected_components
-from gridcast.llm.corpus import documents
+from gridcast.llm.corpus import MAX_BROADCAST_ID_BYTES, documents
 from gridcast.llm.shards import Shards, total_by_key
 from gridcast.llm.tasks import Columns, map_partitions
 from gridcast.llm.words import Words, window_hashes
 from gridcast.llm.workspace import Workspace, keep
+from gridcast.operators.lookup import Lookup
 
 _FREQUENCY = np.dtype([("key", "<u4"), ("count", "u1")])
 _SETS = "doc_id long, n_shingles long, digest binary, shared binary"
 _PARITY_WORDS = 8
 _POSTINGS = ", ".join(
-    ["token long, previous long, set_id long, size long, position long"]
+    ["token long, previous long, set_id long, size long, n_own long, position long"]
     + [f"parity_{word} long" for word in range(_PARITY_WORDS)]
 )
 _WAVE_GROWTH = 64
+_SETS_AT_ONCE = 256
 
 
 def similar_groups(
@@ -64,8 +67,7 @@ def similar_groups(
         rows = workspace.store(_ordered_sets(shards, shingle_words, least))
         matchable = rows.where(F.col("digest").isNotNull())
         leaders = workspace.store(matchable.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
-        sets = matchable.withColumnRenamed("doc_id", "set_id")
-        sets = workspace.store(sets.join(leaders, ["set_id", "digest"], "semi").drop("digest"))
+        sets = workspace.store(_leading_sets(matchable, leaders))
         roots = _link_sets(sets, least, tile, workspace).withColumnRenamed("node", "set_id")
 
         groups = leaders.join(roots, "set_id", "left")
@@ -77,6 +79,14 @@ def similar_groups(
         return keep(result, "similar-groups")
 
 
+def _leading_sets(matchable: DataFrame, leaders: DataFrame) -> DataFrame:
+    """One of each distinct set. If the ids are few enough, the copies go before the shuffle."""
+    sets = matchable.withColumnRenamed("doc_id", "set_id")
+    if (ids := Lookup(leaders.select("set_id"), MAX_BROADCAST_ID_BYTES)).is_broadcast:
+        sets = sets.join(ids.rows, "set_id", "semi")
+    return sets.join(leaders, ["set_id", "digest"], "semi").drop("digest")
+
+
 def _shingles(shard: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's distinct shingle hashes in order, and the distinct pairs of text and shingle."""
     words = Words(shard["text"], lower=True)
@@ -155,19 +165,19 @@ def _postings(sets: pa.RecordBatch, least: Fraction) -> Columns:
 def _link_sets(sets: DataFrame, least: Fraction, tile: int, workspace: Workspace) -> DataFrame:
     """The components of the distinct sets, as each ``node`` with its ``root``."""
 
-    def post(batches):
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                yield _postings(batch.slice(start, 256), least)
+            for start in range(0, len(batch), _SETS_AT_ONCE):
+                yield _postings(batch.slice(start, _SETS_AT_ONCE), least)
 
-    postings = map_partitions(sets, post, f"{_POSTINGS}, n_own long")
+    postings = map_partitions(sets, post, _POSTINGS)
     postings = workspace.store(postings.withColumn("root", F.col("set_id")))
     roots = postings.select(F.col("set_id").alias("node"), "root").limit(0)
     verified = roots.toDF("left_id", "right_id")
     n_probes = 1
-    while not (wave := workspace.store(_choose_probes(postings, n_probes, workspace))).isEmpty():
+    while not (wave := _next_wave(postings, n_probes, least, workspace)).isEmpty():
         pairs = _candidate_pairs(wave, least, tile).join(verified, verified.columns, "anti")
-        verdicts = workspace.store(_verify(pairs, sets, least))
+        verdicts = workspace.store(_verify(_with_sets(workspace.store(pairs), sets, tile), least))
         verified = verified.union(verdicts.select(verified.columns))
         links = verdicts.where("linked").select(verified.columns)
         roots = connected_components(roots.union(links), workspace)
@@ -179,30 +189,43 @@ def _link_sets(sets: DataFrame, least: Fraction, tile: int, workspace: Workspace
     return roots
 
 
-def _choose_probes(postings: DataFrame, n_probes: int, workspace: Workspace) -> DataFrame:
+def _suffices(overlap: Column, total_size: Column, least: Fraction) -> Column:
+    return overlap * (least.numerator + least.denominator) >= total_size * least.numerator
+
+
+def _next_wave(
+    postings: DataFrame, n_probes: int, least: Fraction, workspace: Workspace
+) -> DataFrame:
     """The postings of tokens that span components, with about ``n_probes`` of each as probes.
 
     A probe is compared with all postings of its token and is then done. The first is the set in
     which the token comes earliest, as that is nearest to what all have in common. Later ones are
-    drawn from outside the token's largest component, whose members need not probe at all.
+    drawn from outside the token's largest component, whose members need not probe at all. A posting
+    that would fail the positional filter even against the token's smallest set is left out.
     """
     parts = postings.groupBy("token", "root").agg(
-        F.count("*").alias("n"), F.min("position").alias("earliest")
+        F.count("*").alias("n"),
+        F.min("position").alias("earliest"),
+        F.min("size").alias("smallest"),
     )
     tokens = parts.groupBy("token").agg(
         F.sum("n").alias("n_postings"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
         F.min(F.struct(-F.col("n"), "earliest", "root"))["root"].alias("main_root"),
+        F.min("smallest").alias("smallest"),
     )
     in_main = F.col("root") == F.col("main_root")
     drawn = F.pmod(F.xxhash64("set_id", F.lit(n_probes)), "n_outside") < n_probes
     spanning = postings.join(workspace.store(tokens.where(F.col("n_outside") > 0)), "token")
-    return spanning.select(
+    size = F.col("size")
+    can_match = _suffices(size - F.col("position"), size + F.col("smallest"), least)
+    wave = spanning.where(can_match).select(
         *postings.columns,
         "n_postings",
         F.least("n_outside", F.lit(n_probes)).alias("n_probes"),
         (in_main if n_probes == 1 else ~in_main & drawn).alias("is_probe"),
     )
+    return workspace.store(wave)
 
 
 def _candidate_pairs(wave: DataFrame, least: Fraction, tile: int) -> DataFrame:
@@ -227,23 +250,17 @@ def _candidate_pairs(wave: DataFrame, least: Fraction, tile: int) -> DataFrame:
     others = others.withColumn("probe_block", every_block("n_probes"))
     met = probes.alias("probe").join(others.alias("other"), ["token", "probe_block", "other_block"])
 
-    def suffices(overlap: Column) -> Column:
-        return overlap * (least.numerator + least.denominator) >= total * least.numerator
-
     sizes, positions, ids = both("size"), both("position"), both("set_id")
     total = add(*sizes)
     parities = (both(f"parity_{word}") for word in range(_PARITY_WORDS))
     n_differing = reduce(add, (F.bit_count(a.bitwiseXOR(b)) for a, b in parities))
-    filters = [
-        F.col("probe.root") != F.col("other.root"),
-        ~F.col("other.is_probe") | (ids[0] < ids[1]),
-        F.coalesce(F.col("probe.previous") != F.col("other.previous"), F.lit(True)),
-        F.least(*sizes) * least.denominator >= F.greatest(*sizes) * least.numerator,
-        suffices(F.least(sizes[0] - positions[0], sizes[1] - positions[1])),
-        suffices((total - add(*both("n_own")) - n_differing) / 2),
-    ]
-    passed = reduce(DataFrame.where, filters, met)
-    return passed.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")).distinct()
+    is_open = ne(*both("root")) & (~F.col("other.is_probe") | (ids[0] < ids[1]))
+    may_be_first = F.coalesce(ne(*both("previous")), F.lit(True))
+    by_length = F.least(*sizes) * least.denominator >= F.greatest(*sizes) * least.numerator
+    by_position = _suffices(F.least(*map(sub, sizes, positions)), total, least)
+    by_parity = _suffices((total - add(*both("n_own")) - n_differing) / 2, total, least)
+    passed = met.where(is_open & may_be_first & by_length & by_position & by_parity)
+    return passed.select(F.least(*ids), F.greatest(*ids)).toDF("left_id", "right_id").distinct()
 
 
 def suffix_distance(left: np.ndarray, right: np.ndarray, allowed: int, depth: int = 3) -> int:
@@ -265,7 +282,22 @@ def suffix_distance(left: np.ndarray, right: np.ndarray, allowed: int, depth: in
     return bound + suffix_distance(*above, allowed - bound, depth - 1)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _with_sets(pairs: DataFrame, sets: DataFrame, tile: int) -> DataFrame:
+    """Give each pair its two sets. A set in many pairs gets a copy for each ``tile`` of them."""
+    salted, sides = pairs, []
+    for side in ("left", "right"):
+        key, copy = f"{side}_id", f"{side}_copy"
+        needs = pairs.groupBy(key).agg(F.ceil(F.count("*") / tile).alias("n_copies"))
+        needed = Lookup(needs, MAX_BROADCAST_ID_BYTES).rows
+        own_copy = F.pmod(F.xxhash64(*pairs.columns), "n_copies")
+        salted = salted.join(needed, key).withColumn(copy, own_copy).drop("n_copies")
+        named = sets.select("set_id", "n_shingles", "shared").toDF(key, f"{side}_size", side)
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)).alias(copy)
+        sides.append((named.join(needed, key).select(*named.columns, every_copy), [key, copy]))
+    return salted.join(*sides[0]).join(*sides[1])
+
+
+def _verify(pairs: DataFrame, least: Fraction) -> DataFrame:
     """Whether each pair is ``linked``: the suffix filter first, then the exact overlap."""
 
     def is_linked(left: np.ndarray, right: np.ndarray, total: int) -> bool:
@@ -276,14 +308,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         return len(np.intersect1d(left, right, assume_unique=True)) >= needed
 
     def judge(batch: pa.RecordBatch) -> Columns:
-        sides = (arrays.unpack(batch[f"{side}_shared"], np.uint64) for side in ("left", "right"))
+        sides = (arrays.unpack(batch[side], np.uint64) for side in ("left", "right"))
         lefts, rights = (np.split(tokens, offsets[1:-1]) for tokens, offsets in sides)
         totals = batch["left_size"].to_numpy() + batch["right_size"].to_numpy()
         linked = list(map(is_linked, lefts, rights, totals.tolist()))
         return {"left_id": batch["left_id"], "right_id": batch["right_id"], "linked": linked}
 
-    for side in ("left", "right"):
-        named = sets.select("set_id", "n_shingles", "shared")
-        pairs = pairs.join(named.toDF(f"{side}_id", f"{side}_size", f"{side}_shared"), f"{side}_id")
     schema = "left_id long, right_id long, linked boolean"
     return map_partitions(pairs, lambda batches: map(judge, batches), schema)

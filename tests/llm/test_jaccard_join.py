@@ -58,7 +58,8 @@ def test_components_of_a_shuffled_chain_a_star_and_a_random_graph(spark):
 
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 60)])
 def test_groups_equal_brute_force(spark, length, percent):
-    writer, texts = Writer(percent), [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one one", "one  One", "Ü", "ü"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one one", "one  One", "Ü", "ü"]
+    writer = Writer(percent)
     chance = writer.chance
     for size in (12, 40, 90, 90, 300):
         family = [writer.words(size)]
@@ -83,9 +84,9 @@ def test_thousands_of_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
     writer = Writer()
     original = writer.words(200)
     texts = [" ".join(writer.edited(original, n % 2)) for n in range(1, 4001)]
-    pairs, verify = [], jaccard_join._verify
+    pairs, attach = [], jaccard_join._with_sets
     monkeypatch.setattr(
-        jaccard_join, "_verify", lambda *args: pairs.extend(tuples(args[0])) or verify(*args)
+        jaccard_join, "_with_sets", lambda *args: pairs.extend(tuples(args[0])) or attach(*args)
     )
     found = similar_groups(texts_frame(spark, texts), 3, 0.9)
     assert tuples(found.groupBy("component_id").count()) == [(0, 4000)]

@@ -39,7 +39,8 @@ def best_scores(model, text, n):
 
 @pytest.mark.parametrize("n", [1, 2, 9])
 def test_the_n_best_equal_an_exhaustive_search(spark, model, model_file, n):
-    chance, parts = random.Random(n), ["the", "in", "ter", "nation", "a", "aa", " ", " ", ",", "é", "\n"]
+    chance = random.Random(n)
+    parts = ["the", "in", "ter", "nation", "a", "aa", " ", " ", ",", "é", "\n"]
     texts = ["", "a", "🦜", *("".join(chance.choices(parts, k=k % 14)) for k in range(150))]
     rows = tuples(encode_n_best(texts_frame(spark, texts), model_file, n))
     by_document = [list(own) for _, own in groupby(rows, lambda row: row[0])]
