@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridcast.concurrency import run_concurrently
+from gridcast.operators.aliases import few_weather_sources
 from gridcast.operators.replies import (
     hourly_lines,
     judge_replies,
@@ -28,8 +29,12 @@ def prepare_load(
     payloads: DataFrame, sites: DataFrame, aliases: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The judged replies, and the site that supplies each unit and hour of each day's run."""
-    judged = judge_once(payloads)
-    return judged, supplying_sites(hourly_lines(judged), sites, aliases)
+    judged, sources = run_concurrently(
+        payloads.sparkSession,
+        lambda: judge_once(payloads),
+        lambda: few_weather_sources(sites, aliases),
+    )
+    return judged, supplying_sites(hourly_lines(judged), sites, aliases, sources)
 
 
 def ingest_weather(

@@ -10,7 +10,8 @@ sources of these copies held or, failing that, what its previous state held. The
 states are followed by pointer jumping, so a chain of n entries takes about log2(n) joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from gridcast.schemas import WEATHER_COLUMNS
 from gridcast.sources.scratch import checkpoint, checkpoint_and_measure
 
 _JUMPS_PER_SORT = 4
+MAX_SOURCE_GROWTH = 2
 
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
@@ -102,24 +104,34 @@ def _renumbered(links: DataFrame) -> DataFrame:
     return placed.withColumn("rank", F.array(first_place)).drop("place")
 
 
-def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage of the links, and count those that still end at a state."""
-    stored, counted = checkpoint_and_measure(links, n_open=F.count("target"))
-    return stored, counted["n_open"]
+def _growing_links(
+    own: DataFrame, aliases: DataFrame, slots: Sequence[str]
+) -> Iterator[tuple[DataFrame, int]]:
+    """The stored links and their number, at first and after each jump, until none is open."""
+    holdings = own.withColumns({"state": _state(F.col("gtp"), F.lit(None)), "hops": F.lit(0)})
+    direct = _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
+    links = direct.withColumn("rank", F.array("rank"))
+    for number in count(1):
+        links, sizes = checkpoint_and_measure(links, n_all=F.count("*"), n_open=F.count("target"))
+        yield links, sizes["n_all"]
+        if not sizes["n_open"]:
+            return
+        links = _jump(links, slots)
+        if number % _JUMPS_PER_SORT == 0:
+            links = _renumbered(links)
 
 
 def _held_in_states(own: DataFrame, aliases: DataFrame, slots: Sequence[str]) -> DataFrame:
     """The row of ``own`` that each ``state`` of a unit holds in each slot."""
-    holdings = own.withColumns({"state": _state(F.col("gtp"), F.lit(None)), "hops": F.lit(0)})
-    direct = _state_links(aliases).unionByName(holdings.drop("gtp"), allowMissingColumns=True)
-    links, n_open = _store_links(direct.withColumn("rank", F.array("rank")))
-    n_jumps = 0
-    while n_open:
-        links, n_jumps = _jump(links, slots), n_jumps + 1
-        links, n_open = _store_links(links if n_jumps % _JUMPS_PER_SORT else _renumbered(links))
+    *_, (links, _) = _growing_links(own, aliases, slots)
     return links
 
 
+def _held_in_the_end(links: DataFrame, slots: Sequence[str]) -> DataFrame:
+    held = links.withColumns({"gtp": F.col("state.unit"), "since": F.col("state.since")})
+    return dedup_keep_last(held, ["gtp", *slots], ["since"])
+
+
 def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = ()) -> DataFrame:
     """What every unit holds once the alias list has been applied.
 
@@ -131,9 +143,7 @@ def fan_out_aliases(own: DataFrame, aliases: DataFrame, slots: Sequence[str] = (
     last of them, and a ``rank``: of two rows of a unit, the one that would overwrite the other if
     they shared a slot has the higher one.
     """
-    links = _held_in_states(own, aliases, slots)
-    held = links.withColumns({"gtp": F.col("state.unit"), "since": F.col("state.since")})
-    final = dedup_keep_last(held, ["gtp", *slots], ["since"])
+    final = _held_in_the_end(_held_in_states(own, aliases, slots), slots)
     return final.select(*own.columns, "hops", "priority", "rank")
 
 
@@ -202,12 +212,25 @@ def weather_sources(sites: DataFrame, aliases: DataFrame) -> DataFrame:
     """The sites whose weather can reach each unit, directly or through aliases.
 
     Along a chain of units that all have sites, these are all pairs. That is right only where every
-    reply is stored on its own; a daily load keeps one row per hour and uses ``fan_out_aliases``.
+    reply is stored on its own; a daily load asks for ``few_weather_sources``.
     """
     own = sites.select("gtp", "site_id").distinct()
     return fan_out_aliases(own, aliases, ["site_id"]).select("site_id", "gtp", "rank")
 
 
+def few_weather_sources(sites: DataFrame, aliases: DataFrame) -> DataFrame | None:
+    """The ``weather_sources``, or nothing as soon as they prove to outgrow the two lists.
+
+    Where several of a unit's sources have an hour, it ends up with that of the highest ``rank``.
+    """
+    steps = _growing_links(sites.select("gtp", "site_id").distinct(), aliases, ["site_id"])
+    links, n_listed = next(steps)
+    for links, n_links in steps:
+        if n_links > MAX_SOURCE_GROWTH * n_listed:
+            return None
+    return Lookup(_held_in_the_end(links, ["site_id"]).select("site_id", "gtp", "rank")).rows
+
+
 def missing_alias_history(weather: DataFrame, origins: DataFrame) -> DataFrame:
     """A copy of the origin's latest vintage for every hour that it has and its alias lacks."""
     takers = Lookup(origins.where(F.col("gtp") != F.col("origin_gtp")).select("gtp", "origin_gtp"))

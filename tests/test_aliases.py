@@ -14,8 +14,18 @@ from gridcast.operators.aliases import (
     resolve_alias_chains,
     weather_sources,
 )
-from gridcast.plans import ingest
-from tests.support import at, frame, physical_plan, reply_body, tuples, weather_row, write_tables
+from gridcast.plans import ingest, ingest_sql
+from tests.support import (
+    assert_same_table,
+    at,
+    frame,
+    physical_plan,
+    reply_body,
+    run_sql,
+    tuples,
+    weather_row,
+    write_tables,
+)
 
 UNITS = st.sampled_from("ABCDEFG")
 ENTRIES = st.lists(
@@ -144,6 +154,12 @@ def test_loading_a_chain_of_units_with_sites_stays_linear(spark, tmp_path, monke
     assert max(sizes) < 2.5 * len(stored)
 
 
+def test_resolving_hour_by_hour_loads_the_same_weather(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(operators, "MAX_SOURCE_GROWTH", 0)
+    loaded = ingest.ingest_weather(spark, odd_tables).toArrow()
+    assert_same_table(loaded, run_sql(odd_tables, ingest_sql.INGESTED_WEATHER))
+
+
 def test_no_state_is_ranked_in_one_task(spark):
     routes = [("hot", [2, 1]), ("hot", [1]), ("hot", [1])]
     links = frame(spark, routes, "state string, rank array<long>")
