@@ -9,6 +9,7 @@ The index is dealt into shards of a fixed size by the hash of the id, which spre
 evenly. Each block of queries visits each shard, and Spark merges the shards' best.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from gridcast.llm.tasks import Columns, map_cogroups
 
 _ROTATION_STEPS = 30
 _PAIRS_AT_ONCE = 2**18
+_SCORED_AT_ONCE = 512
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -72,9 +74,9 @@ class SubstringTables:
         Step ``r`` probes one table one bit further out, which completes radius ``r``. The caller
         may shrink ``radii`` between the steps.
         """
-        n_codes, n_tables = len(self._codes), queries.shape[1]
+        shift, n_tables = len(self._codes).bit_length(), queries.shape[1]
         keys, query_words = np.arange(2**self._bits), _as_words(queries)
-        seen = np.zeros(len(queries) * n_codes, bool)
+        seen = np.zeros(len(queries) << shift, bool)
         for step in range(self._bits * n_tables + 1):
             if not len(active := np.flatnonzero(radii >= step)):
                 return
@@ -82,13 +84,14 @@ class SubstringTables:
             probes = queries[active, table, None] ^ keys[np.bitwise_count(keys) == n_flips]
             sizes = self._sizes[table][probes]
             slots = arrays.ranges(self._offsets[table][probes].ravel(), sizes.ravel())
-            pairs = self._members[table][slots] + np.repeat(active * n_codes, sizes.sum(1))
-            pairs = pairs[~seen[pairs]]
+            pairs = self._members[table].take(slots) + np.repeat(active << shift, sizes.sum(1))
+            pairs = pairs.take(np.flatnonzero(~seen.take(pairs)))
             seen[pairs] = True
-            asking, found = np.divmod(pairs, n_codes)
+            asking, found = pairs >> shift, pairs & (1 << shift) - 1
             differing = query_words.take(asking, 0) ^ self._codes.take(found, 0)
-            near = sum(np.bitwise_count(differing).T.astype(np.int64)) <= radii[asking]
-            yield asking[near], found[near]
+            distances = sum(np.bitwise_count(differing).T.astype(np.int16))
+            near = np.flatnonzero(distances <= radii.take(asking))
+            yield asking.take(near), found.take(near)
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:
@@ -165,6 +168,8 @@ class MultiIndex:
         coder = self.coder
         queries = usable_vectors(queries).where(F.size("embedding") == len(coder.centre))
         n_blocks = queries.count() // block_size + 1
+        # Shards are random, so hardly any holds more than this many of a query's k nearest.
+        share = min(k, math.ceil(k / self.n_shards + 2 * math.sqrt(k / self.n_shards)))
 
         def each(n: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -179,7 +184,7 @@ class MultiIndex:
             self.rows.withColumn("block", each(n_blocks)),
             asked,
             ["shard", "block"],
-            lambda shard, block: _search_shard(shard, block, coder, k, margin),
+            lambda shard, block: _search_shard(shard, block, coder, k, share, margin),
             "query_id long, vec_id long, score double",
         )
         pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -189,8 +194,10 @@ class MultiIndex:
         return ranked.where(F.col("rank") <= k)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, coder: Coder, k: int, margin: float) -> Columns:
-    """The ``k`` best of one shard for each query of a block.
+def _search_shard(
+    shard: pa.Table, block: pa.Table, coder: Coder, k: int, share: int, margin: float
+) -> Columns:
+    """For each query of a block, the ``k`` best within the radius of a shard's ``share`` best.
 
     Codes are those of the centred vectors, which rank as the vectors do for any query.
     """
@@ -206,27 +213,40 @@ def _search_shard(shard: pa.Table, block: pa.Table, coder: Coder, k: int, margin
     for first in range(0, len(queries), at_once):
         own_ids, own = query_ids[first : first + at_once], queries[first : first + at_once]
         radii = np.full(len(own), coder.directions.shape[1])
-        kth_best = np.full(len(own), -np.inf)
+        kth_best, to_beat = np.full((2, len(own)), -np.inf)
         best = (slots[:0], slots[:0], np.empty(0))
         for asking, found in tables.within(coder.encode(own), radii):
-            scores = (own.take(asking, 0) * vectors.take(found, 0)).sum(1)
+            scores = _inner_products(own, asking, vectors, found)
             better = (scores >= kth_best[asking]) & (ids[found] != own_ids[asking])
             if better.any():
                 more = (asking[better], slots[found[better]], scores[better])
                 best, last = _best_of(*map(np.concatenate, zip(best, more)), k)
                 kth_best[best[0][last]] = best[2][last]
-                cosines = (kth_best - own @ coder.centre) / (np.linalg.norm(own, axis=1) * longest)
+                to_beat[best[0][last]] = best[2][last - k + share]
+                cosines = (to_beat - own @ coder.centre) / (np.linalg.norm(own, axis=1) * longest)
                 radii[:] = np.fmin(radii, coder.radii(cosines, margin))
         results.append((own_ids[best[0]], distinct_ids[best[1]], best[2]))
     return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*results))))
 
 
+def _inner_products(
+    queries: np.ndarray, asking: np.ndarray, vectors: np.ndarray, found: np.ndarray
+) -> np.ndarray:
+    """The score of each pair, in steps that stay in the cache. Equal vectors tie exactly."""
+    scores = np.empty(len(found))
+    for start in range(0, len(found), _SCORED_AT_ONCE):
+        step = slice(start, start + _SCORED_AT_ONCE)
+        sides = queries.take(asking[step], 0), vectors.take(found[step], 0)
+        np.einsum("ij,ij->i", *sides, out=scores[step])
+    return scores
+
+
 def _best_of(
     queries: np.ndarray, slots: np.ndarray, scores: np.ndarray, k: int
 ) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """The ``k`` best distinct slots of each query, and which of those are a k-th."""
+    """The ``k`` best distinct slots of each query, and the places of those that are a k-th."""
     order = np.lexsort((slots, -scores, queries))
     order = order[np.sort(np.unique((queries << 32 | slots)[order], return_index=True)[1])]
     ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
     order, ranks = order[ranks < k], ranks[ranks < k]
-    return (queries[order], slots[order], scores[order]), ranks == k - 1
+    return (queries[order], slots[order], scores[order]), np.flatnonzero(ranks == k - 1)
