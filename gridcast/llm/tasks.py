@@ -21,7 +21,7 @@ Columns = Mapping[str, Any]
 Work = Callable[[pa.RecordBatch], Columns]
 
 BATCH_BYTES = 2 * 2**20
-_PENDING_ROWS = 1_000_000
+_PENDING_ROWS = 600_000
 
 
 def _share_package(spark: SparkSession) -> None:
@@ -64,6 +64,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from as_table(columns).to_batches()
+        # The worker lives on for other tasks, which may need their memory outside Arrow's pool.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -117,6 +119,7 @@ def tally(
             pending.append(combined([as_table(work(batch))]))
             if sum(map(len, pending)) > _PENDING_ROWS:
                 pending = [combined(pending)]
+                pa.default_memory_pool().release_unused()
                 if len(pending[0]) > _PENDING_ROWS // 2:
                     yield pending.pop()
         if pending:

@@ -11,33 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.sources.records import remove_folder
 from gridcast.sources.scratch import scratch_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_writers: Counter[SparkSession] = Counter()
-_writers_lock = threading.Lock()
+_WHILE_WRITING = {
+    # Drop a query's shuffle files as it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+}
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files as it ends, and not at some later collection.
-
-    The session gets the setting only while a thread is writing, and only if it has none.
-    """
-    with _writers_lock:
-        is_ours = _writers[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES, None) is None
-        if is_ours:
-            _writers[spark] += 1
-            spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _writing_settings(spark: SparkSession) -> Iterator[None]:
+    """Give the session those of ``_WHILE_WRITING`` that it lacks, while any thread is writing."""
+    with _users_lock:
+        lent = [k for k in _WHILE_WRITING if _users[spark, k] or not spark.conf.get(k, None)]
+        for key in lent:
+            _users[spark, key] += 1
+            spark.conf.set(key, _WHILE_WRITING[key])
     try:
         yield
     finally:
-        with _writers_lock:
-            _writers[spark] -= is_ours
-            if is_ours and not _writers[spark]:
-                spark.conf.unset(_RELEASE_SHUFFLES)
+        with _users_lock:
+            for key in lent:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    spark.conf.unset(key)
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with _writing_settings(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
