@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
@@ -40,6 +40,8 @@ _WIDTHS = {
 }
 _PENALTIES = {"content": 0.02, "page": 1.0}
 _CALIBRATION_FOLDS = 4
+# A view is not taught a label that it takes to be wrong with this probability.
+_VETO = 0.75
 
 
 @dataclass(frozen=True)
@@ -116,54 +118,46 @@ def _co_train(marked: DataFrame, settings: CoTraining) -> tuple[list[_View], Log
     is_held_back = np.arange(1, len(sample) + 1) % _CALIBRATION_FOLDS == 0
     labelled, held_back = sample.filter(~is_held_back), sample.filter(is_held_back)
     shares = np.bincount(_labels(sample), minlength=2) / max(len(sample), 1)
+    quotas = np.ceil(settings.per_turn * shares).astype(int).tolist()
 
     unlabelled = marked.where(F.col("label").isNull())
     taught = {name: sample.slice(0, 0) for name in VIEWS}
     views = [_View.fit(name, labelled, taught[name], held_back) for name in VIEWS]
     for _ in range(settings.turns):
-        offered = _confident_labels(unlabelled, views, taught, shares, settings)
-        if not len(offered):
-            break
-        for number, name in enumerate(VIEWS):
-            own = offered.filter(offered["pupil"].to_numpy() == number).select(sample.column_names)
-            taught[name] = pa.concat_tables([taught[name], own.cast(sample.schema)])
+        for pupil, teacher in (views, reversed(views)):
+            so_far = taught[pupil.name]
+            offers = _confident_labels(unlabelled, teacher, pupil, so_far, settings.confidence)
+            lesson = _surest(offers, quotas).cast(sample.schema)
+            taught[pupil.name] = pa.concat_tables([so_far, lesson])
         views = [_View.fit(name, labelled, taught[name], held_back) for name in VIEWS]
     logits = np.column_stack([view.logits(held_back) for view in views])
     return views, _calibrate(logits, _labels(held_back))
 
 
 def _confident_labels(
-    unlabelled: DataFrame,
-    views: list[_View],
-    taught: dict[str, pa.Table],
-    shares: np.ndarray,
-    settings: CoTraining,
-) -> pa.Table:
-    """Each view's surest new documents of each class, for the other view: its ``pupil``."""
-    quotas = np.ceil(settings.per_turn * shares).astype(int).tolist()
-    already = [taught[name]["doc_id"].to_numpy() for name in VIEWS]
-
-    def offer(batches):
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for pupil, teacher in enumerate(reversed(views)):
-                logits, is_new = teacher.logits(batch), ~np.isin(ids, already[pupil])
-                for label, sureness in enumerate([-logits, logits]):
-                    sure = np.flatnonzero(is_new & (sigmoid(sureness) >= settings.confidence))
-                    best = sure[np.lexsort((ids[sure], -sureness[sure]))[: quotas[label]]]
-                    yield {name: batch[name].take(best) for name in ("doc_id", *VIEWS)} | {
-                        "label": np.full(len(best), label),
-                        "pupil": np.full(len(best), pupil),
-                        "sureness": sureness[best],
-                    }
-
-    schema = "doc_id long, content binary, page binary, label int, pupil int, sureness double"
-    surest_first = Window.partitionBy("pupil", "label").orderBy(F.desc("sureness"), "doc_id")
-    offers = map_partitions(unlabelled, offer, schema)
-    ranked = offers.withColumn("rank", F.row_number().over(surest_first))
-    chosen = ranked.where(F.col("rank") <= max(quotas)).toArrow()
-    chosen = chosen.filter(chosen["rank"].to_numpy() <= np.take(quotas, _labels(chosen)))
-    return chosen.sort_by("doc_id")
+    unlabelled: DataFrame, teacher: _View, pupil: _View, taught: pa.Table, confidence: float
+) -> DataFrame:
+    """The labels that a view is sure of and has not yet taught, unless the other view objects."""
+    already = taught["doc_id"].to_numpy()
+
+    def offer(batch: pa.RecordBatch) -> Columns:
+        logits = teacher.logits(batch)
+        objection = sigmoid(-np.sign(logits) * pupil.logits(batch))
+        is_sure = (sigmoid(np.abs(logits)) >= confidence) & (objection < _VETO)
+        sure = np.flatnonzero(is_sure & ~np.isin(batch["doc_id"].to_numpy(), already))
+        verdicts = {"label": (logits[sure] > 0).astype(np.int32), "sureness": np.abs(logits[sure])}
+        return {name: batch[name].take(sure) for name in ("doc_id", *VIEWS)} | verdicts
+
+    schema = "doc_id long, content binary, page binary, label int, sureness double"
+    return map_partitions(unlabelled, lambda batches: map(offer, batches), schema)
+
+
+def _surest(offers: DataFrame, quotas: list[int]) -> pa.Table:
+    bad, good = (
+        offers.where(F.col("label") == label).orderBy(F.desc("sureness"), "doc_id").limit(quota)
+        for label, quota in enumerate(quotas)
+    )
+    return bad.union(good).drop("sureness").toArrow().sort_by("doc_id")
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> Logistic:
