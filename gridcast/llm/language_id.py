@@ -18,6 +18,8 @@ from gridcast.llm import arrays
 from gridcast.llm.corpus import documents
 from gridcast.llm.tasks import Columns, map_texts, tally
 from gridcast.llm.words import code_points
+from gridcast.llm.workspace import Workspace
+from gridcast.operators.lookup import Lookup
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -60,6 +62,20 @@ def _count_ngrams(codes: np.ndarray, groups: np.ndarray, longest: int) -> tuple[
     return (distinct >> _HASH_BITS).astype(np.int64), distinct & _HASH_MASK, np.diff(offsets)
 
 
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """The n-grams that can be among a language's ``size`` most frequent, and few more.
+
+    A histogram of the counts' logarithms tells where these end, so that no task has to rank all
+    n-grams of a language.
+    """
+    level = F.floor(8 * F.log2("n"))
+    histogram = counts.groupBy("lang", level.alias("level")).count()
+    n_from_here = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
+    levels = histogram.withColumn("n_above", n_from_here - F.col("count"))
+    needed = Lookup(levels.where(F.col("n_above") < size)).rows
+    return counts.withColumn("level", level).join(needed, ["lang", "level"], "semi")
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """By language: the sorted hashes of its ``size`` most frequent n-grams, and their ranks."""
@@ -86,10 +102,12 @@ class LanguageProfiles:
         labelled = documents(docs, "lang").where(F.col("lang").isNotNull()).drop("doc_id")
         counts = tally(labelled, count, "lang string, hash long", ["n"], _BATCH_BYTES)
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "hash"))
-        ranked = counts.withColumn("rank", rank).where(F.col("rank") <= size)
         entries = F.sort_array(F.collect_list(F.struct("hash", "rank")))
-        by_language = ranked.groupBy("lang").agg(entries["hash"], entries["rank"])
-        found = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+        with Workspace(docs.sparkSession, "profiles") as workspace:
+            ranked = _contenders(workspace.store(counts), size).withColumn("rank", rank)
+            best = ranked.where(F.col("rank") <= size).groupBy("lang")
+            by_language = best.agg(entries["hash"], entries["rank"]).orderBy("lang")
+            found = by_language.take(MAX_LANGUAGES + 1)
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         profiles = {
