@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product, found by multi-index hashing (Norouzi et al., 2012).
 
 Every vector gets a binary code: its signs after learned rotations. A code is split into substrings,
-and each substring has a hash table. If two codes differ in at most ``r`` bits, one of their ``m``
+and each substring has its own table. If two codes differ in at most ``r`` bits, one of their ``m``
 substrings differs in at most ``r / m``, so probing that far in all tables retrieves every code
 within the radius. What is retrieved is ranked by the original floats.
 
@@ -12,6 +12,7 @@ evenly. Each block of queries visits each shard, and Spark merges the shards' be
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,22 @@ from gridcast.llm.tasks import Columns, map_cogroups
 
 _ROTATION_STEPS = 30
 _PAIRS_AT_ONCE = 2**18
-_SCORED_AT_ONCE = 512
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows with an id and a finite vector other than zero."""
-    rows = pick(vectors, vec_id="long", embedding="array<double>")
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    has_direction = F.exists("embedding", lambda x: x != 0)
-    return rows.where(F.col("vec_id").isNotNull() & finite & has_direction)
+    is_single = ("embedding", "array<float>") in vectors.dtypes
+    rows = pick(vectors, vec_id="long", embedding="array<float>" if is_single else "array<double>")
+    # These run as generated code, unlike lambdas. NaN is the greatest number, and the search for
+    # an absent value gives null, not false, in an array that holds a null.
+    least, greatest = F.array_min("embedding"), F.array_max("embedding")
+    finite = (greatest < math.inf) & ~F.array_contains("embedding", -math.inf)
+    return rows.where(F.col("vec_id").isNotNull() & finite & ((greatest > 0) | (least < 0)))
 
 
 def _matrix(column: arrays.ArrowColumn, width: int) -> np.ndarray:
-    return arrays.whole(column).flatten().to_numpy().reshape(-1, width)
+    """Vectors travel in the precision that they came in, and are computed with in double."""
+    return np.asarray(arrays.whole(column).flatten(), np.float64).reshape(-1, width)
 
 
 def learn_rotations(sample: np.ndarray, n_bits: int, seed: int) -> np.ndarray:
@@ -59,43 +63,77 @@ def learn_rotations(sample: np.ndarray, n_bits: int, seed: int) -> np.ndarray:
     return np.hstack(directions)[:, :n_bits]
 
 
+class _Table:
+    """The index of one substring, which gives the codes within some bits of a key as a bit set.
+
+    For each half of the substring, it holds the codes within every distance of every value. A
+    probe unites the few ways to split its distance, in place of visiting up to ``2**bits`` keys.
+    """
+
+    def __init__(self, substrings: np.ndarray, bits: int):
+        self._n_low = 2 ** (bits // 2)
+        high, low = np.divmod(substrings, self._n_low)
+        self._high, self._low = _balls(high, bits - bits // 2), _balls(low, bits // 2)
+
+    def probe(self, keys: np.ndarray, n_flips: int) -> np.ndarray:
+        high, low = np.divmod(keys, self._n_low)
+        in_low = np.arange(min(n_flips + 1, len(self._low)))[:, None]
+        in_high = np.minimum(n_flips - in_low, len(self._high) - 1)
+        return np.bitwise_or.reduce(self._high[in_high, high] & self._low[in_low, low])
+
+
+def _balls(values: np.ndarray, bits: int) -> np.ndarray:
+    """By distance and key: the bit set of the values that differ from the key in no more bits."""
+    distances = np.full((2**bits, len(values) // 64 * 64 + 64), bits + 1, np.uint8)
+    keys = np.arange(2**bits).astype(np.uint8)[:, None]
+    distances[:, : len(values)] = np.bitwise_count(keys ^ values.astype(np.uint8))
+    sets = [np.packbits(distances <= most, 1, "little") for most in range(bits + 1)]
+    return np.stack(sets).view(np.uint64)
+
+
 class SubstringTables:
-    """A hash table for each column of ``codes``, whose entries are substrings of ``bits`` bits."""
+    """A table for each column of ``codes``, whose entries are substrings of ``bits`` bits."""
 
     def __init__(self, codes: np.ndarray, bits: int):
         self._codes, self._bits = _as_words(codes), bits
-        self._members = [np.argsort(column, kind="stable") for column in codes.T]
-        self._sizes = [np.bincount(column, minlength=2**bits) for column in codes.T]
-        self._offsets = [arrays.offsets_of(sizes) for sizes in self._sizes]
+        self._tables = [_Table(column, bits) for column in codes.T]
 
     def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The numbers of a query and a code, once for every code within the query's radius.
 
-        Step ``r`` probes one table one bit further out, which completes radius ``r``. The caller
-        may shrink ``radii`` between the steps.
+        Each pass probes the ``m`` tables one bit further out. Table ``t`` at ``f`` flipped bits
+        completes radius ``f * m + t``. The caller may shrink ``radii`` between the passes.
         """
-        shift, n_tables = len(self._codes).bit_length(), queries.shape[1]
-        keys, query_words = np.arange(2**self._bits), _as_words(queries)
-        seen = np.zeros(len(queries) << shift, bool)
-        for step in range(self._bits * n_tables + 1):
-            if not len(active := np.flatnonzero(radii >= step)):
+        query_words, numbers = _as_words(queries), np.arange(len(queries))
+        seen = np.zeros((len(queries), self._codes.shape[1] // 64 + 1), np.uint64)
+        for n_flips in range(self._bits + 1):
+            reached, left = seen.copy(), radii - n_flips * len(self._tables)
+            if (left < 0).all():
                 return
-            n_flips, table = divmod(step, n_tables)
-            probes = queries[active, table, None] ^ keys[np.bitwise_count(keys) == n_flips]
-            sizes = self._sizes[table][probes]
-            slots = arrays.ranges(self._offsets[table][probes].ravel(), sizes.ravel())
-            pairs = self._members[table].take(slots) + np.repeat(active << shift, sizes.sum(1))
-            pairs = pairs.take(np.flatnonzero(~seen.take(pairs)))
-            seen[pairs] = True
-            asking, found = pairs >> shift, pairs & (1 << shift) - 1
-            differing = query_words.take(asking, 0) ^ self._codes.take(found, 0)
-            distances = sum(np.bitwise_count(differing).T.astype(np.int16))
-            near = np.flatnonzero(distances <= radii.take(asking))
-            yield asking.take(near), found.take(near)
+            for number, table in enumerate(self._tables):
+                active = np.flatnonzero(left >= number)
+                reached[active] |= table.probe(queries[active, number], n_flips)
+            (sizes, found), seen = _members(reached ^ seen), reached
+            distances = np.zeros(len(found), np.int16)
+            for own, theirs in zip(query_words, self._codes):
+                distances += np.bitwise_count(own.repeat(sizes) ^ theirs.take(found))
+            near = np.flatnonzero(distances <= radii.astype(np.int16).repeat(sizes))
+            yield numbers.repeat(sizes).take(near), found.take(near)
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:
-    return np.pad(codes.astype(np.uint16), [(0, 0), (0, -codes.shape[1] % 4)]).view(np.uint64)
+    """A row for every four substrings, holding them as one word for each code."""
+    padded = np.pad(codes.astype(np.uint16), [(0, 0), (0, -codes.shape[1] % 4)])
+    return np.ascontiguousarray(padded.view(np.uint64).T)
+
+
+def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each bit set, and the members of one set after the other."""
+    rows, words = np.nonzero(sets)
+    bits = np.unpackbits(sets[rows, words].view(np.uint8), bitorder="little")
+    places = np.flatnonzero(bits.view(bool))
+    skipped = 64 * (words - np.arange(len(words)))
+    return np.bitwise_count(sets).sum(1, np.int64), places + skipped.take(places >> 6)
 
 
 @dataclass(frozen=True)
@@ -146,8 +184,7 @@ class MultiIndex:
         lengths = rows.groupBy(F.size("embedding").alias("width")).count()
         width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
         rows = rows.where(F.size("embedding") == width)
-        drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "embedding").limit(sample_size)
-        sample = _matrix(drawn.toArrow()["embedding"], width)
+        sample = _matrix(_draw(rows, n_rows, sample_size, seed).toArrow()["embedding"], width)
         centre = sample.sum(0) / max(len(sample), 1)
         directions = learn_rotations(sample - centre, n_substrings * substring_bits, seed)
         n_shards = n_rows // shard_size + 1
@@ -194,6 +231,13 @@ class MultiIndex:
         return ranked.where(F.col("rank") <= k)
 
 
+def _draw(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` rows of least hash. Without the filter, every task would send that many."""
+    draw = F.xxhash64("vec_id", F.lit(seed))
+    ample = (size + 6 * math.sqrt(size)) / max(n_rows, 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= ample).orderBy(draw, "embedding").limit(size)
+
+
 def _search_shard(
     shard: pa.Table, block: pa.Table, coder: Coder, k: int, share: int, margin: float
 ) -> Columns:
@@ -212,41 +256,50 @@ def _search_shard(
     at_once = _PAIRS_AT_ONCE // (len(ids) + 1) + 1
     for first in range(0, len(queries), at_once):
         own_ids, own = query_ids[first : first + at_once], queries[first : first + at_once]
-        radii = np.full(len(own), coder.directions.shape[1])
-        kth_best, to_beat = np.full((2, len(own)), -np.inf)
-        best = (slots[:0], slots[:0], np.empty(0))
+        shifts, scales = own @ coder.centre, np.linalg.norm(own, axis=1) * longest
+        best, radii = _Best(len(own), k), np.full(len(own), coder.directions.shape[1])
         for asking, found in tables.within(coder.encode(own), radii):
-            scores = _inner_products(own, asking, vectors, found)
-            better = (scores >= kth_best[asking]) & (ids[found] != own_ids[asking])
-            if better.any():
-                more = (asking[better], slots[found[better]], scores[better])
-                best, last = _best_of(*map(np.concatenate, zip(best, more)), k)
-                kth_best[best[0][last]] = best[2][last]
-                to_beat[best[0][last]] = best[2][last - k + share]
-                cosines = (to_beat - own @ coder.centre) / (np.linalg.norm(own, axis=1) * longest)
-                radii[:] = np.fmin(radii, coder.radii(cosines, margin))
-        results.append((own_ids[best[0]], distinct_ids[best[1]], best[2]))
+            is_other = ids[found] != own_ids[asking]
+            asking, found = asking[is_other], found[is_other]
+            full = best.offer(asking, slots[found], _inner_products(own, asking, vectors, found))
+            cosines = (best.scores[full, share - 1] - shifts[full]) / scales[full]
+            radii[full] = np.fmin(radii[full], coder.radii(cosines, margin))
+        held = np.nonzero(best.slots >= 0)
+        results.append((own_ids[held[0]], distinct_ids[best.slots[held]], best.scores[held]))
     return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*results))))
 
 
 def _inner_products(
     queries: np.ndarray, asking: np.ndarray, vectors: np.ndarray, found: np.ndarray
 ) -> np.ndarray:
-    """The score of each pair, in steps that stay in the cache. Equal vectors tie exactly."""
+    """The score of each pair, the pairs in order of their queries. Equal vectors tie exactly."""
     scores = np.empty(len(found))
-    for start in range(0, len(found), _SCORED_AT_ONCE):
-        step = slice(start, start + _SCORED_AT_ONCE)
-        sides = queries.take(asking[step], 0), vectors.take(found[step], 0)
-        np.einsum("ij,ij->i", *sides, out=scores[step])
+    for start, end in pairwise(arrays.run_offsets(asking).tolist()):
+        sides = vectors.take(found[start:end], 0), queries[asking[start]]
+        np.einsum("ij,j->i", *sides, out=scores[start:end])
     return scores
 
 
-def _best_of(
-    queries: np.ndarray, slots: np.ndarray, scores: np.ndarray, k: int
-) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """The ``k`` best distinct slots of each query, and the places of those that are a k-th."""
-    order = np.lexsort((slots, -scores, queries))
-    order = order[np.sort(np.unique((queries << 32 | slots)[order], return_index=True)[1])]
-    ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
-    order, ranks = order[ranks < k], ranks[ranks < k]
-    return (queries[order], slots[order], scores[order]), np.flatnonzero(ranks == k - 1)
+class _Best:
+    """The ``k`` best distinct ``slots`` of each query and their ``scores``; -1 marks a vacancy."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.slots, self.scores = np.full((n_queries, k), -1), np.full((n_queries, k), -np.inf)
+
+    def offer(self, queries: np.ndarray, slots: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Take candidates in. Gives the queries that gained any and have no vacancy left."""
+        last_scores, last_slots = self.scores[queries, -1], self.slots[queries, -1]
+        better = (scores > last_scores) | ((scores == last_scores) & (slots < last_slots))
+        gaining = np.unique(queries[better])
+        rows, ranks = np.nonzero(self.slots[gaining] >= 0)
+        queries = np.append(gaining[rows], queries[better])
+        slots = np.append(self.slots[gaining[rows], ranks], slots[better])
+        scores = np.append(self.scores[gaining[rows], ranks], scores[better])
+
+        order = np.lexsort((slots, -scores, queries))
+        order = order[np.sort(np.unique((queries << 32 | slots)[order], return_index=True)[1])]
+        ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+        stays = ranks < self.slots.shape[1]
+        places = queries[order[stays]], ranks[stays]
+        self.slots[places], self.scores[places] = slots[order[stays]], scores[order[stays]]
+        return gaining[self.slots[gaining, -1] >= 0]

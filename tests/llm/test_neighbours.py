@@ -24,7 +24,7 @@ def recall(found, vectors, step, k):
     return len(true & {(q, v) for q, _, v, _ in rows}) / len(true)
 
 
-@pytest.mark.parametrize(("n_substrings", "bits"), [(1, 8), (3, 5), (6, 4)])
+@pytest.mark.parametrize(("n_substrings", "bits"), [(1, 8), (3, 5), (6, 4), (9, 1), (2, 16)])
 def test_probing_retrieves_exactly_the_codes_within_the_radius(n_substrings, bits):
     random = np.random.default_rng(1)
     codes, asked = (random.integers(2**bits, size=(n, n_substrings)) for n in (400, 40))
@@ -75,6 +75,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert tuples(found) == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)]
 
 
+def test_doubles_keep_their_precision_and_a_null_or_minus_infinity_is_unusable(spark):
+    rows = [(0, [1, 0]), (1, [1 + 1e-12, 0]), (2, [-np.inf, 1]), (3, [None, None]), (4, [0, -1])]
+    vectors = frame(spark, rows, "vec_id long, embedding array<double>")
+    found = MultiIndex.build(vectors).search(vectors.where("vec_id = 0"), 20)
+    assert tuples(found) == [(0, 1, 1, 1 + 1e-12), (0, 2, 4, 0.0)]
+
+
 def test_a_crowd_of_equal_vectors_gives_its_smallest_ids(spark):
     vectors = vectors_frame(spark, np.tile([0.1, 0.7, -0.3], (900, 1)))
     found = MultiIndex.build(vectors, shard_size=200).search(vectors.where("vec_id = 1"), 3)
