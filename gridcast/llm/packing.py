@@ -47,7 +47,8 @@ def pack_pieces(
     Pieces have a ``doc_id``, a ``piece`` number, a ``start``, a ``length`` of 1 to ``capacity``,
     and the columns named in ``carry``. None is cut or dropped, and repeated rows are each placed.
     Equal lengths are ordered by the other columns, so the result depends on the rows and the seed
-    alone. No pieces give no rows.
+    alone. No pieces give no rows. A task holds the carried columns of a whole cell, so token ids
+    belong in ``pack_token_ids`` instead.
     """
     carried = {name: pieces.dtypes[pieces.columns.index(name)][1] for name in carry}
     columns = _PIECE_COLUMNS | carried
@@ -89,14 +90,25 @@ def pack_pieces(
     return map_cogroups(pieces.withColumn("cell", cell), islands, ["cell"], place, schema)
 
 
+def pack_token_ids(pieces: DataFrame, capacity: int, search: Evolution = Evolution()) -> DataFrame:
+    """The assembled sequences of pieces that have ``ids``. Pieces are read twice, so store them.
+
+    The search sees a hash in place of the ids, which join their piece again once it has a place.
+    Repeated rows, and different texts under one ``doc_id``, each appear once; no pieces, no rows.
+    """
+    key = ["doc_id", "piece", "ids_hash"]
+    pieces = pick(pieces, **_PIECE_COLUMNS, ids="binary").withColumn("ids_hash", F.xxhash64("ids"))
+    placed = pack_pieces(pieces, capacity, ("ids_hash",), search)
+    return assemble_sequences(placed.join(pieces.select(*key, "ids").distinct(), key))
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``sequence_id``, the joined ``ids`` and their ``doc_ids``, from pieces that carry ids."""
+    """``sequence_id``, the joined ``ids``, and the ``doc_ids`` and ``offsets`` of their pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     sequences = placed.groupBy("sequence_id").agg(ordered)
-    return sequences.select(
-        "sequence_id", joined.alias("ids"), F.col("pieces.doc_id").alias("doc_ids")
-    )
+    assembled = sequences.select("sequence_id", joined, "pieces.doc_id", "pieces.offset")
+    return assembled.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def _island_rows(

@@ -31,11 +31,15 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return MultiIndex.build(vectors).search(queries, k=20)
 
 
+def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The token ids of each document and its end, in pieces of up to 2,048."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizers)
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+
+
 def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with its checksum."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizers)
-    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    summed = token_pieces(docs, tokenizers).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(summed, SEQUENCE_LENGTH, carry=("ids_crc32",))
 
 

@@ -110,6 +110,19 @@ def test_sequences_are_assembled_across_cells_with_repeated_rows(spark, tokenize
     placed.unpersist()
 
 
+def test_ids_rejoin_their_pieces_also_where_a_doc_id_is_repeated(spark, tokenizer_folder):
+    writer, file = Writer(), f"{tokenizer_folder}/byte_bpe_50k.json"
+    docs = texts_frame(spark, [writer.prose(n) for n in range(30)])
+    pieces = cut_into_pieces(docs.union(docs).union(texts_frame(spark, ODD_TEXTS)), file, 64, 0)
+    sequences = packing.pack_token_ids(pieces, 64, Evolution(cell_size=100)).collect()
+    found = [
+        (doc_id, row.ids[4 * start : 4 * end])
+        for row in sequences
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 64])
+    ]
+    assert sorted(found) == tuples(pieces, "doc_id", "ids")
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces have no length"):
         pack_pieces(frame(spark, [(1, 0, 0, 11), (2, 0, 0, None)], PIECES), 10)
