@@ -2,6 +2,8 @@
 
 The cheap filters come first, so that the two kinds of deduplication see less text. Each stage takes
 the documents that the one before has kept, and its result is stored before the next begins.
+
+``run`` tells where each remaining document goes. ``export`` keeps the texts and token ids as well.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +15,7 @@ from gridcast.llm.quality_classifier import classify_quality
 from gridcast.llm.quality_rules import apply_quality_rules
 from gridcast.llm.queries import packing_manifest
 from gridcast.llm.substring_dedup import remove_repeated_passages
+from gridcast.llm.training_set import TrainingSet, write_training_set
 from gridcast.llm.workspace import Workspace, keep
 from gridcast.operators.lookup import Lookup
 
@@ -91,3 +94,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = workspace.store(stage(spark, docs, sf_dir))
         return keep(pack(spark, docs, sf_dir), "packing-manifest")
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> TrainingSet:
+    """Write the cleaned documents and their packed token ids. Call it again to resume."""
+    return write_training_set(spark, sf_dir, STAGES[:-1], output)
