@@ -43,6 +43,17 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return extremes.where(F.col("label") == F.col("top")).drop("top")
 
 
+def draw_sample(rows: DataFrame, key: str, size: int, n_rows: int, seed: int) -> DataFrame:
+    """Up to ``size`` of the ``n_rows`` rows: those whose ``key`` hashes lowest, in that order.
+
+    Hashes that are too high to have a real chance go first. Otherwise every task would send
+    ``size`` rows to the one that picks the sample.
+    """
+    draw = F.xxhash64(key, F.lit(seed))
+    ample = (size**0.5 + 4) ** 2 / max(n_rows, 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= ample).orderBy(draw, *rows.columns).limit(size)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the ``doc_id`` as text leaves that remainder: a stable split."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
-from gridcast.llm.corpus import pick
+from gridcast.llm.corpus import draw_sample, pick
 from gridcast.llm.shards import shard_number
 from gridcast.llm.tasks import Columns, map_cogroups
 
@@ -184,7 +184,8 @@ class MultiIndex:
         lengths = rows.groupBy(F.size("embedding").alias("width")).count()
         width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
         rows = rows.where(F.size("embedding") == width)
-        sample = _matrix(_draw(rows, n_rows, sample_size, seed).toArrow()["embedding"], width)
+        drawn = draw_sample(rows, "vec_id", sample_size, n_rows, seed)
+        sample = _matrix(drawn.toArrow()["embedding"], width)
         centre = sample.sum(0) / max(len(sample), 1)
         directions = learn_rotations(sample - centre, n_substrings * substring_bits, seed)
         n_shards = n_rows // shard_size + 1
@@ -231,13 +232,6 @@ class MultiIndex:
         return ranked.where(F.col("rank") <= k)
 
 
-def _draw(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
-    """Up to ``size`` rows of least hash. Without the filter, every task would send that many."""
-    draw = F.xxhash64("vec_id", F.lit(seed))
-    ample = (size + 6 * math.sqrt(size)) / max(n_rows, 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= ample).orderBy(draw, "embedding").limit(size)
-
-
 def _search_shard(
     shard: pa.Table, block: pa.Table, coder: Coder, k: int, share: int, margin: float
 ) -> Columns:

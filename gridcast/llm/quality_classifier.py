@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
-from gridcast.llm.corpus import binary_labels, documents
+from gridcast.llm.corpus import binary_labels, documents, draw_sample
 from gridcast.llm.logistic import Logistic, sigmoid
 from gridcast.llm.tasks import Columns, map_partitions, map_texts
 from gridcast.llm.words import Words, window_hashes
@@ -112,9 +112,9 @@ def classify_quality(
 
 
 def _co_train(marked: DataFrame, settings: CoTraining) -> tuple[list[_View], Logistic]:
-    draw = F.xxhash64("doc_id", F.lit(settings.seed))
     known = marked.where(F.col("label").isNotNull())
-    sample = known.orderBy(draw, *VIEWS).limit(settings.max_labelled).toArrow().sort_by("label")
+    drawn = draw_sample(known, "doc_id", settings.max_labelled, known.count(), settings.seed)
+    sample = drawn.toArrow().sort_by("label")
     is_held_back = np.arange(1, len(sample) + 1) % _CALIBRATION_FOLDS == 0
     labelled, held_back = sample.filter(~is_held_back), sample.filter(is_held_back)
     shares = np.bincount(_labels(sample), minlength=2) / max(len(sample), 1)
