@@ -1,36 +1,37 @@
 """An n-gram model for each language, with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts every n-gram of the corpus and derives continuation counts, discounts and back-off
-weights from them. Nothing is pruned. The models are class-based: a language's frequent words stand
-for themselves, and any other word for its shape. So they measure whether a text is built like the
-language's prose, not whether its topic is common.
+Every word stands for itself, every n-gram of the corpus is counted, and nothing is pruned. A second
+model reads the same texts with all but the frequent words reduced to their shape. It measures
+whether a text is built like the language's prose, whatever its topic or its number of copies.
 
 Rows name a ``half``, 0 or 1, and each half of a language has a model of its own. Scoring a text
 with the other half's keeps it from looking familiar merely because it was counted.
 
-An n-gram is one long: the number of its model above twelve bits for each symbol. Its context is the
-same long with the last symbol zeroed.
+An n-gram's key is a 64-bit hash of its language and words, with the half as its last bit. The
+models are about as large as the corpus, so they are never gathered. For each length, longest first,
+shards send their distinct keys to buckets and get the corpus-wide sums back. One of the shards that
+hold an n-gram is made its *owner*, and counts it towards its suffix and its context in the next
+turn. A key thus costs at most one entry per shard, however frequent it is.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
-from gridcast.llm.tasks import Columns, Work, map_texts, tally
+from gridcast.llm.shards import count_shards, shard_number
+from gridcast.llm.tasks import Columns, Work, map_cogroups, map_groups, tally
 from gridcast.llm.words import Words
 from gridcast.llm.workspace import Workspace
 
 MAX_LANGUAGES = 255
-MAX_BROADCAST_ENTRIES = 5_000_000
 
-_SYMBOL_BITS = 12
-_MODEL_SHIFT = 48
 _BEGIN, _END, _FIRST_SHAPE = 1, 2, 3
 
 # A word's shape is the kind of its first and of its last byte, and its length in steps of three.
@@ -40,42 +41,90 @@ _KINDS[ord("A") : ord("Z") + 1] = 1
 _KINDS[ord("0") : ord("9") + 1] = 2
 _KINDS[list(b".,;:?!")] = 3
 _N_KINDS, _N_LENGTHS = 5, 4
-_FIRST_WORD = _FIRST_SHAPE + _N_KINDS * _N_KINDS * _N_LENGTHS
 
+# ``n`` is a key's count as an n-gram. As a context, it has followers that were counted ``once``,
+# ``twice`` or ``more`` often, the last with an ``excess`` over three each.
+_FOLLOWERS = {"once": 1, "twice": 2, "more": 3}
+_SUMS = [(name, "<i8") for name in ["n", *_FOLLOWERS, "excess"]]
+_QUESTION = np.dtype([("key", "<u8"), ("model", "<u2"), *_SUMS])
+_ANSWER = np.dtype([("owned", "<i8"), *_SUMS])
+# Keys take more disk than the texts, so the buckets are served in this many parts, one at a time.
+_N_PARTS = 2
+_BLOCKS = "bucket long, shard long, size long, entries binary"
+_CENSUS = "array<struct<model: long, figure: long, value: long>>"
+# The figures of a census. Those at 1 to 4 are the numbers of n-grams with these counts.
+_MORE_OFTEN, _TOTAL, _DISTINCT, _N_FIGURES = 5, 6, 7, 8
+
+
+def cross_perplexities(
+    rows: DataFrame,
+    workspace: Workspace,
+    describe: Work,
+    described: str,
+    order: int = 3,
+    min_share: float = 1e-3,
+    min_documents: int = 20,
+    shard_bytes: int | None = None,
+) -> DataFrame:
+    """Count all of ``text`` by ``lang`` and ``half``, and score each text by the other half.
+
+    Gives each row's ``language`` number, its ``log_perplexity`` (base 10, the end included) by
+    words, and its ``shape_log_perplexity``. ``describe`` adds the columns declared in ``described``
+    in the same pass. Rows are dealt by ``doc_id``. The result lasts as long as the workspace.
+
+    To the model of shapes, a word is frequent if it makes up ``min_share`` of its language and
+    occurs ``min_documents`` times. Languages with fewer documents than that, those beyond the
+    ``MAX_LANGUAGES`` largest, and a null ``lang`` share the models of language number 0.
+    """
+    if order < 1:
+        raise ValueError("the order is at least 1")
+    vocabulary = _find_vocabulary(rows.select("text", "lang"), min_share, min_documents)
+    n_shards = count_shards(rows, shard_bytes)
+    n_buckets = n_shards // 2 + 1
+    shards = rows.withColumn("shard", shard_number(n_shards, "doc_id"))
+
+    answers = rows.sparkSession.createDataFrame([], _BLOCKS)
+    levels: dict[int, _Level] = {}
+    tagged = []
+    for length in range(order, 0, -1):
+        parts = []
+        for part in range(min(_N_PARTS, n_buckets)):
+            ask = partial(_ask, vocabulary, length, length == order, n_buckets, part)
+            questions = map_cogroups(shards, answers, ["shard"], ask, _BLOCKS)
+            replies = map_groups(questions, ["bucket"], _answer, f"{_BLOCKS}, census {_CENSUS}")
+            parts.append(workspace.store(replies))
+        replies = reduce(DataFrame.union, parts)
+        levels[length], answers = _Level.of(replies, vocabulary.n_models), replies.drop("census")
+        tagged.append(answers.withColumn("length", F.lit(length)))
+
+    def finish(shard: pa.Table, blocks: pa.Table) -> Columns:
+        return {**describe(shard), **_score(_Tokens(shard, vocabulary), levels, blocks)}
+
+    schema = f"{described}, language long, log_perplexity double, shape_log_perplexity double"
+    return map_cogroups(shards, reduce(DataFrame.union, tagged), ["shard"], finish, schema)
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The languages that have a model, and their frequent words as sorted hashes.
 
-    Language number 0 is the pooled model of all other documents.
-    """
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The languages that have models of their own, and the sorted keys of the frequent words."""
 
     languages: list[str]
-    hashes: np.ndarray
-    symbols: np.ndarray
-    n_symbols: np.ndarray
+    frequent: np.ndarray
+
+    @property
+    def n_models(self) -> int:
+        """A language has two models of words and then two of shapes, one for each half."""
+        return 4 * (len(self.languages) + 1)
 
-    def ngrams(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends with each word and with each text's end; their number by text."""
-        words, languages = Words(batch["text"]), _language_numbers(batch, self.languages)
+    def shapes(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """The key of each frequent word, and the shape of any other."""
         kinds = _KINDS[words.data[words.starts]] * _N_KINDS + _KINDS[words.data[words.ends - 1]]
         lengths = np.minimum((words.ends - words.starts - 1) // 3, _N_LENGTHS - 1)
-        shapes = _FIRST_SHAPE + kinds * _N_LENGTHS + lengths
-        symbols = arrays.look_up(self.hashes, self.symbols, _word_keys(words, languages), shapes)
-
-        padded_offsets = arrays.offsets_of(words.counts + order)
-        padded = np.full(padded_offsets[-1], _BEGIN)
-        padded[arrays.ranges(padded_offsets[:-1] + order - 1, words.counts)] = symbols
-        padded[padded_offsets[1:] - 1] = _END
-        sizes = words.counts + 1
-        places = arrays.ranges(padded_offsets[:-1] + order - 1, sizes)
-        grams = np.repeat((2 * languages + batch["half"].to_numpy()) << _MODEL_SHIFT, sizes)
-        for back in range(order):
-            grams |= padded[places - back] << (_SYMBOL_BITS * back)
-        return grams, sizes
-
-
-def _language_numbers(batch: pa.RecordBatch, languages: list[str]) -> np.ndarray:
+        shapes, keys = _FIRST_SHAPE + kinds * _N_LENGTHS + lengths, _word_keys(words, languages)
+        return arrays.look_up(self.frequent, self.frequent, keys, shapes).view(np.uint64)
+
+
+def _language_numbers(batch: pa.RecordBatch | pa.Table, languages: list[str]) -> np.ndarray:
     places = pc.index_in(batch["lang"].cast(pa.string()), pa.array(languages, pa.string()))
     return places.fill_null(-1).to_numpy().astype(np.int64) + 1
 
@@ -84,8 +133,8 @@ def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
     return words.hashes.view(np.int64) ^ np.repeat(languages, words.counts)
 
 
-def _find_vocabulary(rows: DataFrame, min_share: float, min_documents: int) -> Vocabulary:
-    """At most ``1 / min_share`` words for each of at most ``MAX_LANGUAGES`` languages."""
+def _find_vocabulary(rows: DataFrame, min_share: float, min_documents: int) -> _Vocabulary:
+    """At most ``1 / min_share`` frequent words for each of at most ``MAX_LANGUAGES`` languages."""
     sizes = rows.where(F.col("lang").isNotNull()).groupBy("lang").count()
     largest = sizes.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in largest.limit(MAX_LANGUAGES).collect()]
@@ -103,181 +152,168 @@ def _find_vocabulary(rows: DataFrame, min_share: float, min_documents: int) -> V
     frequent = counts.join(F.broadcast(totals), "language").where(
         F.col("n") >= F.greatest(F.col("total") * min_share, F.lit(min_documents))
     )
-    found = frequent.select("language", "word").toArrow()
-    found = found.sort_by([("language", "ascending"), ("word", "ascending")])
-    n_words = np.bincount(found["language"].to_numpy(), minlength=len(languages) + 1)
-    symbols = arrays.ranges(np.full(len(n_words), _FIRST_WORD), n_words)
-    hashes = found["word"].to_numpy()
-    order = np.argsort(hashes)
-    return Vocabulary(languages, hashes[order], symbols[order], _FIRST_WORD - _END + n_words)
-
-
-def _suffix_mask(length: int) -> int:
-    """The bits of an n-gram that hold its model and its last ``length`` symbols."""
-    return -1 << _MODEL_SHIFT | (1 << _SYMBOL_BITS * length) - 1
+    return _Vocabulary(languages, np.sort(frequent.select("word").toArrow()["word"].to_numpy()))
 
 
-_CONTEXT_MASK = -1 << _SYMBOL_BITS
+class _Tokens:
+    """All texts as words and then as shapes, each with a beginning and an end.
 
-
-def _discounted(counts: DataFrame) -> DataFrame:
-    """Each n-gram's discounted ``share`` of its context, and the mass that this leaves over.
-
-    Discounts for counts of 1, 2 and more come from the counts of counts of the model and order.
-    Where there are too few n-grams for that, they are half the count.
+    Every token but a beginning is ``predicted``.
     """
-    counts = counts.withColumn("model", F.shiftright("gram", _MODEL_SHIFT))
-    n = {count: F.count_if(F.col("n") == count) for count in range(1, 5)}
 
-    def discount(count: int) -> Column:
-        scale = F.try_divide(n[1], n[1] + 2 * n[2])
-        estimate = count - (count + 1) * scale * F.try_divide(n[count + 1], n[count])
-        return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
-
-    discounts = counts.groupBy("model", "length").agg(
-        F.array(*map(discount, (1, 2, 3))).alias("discounts")
-    )
-    taken = F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))
-    # A context has at most one row for each symbol.
-    context = Window.partitionBy(F.col("gram").bitwiseAND(_CONTEXT_MASK))
-    return counts.join(F.broadcast(discounts), ["model", "length"]).select(
-        "gram",
-        "length",
-        ((F.col("n") - taken) / F.sum("n").over(context)).alias("share"),
-        (F.sum(taken).over(context) / F.sum("n").over(context)).alias("left_over"),
-    )
+    def __init__(self, shard: pa.Table, vocabulary: _Vocabulary):
+        words = Words(shard["text"])
+        self.languages = _language_numbers(shard, vocabulary.languages)
+        models, sizes = 4 * self.languages + shard["half"].to_numpy(), np.tile(words.counts + 2, 2)
+        self.offsets = arrays.offsets_of(sizes)
+        self.models = np.repeat(np.append(models, models + 2), sizes)
+        self.predicted = np.ones(len(self.models), bool)
+        self.predicted[self.offsets[:-1]] = False
+        readings = [words.hashes, vocabulary.shapes(words, self.languages)]
+        ended = [np.insert(symbols, words.offsets[1:], _END) for symbols in readings]
+        self._hashes = np.full(len(self.models), _BEGIN, np.uint64)
+        self._hashes[self.predicted] = np.concatenate(ended)
+        self._grams = [arrays.mix((self.models >> 1).astype(np.uint64) + arrays.GOLDEN)]
+
+    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys in order, a token where each ends, and the key number of each token."""
+        while len(self._grams) <= length:
+            before = np.where(self.predicted, np.roll(self._grams[-1], 1), self._grams[-1])
+            self._grams.append(arrays.mix(before * arrays.GOLDEN + self._hashes))
+        keys = self._grams[length] >> 1 << 1 | (self.models & 1).astype(np.uint64)
+        distinct, numbers = np.unique(keys, return_inverse=True)
+        places = np.empty(len(distinct), np.int64)
+        places[numbers] = np.arange(len(numbers))
+        return distinct, places, numbers
 
 
 @dataclass(frozen=True)
-class KneserNey:
-    """A fitted model: a ``weight`` for the ``key`` of every n-gram and of every context.
-
-    A context weighs the logarithm of the mass that it leaves to shorter n-grams, and an n-gram the
-    logarithm of the factor by which it beats that. A symbol's log10 probability is then the uniform
-    one plus the weights of all n-grams and contexts that end at it, with 0 for those never seen.
-    """
+class _Level:
+    """For the n-grams of one length: each model's census, and its discounts for counts up to 3."""
 
-    order: int
-    vocabulary: Vocabulary
-    weights: DataFrame
+    census: np.ndarray
+    discounts: np.ndarray
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        workspace: Workspace,
-        order: int = 3,
-        min_share: float = 1e-3,
-        min_documents: int = 20,
-    ) -> "KneserNey":
-        """Count all of ``text`` by ``lang`` and ``half``. The model lasts as long as the workspace.
-
-        A word is frequent if it makes up ``min_share`` of its language and occurs ``min_documents``
-        times. Languages with fewer documents than that, those beyond the ``MAX_LANGUAGES`` largest,
-        and a null ``lang`` share one model.
-        """
-        if not 1 <= order <= _MODEL_SHIFT // _SYMBOL_BITS:
-            raise ValueError(f"the order lies between 1 and {_MODEL_SHIFT // _SYMBOL_BITS}")
-        if min_share * (2**_SYMBOL_BITS - _FIRST_WORD) < 1:
-            raise ValueError(f"min_share is at least 1/{2**_SYMBOL_BITS - _FIRST_WORD}")
-        rows = rows.select("text", "lang", "half")
-        vocabulary = _find_vocabulary(rows, min_share, min_documents)
-
-        def count_ngrams(batch: pa.RecordBatch) -> Columns:
-            grams, n = np.unique(vocabulary.ngrams(batch, order)[0], return_counts=True)
-            return {"gram": grams, "n": n}
-
-        def suffix(length: int) -> Column:
-            return F.col("gram").bitwiseAND(_suffix_mask(length))
-
-        counts = {order: workspace.store(tally(rows, count_ngrams, "gram long", ["n"]))}
-        for length in range(order - 1, 0, -1):
-            continued = counts[length + 1].groupBy(suffix(length).alias("gram"))
-            counts[length] = continued.agg(F.count("*").alias("n"))
-        tagged = (table.withColumn("length", F.lit(length)) for length, table in counts.items())
-        shares = workspace.store(_discounted(reduce(DataFrame.union, tagged)))
-
-        models = np.arange(2 * len(vocabulary.n_symbols)) << _MODEL_SHIFT
-        uniform = pa.table({"suffix": models, "lower": 1 / vocabulary.n_symbols.repeat(2)})
-        lower, weights = rows.sparkSession.createDataFrame(uniform), []
-        for length in range(1, order + 1):
-            level = shares.where(F.col("length") == length).withColumn("suffix", suffix(length - 1))
-            level = level.join(lower, "suffix")
-            inherited = F.col("left_over") * F.col("lower")
-            weights.append(level.select("gram", F.log10(1 + F.col("share") / inherited)))
-            lower = level.select("gram", F.col("share") + inherited).toDF("suffix", "lower")
-        contexts = shares.groupBy(F.col("gram").bitwiseAND(_CONTEXT_MASK))
-        weights.append(contexts.agg(F.log10(F.max("left_over"))))
-        table = reduce(DataFrame.union, weights).toDF("key", "weight")
-        table = table.withColumn("weight", F.col("weight").cast("float"))
-        return cls(order, vocabulary, workspace.store(table))
-
-    def score(
-        self,
-        rows: DataFrame,
-        describe: Work,
-        described: str,
-        max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
-    ) -> DataFrame:
-        """Each text's ``language`` number and ``log_perplexity`` (base 10), the end included.
-
-        ``describe`` adds the columns declared in ``described`` in the same pass. A model of up to
-        ``max_broadcast_entries`` goes to the texts as sorted hash arrays, at twelve bytes an entry.
-        A larger one stays a table and is joined with the texts' n-grams, for the same result.
-        """
-        order, vocabulary = self.order, self.vocabulary
-        fits = self.weights.count() <= max_broadcast_entries
-        shared = rows.sparkSession.sparkContext.broadcast(self._hash_arrays() if fits else None)
-
-        def work(batch: pa.RecordBatch) -> Columns:
-            grams, sizes = vocabulary.ngrams(batch, order)
-            languages = _language_numbers(batch, vocabulary.languages)
-            totals = -sizes * np.log10(vocabulary.n_symbols[languages])
-            if fits:
-                distinct, inverse = np.unique(grams, return_inverse=True)
-                hashes = arrays.mix(_keys(distinct, order).view(np.uint64))
-                wanted, places = np.unique(hashes, return_inverse=True)
-                weights = arrays.look_up(*shared.value, wanted, 0)[places].sum(0, np.float64)
-                totals += arrays.row_sums(weights[inverse], arrays.offsets_of(sizes))
-            own = {"content": batch["content"], "language": languages, "n": sizes, "total": totals}
-            return {**describe(batch), **own}
-
-        content = F.to_binary(F.md5(F.to_json(F.struct("lang", "half", "text"))), F.lit("hex"))
-        rows = rows.withColumn("content", F.lit(None).cast("binary") if fits else content)
-        schema = f"{described}, content binary, language long, n long, total double"
-        scored = map_texts(rows, work, schema)
-        if not fits:
-            scored = scored.join(self._joined_weights(rows), "content", "left")
-            scored = scored.withColumn("total", F.col("total") + F.coalesce("weight", F.lit(0)))
-        scored = scored.withColumn("log_perplexity", -F.col("total") / F.col("n"))
-        return scored.drop("content", "n", "total", "weight")
-
-    def _hash_arrays(self) -> tuple[np.ndarray, np.ndarray]:
-        table = self.weights.toArrow()
-        hashes = arrays.mix(table["key"].to_numpy().view(np.uint64))
-        order = np.argsort(hashes)
-        return hashes[order], table["weight"].to_numpy()[order]
-
-    def _joined_weights(self, rows: DataFrame) -> DataFrame:
-        """The sum of the weights of each distinct ``content``."""
-        order, vocabulary = self.order, self.vocabulary
-
-        def count_keys(batch: pa.RecordBatch) -> Columns:
-            grams, sizes = vocabulary.ngrams(batch, order)
-            texts = np.tile(arrays.owners(sizes), 2 * order)
-            uses = pa.table({"text": texts, "key": _keys(grams, order).ravel()})
-            uses = uses.group_by(["text", "key"], use_threads=False).aggregate([([], "count_all")])
-            contents = batch["content"].take(uses["text"])
-            return {"content": contents, "key": uses["key"], "n": uses["count_all"]}
-
-        distinct = rows.select("content", "lang", "half", "text").distinct()
-        uses = map_texts(distinct, count_keys, "content binary, key long, n long", 2**19)
-        by_content = uses.join(self.weights, "key").groupBy("content")
-        total = F.sum(F.col("n") * F.col("weight").cast("double"))
-        return by_content.agg(total.alias("weight")).hint("rebalance")
-
-
-def _keys(grams: np.ndarray, order: int) -> np.ndarray:
-    """A column for each n-gram: its suffixes of all lengths, and their contexts."""
-    suffixes = np.stack([grams & _suffix_mask(length) for length in range(1, order + 1)])
-    return np.concatenate([suffixes, suffixes & _CONTEXT_MASK])
+    def of(cls, replies: DataFrame, n_models: int) -> "_Level":
+        """Discounts come from the counts of counts, or are half the count if those are too few."""
+        n = np.zeros((n_models, _N_FIGURES))
+        figures = replies.select(F.inline("census")).groupBy("model", "figure").sum("value")
+        for model, figure, value in figures.collect():
+            n[model, figure] = value
+        counts = np.arange(4)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scale = n[:, [1]] / (n[:, [1]] + 2 * n[:, [2]])
+            estimate = counts - (counts + 1) * scale * n[:, counts + 1] / n[:, counts]
+        return cls(n, np.where((estimate > 0) & (estimate < counts), estimate, counts / 2))
+
+
+def _pack(entries: np.ndarray, offsets: np.ndarray) -> Columns:
+    """Compressed blocks of entries. Like bytes are put side by side, as most sums are small."""
+    matrix, codec = entries.view(np.uint8).reshape(-1, entries.itemsize), pa.Codec("zstd")
+    blocks = (matrix[start:end].T.tobytes() for start, end in pairwise(offsets.tolist()))
+    return {"size": np.diff(offsets), "entries": [codec.compress(b, asbytes=True) for b in blocks]}
+
+
+def _unpack(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
+    codec, width = pa.Codec("zstd"), dtype.itemsize
+    offsets = arrays.offsets_of(blocks["size"].to_numpy()).tolist()
+    matrix = np.empty((offsets[-1], width), np.uint8)
+    for block, (start, end) in zip(blocks["entries"].to_pylist(), pairwise(offsets)):
+        data = codec.decompress(block, (end - start) * width, asbytes=True)
+        matrix[start:end] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return matrix.ravel().view(dtype)
+
+
+def _ask(
+    vocabulary: _Vocabulary,
+    length: int,
+    is_longest: bool,
+    n_buckets: int,
+    part: int,
+    shard: pa.Table,
+    answers: pa.Table,
+) -> Columns:
+    """What a shard adds to a part's sums: its occurrences, or the longer n-grams that it owns."""
+    tokens = _Tokens(shard, vocabulary)
+    keys, places, numbers = tokens.keys(length)
+    entries = np.zeros(len(keys), _QUESTION)
+    entries["key"], entries["model"] = keys, tokens.models[places]
+    if is_longest:
+        entries["n"] = np.bincount(numbers, tokens.predicted)
+    else:
+        counts = _unpack(answers.sort_by("bucket"), _ANSWER)["owned"]
+        owned = np.flatnonzero(counts)
+        ends, counts = tokens.keys(length + 1)[1][owned], counts[owned]
+        entries["n"], contexts = np.bincount(numbers[ends], minlength=len(keys)), numbers[ends - 1]
+        capped = np.minimum(counts, 3)
+        for name, count in _FOLLOWERS.items():
+            entries[name] = np.bincount(contexts[capped == count], minlength=len(keys))
+        entries["excess"] = np.bincount(contexts, counts - capped, len(keys))
+    buckets = ((keys >> 32) * np.uint64(n_buckets)) >> 32
+    start, end = np.searchsorted(buckets * _N_PARTS // n_buckets, [part, part + 1])
+    offsets = start + arrays.run_offsets(buckets[start:end])
+    sender = np.full(len(offsets) - 1, shard["shard"][0].as_py())
+    return {"bucket": buckets[offsets[:-1]], "shard": sender, **_pack(entries, offsets)}
+
+
+def _answer(blocks: pa.Table) -> Columns:
+    """The other half's sums for each entry of a bucket, and for owners their own half's count.
+
+    The first block also carries the bucket's census.
+    """
+    blocks = blocks.sort_by("shard")
+    entries = _unpack(blocks, _QUESTION)
+    keys, numbers = np.unique(entries["key"], return_inverse=True)
+    owners = np.zeros(len(keys), np.int64)
+    np.maximum.at(owners, numbers, np.arange(len(numbers)))
+    # The halves of an n-gram are neighbours. A missing one gets the empty place after all keys.
+    paired = np.flatnonzero(keys[:-1] ^ keys[1:] == 1)
+    others = np.full(len(keys), len(keys))
+    others[paired], others[paired + 1] = paired + 1, paired
+
+    answers, asked = np.zeros(len(entries), _ANSWER), others[numbers]
+    sums = {name: np.bincount(numbers, entries[name], len(keys) + 1) for name, _ in _SUMS}
+    for name, values in sums.items():
+        answers[name] = values[asked]
+    answers["owned"][owners] = counts = sums["n"][:-1]
+    census = _census(entries["model"][owners].astype(np.int64), counts, paired)
+    return {
+        "bucket": blocks["bucket"],
+        "shard": blocks["shard"],
+        "census": [census] + [None] * (len(blocks) - 1),
+        **_pack(answers, arrays.offsets_of(blocks["size"].to_numpy())),
+    }
+
+
+def _census(models: np.ndarray, counts: np.ndarray, paired: np.ndarray) -> list[tuple[int, ...]]:
+    """The figures other than 0. An n-gram of both halves is among the distinct of only one."""
+    n_models = models.max() + 1
+    cells = models * _N_FIGURES + np.minimum(counts, _MORE_OFTEN).astype(np.int64)
+    census = np.bincount(cells, minlength=n_models * _N_FIGURES).reshape(-1, _N_FIGURES)
+    census[:, _DISTINCT] = census.sum(1) - np.bincount(models[paired], minlength=n_models)
+    census[:, _TOTAL] = np.bincount(models, counts)
+    return [(*cell, int(census[tuple(cell)])) for cell in np.argwhere(census).tolist()]
+
+
+def _score(tokens: _Tokens, levels: dict[int, _Level], blocks: pa.Table) -> Columns:
+    """Interpolate from the uniform chance of a language's words and end up to the full order."""
+    models, census = tokens.models ^ 1, levels[1].census
+    # The beginning is among the distinct keys, but is never predicted.
+    n_symbols = census[:, _DISTINCT].reshape(-1, 2).sum(1) - 1
+    chances = 1 / n_symbols[models >> 1]
+    discounts = levels[1].discounts[:, np.minimum(np.arange(_MORE_OFTEN + 1), 3)]
+    total, freed = census[models, _TOTAL], (census[:, : _MORE_OFTEN + 1] * discounts).sum(1)[models]
+    for length, level in sorted(levels.items()):
+        answers = blocks.filter(pc.equal(blocks["length"], length)).sort_by("bucket")
+        sums, (_, places, numbers) = _unpack(answers, _ANSWER), tokens.keys(length)
+        share = (sums["n"] - level.discounts[models[places], np.minimum(sums["n"], 3)])[numbers]
+        np.divide(share + freed * chances, total, out=chances, where=total > 0)
+        if longer := levels.get(length + 1):
+            contexts, taken = np.roll(numbers, 1), longer.discounts[models[places]]
+            capped = sum(sums[name] * n for name, n in _FOLLOWERS.items())
+            total = (capped + sums["excess"])[contexts]
+            freed = sum(sums[name] * taken[:, n] for name, n in _FOLLOWERS.items())[contexts]
+    logs = arrays.row_sums(np.log10(np.where(tokens.predicted, chances, 1)), tokens.offsets)
+    words, shapes = np.split(-logs / (np.diff(tokens.offsets) - 1), 2)
+    return {"language": tokens.languages, "log_perplexity": words, "shape_log_perplexity": shapes}

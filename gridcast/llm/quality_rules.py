@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
 from gridcast.llm.corpus import documents
-from gridcast.llm.kneser_ney import KneserNey
+from gridcast.llm.kneser_ney import cross_perplexities
 from gridcast.llm.tasks import Columns
 from gridcast.llm.words import Words, occurrences_in_text, span_hashes, window_hashes
 from gridcast.llm.workspace import Workspace, keep
@@ -20,6 +20,8 @@ MAX_REPEAT_PERCENT = 30
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+# What the columns of the model of words and of the model of shapes begin with.
+_MODELS = ["", "shape_"]
 
 
 def apply_quality_rules(
@@ -32,12 +34,17 @@ def apply_quality_rules(
     ``n_repeat_words`` (words in windows of eight that the text has twice). A document has
     ``base_failed`` with under 20 words, or over 30% of them repeated.
 
-    The others are kept if their ``perplexity`` under a Kneser-Ney model of their ``lang`` lies
-    between ``lower_band`` and ``upper_band``. Lists and boilerplate fall below, garbled text above.
+    The others are judged by two Kneser-Ney models of their ``lang``. ``perplexity`` is over all
+    words, and garbled text goes for lying above ``upper_band``. ``shape_perplexity`` is over
+    frequent words and the shapes of the rest, and must lie between ``shape_lower_band`` and
+    ``shape_upper_band``, as lists and boilerplate do not. A ``perplexity`` below ``lower_band``
+    marks a text that the corpus largely holds again. That alone rejects nothing, since all near
+    copies of good prose would go, where deduplication keeps one.
+
     The bands lie ``spreads`` interquartile ranges of the logarithm from the language's median, and
     at least a factor of ``min_factor``: a clean corpus loses nothing. Counts and bands cover all
-    documents, each being scored by the half of them that holds no copy of it. Rare languages and a
-    null ``lang`` share one model and one pair of bands.
+    documents, each being scored by the half of them that holds no exact copy of it. Rare languages
+    and a null ``lang`` share their models and bands.
 
     Null and empty texts have no words and fail. Repeated rows are each counted and judged. Rows
     without a ``doc_id`` are left out.
@@ -45,35 +52,34 @@ def apply_quality_rules(
     rows, half = documents(docs, "lang"), F.pmod(F.xxhash64("text"), F.lit(2))
     measures = ", ".join(f"{name} long" for name in ["doc_id", *_MEASURES])
     with Workspace(docs.sparkSession, "kneser-ney") as workspace:
-        model = KneserNey.fit(rows.withColumn("half", half), workspace, order)
-        crossed = rows.withColumn("half", 1 - half)
-        scored = keep(model.score(crossed, _measure, measures), "perplexities")
+        halved = rows.withColumn("half", half)
+        scored = cross_perplexities(halved, workspace, _measure, measures, order)
+        scored = keep(scored, "perplexities")
 
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     scored = scored.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
     bands = _bands(scored.where(~F.col("base_failed")), spreads, min_factor)
-    inside = F.col("log_perplexity").between(F.col("lower"), F.col("upper"))
+    is_worded = F.col("log_perplexity") <= F.col("upper")
+    is_prose = F.col("shape_log_perplexity").between(F.col("shape_lower"), F.col("shape_upper"))
+    shown = {"log_perplexity": "perplexity", "lower": "lower_band", "upper": "upper_band"}
     return scored.join(F.broadcast(bands), "language", "left").select(
         "doc_id",
         *_MEASURES,
         "base_failed",
-        (~F.col("base_failed") & inside).alias("kept"),
-        F.pow(10, "log_perplexity").alias("perplexity"),
-        F.pow(10, "lower").alias("lower_band"),
-        F.pow(10, "upper").alias("upper_band"),
+        (~F.col("base_failed") & is_worded & is_prose).alias("kept"),
+        *(F.pow(10, model + log).alias(model + shown[log]) for model in _MODELS for log in shown),
     )
 
 
 def _bands(scored: DataFrame, spreads: float, min_factor: float) -> DataFrame:
     """A row for each modelled language. Rounding bounds the state of the exact quartiles."""
-    rounded = F.round("log_perplexity", 3)
-    quartiles = F.percentile(rounded, [0.25, 0.5, 0.75]).alias("quartiles")
-    low, median, high = (F.col("quartiles")[place] for place in range(3))
-    width = F.greatest(spreads * (high - low), F.lit(math.log10(min_factor)))
-    by_language = scored.groupBy("language").agg(quartiles)
-    return by_language.select(
-        "language", (median - width).alias("lower"), (median + width).alias("upper")
-    )
+    bands = []
+    for model in _MODELS:
+        quartiles = F.percentile(F.round(f"{model}log_perplexity", 3), [0.25, 0.5, 0.75])
+        low, median, high = (quartiles[place] for place in range(3))
+        width = F.greatest(spreads * (high - low), F.lit(math.log10(min_factor)))
+        bands += [(median - width).alias(f"{model}lower"), (median + width).alias(f"{model}upper")]
+    return scored.groupBy("language").agg(*bands)
 
 
 def _measure(batch: pa.RecordBatch) -> Columns:

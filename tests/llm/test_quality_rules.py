@@ -1,12 +1,13 @@
 import math
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 
 from gridcast.llm import queries
-from gridcast.llm.corpus import documents, read_table
-from gridcast.llm.kneser_ney import KneserNey
+from gridcast.llm.corpus import read_table
+from gridcast.llm.kneser_ney import cross_perplexities
 from gridcast.llm.quality_rules import apply_quality_rules
 from gridcast.llm.workspace import Workspace
 from tests.llm.made_up import ODD_TEXTS, Writer, by_id, texts_frame, words_of
@@ -42,31 +43,60 @@ def textbook_model(trigrams, n_symbols):
     return probability
 
 
-def test_perplexities_equal_the_textbook_whether_broadcast_or_joined(spark):
+def test_perplexities_equal_the_textbook_in_one_shard_or_many(spark):
     writer = Writer()
     training = [writer.prose(60) for _ in range(60)]
-    other = [(n, writer.prose(60, lang), lang, 0) for n in range(30) for lang in ("east", "north")]
+    other = [(writer.prose(60, "east"), "east", n % 2) for n in range(30)]
     asked = [*training[:3], training[0], writer.prose(200).title(), "12 Ab ## " * 4, ""]
-    rows = frame(spark, [(0, t, "north", 1) for t in training] + other, f"{LABELLED}, half int")
-    with Workspace(spark, "test") as workspace:
-        model = KneserNey.fit(rows, workspace)
-
+    halves = [(text, "north", half) for half, own in enumerate([asked, training]) for text in own]
+    rows = [(number, *row) for number, row in enumerate(halves + other)]
+    docs = frame(spark, rows, f"{LABELLED}, half int")
+    counts = Counter(word for text in training + asked for word in words_of(text))
+
+    def shape(word):
+        if counts[word] >= max(20, counts.total() / 1000):
+            return word
+        kinds = [(c.islower(), c.isupper(), c.isdigit(), c in ".,;:?!") for c in word]
+        return kinds[0], kinds[-1], min((len(word) - 1) // 3, 3)
+
+    def textbook_scores(symbol_of):
         def trigrams(texts):
-            batch = pa.RecordBatch.from_pylist([dict(text=t, lang="north", half=1) for t in texts])
-            grams = model.vocabulary.ngrams(batch, 3)[0].tolist()
-            return [(gram >> 24 & 4095, gram >> 12 & 4095, gram & 4095) for gram in grams]
-
-        n_symbols = model.vocabulary.n_symbols[1]
-        probability = textbook_model(trigrams(training), n_symbols)
-        for *context, _ in trigrams(asked)[::40]:
-            assert sum(probability((*context, 2 + s)) for s in range(n_symbols)) == pytest.approx(1)
-        logs = ([math.log10(probability(gram)) for gram in trigrams([text])] for text in asked)
-        expected = [-sum(own) / len(own) for own in logs]
-        for limit in (10**6, 0):
-            docs = documents(texts_frame(spark, asked), "lang").selectExpr("*", "1 AS half")
-            scored = model.score(docs, pa.RecordBatch.to_pydict, "doc_id long", limit)
-            found = [row[1] for row in tuples(scored, "doc_id", "log_perplexity")]
-            assert found == pytest.approx(expected, abs=1e-6)
+            padded = (["<s>", "<s>", *map(symbol_of, words_of(text)), "</s>"] for text in texts)
+            return [gram for own in padded for gram in zip(own, own[1:], own[2:])]
+
+        symbols = {gram[-1] for gram in trigrams(training + asked)}
+        for counted, judged in [(training, asked), (asked, training)]:
+            probability = textbook_model(trigrams(counted), len(symbols))
+            for *context, _ in trigrams(asked)[::40]:
+                assert sum(probability((*context, s)) for s in symbols) == pytest.approx(1)
+            logs = ([math.log10(probability(gram)) for gram in trigrams([text])] for text in judged)
+            yield from (-sum(own) / len(own) for own in logs)
+
+    expected = [list(textbook_scores(symbol_of)) for symbol_of in (str, shape)]
+    for shard_bytes in (None, 3000):
+        with Workspace(spark, "test") as workspace:
+            scored = cross_perplexities(
+                docs, workspace, pa.Table.to_pydict, "doc_id long", shard_bytes=shard_bytes
+            )
+            ids, *found = zip(*tuples(scored, "doc_id", "log_perplexity", "shape_log_perplexity"))
+        assert ids == tuple(range(len(rows)))
+        for own, textbook in zip(found, expected):
+            assert own[: len(halves)] == pytest.approx(textbook, abs=1e-6)
+
+
+def test_prose_whose_rare_words_are_garbled_is_rejected(spark):
+    # Prose and its garbled copy, made up for the test. No content word reaches a share of 1/1000.
+    chance = Writer().chance
+
+    def letters():
+        return "".join(chance.choices(ascii_lowercase, k=7))
+
+    phrases = [f"the {letters()} of {letters()}" for _ in range(1000)]
+    texts = [" ".join(chance.sample(phrases, 40)) for _ in range(300)]
+    texts.append(" ".join(word if len(word) < 7 else letters() for word in texts[0].split()))
+    found = by_id(apply_quality_rules(texts_frame(spark, texts)))
+    assert [n for n, row in sorted(found.items()) if row.kept] == list(range(300))
+    assert found[300].perplexity > max(found[300].upper_band, 10 * found[0].perplexity)
 
 
 def test_measures_equal_a_plain_count(spark):
