@@ -206,8 +206,6 @@ class MultiIndex:
         coder = self.coder
         queries = usable_vectors(queries).where(F.size("embedding") == len(coder.centre))
         n_blocks = queries.count() // block_size + 1
-        # Shards are random, so hardly any holds more than this many of a query's k nearest.
-        share = min(k, math.ceil(k / self.n_shards + 2 * math.sqrt(k / self.n_shards)))
 
         def each(n: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -222,7 +220,7 @@ class MultiIndex:
             self.rows.withColumn("block", each(n_blocks)),
             asked,
             ["shard", "block"],
-            lambda shard, block: _search_shard(shard, block, coder, k, share, margin),
+            lambda shard, block: _search_shard(shard, block, coder, k, margin),
             "query_id long, vec_id long, score double",
         )
         pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -232,11 +230,10 @@ class MultiIndex:
         return ranked.where(F.col("rank") <= k)
 
 
-def _search_shard(
-    shard: pa.Table, block: pa.Table, coder: Coder, k: int, share: int, margin: float
-) -> Columns:
-    """For each query of a block, the ``k`` best within the radius of a shard's ``share`` best.
+def _search_shard(shard: pa.Table, block: pa.Table, coder: Coder, k: int, margin: float) -> Columns:
+    """For each query of a block, the ``k`` best within the radius of a shard's k-th best.
 
+    That score is a lower bound on the k-th best of all shards, however the neighbours are dealt.
     Codes are those of the centred vectors, which rank as the vectors do for any query.
     """
     width = len(coder.centre)
@@ -256,7 +253,7 @@ def _search_shard(
             is_other = ids[found] != own_ids[asking]
             asking, found = asking[is_other], found[is_other]
             full = best.offer(asking, slots[found], _inner_products(own, asking, vectors, found))
-            cosines = (best.scores[full, share - 1] - shifts[full]) / scales[full]
+            cosines = (best.scores[full, k - 1] - shifts[full]) / scales[full]
             radii[full] = np.fmin(radii[full], coder.radii(cosines, margin))
         held = np.nonzero(best.slots >= 0)
         results.append((own_ids[held[0]], distinct_ids[best.slots[held]], best.scores[held]))

@@ -61,6 +61,21 @@ def test_recall_holds_over_many_shards_and_blocks(spark, shape):
     assert recall(found, vectors, 25, 10) >= 0.9
 
 
+def test_a_copy_of_the_query_hides_no_neighbour_in_its_shard(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    dealt = MultiIndex.build(vectors_frame(spark, vectors), shard_size=500).rows
+    together = [row[0] for row in tuples(dealt.where("shard = 0 AND vec_id >= 30"), "vec_id")]
+    copies, neighbours = together[:30], together[30:60]
+    vectors[copies] = vectors[:30]
+    vectors[neighbours] = (vectors[neighbours] + vectors[:30]) / np.sqrt(2)
+    rows = vectors_frame(spark, vectors)
+    found = MultiIndex.build(rows, shard_size=500).search(rows.where("vec_id < 30"), 2)
+    expected = sorted([*enumerate(copies), *enumerate(neighbours)])
+    assert tuples(found, "query_id", "vec_id") == expected
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_tables):
     table = pq.read_table(f"{sample_tables}/embeddings.parquet").sort_by("vec_id")
     found = queries.nearest_neighbours(spark, sample_tables)
