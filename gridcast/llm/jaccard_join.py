@@ -7,7 +7,8 @@ reach it, and what is left is verified, once per pair.
 
 Groups of copies never turn into all their pairs. Equal sets are collapsed beforehand. Near copies
 are joined in waves: first with one member per shingle, then with ever more, and always only across
-components. Once a shingle's documents are connected, nothing more is done for it.
+components. Once a shingle's documents are connected, nothing more is done for it. Only
+``similar_pairs``, which lists every link between distinct sets, compares within components too.
 """
 
 from collections.abc import Iterator
@@ -59,9 +60,7 @@ def similar_groups(
     they lead. Rows without an id are left out. A frequent prefix shingle is joined in blocks of
     about ``tile`` documents a side.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold lies above 0 and up to 1, and a shingle has a word or more")
-    least = Fraction(threshold).limit_denominator(10_000)
+    least = _checked_threshold(threshold, shingle_words)
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         shards = Shards(documents(docs), ["doc_id"], shard_bytes)
         rows = workspace.store(_ordered_sets(shards, shingle_words, least))
@@ -79,6 +78,44 @@ def similar_groups(
         return keep(result, "similar-groups")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile: int = 256,
+    shard_bytes: int | None = None,
+) -> DataFrame:
+    """Every pair of distinct sets whose Jaccard similarity is ``threshold`` or more, once.
+
+    ``left_id`` and the greater ``right_id`` are each a ``set_id`` of ``similar_groups`` with the
+    same arguments. A document is linked with the others of its own set and with all of a paired
+    one, so its number of links follows from the sets' numbers of documents. Different sets that are
+    led by rows with one ``doc_id`` share that id, and get no pair with each other.
+
+    Exact copies cost nothing, but a group of near copies has as many rows as it has links.
+    """
+    least = _checked_threshold(threshold, shingle_words)
+    with Workspace(docs.sparkSession, "jaccard") as workspace:
+        shards = Shards(documents(docs), ["doc_id"], shard_bytes)
+        rows = _ordered_sets(shards, shingle_words, least)
+        matchable = workspace.store(rows.where(F.col("digest").isNotNull()))
+        leaders = workspace.store(matchable.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
+        sets = workspace.store(_leading_sets(matchable, leaders))
+        postings = workspace.store(_post_prefixes(sets, least))
+        tokens = postings.groupBy("token").agg(F.count("*").alias("n_postings"))
+        shared = postings.join(workspace.store(tokens.where(F.col("n_postings") > 1)), "token")
+        wave = shared.withColumns({"n_probes": F.col("n_postings"), "is_probe": F.lit(True)})
+        pairs = workspace.store(_candidate_pairs(workspace.store(wave), least, tile))
+        links = _verify(_with_sets(pairs, sets, tile), least).where("linked")
+        return keep(links.select(pairs.columns).distinct(), "similar-pairs")
+
+
+def _checked_threshold(threshold: float, shingle_words: int) -> Fraction:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold lies above 0 and up to 1, and a shingle has a word or more")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _leading_sets(matchable: DataFrame, leaders: DataFrame) -> DataFrame:
     """One of each distinct set. If the ids are few enough, the copies go before the shuffle."""
     sets = matchable.withColumnRenamed("doc_id", "set_id")
@@ -162,16 +199,20 @@ def _postings(sets: pa.RecordBatch, least: Fraction) -> Columns:
     } | {f"parity_{word}": parities[rows, word] for word in range(_PARITY_WORDS)}
 
 
-def _link_sets(sets: DataFrame, least: Fraction, tile: int, workspace: Workspace) -> DataFrame:
-    """The components of the distinct sets, as each ``node`` with its ``root``."""
+def _post_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The postings of all sets, each set being its own ``root``."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for start in range(0, len(batch), _SETS_AT_ONCE):
                 yield _postings(batch.slice(start, _SETS_AT_ONCE), least)
 
-    postings = map_partitions(sets, post, _POSTINGS)
-    postings = workspace.store(postings.withColumn("root", F.col("set_id")))
+    return map_partitions(sets, post, _POSTINGS).withColumn("root", F.col("set_id"))
+
+
+def _link_sets(sets: DataFrame, least: Fraction, tile: int, workspace: Workspace) -> DataFrame:
+    """The components of the distinct sets, as each ``node`` with its ``root``."""
+    postings = workspace.store(_post_prefixes(sets, least))
     roots = postings.select(F.col("set_id").alias("node"), "root").limit(0)
     verified = roots.toDF("left_id", "right_id")
     n_probes = 1

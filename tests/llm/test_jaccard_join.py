@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from gridcast.llm import jaccard_join
 from gridcast.llm.components import connected_components
-from gridcast.llm.jaccard_join import similar_groups, suffix_distance
+from gridcast.llm.jaccard_join import similar_groups, similar_pairs, suffix_distance
 from gridcast.llm.workspace import Workspace
 from tests.llm.made_up import ODD_TEXTS, Writer, lowered, texts_frame, words_of
 from tests.support import frame, tuples
@@ -73,6 +73,21 @@ def test_groups_equal_brute_force(spark, length, percent):
     assert tuples(found) == groups_by_brute_force(texts, length, percent)
 
 
+def test_pairs_are_all_links_between_distinct_sets_and_no_mere_connections(spark):
+    writer = Writer()
+    family = [writer.words(90)]
+    for _ in range(60):
+        family.append(writer.edited(writer.chance.choice(family), writer.chance.randrange(3)))
+    sets = [set(zip(words, words[1:], words[2:])) for words in family]
+    distinct = [(n, own) for n, own in enumerate(sets) if sets.index(own) == n]
+    pairs = list(combinations(distinct, 2))
+    links = [(i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
+    assert len(distinct) < len(links) < len(pairs)
+    docs = texts_frame(spark, [*map(" ".join, family), *ODD_TEXTS, *ODD_TEXTS])
+    assert tuples(similar_pairs(docs, 3, 0.8, tile=8, shard_bytes=20_000)) == links
+    assert similar_pairs(docs.limit(0)).isEmpty()
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     sizes = [("a", 12), ("a", 11), ("b", 11), ("b", 10)]
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in sizes]
