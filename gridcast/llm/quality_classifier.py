@@ -8,11 +8,13 @@ trained on, and weighed against each other there.
 """
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
@@ -120,44 +122,64 @@ def _co_train(marked: DataFrame, settings: CoTraining) -> tuple[list[_View], Log
     shares = np.bincount(_labels(sample), minlength=2) / max(len(sample), 1)
     quotas = np.ceil(settings.per_turn * shares).astype(int).tolist()
 
-    unlabelled = marked.where(F.col("label").isNull())
+    unlabelled = marked.where(F.col("label").isNull()).drop("label")
     taught = {name: sample.slice(0, 0) for name in VIEWS}
     views = [_View.fit(name, labelled, taught[name], held_back) for name in VIEWS]
     for _ in range(settings.turns):
-        for pupil, teacher in (views, reversed(views)):
-            so_far = taught[pupil.name]
-            offers = _confident_labels(unlabelled, teacher, pupil, so_far, settings.confidence)
-            lesson = _surest(offers, quotas).cast(sample.schema)
-            taught[pupil.name] = pa.concat_tables([so_far, lesson])
+        offers = _confident_labels(unlabelled, views, taught, settings.confidence, quotas)
+        lessons = _surest(offers, quotas)
+        for name in VIEWS:
+            lesson = lessons.filter(pc.field("pupil") == name).select(sample.column_names)
+            taught[name] = pa.concat_tables([taught[name], lesson.cast(sample.schema)])
         views = [_View.fit(name, labelled, taught[name], held_back) for name in VIEWS]
     logits = np.column_stack([view.logits(held_back) for view in views])
     return views, _calibrate(logits, _labels(held_back))
 
 
 def _confident_labels(
-    unlabelled: DataFrame, teacher: _View, pupil: _View, taught: pa.Table, confidence: float
+    unlabelled: DataFrame,
+    views: list[_View],
+    taught: dict[str, pa.Table],
+    confidence: float,
+    quotas: list[int],
 ) -> DataFrame:
-    """The labels that a view is sure of and has not yet taught, unless the other view objects."""
-    already = taught["doc_id"].to_numpy()
+    """The labels that a view is sure of and has not yet taught, unless its ``pupil`` objects.
 
-    def offer(batch: pa.RecordBatch) -> Columns:
-        logits = teacher.logits(batch)
-        objection = sigmoid(-np.sign(logits) * pupil.logits(batch))
-        is_sure = (sigmoid(np.abs(logits)) >= confidence) & (objection < _VETO)
-        sure = np.flatnonzero(is_sure & ~np.isin(batch["doc_id"].to_numpy(), already))
-        verdicts = {"label": (logits[sure] > 0).astype(np.int32), "sureness": np.abs(logits[sure])}
-        return {name: batch[name].take(sure) for name in ("doc_id", *VIEWS)} | verdicts
-
-    schema = "doc_id long, content binary, page binary, label int, sureness double"
-    return map_partitions(unlabelled, lambda batches: map(offer, batches), schema)
+    One pass serves both views and both labels, and a task offers only its quota of each.
+    """
+    already = {name: rows["doc_id"].to_numpy() for name, rows in taught.items()}
+    surest_first = [("sureness", "descending"), ("doc_id", "ascending")]
+
+    def candidates(rows: pa.Table) -> Iterator[tuple[str, int, pa.Table]]:
+        ids, logits = rows["doc_id"].to_numpy(), [view.logits(rows) for view in views]
+        for pupil, own, teacher in zip(VIEWS, logits, reversed(logits)):
+            sureness, objection = np.abs(teacher), sigmoid(-np.sign(teacher) * own)
+            is_sure = (sigmoid(sureness) >= confidence) & (objection < _VETO)
+            is_new = is_sure & ~np.isin(ids, already[pupil])
+            rated = rows.append_column("sureness", pa.array(sureness))
+            for label in range(len(quotas)):
+                yield pupil, label, rated.filter(is_new & ((teacher > 0) == label))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        best: dict[tuple[str, int], pa.Table] = {}
+        for batch in batches:
+            for pupil, label, rows in candidates(pa.table(batch)):
+                rivals = pa.concat_tables([best.get((pupil, label), rows[:0]), rows])
+                places = pc.sort_indices(rivals, surest_first)[: quotas[label]]
+                best[pupil, label] = rivals.take(places)
+        for (pupil, label), rows in best.items():
+            verdicts = {"pupil": [pupil] * len(rows), "label": [label] * len(rows)}
+            yield dict(zip(rows.column_names, rows.columns)) | verdicts
+
+    schema = "doc_id long, content binary, page binary, label int, sureness double, pupil string"
+    return map_partitions(unlabelled, offer, schema)
 
 
 def _surest(offers: DataFrame, quotas: list[int]) -> pa.Table:
-    bad, good = (
-        offers.where(F.col("label") == label).orderBy(F.desc("sureness"), "doc_id").limit(quota)
-        for label, quota in enumerate(quotas)
-    )
-    return bad.union(good).drop("sureness").toArrow().sort_by("doc_id")
+    rivals = Window.partitionBy("pupil", "label").orderBy(F.desc("sureness"), "doc_id")
+    ranked = offers.withColumn("place", F.row_number().over(rivals))
+    chosen = ranked.where(F.col("place") <= F.lit(quotas)[F.col("label")])
+    return chosen.toArrow().sort_by("doc_id")
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> Logistic:

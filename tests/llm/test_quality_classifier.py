@@ -63,3 +63,23 @@ def test_held_out_labels_are_met_and_scores_are_calibrated(spark, sample_tables)
     assert kept[1] > 0.97
     assert kept[0] < 0.15
     assert ((rows.score - rows.quality) ** 2).mean() < 0.03
+
+
+def test_a_turn_reads_the_corpus_once_and_a_task_offers_only_its_quota(spark, monkeypatch):
+    # Prose and shouted junk, made up for the test.
+    writer = Writer()
+    kinds = [("farm", str.upper), ("library", str)] * 200
+    rows = [(n, case(writer.prose(40)), "north", site, 300) for n, (site, case) in enumerate(kinds)]
+    docs = frame(spark, rows, SCHEMAS["documents"]).coalesce(1)
+    offered, map_partitions = [], quality_classifier.map_partitions
+
+    def count_offers(rows, work, schema):
+        result = map_partitions(rows, work, schema)
+        if "sureness" in result.columns:
+            offered.append(result.count())
+        return result
+
+    monkeypatch.setattr(quality_classifier, "map_partitions", count_offers)
+    labels = labels_frame(spark, [(n, n % 2) for n in range(200)])
+    classify_quality(docs, labels, CoTraining(turns=2, per_turn=10))
+    assert offered == [20, 20]
