@@ -4,6 +4,8 @@ Rows of varying length are kept as one flat array and its ``offsets``: row ``i``
 ``flat[offsets[i]:offsets[i + 1]]``, as in Arrow.
 """
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# Before compressed numbers: how many there are, and the bytes of each.
+_HEADER = struct.Struct("<qB")
+
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """Hash unsigned 64-bit keys one to one, so that every bit depends on all others."""
@@ -55,6 +60,28 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct unsigned 64-bit hash, in their order, and the number of every hash.
+
+    Sorting values is several times faster than sorting places, so places ride in the lowest bits.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = keys & ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order[is_first], numbers.astype(np.int64)
+
+
 def look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray, default) -> np.ndarray:
     """The value of each key by binary search, or ``default`` (one for all, or one for each)."""
     if not len(sorted_keys):
@@ -88,3 +115,23 @@ def unpack(column: ArrowColumn, dtype: np.dtype | type = np.uint8) -> tuple[np.n
 
 def lists(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in few bytes. Like bytes are put side by side, as most are small."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    octets = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)
+    planes = np.empty((width, len(octets)), np.uint8)
+    for place, plane in enumerate(planes):
+        plane[:] = octets[:, place]
+    return _HEADER.pack(len(octets), width) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(data: bytes) -> np.ndarray:
+    """The numbers given to ``compress``, as one flat array of 64-bit integers."""
+    size, width = _HEADER.unpack_from(data)
+    planes = pa.decompress(data[_HEADER.size :], size * width, "zstd", asbytes=True)
+    octets = np.zeros((size, 8), np.uint8)
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, size)):
+        octets[:, place] = plane
+    return octets.view("<i8").ravel()

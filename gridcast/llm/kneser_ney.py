@@ -7,11 +7,15 @@ whether a text is built like the language's prose, whatever its topic or its num
 Rows name a ``half``, 0 or 1, and each half of a language has a model of its own. Scoring a text
 with the other half's keeps it from looking familiar merely because it was counted.
 
-An n-gram's key is a 64-bit hash of its language and words, with the half as its last bit. The
+An n-gram's key is a 64-bit hash of its language and words, with one bit flipped in half 1. The
 models are about as large as the corpus, so they are never gathered. For each length, longest first,
 shards send their distinct keys to buckets and get the corpus-wide sums back. One of the shards that
 hold an n-gram is made its *owner*, and counts it towards its suffix and its context in the next
-turn. A key thus costs at most one entry per shard, however frequent it is.
+turn. A key thus costs at most one entry per shard, however frequent it is. The shards are coded
+once and stay where they are: only keys and sums are shuffled.
+
+A key's first sum is its count as an n-gram. Below the full order, four more describe it as a
+context: its followers that were counted once, twice and more often, and their excess over three.
 """
 
 from dataclasses import dataclass
@@ -20,38 +24,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm import arrays
-from gridcast.llm.shards import count_shards, shard_number
-from gridcast.llm.tasks import Columns, Work, map_cogroups, map_groups, tally
-from gridcast.llm.words import Words
+from gridcast.llm import arrays, coded_texts
+from gridcast.llm.coded_texts import Shard, map_shards, pack_keys, unpack_keys
+from gridcast.llm.tasks import Columns, Work, map_cogroups, map_groups
 from gridcast.llm.workspace import Workspace
 
-MAX_LANGUAGES = 255
-
 _BEGIN, _END, _FIRST_SHAPE = 1, 2, 3
-
-# A word's shape is the kind of its first and of its last byte, and its length in steps of three.
-_KINDS = np.full(256, 4)
-_KINDS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = 0
-_KINDS[ord("A") : ord("Z") + 1] = 1
-_KINDS[ord("0") : ord("9") + 1] = 2
-_KINDS[list(b".,;:?!")] = 3
-_N_KINDS, _N_LENGTHS = 5, 4
-
-# ``n`` is a key's count as an n-gram. As a context, it has followers that were counted ``once``,
-# ``twice`` or ``more`` often, the last with an ``excess`` over three each.
-_FOLLOWERS = {"once": 1, "twice": 2, "more": 3}
-_SUMS = [(name, "<i8") for name in ["n", *_FOLLOWERS, "excess"]]
-_QUESTION = np.dtype([("key", "<u8"), ("model", "<u2"), *_SUMS])
-_ANSWER = np.dtype([("owned", "<i8"), *_SUMS])
-# Keys take more disk than the texts, so the buckets are served in this many parts, one at a time.
-_N_PARTS = 2
-_BLOCKS = "bucket long, shard long, size long, entries binary"
+# The highest bit of a key that has no say in its bucket, so that both halves meet in one.
+_HALF_BIT = 31
+
+_BUCKET_ENTRIES = 1_000_000
+# Keys take more disk than the texts, so many buckets are served in parts, one at a time.
+_MAX_PARTS, _MIN_PART_BUCKETS = 3, 8
+_ADDRESS = "bucket long, shard long, size long"
+_QUESTIONS = f"{_ADDRESS}, keys binary, models binary, sums binary"
 _CENSUS = "array<struct<model: long, figure: long, value: long>>"
+_ANSWERS = f"{_ADDRESS}, owned binary, sums binary, census {_CENSUS}"
 # The figures of a census. Those at 1 to 4 are the numbers of n-grams with these counts.
 _MORE_OFTEN, _TOTAL, _DISTINCT, _N_FIGURES = 5, 6, 7, 8
 
@@ -70,7 +61,7 @@ def cross_perplexities(
 
     Gives each row's ``language`` number, its ``log_perplexity`` (base 10, the end included) by
     words, and its ``shape_log_perplexity``. ``describe`` adds the columns declared in ``described``
-    in the same pass. Rows are dealt by ``doc_id``. The result lasts as long as the workspace.
+    in the same pass. The result lasts as long as the workspace.
 
     To the model of shapes, a word is frequent if it makes up ``min_share`` of its language and
     occurs ``min_documents`` times. Languages with fewer documents than that, those beyond the
@@ -78,113 +69,98 @@ def cross_perplexities(
     """
     if order < 1:
         raise ValueError("the order is at least 1")
-    vocabulary = _find_vocabulary(rows.select("text", "lang"), min_share, min_documents)
-    n_shards = count_shards(rows, shard_bytes)
-    n_buckets = n_shards // 2 + 1
-    shards = rows.withColumn("shard", shard_number(n_shards, "doc_id"))
-
-    answers = rows.sparkSession.createDataFrame([], _BLOCKS)
+    languages = coded_texts.common_languages(rows, min_documents)
+    shards = coded_texts.store_shards(rows, workspace, languages, describe, described, shard_bytes)
+    frequent = coded_texts.frequent_words(shards, min_share, min_documents)
+    n_tokens = shards.agg(F.sum("n_tokens")).first()[0] or 0
+    n_parts = min(_MAX_PARTS, n_tokens // (_MIN_PART_BUCKETS * _BUCKET_ENTRIES) + 1)
+
+    texts = shards.select("shard", "keys", "shapes", "numbers", "sizes", "models")
+    score = partial(_log_perplexities, texts, workspace, order, 2 * len(languages) + 2, n_tokens)
+    by_words = score(None, n_parts)
+    by_shapes = score(frequent, 1).selectExpr("shard", "log_perplexity AS shape_log_perplexity")
+    scores = ["language", "log_perplexity", "shape_log_perplexity"]
+    scored = shards.select("shard", "described").join(by_words, "shard").join(by_shapes, "shard")
+    by_text = scored.select(F.inline(F.arrays_zip("described", *scores)))
+    return by_text.select("described.*", *scores)
+
+
+def _log_perplexities(
+    shards: DataFrame,
+    workspace: Workspace,
+    order: int,
+    n_models: int,
+    n_tokens: int,
+    frequent: np.ndarray | None,
+    n_parts: int,
+) -> DataFrame:
+    """For each shard, the scores of its texts: by words, or by shapes and ``frequent`` words."""
     levels: dict[int, _Level] = {}
-    tagged = []
-    for length in range(order, 0, -1):
-        parts = []
-        for part in range(min(_N_PARTS, n_buckets)):
-            ask = partial(_ask, vocabulary, length, length == order, n_buckets, part)
-            questions = map_cogroups(shards, answers, ["shard"], ask, _BLOCKS)
-            replies = map_groups(questions, ["bucket"], _answer, f"{_BLOCKS}, census {_CENSUS}")
-            parts.append(workspace.store(replies))
-        replies = reduce(DataFrame.union, parts)
-        levels[length], answers = _Level.of(replies, vocabulary.n_models), replies.drop("census")
-        tagged.append(answers.withColumn("length", F.lit(length)))
+    tagged, answers, n_entries = [], None, n_tokens
 
     def finish(shard: pa.Table, blocks: pa.Table) -> Columns:
-        return {**describe(shard), **_score(_Tokens(shard, vocabulary), levels, blocks)}
-
-    schema = f"{described}, language long, log_perplexity double, shape_log_perplexity double"
-    return map_cogroups(shards, reduce(DataFrame.union, tagged), ["shard"], finish, schema)
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The languages that have models of their own, and the sorted keys of the frequent words."""
-
-    languages: list[str]
-    frequent: np.ndarray
-
-    @property
-    def n_models(self) -> int:
-        """A language has two models of words and then two of shapes, one for each half."""
-        return 4 * (len(self.languages) + 1)
-
-    def shapes(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """The key of each frequent word, and the shape of any other."""
-        kinds = _KINDS[words.data[words.starts]] * _N_KINDS + _KINDS[words.data[words.ends - 1]]
-        lengths = np.minimum((words.ends - words.starts - 1) // 3, _N_LENGTHS - 1)
-        shapes, keys = _FIRST_SHAPE + kinds * _N_LENGTHS + lengths, _word_keys(words, languages)
-        return arrays.look_up(self.frequent, self.frequent, keys, shapes).view(np.uint64)
-
-
-def _language_numbers(batch: pa.RecordBatch | pa.Table, languages: list[str]) -> np.ndarray:
-    places = pc.index_in(batch["lang"].cast(pa.string()), pa.array(languages, pa.string()))
-    return places.fill_null(-1).to_numpy().astype(np.int64) + 1
-
-
-def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
-    return words.hashes.view(np.int64) ^ np.repeat(languages, words.counts)
-
-
-def _find_vocabulary(rows: DataFrame, min_share: float, min_documents: int) -> _Vocabulary:
-    """At most ``1 / min_share`` frequent words for each of at most ``MAX_LANGUAGES`` languages."""
-    sizes = rows.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    largest = sizes.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in largest.limit(MAX_LANGUAGES).collect()]
-
-    def count_words(batch: pa.RecordBatch) -> Columns:
-        words, numbers = Words(batch["text"]), _language_numbers(batch, languages)
-        keys = _word_keys(words, numbers)
-        return {"language": np.repeat(numbers, words.counts), "word": keys, "n": np.ones_like(keys)}
-
-    def count_all(batch: pa.RecordBatch) -> Columns:
-        return {"language": _language_numbers(batch, languages), "n": Words(batch["text"]).counts}
-
-    totals = tally(rows, count_all, "language long", ["n"]).withColumnRenamed("n", "total")
-    counts = tally(rows, count_words, "language long, word long", ["n"])
-    frequent = counts.join(F.broadcast(totals), "language").where(
-        F.col("n") >= F.greatest(F.col("total") * min_share, F.lit(min_documents))
-    )
-    return _Vocabulary(languages, np.sort(frequent.select("word").toArrow()["word"].to_numpy()))
+        tokens = _Tokens(shard.to_pylist()[0], frequent)
+        logs = _score(tokens, levels, blocks)
+        return {"shard": shard["shard"], "language": [tokens.languages], "log_perplexity": [logs]}
+
+    with Workspace(shards.sparkSession, "n-grams") as counts:
+        for length in range(order, 0, -1):
+            n_buckets = max(n_entries // _BUCKET_ENTRIES + 1, n_parts)
+            parts = []
+            for wanted in pairwise(part * n_buckets // n_parts for part in range(n_parts + 1)):
+                questions = _Turn(frequent, length, n_buckets, *wanted).questions(shards, answers)
+                parts.append(counts.store(map_groups(questions, ["bucket"], _answer, _ANSWERS)))
+            answers = reduce(DataFrame.union, parts)
+            levels[length] = _Level.of(answers, n_models)
+            # No shard has more distinct n-grams of the next length than it has of this one.
+            n_entries = answers.agg(F.sum("size")).first()[0] or 0
+            tagged.append(answers.drop("owned", "census").withColumn("length", F.lit(length)))
+
+        sums, scores = reduce(DataFrame.union, tagged), []
+        schema = "shard long, language array<long>, log_perplexity array<double>"
+        for part in range(n_parts):
+            is_due = F.pmod(F.xxhash64("shard"), F.lit(n_parts)) == part
+            due = shards.where(is_due), sums.where(is_due)
+            scores.append(workspace.store(map_cogroups(*due, ["shard"], finish, schema)))
+    return reduce(DataFrame.union, scores)
 
 
 class _Tokens:
-    """All texts as words and then as shapes, each with a beginning and an end.
+    """A shard's texts, each with a beginning and an end. All but a beginning is ``predicted``.
 
-    Every token but a beginning is ``predicted``.
+    Given the ``frequent`` words, any other is read as its shape.
     """
 
-    def __init__(self, shard: pa.Table, vocabulary: _Vocabulary):
-        words = Words(shard["text"])
-        self.languages = _language_numbers(shard, vocabulary.languages)
-        models, sizes = 4 * self.languages + shard["half"].to_numpy(), np.tile(words.counts + 2, 2)
+    def __init__(self, shard: Shard, frequent: np.ndarray | None):
+        symbols = unpack_keys(shard["keys"])
+        if frequent is not None:
+            shapes = arrays.decompress(shard["shapes"]).view(np.uint64) + _FIRST_SHAPE
+            symbols = np.where(coded_texts.among(symbols, frequent), symbols, shapes)
+        models, sizes = arrays.decompress(shard["models"]), arrays.decompress(shard["sizes"]) + 2
+        self.languages = models >> 1
         self.offsets = arrays.offsets_of(sizes)
-        self.models = np.repeat(np.append(models, models + 2), sizes)
+        self.models = np.repeat(models.astype(np.int16), sizes)
+        self._starts, ends = self.offsets[:-1], self.offsets[1:] - 1
         self.predicted = np.ones(len(self.models), bool)
-        self.predicted[self.offsets[:-1]] = False
-        readings = [words.hashes, vocabulary.shapes(words, self.languages)]
-        ended = [np.insert(symbols, words.offsets[1:], _END) for symbols in readings]
-        self._hashes = np.full(len(self.models), _BEGIN, np.uint64)
-        self._hashes[self.predicted] = np.concatenate(ended)
-        self._grams = [arrays.mix((self.models >> 1).astype(np.uint64) + arrays.GOLDEN)]
-
-    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct keys in order, a token where each ends, and the key number of each token."""
-        while len(self._grams) <= length:
-            before = np.where(self.predicted, np.roll(self._grams[-1], 1), self._grams[-1])
-            self._grams.append(arrays.mix(before * arrays.GOLDEN + self._hashes))
-        keys = self._grams[length] >> 1 << 1 | (self.models & 1).astype(np.uint64)
-        distinct, numbers = np.unique(keys, return_inverse=True)
-        places = np.empty(len(distinct), np.int64)
-        places[numbers] = np.arange(len(numbers))
-        return distinct, places, numbers
+        self.predicted[self._starts] = False
+        is_word = self.predicted.copy()
+        is_word[ends] = False
+        self._hashes = np.empty(len(self.models), np.uint64)
+        self._hashes[is_word] = symbols[arrays.decompress(shard["numbers"])]
+        self._hashes[self._starts], self._hashes[ends] = _BEGIN, _END
+        self._halves = np.repeat((models & 1).astype(np.uint32) << _HALF_BIT, sizes)
+        seeds = arrays.mix(self.languages.astype(np.uint64) + arrays.GOLDEN)
+        self._length, self._grams = 0, np.repeat(seeds, sizes)
+
+    def keys(self, length: int) -> np.ndarray:
+        """The key of the n-gram that ends at each token. Ask for shorter lengths first."""
+        while self._length < length:
+            before = np.roll(self._grams, 1)
+            before[self._starts] = self._grams[self._starts]
+            before *= arrays.GOLDEN
+            before += self._hashes
+            self._length, self._grams = self._length + 1, arrays.mix(before)
+        return self._grams ^ self._halves
 
 
 @dataclass(frozen=True)
@@ -208,53 +184,67 @@ class _Level:
         return cls(n, np.where((estimate > 0) & (estimate < counts), estimate, counts / 2))
 
 
-def _pack(entries: np.ndarray, offsets: np.ndarray) -> Columns:
-    """Compressed blocks of entries. Like bytes are put side by side, as most sums are small."""
-    matrix, codec = entries.view(np.uint8).reshape(-1, entries.itemsize), pa.Codec("zstd")
-    blocks = (matrix[start:end].T.tobytes() for start, end in pairwise(offsets.tolist()))
-    return {"size": np.diff(offsets), "entries": [codec.compress(b, asbytes=True) for b in blocks]}
-
-
-def _unpack(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
-    codec, width = pa.Codec("zstd"), dtype.itemsize
-    offsets = arrays.offsets_of(blocks["size"].to_numpy()).tolist()
-    matrix = np.empty((offsets[-1], width), np.uint8)
-    for block, (start, end) in zip(blocks["entries"].to_pylist(), pairwise(offsets)):
-        data = codec.decompress(block, (end - start) * width, asbytes=True)
-        matrix[start:end] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return matrix.ravel().view(dtype)
-
-
-def _ask(
-    vocabulary: _Vocabulary,
-    length: int,
-    is_longest: bool,
-    n_buckets: int,
-    part: int,
-    shard: pa.Table,
-    answers: pa.Table,
-) -> Columns:
-    """What a shard adds to a part's sums: its occurrences, or the longer n-grams that it owns."""
-    tokens = _Tokens(shard, vocabulary)
-    keys, places, numbers = tokens.keys(length)
-    entries = np.zeros(len(keys), _QUESTION)
-    entries["key"], entries["model"] = keys, tokens.models[places]
-    if is_longest:
-        entries["n"] = np.bincount(numbers, tokens.predicted)
-    else:
-        counts = _unpack(answers.sort_by("bucket"), _ANSWER)["owned"]
-        owned = np.flatnonzero(counts)
-        ends, counts = tokens.keys(length + 1)[1][owned], counts[owned]
-        entries["n"], contexts = np.bincount(numbers[ends], minlength=len(keys)), numbers[ends - 1]
-        capped = np.minimum(counts, 3)
-        for name, count in _FOLLOWERS.items():
-            entries[name] = np.bincount(contexts[capped == count], minlength=len(keys))
-        entries["excess"] = np.bincount(contexts, counts - capped, len(keys))
-    buckets = ((keys >> 32) * np.uint64(n_buckets)) >> 32
-    start, end = np.searchsorted(buckets * _N_PARTS // n_buckets, [part, part + 1])
-    offsets = start + arrays.run_offsets(buckets[start:end])
-    sender = np.full(len(offsets) - 1, shard["shard"][0].as_py())
-    return {"bucket": buckets[offsets[:-1]], "shard": sender, **_pack(entries, offsets)}
+def _pack(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Compressed blocks of entries, which lie along the last axis."""
+    return [arrays.compress(values[..., start:end]) for start, end in pairwise(offsets.tolist())]
+
+
+def _unpack(blocks: pa.Table, column: str) -> np.ndarray:
+    """A row for each number that the entries of the blocks have."""
+    sized = zip(blocks[column].to_pylist(), blocks["size"].to_pylist())
+    return np.hstack([arrays.decompress(block).reshape(-1, size) for block, size in sized])
+
+
+@dataclass(frozen=True)
+class _Turn:
+    """Counting the n-grams of one length in the buckets from ``start`` to before ``end``."""
+
+    frequent: np.ndarray | None
+    length: int
+    n_buckets: int
+    start: int
+    end: int
+
+    def questions(self, shards: DataFrame, longer: DataFrame | None) -> DataFrame:
+        """What shards add to the sums: their occurrences, or the ``longer`` n-grams they own."""
+        if longer is None:
+            return map_shards(shards, self._ask, _QUESTIONS)
+
+        def ask(shard: pa.Table, blocks: pa.Table) -> Columns:
+            return self._ask(shard.to_pylist()[0], _unpack(blocks.sort_by("bucket"), "owned")[0])
+
+        return map_cogroups(shards, longer.drop("sums", "census"), ["shard"], ask, _QUESTIONS)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 32) * np.uint64(self.n_buckets) >> 32
+
+    def _ask(self, shard: Shard, owned: np.ndarray | None = None) -> Columns:
+        tokens = _Tokens(shard, self.frequent)
+        keys = tokens.keys(self.length)
+        buckets = self._buckets(keys)
+        due = np.flatnonzero((buckets >= self.start) & (buckets < self.end))
+        places, numbers = arrays.distinct(keys[due])
+        places, n_keys = due[places], len(places)
+        keys, buckets = keys[places], buckets[places]
+        if owned is None:
+            sums = np.bincount(numbers[tokens.predicted[due]], minlength=n_keys)
+        else:
+            ending = np.zeros(len(tokens.models) + 1, np.int64)
+            ending[arrays.distinct(tokens.keys(self.length + 1))[0]] = owned
+            following = ending[due + 1]
+            capped = np.minimum(following, 3)
+            sums = np.bincount(capped * n_keys + numbers, minlength=5 * n_keys).reshape(5, n_keys)
+            sums[0] = np.bincount(numbers, ending[due] > 0, n_keys)
+            sums[4] = np.bincount(numbers, following - capped, n_keys)
+        offsets = arrays.run_offsets(buckets)
+        return {
+            "bucket": buckets[offsets[:-1]],
+            "shard": np.full(len(offsets) - 1, shard["shard"]),
+            "size": np.diff(offsets),
+            "keys": [pack_keys(keys[start:end]) for start, end in pairwise(offsets.tolist())],
+            "models": _pack(tokens.models[places], offsets),
+            "sums": _pack(sums, offsets),
+        }
 
 
 def _answer(blocks: pa.Table) -> Columns:
@@ -263,57 +253,59 @@ def _answer(blocks: pa.Table) -> Columns:
     The first block also carries the bucket's census.
     """
     blocks = blocks.sort_by("shard")
-    entries = _unpack(blocks, _QUESTION)
-    keys, numbers = np.unique(entries["key"], return_inverse=True)
-    owners = np.zeros(len(keys), np.int64)
-    np.maximum.at(owners, numbers, np.arange(len(numbers)))
-    # The halves of an n-gram are neighbours. A missing one gets the empty place after all keys.
-    paired = np.flatnonzero(keys[:-1] ^ keys[1:] == 1)
-    others = np.full(len(keys), len(keys))
-    others[paired], others[paired + 1] = paired + 1, paired
-
-    answers, asked = np.zeros(len(entries), _ANSWER), others[numbers]
-    sums = {name: np.bincount(numbers, entries[name], len(keys) + 1) for name, _ in _SUMS}
-    for name, values in sums.items():
-        answers[name] = values[asked]
-    answers["owned"][owners] = counts = sums["n"][:-1]
-    census = _census(entries["model"][owners].astype(np.int64), counts, paired)
-    return {
-        "bucket": blocks["bucket"],
-        "shard": blocks["shard"],
+    (models,), sums = _unpack(blocks, "models"), _unpack(blocks, "sums")
+    keys = np.concatenate([unpack_keys(block) for block in blocks["keys"].to_pylist()])
+    halves = models & 1
+    # A bucket's keys begin alike, and multiplying spreads them over the whole range again.
+    places, numbers = arrays.distinct((keys ^ halves.view(np.uint64) << _HALF_BIT) * arrays.GOLDEN)
+    cells, n_cells = 2 * numbers + halves, 2 * len(places)
+    owners = np.full(n_cells, -1)
+    np.maximum.at(owners, cells, np.arange(len(cells)))
+    present, others = np.flatnonzero(owners >= 0), cells ^ 1
+    owners, owned = owners[present], np.zeros(len(cells), np.int64)
+    for place, values in enumerate(sums):
+        totals = np.bincount(cells, values, n_cells)
+        if place == 0:
+            owned[owners] = totals[present]
+        values[:] = totals[others]
+    census = _census(models[owners], owned[owners], models[places])
+    offsets = arrays.offsets_of(blocks["size"].to_numpy())
+    return {name: blocks[name] for name in ("bucket", "shard", "size")} | {
+        "owned": _pack(owned, offsets),
+        "sums": _pack(sums, offsets),
         "census": [census] + [None] * (len(blocks) - 1),
-        **_pack(answers, arrays.offsets_of(blocks["size"].to_numpy())),
     }
 
 
-def _census(models: np.ndarray, counts: np.ndarray, paired: np.ndarray) -> list[tuple[int, ...]]:
-    """The figures other than 0. An n-gram of both halves is among the distinct of only one."""
+def _census(models: np.ndarray, counts: np.ndarray, distinct: np.ndarray) -> list[tuple[int, ...]]:
+    """The figures other than 0. An n-gram of both halves is among the ``distinct`` of only one."""
     n_models = models.max() + 1
-    cells = models * _N_FIGURES + np.minimum(counts, _MORE_OFTEN).astype(np.int64)
+    cells = models * _N_FIGURES + np.minimum(counts, _MORE_OFTEN)
     census = np.bincount(cells, minlength=n_models * _N_FIGURES).reshape(-1, _N_FIGURES)
-    census[:, _DISTINCT] = census.sum(1) - np.bincount(models[paired], minlength=n_models)
+    census[:, _DISTINCT] = np.bincount(distinct, minlength=n_models)
     census[:, _TOTAL] = np.bincount(models, counts)
     return [(*cell, int(census[tuple(cell)])) for cell in np.argwhere(census).tolist()]
 
 
-def _score(tokens: _Tokens, levels: dict[int, _Level], blocks: pa.Table) -> Columns:
+def _score(tokens: _Tokens, levels: dict[int, _Level], blocks: pa.Table) -> np.ndarray:
     """Interpolate from the uniform chance of a language's words and end up to the full order."""
     models, census = tokens.models ^ 1, levels[1].census
     # The beginning is among the distinct keys, but is never predicted.
     n_symbols = census[:, _DISTINCT].reshape(-1, 2).sum(1) - 1
     chances = 1 / n_symbols[models >> 1]
     discounts = levels[1].discounts[:, np.minimum(np.arange(_MORE_OFTEN + 1), 3)]
-    total, freed = census[models, _TOTAL], (census[:, : _MORE_OFTEN + 1] * discounts).sum(1)[models]
+    total = census[:, _TOTAL][models]
+    freed = (census[:, : _MORE_OFTEN + 1] * discounts).sum(1)[models]
     for length, level in sorted(levels.items()):
-        answers = blocks.filter(pc.equal(blocks["length"], length)).sort_by("bucket")
-        sums, (_, places, numbers) = _unpack(answers, _ANSWER), tokens.keys(length)
-        share = (sums["n"] - level.discounts[models[places], np.minimum(sums["n"], 3)])[numbers]
+        places, numbers = arrays.distinct(tokens.keys(length))
+        answers = blocks.filter(blocks["length"].to_numpy() == length).sort_by("bucket")
+        (n, *as_context), judges = _unpack(answers, "sums"), models[places].astype(np.int64)
+        share = (n - level.discounts[judges, np.minimum(n, 3)])[numbers]
         np.divide(share + freed * chances, total, out=chances, where=total > 0)
         if longer := levels.get(length + 1):
-            contexts, taken = np.roll(numbers, 1), longer.discounts[models[places]]
-            capped = sum(sums[name] * n for name, n in _FOLLOWERS.items())
-            total = (capped + sums["excess"])[contexts]
-            freed = sum(sums[name] * taken[:, n] for name, n in _FOLLOWERS.items())[contexts]
+            *followers, excess = as_context
+            contexts, taken = np.roll(numbers, 1), longer.discounts.T
+            total = sum((own * k for k, own in enumerate(followers, 1)), excess)[contexts]
+            freed = sum(own * taken[k][judges] for k, own in enumerate(followers, 1))[contexts]
     logs = arrays.row_sums(np.log10(np.where(tokens.predicted, chances, 1)), tokens.offsets)
-    words, shapes = np.split(-logs / (np.diff(tokens.offsets) - 1), 2)
-    return {"language": tokens.languages, "log_perplexity": words, "shape_log_perplexity": shapes}
+    return -logs / (np.diff(tokens.offsets) - 1)

@@ -2,10 +2,12 @@ import math
 from collections import Counter, defaultdict
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from gridcast.llm import queries
+from gridcast.llm import arrays, kneser_ney, queries
 from gridcast.llm.corpus import read_table
 from gridcast.llm.kneser_ney import cross_perplexities
 from gridcast.llm.quality_rules import apply_quality_rules
@@ -84,6 +86,33 @@ def test_perplexities_equal_the_textbook_in_one_shard_or_many(spark):
             assert own[: len(halves)] == pytest.approx(textbook, abs=1e-6)
 
 
+def test_texts_are_read_twice_and_score_alike_in_any_number_of_parts(spark, monkeypatch):
+    writer = Writer()
+    rows = [(n, writer.prose(60), "north", n % 2) for n in range(40)]
+    docs = frame(spark, rows, f"{LABELLED}, half int")
+    reads = spark.sparkContext.accumulator(0)
+    counted = docs.withColumn("text", F.udf(lambda text: reads.add(1) or text)("text"))
+
+    def scores(rows):
+        with Workspace(spark, "test") as workspace:
+            return tuples(cross_perplexities(rows, workspace, pa.Table.to_pydict, "doc_id long"))
+
+    in_one_bucket = scores(docs)
+    monkeypatch.setattr(kneser_ney, "_BUCKET_ENTRIES", 100)
+    assert scores(counted) == in_one_bucket
+    assert reads.value == 2 * len(rows)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.parametrize("keys", [[], [5, 2**64 - 1, 3, 5, 0, 2**64 - 2, 3, 2**40]])
+def test_keys_that_differ_in_their_lowest_bits_are_told_apart_and_survive_packing(keys):
+    keys = np.array(keys, np.uint64)
+    places, numbers = arrays.distinct(keys)
+    assert keys[places].tolist() == sorted(set(keys.tolist()))
+    assert keys[places][numbers].tolist() == keys.tolist()
+    assert arrays.decompress(arrays.compress(keys)).view(np.uint64).tolist() == keys.tolist()
+
+
 def test_prose_whose_rare_words_are_garbled_is_rejected(spark):
     # Prose and its garbled copy, made up for the test. No content word reaches a share of 1/1000.
     chance = Writer().chance
