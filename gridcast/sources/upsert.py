@@ -8,12 +8,14 @@ now lives. Until that record appears, readers see the table as it was.
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast import schemas
+from gridcast.concurrency import map_concurrently
 from gridcast.sources.records import RecordFolder, list_names, remove_folder
 from gridcast.sources.scratch import checkpoint_and_measure
 from gridcast.sources.tables import conform, empty_frame, small_frame
@@ -176,6 +178,29 @@ class UpsertTable:
         """Make ``rows`` the whole content of the named partitions."""
         self._publish(self.version(), partitions, rows, progress)
 
+    def revise(
+        self, partitions: Collection[str], revision: Callable[[str, DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite each named partition as ``revision(name, stored)``, and publish all in one step.
+
+        Rows must stay in their partition, so that writing needs neither a shuffle nor a sort.
+        """
+        if self._shared_prefix:
+            raise ValueError("partitions that share files cannot be rewritten one by one")
+        base, folder = self.version(), uuid.uuid4().hex
+        self._own_folders.add(folder)
+
+        def rewrite(part: str) -> bool:
+            path = self._partition_path(folder, part)
+            conform(revision(part, self.read({part}, base)), self.schema).write.parquet(path)
+            return not self.spark.read.schema(self.schema).parquet(path).isEmpty()
+
+        names = sorted(partitions)
+        filled = compress(names, map_concurrently(self.spark, rewrite, names))
+        kept = {part: name for part, name in base.folders.items() if part not in partitions}
+        version = Version(base.number + 1, kept | dict.fromkeys(filled, folder), base.progress)
+        self._versions.put(str(version.number), asdict(version))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read: superseded, or never published."""
         return self._unused_in(list_names(self.spark, f"{self.path}/data"))

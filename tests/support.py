@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -82,6 +82,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable, *arguments: object) -> int:
+    """How much a local session writes to shuffles during a call."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work(*arguments)
+    return so_far() - before
+
+
 def _is_inexact(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind) or pa.types.is_list(kind)
 
