@@ -144,12 +144,18 @@ class UpsertTable:
         return rows.join(live, _ORIGIN.names, "left_semi").drop(*_ORIGIN.names)
 
     def merge(
-        self, changes: DataFrame, combine: Combine, progress: Mapping[str, int] | None = None
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        progress: Mapping[str, int] | None = None,
+        is_laid_out: bool = False,
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
 
         ``progress`` is published together with the rows, so a caller can tell after a stop whether
-        its changes are in. ``changes`` is evaluated once.
+        its changes are in. ``changes`` is evaluated once, unless the table is empty and ``combine``
+        itself looks at them. A result that ``is_laid_out``, in tasks of a good size that each hold
+        few partitions, is written without another shuffle.
         """
         base = self.version()
         touched = set()
@@ -157,7 +163,8 @@ class UpsertTable:
             names = F.array_join(F.collect_set(self._partition), " ")
             changes, seen = checkpoint_and_measure(changes, names=names)
             touched = set(seen["names"].split())
-        self._publish(base, touched, combine(self.read(touched, base), changes), progress)
+        combined = combine(self.read(touched, base), changes)
+        self._publish(base, touched, combined, progress, is_laid_out)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], progress: Mapping[str, int] | None = None
@@ -226,17 +233,21 @@ class UpsertTable:
         names = list_names(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, is_laid_out: bool) -> list[str]:
         """Write rows into a new folder, and give the partitions that they fell into."""
+
+        def gathered(parted: DataFrame) -> DataFrame:
+            return parted if is_laid_out else parted.hint("rebalance", _PART)
+
         path = f"{self.path}/data/{folder}"
         self._own_folders.add(folder)
         if not self._shared_prefix:
-            parted = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            parted = gathered(rows.withColumn(_PART, self._partition))
             parted.write.partitionBy(_PART).parquet(path)
             return self._partitions_in(folder)
         marked = rows.withColumns({"_partition": self._partition, "_folder": F.lit(folder)})
         parted = marked.withColumn(_PART, F.substring("_partition", 1, self._shared_prefix))
-        ordered = parted.hint("rebalance", _PART).sortWithinPartitions(_PART, "_partition")
+        ordered = gathered(parted).sortWithinPartitions(_PART, "_partition")
         ordered.write.partitionBy(_PART).parquet(path)
         written = self.spark.read.schema(_ORIGIN).parquet(path).select("_partition").distinct()
         return written.toArrow()["_partition"].to_pylist()
@@ -247,9 +258,11 @@ class UpsertTable:
         replaced: Collection[str],
         rows: DataFrame,
         progress: Mapping[str, int] | None,
+        is_laid_out: bool = False,
     ) -> None:
         folder = uuid.uuid4().hex
-        written = dict.fromkeys(self._write(conform(rows, self.schema), folder), folder)
+        filled = self._write(conform(rows, self.schema), folder, is_laid_out)
+        written = dict.fromkeys(filled, folder)
         kept = {part: name for part, name in base.folders.items() if part not in replaced}
         if stray := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows fall into stored partitions that were not rewritten: {stray}")
