@@ -5,6 +5,7 @@ Rows of varying length are kept as one flat array and its ``offsets``: row ``i``
 """
 
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +61,8 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct unsigned 64-bit hash, in their order, and the number of every hash.
+def sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of unsigned 64-bit hashes in their order, and which of these begin a new hash.
 
     Sorting values is several times faster than sorting places, so places ride in the lowest bits.
     """
@@ -69,17 +70,43 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = keys & ~low
     order |= np.arange(len(keys), dtype=np.uint64)
     order.sort()
+    is_first = np.ones(len(keys), bool)
+    np.greater(order[1:] ^ order[:-1], low, out=is_first[1:])
     order &= low
     order = order.view(np.int64)
-    ordered = keys[order]
-    if (ordered[1:] < ordered[:-1]).any():
+    # Neighbours that look alike may still differ in the bits that their places took.
+    ends = keys.astype(np.uint32).take(order)
+    if ((ends[1:] != ends[:-1]) & ~is_first[1:]).any():
+        ordered = keys.take(order)
         settled = np.argsort(ordered, kind="stable")
         order, ordered = order[settled], ordered[settled]
-    is_first = np.ones(len(keys), bool)
-    is_first[1:] = ordered[1:] != ordered[:-1]
+        is_first[1:] = ordered[1:] != ordered[:-1]
+    return order, is_first
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, in their order, and the number of every hash."""
+    order, is_first = sort_hashes(keys)
     numbers = np.empty(len(keys), np.int32)
     numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return order[is_first], numbers.astype(np.int64)
+    return order.compress(is_first), numbers.astype(np.int64)
+
+
+def distinct_by_codes(
+    codes: np.ndarray, n_codes: int, hashes_at: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """``distinct`` for hashes that are equal where their small codes are. Needs one per code."""
+    table = np.full(n_codes, -1, np.int32)
+    table[codes] = np.arange(len(codes), dtype=np.int32)
+    used = np.flatnonzero(table >= 0)
+    places = table[used]
+    firsts, table[used] = distinct(hashes_at(places))
+    return places[firsts], table.take(codes).astype(np.int64)
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest unsigned type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray, default) -> np.ndarray:
@@ -120,7 +147,9 @@ def lists(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def compress(values: np.ndarray) -> bytes:
     """Whole numbers from 0 in few bytes. Like bytes are put side by side, as most are small."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    octets = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)
+    whole_width = 1 << (width - 1).bit_length()
+    octets = np.ascontiguousarray(values, f"<u{whole_width}").view(np.uint8)
+    octets = octets.reshape(-1, whole_width)
     planes = np.empty((width, len(octets)), np.uint8)
     for place, plane in enumerate(planes):
         plane[:] = octets[:, place]
@@ -129,9 +158,15 @@ def compress(values: np.ndarray) -> bytes:
 
 def decompress(data: bytes) -> np.ndarray:
     """The numbers given to ``compress``, as one flat array of 64-bit integers."""
+    return decompress_narrow(data).astype(np.int64)
+
+
+def decompress_narrow(data: bytes) -> np.ndarray:
+    """The numbers given to ``compress``, in the smallest unsigned type that holds them all."""
     size, width = _HEADER.unpack_from(data)
     planes = pa.decompress(data[_HEADER.size :], size * width, "zstd", asbytes=True)
-    octets = np.zeros((size, 8), np.uint8)
+    whole_width = 1 << (width - 1).bit_length()
+    octets = np.zeros((size, whole_width), np.uint8)
     for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, size)):
         octets[:, place] = plane
-    return octets.view("<i8").ravel()
+    return octets.view(f"<u{whole_width}").ravel()

@@ -3,9 +3,14 @@
 A *shard* is one row that holds a few megabytes of texts: its distinct words, the most frequent
 first, and each text as places in that list. Shards are made where the texts are read, so no text is
 shuffled. A word's key is a 64-bit hash of its bytes and its language.
+
+The languages of a large corpus are dealt into a few *groups*, and a shard holds texts of one group.
+Work that keeps languages apart can so finish one group before it starts the next.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import starmap
 from typing import Any
 
 import numpy as np
@@ -25,6 +30,7 @@ from gridcast.llm.workspace import Workspace
 MAX_LANGUAGES = 255
 
 Shard = Mapping[str, Any]
+Measure = Callable[[Words], Columns]
 
 # Compressed arrays. For each distinct word: its key, language, count and shape. For each word of
 # the texts: its number. For each text: its size in words, and twice its language plus its half.
@@ -33,6 +39,8 @@ _CODED = ("keys", "languages", "counts", "shapes", "numbers", "sizes", "models")
 _ROOMY_SHARD_BYTES = 8 * 2**20
 _SLICES_PER_SHARD = 16
 _ROW_BYTES = 32
+# A task fills one shard per group at a time, and each group costs jobs of its own.
+_MAX_GROUPS, _MIN_GROUP_BYTES = 4, 128 * 2**20
 
 # A word's shape is the kind of its first and of its last byte, and its length in steps of three.
 _KINDS = np.full(256, 4, np.uint8)
@@ -68,29 +76,47 @@ def store_shards(
     describe: Work,
     described: str,
     shard_bytes: int | None = None,
+    measure: Measure | None = None,
 ) -> DataFrame:
     """Code ``text``, ``lang`` and ``half``, in a table that is bucketed by ``shard``.
 
-    A shard also has ``n_tokens`` (its words and two per text), the ``totals`` of its words by
-    language, and for each text what ``describe`` gives, as the array ``described``.
+    A shard also has its ``group``, ``n_tokens`` (its words and two per text), ``n_words`` (the
+    distinct ones), the ``totals`` of its words by language, and for each text what ``describe``
+    and ``measure`` give, as the array ``described``.
     """
-    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+    sizes = _language_bytes(rows, languages)
+    groups, n_bytes = _group_languages(sizes), int(sizes.sum())
     per_core = n_bytes // rows.sparkSession.sparkContext.defaultParallelism
     limit = shard_bytes or max(usual_shard_bytes(n_bytes), min(_ROOMY_SHARD_BYTES, per_core // 2))
     fields = to_arrow_schema(StructType.fromDDL(described))
 
-    def description(texts: pa.Table) -> pa.Table:
-        columns = describe(texts)
-        return pa.table({name: columns[name] for name in fields.names}).cast(fields)
+    def read(texts: pa.Table) -> tuple[pa.Table, tuple[np.ndarray, ...]]:
+        words = Words(texts["text"])
+        columns = {**describe(texts), **(measure(words) if measure else {})}
+        description = pa.table({name: columns[name] for name in fields.names}).cast(fields)
+        return description, _split(texts, words, languages)
+
+    def grouped_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            own = groups[_language_numbers(batch["lang"], languages)]
+            for group in np.unique(own).tolist():
+                slices = text_slices([batch.filter(own == group)], limit // _SLICES_PER_SHARD + 1)
+                yield from ((group, texts) for texts in slices)
+
+    def make_shard(group: int, slices: list[pa.Table]) -> Columns:
+        descriptions, split = zip(*map(read, slices))
+        slices.clear()
+        texts = arrays.whole(pa.concat_tables(descriptions).to_struct_array())
+        shard = {name: [value] for name, value in _encode(split).items()}
+        listed = pa.ListArray.from_arrays([0, len(texts)], texts)
+        return shard | {"group": [group], "described": listed}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for slices in _gather(text_slices(batches, limit // _SLICES_PER_SHARD + 1), limit):
-            texts = arrays.whole(pa.concat_tables(map(description, slices)).to_struct_array())
-            shard = {name: [value] for name, value in _encode(slices, languages).items()}
-            yield shard | {"described": pa.ListArray.from_arrays([0, len(texts)], texts)}
+        return starmap(make_shard, _gather(grouped_slices(batches), limit))
 
     coded = ", ".join(f"{name} binary" for name in _CODED)
-    schema = f"{coded}, n_tokens long, totals array<long>, described array<struct<{described}>>"
+    figures = "group int, n_tokens long, n_words long, totals array<long>"
+    schema = f"{coded}, {figures}, described array<struct<{described}>>"
     shards = map_partitions(rows, encode, schema)
     numbered = shards.withColumn("shard", F.monotonically_increasing_id())
     return workspace.store_by(numbered, "shard", n_bytes // limit + 1)
@@ -134,32 +160,54 @@ def among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     return arrays.look_up(sorted_keys, np.ones(len(sorted_keys), bool), keys, False)
 
 
-def _gather(slices: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.Table]]:
-    """The slices in groups of about ``n_bytes``."""
-    group, size = [], 0
-    for texts in slices:
-        group.append(pa.table(texts))
-        size += texts["text"].nbytes + _ROW_BYTES * len(texts)
-        if size >= n_bytes:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _language_bytes(rows: DataFrame, languages: list[str]) -> np.ndarray:
+    """The size of the texts, by language number."""
+    lang, sizes = F.col("lang"), np.zeros(len(languages) + 1, np.int64)
+    size = F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)
+    for name, n_bytes in rows.groupBy(F.when(lang.isin(languages), lang)).agg(size).collect():
+        sizes[[None, *languages].index(name)] = n_bytes
+    return sizes
+
+
+def _group_languages(sizes: np.ndarray) -> np.ndarray:
+    """The group of each language. From the largest down, each joins the smallest group so far."""
+    filled = np.zeros(min(_MAX_GROUPS, sizes.sum() // _MIN_GROUP_BYTES + 1), np.int64)
+    groups = np.empty(len(sizes), np.int64)
+    for language in np.argsort(-sizes, kind="stable"):
+        groups[language] = filled.argmin()
+        filled[groups[language]] += sizes[language]
+    return groups
+
+
+def _language_numbers(names: arrays.ArrowColumn, languages: list[str]) -> np.ndarray:
+    places = pc.index_in(names.cast(pa.string()), pa.array(languages, pa.string()))
+    return places.fill_null(-1).to_numpy().astype(np.int64) + 1
+
+
+def _gather(
+    slices: Iterator[tuple[int, pa.RecordBatch]], n_bytes: int
+) -> Iterator[tuple[int, list[pa.Table]]]:
+    """The slices of each group, about ``n_bytes`` at a time."""
+    pending, sizes = defaultdict(list), Counter()
+    for group, texts in slices:
+        pending[group].append(pa.table(texts))
+        sizes[group] += texts["text"].nbytes + _ROW_BYTES * len(texts)
+        if sizes[group] >= n_bytes:
+            del sizes[group]
+            yield group, pending.pop(group)
+    yield from pending.items()
 
 
-def _split(texts: pa.Table, languages: list[str]) -> tuple[np.ndarray, ...]:
+def _split(texts: pa.Table, words: Words, languages: list[str]) -> tuple[np.ndarray, ...]:
     """The key and shape of every word, and the size and model of every text."""
-    words = Words(texts["text"])
-    places = pc.index_in(texts["lang"].cast(pa.string()), pa.array(languages, pa.string()))
-    numbers = places.fill_null(-1).to_numpy().astype(np.int64) + 1
+    numbers = _language_numbers(texts["lang"], languages)
     keys = words.hashes ^ np.repeat(numbers.astype(np.uint64), words.counts)
     kinds = _KINDS[words.data[words.starts]] * _N_KINDS + _KINDS[words.data[words.ends - 1]]
     lengths = np.minimum((words.ends - words.starts - 1) // 3, _N_LENGTHS - 1).astype(np.uint8)
     return keys, kinds * _N_LENGTHS + lengths, words.counts, 2 * numbers + texts["half"].to_numpy()
 
 
-def _encode(slices: list[pa.Table], languages: list[str]) -> Shard:
-    split = (_split(texts, languages) for texts in slices)
+def _encode(split: Iterable[tuple[np.ndarray, ...]]) -> Shard:
     keys, shapes, sizes, models = map(np.concatenate, zip(*split))
     places, numbers = arrays.distinct(keys)
     counts = np.bincount(numbers)
@@ -170,5 +218,6 @@ def _encode(slices: list[pa.Table], languages: list[str]) -> Shard:
     rest = map(arrays.compress, (spoken, counts, shapes[places], ranks[numbers], sizes, models))
     return dict(zip(_CODED, [pack_keys(keys[places]), *rest], strict=True)) | {
         "n_tokens": len(keys) + 2 * len(sizes),
+        "n_words": len(places),
         "totals": np.bincount(models >> 1, sizes).astype(np.int64).tolist(),
     }

@@ -12,12 +12,14 @@ models are about as large as the corpus, so they are never gathered. For each le
 shards send their distinct keys to buckets and get the corpus-wide sums back. One of the shards that
 hold an n-gram is made its *owner*, and counts it towards its suffix and its context in the next
 turn. A key thus costs at most one entry per shard, however frequent it is. The shards are coded
-once and stay where they are: only keys and sums are shuffled.
+once and stay where they are: only keys and sums are shuffled. Languages share no n-gram, so each
+group of languages is counted and scored, and its sums removed, before the next one begins.
 
 A key's first sum is its count as an n-gram. Below the full order, four more describe it as a
 context: its followers that were counted once, twice and more often, and their excess over three.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays, coded_texts
-from gridcast.llm.coded_texts import Shard, map_shards, pack_keys, unpack_keys
+from gridcast.llm.coded_texts import Measure, Shard, map_shards, pack_keys, unpack_keys
 from gridcast.llm.tasks import Columns, Work, map_cogroups, map_groups
 from gridcast.llm.workspace import Workspace
 
@@ -38,7 +40,9 @@ _HALF_BIT = 31
 
 _BUCKET_ENTRIES = 1_000_000
 # Keys take more disk than the texts, so many buckets are served in parts, one at a time.
-_MAX_PARTS, _MIN_PART_BUCKETS = 3, 8
+_MAX_PARTS, _MIN_PART_BUCKETS = 4, 8
+# Up to this many possible n-grams a token, a table of them all is quicker than a sort.
+_CODES_PER_TOKEN = 8
 _ADDRESS = "bucket long, shard long, size long"
 _QUESTIONS = f"{_ADDRESS}, keys binary, models binary, sums binary"
 _CENSUS = "array<struct<model: long, figure: long, value: long>>"
@@ -56,12 +60,14 @@ def cross_perplexities(
     min_share: float = 1e-3,
     min_documents: int = 20,
     shard_bytes: int | None = None,
+    measure: Measure | None = None,
 ) -> DataFrame:
     """Count all of ``text`` by ``lang`` and ``half``, and score each text by the other half.
 
     Gives each row's ``language`` number, its ``log_perplexity`` (base 10, the end included) by
     words, and its ``shape_log_perplexity``. ``describe`` adds the columns declared in ``described``
-    in the same pass. The result lasts as long as the workspace.
+    in the same pass, and ``measure`` those of them that follow from the words. The result lasts as
+    long as the workspace.
 
     To the model of shapes, a word is frequent if it makes up ``min_share`` of its language and
     occurs ``min_documents`` times. Languages with fewer documents than that, those beyond the
@@ -70,15 +76,25 @@ def cross_perplexities(
     if order < 1:
         raise ValueError("the order is at least 1")
     languages = coded_texts.common_languages(rows, min_documents)
-    shards = coded_texts.store_shards(rows, workspace, languages, describe, described, shard_bytes)
+    shards = coded_texts.store_shards(
+        rows, workspace, languages, describe, described, shard_bytes, measure
+    )
     frequent = coded_texts.frequent_words(shards, min_share, min_documents)
-    n_tokens = shards.agg(F.sum("n_tokens")).first()[0] or 0
-    n_parts = min(_MAX_PARTS, n_tokens // (_MIN_PART_BUCKETS * _BUCKET_ENTRIES) + 1)
-
-    texts = shards.select("shard", "keys", "shapes", "numbers", "sizes", "models")
-    score = partial(_log_perplexities, texts, workspace, order, 2 * len(languages) + 2, n_tokens)
-    by_words = score(None, n_parts)
-    by_shapes = score(frequent, 1).selectExpr("shard", "log_perplexity AS shape_log_perplexity")
+    n_models = 2 * len(languages) + 2
+    # A shard has each word in up to two halves, and a beginning and an end for each model.
+    sizes = F.sum("n_tokens"), F.sum(2 * (F.col("n_words") + n_models))
+    groups = sorted(shards.groupBy("group").agg(*sizes).collect()) or [(0, 0, 0)]
+    _, n_tokens, n_unigrams = map(sum, zip(*groups))
+    part_entries = max(n_tokens // _MAX_PARTS + 1, _MIN_PART_BUCKETS * _BUCKET_ENTRIES)
+
+    score = partial(_log_perplexities, workspace, order, n_models)
+    by_group = (
+        score(shards.where(F.col("group") == group), None, *own_sizes, part_entries)
+        for group, *own_sizes in groups
+    )
+    by_words = reduce(DataFrame.union, by_group)
+    by_shapes = score(shards, frequent, n_tokens, n_unigrams, n_tokens + 1)
+    by_shapes = by_shapes.selectExpr("shard", "log_perplexity AS shape_log_perplexity")
     scores = ["language", "log_perplexity", "shape_log_perplexity"]
     scored = shards.select("shard", "described").join(by_words, "shard").join(by_shapes, "shard")
     by_text = scored.select(F.inline(F.arrays_zip("described", *scores)))
@@ -86,15 +102,20 @@ def cross_perplexities(
 
 
 def _log_perplexities(
-    shards: DataFrame,
     workspace: Workspace,
     order: int,
     n_models: int,
-    n_tokens: int,
+    shards: DataFrame,
     frequent: np.ndarray | None,
-    n_parts: int,
+    n_tokens: int,
+    n_unigrams: int,
+    part_entries: int,
 ) -> DataFrame:
-    """For each shard, the scores of its texts: by words, or by shapes and ``frequent`` words."""
+    """For each shard, the scores of its texts: by words, or by shapes and ``frequent`` words.
+
+    The shards have at most ``n_unigrams`` keys of length 1, and send ``part_entries`` at a time.
+    """
+    shards = shards.select("shard", "keys", "languages", "shapes", "numbers", "sizes", "models")
     levels: dict[int, _Level] = {}
     tagged, answers, n_entries = [], None, n_tokens
 
@@ -103,8 +124,13 @@ def _log_perplexities(
         logs = _score(tokens, levels, blocks)
         return {"shard": shard["shard"], "language": [tokens.languages], "log_perplexity": [logs]}
 
+    def count_parts(entries: int) -> int:
+        return max(math.ceil(entries / part_entries), 1)
+
     with Workspace(shards.sparkSession, "n-grams") as counts:
         for length in range(order, 0, -1):
+            n_entries = min(n_entries, n_unigrams) if length == 1 else n_entries
+            n_parts = count_parts(n_entries)
             n_buckets = max(n_entries // _BUCKET_ENTRIES + 1, n_parts)
             parts = []
             for wanted in pairwise(part * n_buckets // n_parts for part in range(n_parts + 1)):
@@ -116,7 +142,7 @@ def _log_perplexities(
             n_entries = answers.agg(F.sum("size")).first()[0] or 0
             tagged.append(answers.drop("owned", "census").withColumn("length", F.lit(length)))
 
-        sums, scores = reduce(DataFrame.union, tagged), []
+        sums, scores, n_parts = reduce(DataFrame.union, tagged), [], count_parts(n_tokens)
         schema = "shard long, language array<long>, log_perplexity array<double>"
         for part in range(n_parts):
             is_due = F.pmod(F.xxhash64("shard"), F.lit(n_parts)) == part
@@ -136,31 +162,101 @@ class _Tokens:
         if frequent is not None:
             shapes = arrays.decompress(shard["shapes"]).view(np.uint64) + _FIRST_SHAPE
             symbols = np.where(coded_texts.among(symbols, frequent), symbols, shapes)
+        self._has_few_symbols = frequent is not None
         models, sizes = arrays.decompress(shard["models"]), arrays.decompress(shard["sizes"]) + 2
         self.languages = models >> 1
         self.offsets = arrays.offsets_of(sizes)
-        self.models = np.repeat(models.astype(np.int16), sizes)
-        self._starts, ends = self.offsets[:-1], self.offsets[1:] - 1
+        self.models = np.repeat(models.astype(np.uint16), sizes)
+        self.starts, ends = self.offsets[:-1], self.offsets[1:] - 1
         self.predicted = np.ones(len(self.models), bool)
-        self.predicted[self._starts] = False
+        self.predicted[self.starts] = False
+
+        # A beginning and an end for each language are listed behind the words.
+        n_words, marks = len(symbols), np.arange(2 * self.languages.max() + 2)
+        symbols = np.concatenate([symbols, np.array([_BEGIN, _END], np.uint64)[marks & 1]])
+        spoken = np.concatenate([arrays.decompress(shard["languages"]), marks >> 1])
+        hashes = arrays.mix(arrays.mix(spoken.view(np.uint64) + arrays.GOLDEN) + symbols)
         is_word = self.predicted.copy()
         is_word[ends] = False
-        self._hashes = np.empty(len(self.models), np.uint64)
-        self._hashes[is_word] = symbols[arrays.decompress(shard["numbers"])]
-        self._hashes[self._starts], self._hashes[ends] = _BEGIN, _END
-        self._halves = np.repeat((models & 1).astype(np.uint32) << _HALF_BIT, sizes)
-        seeds = arrays.mix(self.languages.astype(np.uint64) + arrays.GOLDEN)
-        self._length, self._grams = 0, np.repeat(seeds, sizes)
-
-    def keys(self, length: int) -> np.ndarray:
-        """The key of the n-gram that ends at each token. Ask for shorter lengths first."""
+        numbers = np.empty(len(is_word), np.int64)
+        numbers[is_word] = arrays.decompress_narrow(shard["numbers"])
+        numbers[self.starts] = n_words + 2 * self.languages
+        numbers[ends] = numbers[self.starts] + 1
+        if self._has_few_symbols:
+            places, merged = arrays.distinct(hashes)
+            hashes, numbers = hashes[places], merged.take(numbers)
+        self._hashes, self._symbols = hashes, numbers
+        self._length, self._grams, self._unigrams = 0, None, None
+        self._distinct: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def keys(self, length: int, places: np.ndarray) -> np.ndarray:
+        """The keys of the n-grams that end at these places."""
+        if length == self._length:
+            grams = self._grams.take(places)
+        else:
+            steps = [places]
+            while len(steps) < length:
+                steps.append(steps[-1] - self.predicted[steps[-1]])
+            hashes = (self._hashes.take(self._symbols.take(at)) for at in reversed(steps))
+            grams = reduce(lambda gram, last: gram * arrays.GOLDEN + last, hashes)
+        return _flip_half(grams, self.models.take(places))
+
+    def grams(self, length: int) -> np.ndarray:
+        """Each token's key as it would be in half 0: a polynomial in the hashes of its symbols."""
+        if not 0 < self._length <= length:
+            self._unigrams = self._hashes.take(self._symbols)
+            self._length, self._grams = 1, self._unigrams
         while self._length < length:
-            before = np.roll(self._grams, 1)
-            before[self._starts] = self._grams[self._starts]
-            before *= arrays.GOLDEN
-            before += self._hashes
-            self._length, self._grams = self._length + 1, arrays.mix(before)
-        return self._grams ^ self._halves
+            self._grams = self._extend(self._grams, arrays.GOLDEN, self._unigrams)
+            self._length += 1
+        return self._grams
+
+    def distinct(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A place of each distinct n-gram, in the order of their keys, and every token's number."""
+        if length in self._distinct:
+            return self._distinct[length]
+        if coded := self._codes(length):
+            found = arrays.distinct_by_codes(*coded, partial(self.keys, length))
+        else:
+            found = arrays.distinct(_flip_half(self.grams(length), self.models))
+        if self._has_few_symbols:
+            self._distinct = {length: found}
+        return found
+
+    def places(self, length: int) -> np.ndarray:
+        """The places that ``distinct`` gives, for less work."""
+        if self._has_few_symbols:
+            return self.distinct(length)[0]
+        order, is_first = arrays.sort_hashes(_flip_half(self.grams(length), self.models))
+        return order.compress(is_first)
+
+    def _codes(self, length: int) -> tuple[np.ndarray, int] | None:
+        """Small numbers that tell the n-grams apart, and their bound, if there are such."""
+        n_symbols, n_tokens = len(self._hashes), len(self._symbols)
+        if length == 1:
+            return 2 * self._symbols + (self.models & 1), 2 * n_symbols
+        if not self._has_few_symbols:
+            return None
+        if 2 * n_symbols**length <= n_tokens:
+            before, bound = self._codes(length - 1)
+        else:
+            contexts, before = self.distinct(length - 1)
+            bound = len(contexts)
+        if bound * n_symbols > _CODES_PER_TOKEN * n_tokens:
+            return None
+        return self._extend(before, n_symbols, self._symbols), bound * n_symbols
+
+    def _extend(self, shorter: np.ndarray, factor: int, last: np.ndarray) -> np.ndarray:
+        """Combine each token's ``last`` with the value before it. A beginning follows itself."""
+        longer = np.empty_like(shorter)
+        np.multiply(shorter[:-1], factor, out=longer[1:])
+        longer[self.starts] = shorter[self.starts] * factor
+        longer += last
+        return longer
+
+
+def _flip_half(keys: np.ndarray, models: np.ndarray) -> np.ndarray:
+    return keys ^ (models & 1).astype(np.uint32) << _HALF_BIT
 
 
 @dataclass(frozen=True)
@@ -190,9 +286,9 @@ def _pack(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def _unpack(blocks: pa.Table, column: str) -> np.ndarray:
-    """A row for each number that the entries of the blocks have."""
+    """A row for each number that the entries of the blocks have, in a narrow unsigned type."""
     sized = zip(blocks[column].to_pylist(), blocks["size"].to_pylist())
-    return np.hstack([arrays.decompress(block).reshape(-1, size) for block, size in sized])
+    return np.hstack([arrays.decompress_narrow(block).reshape(-1, size) for block, size in sized])
 
 
 @dataclass(frozen=True)
@@ -216,33 +312,47 @@ class _Turn:
         return map_cogroups(shards, longer.drop("sums", "census"), ["shard"], ask, _QUESTIONS)
 
     def _buckets(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) * np.uint64(self.n_buckets) >> 32
+        buckets = keys >> 32
+        buckets *= np.uint64(self.n_buckets)
+        buckets >>= 32
+        return buckets
 
     def _ask(self, shard: Shard, owned: np.ndarray | None = None) -> Columns:
         tokens = _Tokens(shard, self.frequent)
-        keys = tokens.keys(self.length)
-        buckets = self._buckets(keys)
-        due = np.flatnonzero((buckets >= self.start) & (buckets < self.end))
-        places, numbers = arrays.distinct(keys[due])
-        places, n_keys = due[places], len(places)
-        keys, buckets = keys[places], buckets[places]
+        if self.end - self.start == self.n_buckets:
+            due, (places, numbers) = slice(None), tokens.distinct(self.length)
+            keys = tokens.keys(self.length, places)
+        else:
+            buckets = self._buckets(tokens.grams(self.length))
+            due = np.flatnonzero((buckets >= self.start) & (buckets < self.end))
+            keys = tokens.keys(self.length, due)
+            places, numbers = arrays.distinct(keys)
+            keys = keys.take(places)
+        n_keys = len(keys)
         if owned is None:
-            sums = np.bincount(numbers[tokens.predicted[due]], minlength=n_keys)
+            sums = np.bincount(numbers, minlength=n_keys)
+            sums[numbers[~tokens.predicted[due]]] = 0
         else:
-            ending = np.zeros(len(tokens.models) + 1, np.int64)
-            ending[arrays.distinct(tokens.keys(self.length + 1))[0]] = owned
-            following = ending[due + 1]
+            ending = np.zeros(len(tokens.models) + 1, owned.dtype)
+            ending[tokens.places(self.length + 1)] = owned
+            following = ending[1:][due]
+            followed = np.flatnonzero(following > 0)
+            following, contexts = following.take(followed), numbers.take(followed)
             capped = np.minimum(following, 3)
-            sums = np.bincount(capped * n_keys + numbers, minlength=5 * n_keys).reshape(5, n_keys)
-            sums[0] = np.bincount(numbers, ending[due] > 0, n_keys)
-            sums[4] = np.bincount(numbers, following - capped, n_keys)
+            sums = np.empty((5, n_keys), np.int64)
+            sums[0] = np.bincount(numbers.compress(ending[:-1][due] > 0), minlength=n_keys)
+            for count in (1, 2, 3):
+                sums[count] = np.bincount(contexts.compress(capped == count), minlength=n_keys)
+            beyond = np.flatnonzero(following > 3)
+            sums[4] = np.bincount(contexts[beyond], following[beyond] - 3, n_keys)
+        buckets = self._buckets(keys)
         offsets = arrays.run_offsets(buckets)
         return {
             "bucket": buckets[offsets[:-1]],
             "shard": np.full(len(offsets) - 1, shard["shard"]),
             "size": np.diff(offsets),
             "keys": [pack_keys(keys[start:end]) for start, end in pairwise(offsets.tolist())],
-            "models": _pack(tokens.models[places], offsets),
+            "models": _pack(tokens.models[due].take(places), offsets),
             "sums": _pack(sums, offsets),
         }
 
@@ -255,24 +365,28 @@ def _answer(blocks: pa.Table) -> Columns:
     blocks = blocks.sort_by("shard")
     (models,), sums = _unpack(blocks, "models"), _unpack(blocks, "sums")
     keys = np.concatenate([unpack_keys(block) for block in blocks["keys"].to_pylist()])
-    halves = models & 1
     # A bucket's keys begin alike, and multiplying spreads them over the whole range again.
-    places, numbers = arrays.distinct((keys ^ halves.view(np.uint64) << _HALF_BIT) * arrays.GOLDEN)
-    cells, n_cells = 2 * numbers + halves, 2 * len(places)
+    order, is_first = arrays.sort_hashes(_flip_half(keys, models) * arrays.GOLDEN)
+    # In this order an n-gram's two cells are written and read in one place of the memory.
+    models = models.take(order)
+    cells = 2 * (np.cumsum(is_first) - 1) + (models & 1)
+    n_cells = 2 * np.count_nonzero(is_first)
     owners = np.full(n_cells, -1)
     np.maximum.at(owners, cells, np.arange(len(cells)))
     present, others = np.flatnonzero(owners >= 0), cells ^ 1
-    owners, owned = owners[present], np.zeros(len(cells), np.int64)
+    owners, answers = owners.take(present), []
     for place, values in enumerate(sums):
-        totals = np.bincount(cells, values, n_cells)
+        totals = arrays.narrow(np.bincount(cells, values.take(order), n_cells))
         if place == 0:
-            owned[owners] = totals[present]
-        values[:] = totals[others]
-    census = _census(models[owners], owned[owners], models[places])
+            counts, owned = totals.take(present), np.zeros(len(cells), totals.dtype)
+            owned[order.take(owners)] = counts
+        answers.append(np.empty(len(cells), totals.dtype))
+        answers[-1][order] = totals.take(others)
+    census = _census(models.take(owners).astype(np.int64), counts, models.compress(is_first))
     offsets = arrays.offsets_of(blocks["size"].to_numpy())
     return {name: blocks[name] for name in ("bucket", "shard", "size")} | {
         "owned": _pack(owned, offsets),
-        "sums": _pack(sums, offsets),
+        "sums": _pack(np.stack(answers), offsets),
         "census": [census] + [None] * (len(blocks) - 1),
     }
 
@@ -280,7 +394,7 @@ def _answer(blocks: pa.Table) -> Columns:
 def _census(models: np.ndarray, counts: np.ndarray, distinct: np.ndarray) -> list[tuple[int, ...]]:
     """The figures other than 0. An n-gram of both halves is among the ``distinct`` of only one."""
     n_models = models.max() + 1
-    cells = models * _N_FIGURES + np.minimum(counts, _MORE_OFTEN)
+    cells = models * _N_FIGURES + np.minimum(counts, _MORE_OFTEN).astype(np.uint8)
     census = np.bincount(cells, minlength=n_models * _N_FIGURES).reshape(-1, _N_FIGURES)
     census[:, _DISTINCT] = np.bincount(distinct, minlength=n_models)
     census[:, _TOTAL] = np.bincount(models, counts)
@@ -289,23 +403,36 @@ def _census(models: np.ndarray, counts: np.ndarray, distinct: np.ndarray) -> lis
 
 def _score(tokens: _Tokens, levels: dict[int, _Level], blocks: pa.Table) -> np.ndarray:
     """Interpolate from the uniform chance of a language's words and end up to the full order."""
-    models, census = tokens.models ^ 1, levels[1].census
+    census = levels[1].census
     # The beginning is among the distinct keys, but is never predicted.
     n_symbols = census[:, _DISTINCT].reshape(-1, 2).sum(1) - 1
-    chances = 1 / n_symbols[models >> 1]
     discounts = levels[1].discounts[:, np.minimum(np.arange(_MORE_OFTEN + 1), 3)]
-    total = census[:, _TOTAL][models]
-    freed = (census[:, : _MORE_OFTEN + 1] * discounts).sum(1)[models]
+    freed = (census[:, : _MORE_OFTEN + 1] * discounts).sum(1)
+    total, freed = _pass_on_unseen(census[:, _TOTAL], freed)
     for length, level in sorted(levels.items()):
-        places, numbers = arrays.distinct(tokens.keys(length))
+        places, numbers = tokens.distinct(length)
         answers = blocks.filter(blocks["length"].to_numpy() == length).sort_by("bucket")
-        (n, *as_context), judges = _unpack(answers, "sums"), models[places].astype(np.int64)
-        share = (n - level.discounts[judges, np.minimum(n, 3)])[numbers]
-        np.divide(share + freed * chances, total, out=chances, where=total > 0)
+        n, *as_context = _unpack(answers, "sums")
+        judges = (tokens.models.take(places) ^ 1).astype(np.int64)
+        share = n - level.discounts.take(4 * judges + np.minimum(n, 3).astype(np.uint8))
+        if length == 1:
+            uniform = 1 / n_symbols[judges >> 1]
+            chances = ((share + freed[judges] * uniform) / total[judges]).take(numbers)
+        else:
+            chances[1:] *= freed
+            chances += share.take(numbers)
+            chances[1:] /= total
         if longer := levels.get(length + 1):
             *followers, excess = as_context
-            contexts, taken = np.roll(numbers, 1), longer.discounts.T
-            total = sum((own * k for k, own in enumerate(followers, 1)), excess)[contexts]
-            freed = sum(own * taken[k][judges] for k, own in enumerate(followers, 1))[contexts]
-    logs = arrays.row_sums(np.log10(np.where(tokens.predicted, chances, 1)), tokens.offsets)
-    return -logs / (np.diff(tokens.offsets) - 1)
+            taken = longer.discounts.T
+            total = sum((own * float(k) for k, own in enumerate(followers, 1)), excess)
+            freed = sum(own * taken[k].take(judges) for k, own in enumerate(followers, 1))
+            total, freed = (own.take(numbers[:-1]) for own in _pass_on_unseen(total, freed))
+    chances[tokens.starts] = 1
+    return -arrays.row_sums(np.log10(chances), tokens.offsets) / (np.diff(tokens.offsets) - 1)
+
+
+def _pass_on_unseen(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let the contexts that were never counted leave all of their weight to the shorter ones."""
+    is_unseen = total == 0
+    return total + is_unseen, freed + is_unseen

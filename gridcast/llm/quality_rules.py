@@ -18,7 +18,7 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
-_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>")).tobytes()
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # What the columns of the model of words and of the model of shapes begin with.
 _MODELS = ["", "shape_"]
@@ -53,7 +53,7 @@ def apply_quality_rules(
     measures = ", ".join(f"{name} long" for name in ["doc_id", *_MEASURES])
     with Workspace(docs.sparkSession, "kneser-ney") as workspace:
         halved = rows.withColumn("half", half)
-        scored = cross_perplexities(halved, workspace, _measure, measures, order)
+        scored = cross_perplexities(halved, workspace, _identify, measures, order, measure=_measure)
         scored = keep(scored, "perplexities")
 
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -82,19 +82,27 @@ def _bands(scored: DataFrame, spreads: float, min_factor: float) -> DataFrame:
     return scored.groupBy("language").agg(*bands)
 
 
-def _measure(batch: pa.RecordBatch) -> Columns:
-    words = Words(batch["text"])
-    starts_character = words.data & 0xC0 != 0x80
+def _identify(batch: pa.RecordBatch) -> Columns:
+    return {"doc_id": batch["doc_id"]}
+
+
+def _measure(words: Words) -> Columns:
+    # All that parts words is one byte long, so a character's further bytes always lie in a word.
+    further_bytes = _count_bytes(words, words.data & 0xC0 == 0x80)
+    is_symbol = np.frombuffer(words.data.tobytes().translate(_IS_SYMBOL), bool)
     return {
-        "doc_id": batch["doc_id"],
         "n_words": words.counts,
-        "word_chars": arrays.row_sums(words.in_word & starts_character, words.bounds),
-        "n_symbols": arrays.row_sums(_IS_SYMBOL[words.data], words.bounds),
+        "word_chars": arrays.row_sums(words.ends - words.starts, words.offsets) - further_bytes,
+        "n_symbols": _count_bytes(words, is_symbol),
         "n_dup_lines": _count_duplicate_lines(words),
         "n_repeat_words": _count_repeated_words(words),
     }
 
 
+def _count_bytes(words: Words, is_counted: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(is_counted), words.bounds))
+
+
 def _count_duplicate_lines(words: Words) -> np.ndarray:
     ends = np.flatnonzero(words.data == ord("\n"))
     starts = np.concatenate([[0], ends[:-1] + 1])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gridcast.llm.arrays import GOLDEN, ArrowColumn, mix, offsets_of, ranges, unpack
+from gridcast.llm.arrays import GOLDEN, ArrowColumn, distinct, mix, offsets_of, ranges, unpack
 
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 _LONGEST_VECTORISED = 32
@@ -71,8 +71,8 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def occurrences_in_text(hashes: np.ndarray, text_numbers: np.ndarray) -> np.ndarray:
     """For each hash, how often it occurs in its own text."""
     keys = hashes + text_numbers.astype(np.uint64) * GOLDEN
-    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[inverse]
+    numbers = distinct(keys)[1]
+    return np.bincount(numbers)[numbers]
 
 
 def code_points(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

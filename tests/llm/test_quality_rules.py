@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import arrays, kneser_ney, queries
+from gridcast.llm import arrays, coded_texts, kneser_ney, queries
 from gridcast.llm.corpus import read_table
 from gridcast.llm.kneser_ney import cross_perplexities
 from gridcast.llm.quality_rules import apply_quality_rules
@@ -104,6 +104,43 @@ def test_texts_are_read_twice_and_score_alike_in_any_number_of_parts(spark, monk
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_groups_of_languages_are_counted_one_at_a_time_and_score_alike(spark, monkeypatch):
+    writer, langs = Writer(), ["north", "east", "north", None]
+    rows = [(n, writer.prose(60), langs[n % 4], n // 4 % 2) for n in range(100)]
+    docs = frame(spark, rows, f"{LABELLED}, half int").coalesce(1)
+    take_census, n_languages = kneser_ney._Level.of, []
+
+    def count_languages(replies, n_models):
+        level = take_census(replies, n_models)
+        n_languages.append(len(set(np.flatnonzero(level.census.any(1)) // 2)))
+        return level
+
+    def scores():
+        with Workspace(spark, "test") as workspace:
+            return tuples(cross_perplexities(docs, workspace, pa.Table.to_pydict, "doc_id long"))
+
+    in_one_group = scores()
+    monkeypatch.setattr(coded_texts, "_MIN_GROUP_BYTES", 1)
+    monkeypatch.setattr(kneser_ney._Level, "of", count_languages)
+    assert scores() == in_one_group
+    # Three lengths of words for each language alone, and then three of shapes for all together.
+    assert n_languages == [1] * 9 + [3] * 3
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 2**16, 2**24, 2**32])
+def test_counts_survive_narrow_types(largest):
+    counts = arrays.narrow(np.array([0.0, largest]))
+    assert arrays.decompress_narrow(arrays.compress(counts)).tolist() == [0, largest]
+
+
+def test_hashes_are_numbered_alike_with_and_without_codes():
+    codes = np.array([4, 0, 2, 4, 5, 0])
+    keys = np.array([9, 1, 2**63, 1, 7, 9], np.uint64)[codes]
+    places, numbers = arrays.distinct_by_codes(codes, 6, keys.take)
+    assert keys[places].tolist() == [7, 9, 2**63]
+    assert numbers.tolist() == arrays.distinct(keys)[1].tolist()
+
+
 @pytest.mark.parametrize("keys", [[], [5, 2**64 - 1, 3, 5, 0, 2**64 - 2, 3, 2**40]])
 def test_keys_that_differ_in_their_lowest_bits_are_told_apart_and_survive_packing(keys):
     keys = np.array(keys, np.uint64)
