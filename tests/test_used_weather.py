@@ -1,10 +1,12 @@
 """Forecasts read the weather once for all their steps, and each still sees only its own past."""
 
+from datetime import timedelta
+
 import pytest
 
 from gridcast import Catalog, schemas
 from gridcast.concurrency import map_concurrently
-from gridcast.jobs.inputs import ForecastInputs, RunInputs
+from gridcast.jobs.inputs import ForecastInputs, RolledUpInputs, RunInputs
 from gridcast.jobs.used_weather import UsedWeather
 from gridcast.operators.metering import ENERGY_PARAM
 from gridcast.plans import forecasting
@@ -122,3 +124,21 @@ def test_the_unused_hours_of_a_unit_are_grouped_as_one(catalog):
         (METERED, at("2024-05-02 00:00")),
     ]
     assert tuples(weather.units(REPLAYED_RUN)).count((UNUSED,)) == 1
+
+
+def test_a_backtest_scans_the_weather_no_more_often_than_one_run(spark, catalog, counted):
+    tables = catalog.with_tables(weather=counted)
+    replayed = forecasting.backtest_day_ahead(spark, tables, params=TINY_FIT)
+    assert tuples(replayed.where(f"gtp = '{METERED}'"), "dt", "cap", "fact") == [
+        (at("2024-04-29 12:00"), None, 0.0),
+        (at("2024-05-02 00:00"), 900.0, 300.0),
+    ]
+    assert counted.scans.value == 2
+
+
+def test_runs_that_share_the_weather_each_get_the_rows_of_a_direct_read(catalog):
+    dates = [REPLAYED_RUN.run_date - timedelta(days) for days in (1, 0, 2)]
+    inputs = RolledUpInputs.build(catalog, REPLAYED_RUN, dates)
+    assert inputs.rolled_up.where("month(dt) = 9").isEmpty()
+    runs = inputs.at_each([*map(REPLAYED_RUN.on, dates)])
+    map_concurrently(catalog.spark, assert_same_inputs, runs)
