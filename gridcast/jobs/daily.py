@@ -10,6 +10,7 @@ from gridcast.jobs.forecast import forecast_and_audit, report_forecast, train_en
 from gridcast.jobs.ingest import ingest_weather
 from gridcast.jobs.inputs import ForecastInputs, RolledUpInputs, RunInputs
 from gridcast.jobs.maintenance import StoredActuals
+from gridcast.jobs.shared_history import SharedHistory, SharedInputs
 from gridcast.model.boosting import PRODUCTION, BoostingParams
 from gridcast.model.ensemble import Ensemble
 from gridcast.model.features import unencodable_units
@@ -41,7 +42,8 @@ class DailyRun:
     Without a ``service`` it loads the replies that the catalog's ``payloads`` table holds for the
     day. With ``stored_actuals`` it refreshes that table and takes the meter history from there, so
     that it reads only the lookback of the readings. With ``keep_model`` it saves its ensemble to
-    ``model_folder``, from where weather that arrives later can be scored.
+    ``model_folder``, from where weather that arrives later can be scored. With a ``history`` it
+    takes the actuals and the weather that have been read for several runs together.
     """
 
     def __init__(
@@ -54,6 +56,7 @@ class DailyRun:
         uplift: float = UPLIFT,
         stored_actuals: StoredActuals | None = None,
         keep_model: bool = False,
+        history: SharedHistory | None = None,
     ):
         self._catalog = catalog
         self._clock = clock
@@ -61,6 +64,7 @@ class DailyRun:
         self._params = params
         self._uplift = uplift
         self._stored_actuals = stored_actuals
+        self._history = history
         folder = f"{work_folder}/{clock.as_of:%Y%m%dT%H%M%S.%f}"
         self._journal = Journal(catalog.spark, folder)
         self.model_folder = f"{folder}/model" if keep_model else None
@@ -122,6 +126,8 @@ class DailyRun:
     @cached_property
     def _inputs(self) -> RunInputs:
         """The tables as they are once the day's weather is stored."""
+        if self._history:
+            return SharedInputs(self._history, self._clock)
         if not (stored := self._stored_actuals):
             return ForecastInputs(self._catalog, self._clock)
         inputs = RunInputs(self._catalog, self._clock)
