compact_weather_store: stream rows into the store instead of sorting them

Symptom: Filling the weather store spills once a writing task gets more rows than fit its memory.
Evidence: Each task sorted all its 49-column rows by week just to pick their folder, though they already arrive by week: over 0.05 GB the largest read 35 MB and held 143 MB.
Fix: While loads are added, a task keeps a file open for each of its weeks, up to eight, and sorts only beyond that. A limit set by the session's owner is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1567 s, shuffle 4.02 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.94 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 839 -> 126 MB; at 6 GB of input CPU 5818 -> 5411 s, shuffle 24.95 -> 25.18 GB, spill 3.14 -> 0.00 GB, read 17.70 -> 18.15 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 1422 -> 1571 s, shuffle 4.28 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.20 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -24,6 +24,7 @@ from gridcast.operators.vintages import (
     one_per_vintage,
     spread_weather,
 )
+from gridcast.session import folders_written_unsorted
 from gridcast.sources.scratch import materialize
 from gridcast.sources.tables import FileTable, conform
 from gridcast.sources.upsert import MONTH_PREFIX, UnitLayout, UpsertTable, by_period
@@ -66,7 +67,9 @@ class WeatherStore(UpsertTable):
         super().__init__(spark, path, schemas.WEATHER, by_period("loadtime", "week"))
 
     def add_loads(self, weather: DataFrame) -> None:
-        self.merge(conform(weather, self.schema), DataFrame.unionByName)
+        """Add weather rows. They reach the writing tasks by week, so these need not sort them."""
+        with folders_written_unsorted(self.spark):
+            self.merge(conform(weather, self.schema), DataFrame.unionByName)
 
     def compact(self, keep_from: datetime) -> None:
         """Keep one row per vintage, and no superseded vintage loaded before ``keep_from``.

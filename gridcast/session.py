@@ -30,6 +30,10 @@ _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 # More bytecode than steps on a few columns are fused into, and less than those on weather rows.
 _NARROW_METHOD_BYTES = "2000"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers a row group. A task that meets this many folders sorts its remaining rows.
+_MAX_OPEN_FILES = "8"
+
 _unfused_blocks: Counter[SparkSession] = Counter()
 _switching = threading.Lock()
 
@@ -56,6 +60,23 @@ def wide_steps_unfused(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(_METHOD_LIMIT)
 
 
+@contextmanager
+def folders_written_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task that writes to a few folders keep a file open in each, and stream rows to them.
+
+    Otherwise it holds all its rows, uncompressed, to sort them by folder, even if there is only
+    one. A limit that the session's owner has set is left alone.
+    """
+    with _switching:
+        if is_ours := spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_OPEN_FILES)
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give a session those of ``SQL_DEFAULTS`` that its owner has not set."""
     for setting, value in SQL_DEFAULTS.items():

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -95,6 +96,21 @@ def shuffled_bytes(spark: SparkSession, work: Callable, *arguments: object) -> i
     return so_far() - before
 
 
+def spilled_bytes(spark: SparkSession, work: Callable, *arguments: object) -> int:
+    """How much the tasks of a call spill to disk."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work(*arguments)
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(stage).diskBytesSpilled() for stage in stages)
+
+
 def _is_inexact(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind) or pa.types.is_list(kind)
 
