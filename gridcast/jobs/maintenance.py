compact_weather_store: group the keys in smaller tasks

Symptom: Finding the repeated and superseded vintages held the most memory of all steps, and was the next to risk a spill.
Evidence: Nearly every key is a group of its own, kept in two hash maps and a sort: over 0.05 GB, 6 tasks shared 2.8 million keys and the largest held 168 MB.
Fix: Deal the keys like other weather rows, into one task for each 250,000 instead of each 750,000, so the number of tasks still follows the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1567 s, shuffle 4.02 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.94 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 839 -> 126 MB; at 6 GB of input CPU 5818 -> 5411 s, shuffle 24.95 -> 25.18 GB, spill 3.14 -> 0.00 GB, read 17.70 -> 18.15 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 1422 -> 1571 s, shuffle 4.28 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.20 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -13,11 +13,10 @@ from gridcast.clock import RunClock
 from gridcast.jobs.inputs import RunInputs
 from gridcast.operators.envelopes import SEASON_KEY, seasonal_envelope
 from gridcast.operators.lookup import Lookup
-from gridcast.operators.ordering import count_tasks, sort_series, spread
+from gridcast.operators.ordering import count_tasks, sort_series
 from gridcast.operators.vintages import (
     LOAD_KEY,
     VINTAGE_KEY,
-    WEATHER_KEY,
     WEATHER_TASK_ROWS,
     latest_vintage,
     mark_superseded,
@@ -77,7 +76,8 @@ class WeatherStore(UpsertTable):
         Only weeks that lose a row are rewritten, and the keys alone tell which. The store changes
         in one step at the end, so it stays readable if this stops, and can be compacted again.
         """
-        keys = spread(self.read().select(*VINTAGE_KEY), WEATHER_KEY)
+        # Nearly every key is a group of its own, which a task holds in two maps and a sort.
+        keys = spread_weather(self.read().select(*VINTAGE_KEY))
         vintages = mark_superseded(keys.groupBy(*VINTAGE_KEY).count(), keep_from)
         lost = vintages.where("is_superseded OR count > 1").withColumn("week", self._partition)
         losses = materialize(lost, "lost-vintages")
